@@ -1,0 +1,55 @@
+"""Numbered Parquet writes under one folder.
+
+Overwriting Parquet in place deletes the old files before the new ones are complete, so a stop at
+the wrong moment loses data. Here every write goes to a new subfolder and counts only once Spark
+has marked it with ``_SUCCESS``. What a stopped run left behind is ignored.
+"""
+
+import re
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from cratewise.sources.folders import SharedPath
+
+_VERSION_NAME = re.compile(r"v(\d+)-[0-9a-f]{32}")
+
+
+class VersionedFolder:
+    """The complete writes under a folder. It expects one writer at a time."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._spark = spark
+        self._folder = folder
+        self._written: list[str] = []
+
+    def versions(self) -> dict[int, str]:
+        """The path of each complete version, by ascending number."""
+        return {
+            number: path
+            for number, path in self._attempts()
+            if SharedPath(self._spark, f"{path}/_SUCCESS").exists()
+        }
+
+    def newest(self) -> str | None:
+        """The path of the complete version with the highest number, if there is one."""
+        return next(reversed(self.versions().values()), None)
+
+    def write(self, rows: DataFrame, number: int | None = None, *partition_by: str) -> str:
+        """Store rows under a version number, by default the next one, and return their path."""
+        if number is None:
+            number = max((taken for taken, _ in self._attempts()), default=-1) + 1
+        path = f"{self._folder}/v{number:06d}-{uuid.uuid4().hex}"
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(path, partitionBy=list(partition_by) or None)
+        self._written.append(path)
+        return path
+
+    def discard(self, path: str) -> None:
+        """Delete a superseded version, or part of one, if this object wrote it; else leave it."""
+        if any(f"{path}/".startswith(f"{own}/") for own in self._written):
+            SharedPath(self._spark, path).remove()
+
+    def _attempts(self) -> list[tuple[int, str]]:
+        names = map(_VERSION_NAME.fullmatch, SharedPath(self._spark, self._folder).children())
+        return sorted((int(name[1]), f"{self._folder}/{name[0]}") for name in names if name)
