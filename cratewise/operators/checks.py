@@ -16,7 +16,7 @@ from cratewise.functions.dates import date_literal
 from cratewise.functions.lookups import map_lookup
 from cratewise.functions.text import spelling_ignoring_case
 from cratewise.operators.dedup import with_key_totals
-from cratewise.operators.joins import lookup_join
+from cratewise.operators.joins import mark_matches
 from cratewise.operators.rows import is_floating, union_all
 
 
@@ -78,7 +78,7 @@ def shared_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def orphans(facts: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     """The facts that have a key which no parent has."""
     keyed = facts.where(F.col(key).isNotNull())
-    return lookup_join(keyed, parents.select(key).distinct(), [key], "left_anti")
+    return mark_matches(keyed, parents, key, "_known").where("NOT _known").drop("_known")
 
 
 def list_violations(

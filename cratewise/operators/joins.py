@@ -56,9 +56,19 @@ def semi_join(facts: DataFrame, parents: DataFrame, key: str) -> DataFrame:
 
 
 def mark_matches(facts: DataFrame, parents: DataFrame, key: str, flag: str) -> DataFrame:
-    """Add a never-null ``flag`` that says whether a fact's key is among the parents'."""
-    known = parents.select(key).distinct().withColumn(flag, F.lit(True))
-    return lookup_join(facts, known, [key], "left").withColumn(flag, F.col(flag).isNotNull())
+    """Add a never-null ``flag`` that says whether a fact's key is among the parents'.
+
+    If the parents are too many to broadcast, the facts are joined to their own keys without a
+    parent instead. Those are normally few, so that the facts still need no shuffle.
+    """
+    known = parents.select(key).distinct()
+    if is_small(known):
+        listed, matched = known, F.col(flag).isNotNull()
+    else:
+        listed = facts.select(key).distinct().join(known, key, "left_anti")
+        matched = F.col(flag).isNull() & F.col(key).isNotNull()
+    marked = lookup_join(facts, listed.withColumn(flag, F.lit(True)), [key], "left")
+    return marked.withColumn(flag, matched)
 
 
 def lookup_with_default(

@@ -4,7 +4,7 @@ Each one takes or first makes at most one row per entity and day, so that its wi
 by the calendar however many raw rows an entity has.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cratewise.functions.dates import Period, date_literal, days_between
 from cratewise.functions.numbers import sum_or_zero
 from cratewise.operators.joins import with_calendar
+from cratewise.operators.rows import update_where
 
 
 def with_prior_year(
@@ -47,6 +48,31 @@ def calendar_gaps(rows: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
     )
 
 
+def complete_calendar(
+    daily: DataFrame, keys: Sequence[str], day: str, period: Period, fallback: Mapping[str, Column]
+) -> DataFrame:
+    """Give each entity a row for every day of the period in which all its rows lie.
+
+    A day without a row gets ``is_imputed`` and the ``fallback`` aggregates over the entity's rows.
+    Each row produces the missing days that follow it, so there is no grid to join.
+    """
+    by_day = Window.partitionBy(*keys).orderBy(day)
+    all_days = by_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    is_first = F.lag(day).over(by_day).isNull()
+    until = F.coalesce(F.date_sub(F.lead(day).over(by_day), 1), date_literal(period.end))
+    spans = daily.select(
+        "*",
+        F.when(is_first, F.datediff(date_literal(period.start), day)).otherwise(0).alias("_from"),
+        F.datediff(until, day).alias("_until"),
+        F.struct(*(fill.over(all_days).alias(name) for name, fill in fallback.items())).alias("_fill"),
+    )
+    days = spans.withColumn("_offset", F.explode(F.sequence("_from", "_until")))
+    filled = {day: F.date_add(day, "_offset"), **{name: F.col("_fill")[name] for name in fallback}}
+    is_imputed = F.col("_offset") != 0
+    completed = update_where(days, is_imputed, filled)
+    return completed.select(*daily.columns, is_imputed.alias("is_imputed"))
+
+
 def consecutive_runs(
     daily: DataFrame, keys: Sequence[str], day: str, *aggregates: Column
 ) -> DataFrame:

@@ -59,26 +59,27 @@ def judge_sales(sales: DataFrame, centers: DataFrame) -> DataFrame:
     return ranked.select(*sales.columns, _first_fault(faults).alias("status"))
 
 
+def purchase_repairs(config: Configuration) -> dict[str, Column]:
+    """The configured spelling of a purchase's brand and channel, and that brand's category."""
+    brand = repaired_spelling("brand", config.brand_names)
+    return {
+        "brand": brand,
+        "channel": repaired_spelling("channel", config.labels("channel")),
+        "category": map_lookup(brand, config.brand_categories),
+    }
+
+
 def judge_purchases(purchases: DataFrame, centers: DataFrame, config: Configuration) -> DataFrame:
-    """Add each purchase's ``status`` and a struct of its ``repaired`` brand, channel and category."""
-    business = business_columns(PURCHASES)
-    ranked = with_key_totals(purchases, business, first_row_id=F.min("row_id"))
-    respelt = mark_matches(ranked, centers, "dc_id", "is_known").select(
-        "*", repaired_spelling("brand", config.brand_names).alias("right_brand")
-    )
-    repaired = F.struct(
-        F.col("right_brand").alias("brand"),
-        repaired_spelling("channel", config.labels("channel")).alias("channel"),
-        map_lookup("right_brand", config.brand_categories).alias("category"),
-    )
+    """Add each purchase's ``status``. Resends are recognised as received, before any repair."""
+    known = mark_matches(purchases, centers, "dc_id", "is_known")
+    ranked = with_key_totals(known, business_columns(PURCHASES), first_row_id=F.min("row_id"))
     faults = {
         "resent": F.col("row_id") > F.col("first_row_id"),
         **_placement_faults(config.region_names),
-        "unknown_brand": F.col("right_brand").isNull(),
+        "unknown_brand": repaired_spelling("brand", config.brand_names).isNull(),
         "bad_units": _has_bad_units(),
     }
-    status = _first_fault(faults)
-    return respelt.select(*purchases.columns, repaired.alias("repaired"), status.alias("status"))
+    return ranked.select(*purchases.columns, _first_fault(faults).alias("status"))
 
 
 def screen_purchases(purchases: DataFrame, centers: DataFrame, regions: Sequence[str]) -> DataFrame:

@@ -1,21 +1,25 @@
 """Jobs that store trusted copies of the raw tables, and a quarantine of the rows left out."""
 
-from collections.abc import Callable
+from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cratewise.functions.numbers import nan_to_null
 from cratewise.operators.aggregates import count_tables
-from cratewise.operators.rows import without_nan
-from cratewise.plans.cleaning.repairs import OK, judge_purchases, judge_sales, repair_centers
+from cratewise.operators.rows import union_all, update_where
+from cratewise.plans.cleaning.repairs import (
+    OK,
+    judge_purchases,
+    judge_sales,
+    purchase_repairs,
+    repair_centers,
+)
 from cratewise.sources.dataset import Dataset
-from cratewise.sources.folders import materialize
 from cratewise.sources.schemas import AS_OF
 from cratewise.sources.warehouse import DEFAULT_NAMESPACE, RowCountMismatch, Warehouse
 
-_REPAIRED_PURCHASE_COLUMNS = ("brand", "channel", "category")
-
 
 def clean_centers(
     spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, namespace: str = DEFAULT_NAMESPACE
@@ -33,9 +37,10 @@ def clean_daily_sales(
 ) -> DataFrame:
     """Split the sales into a trusted table, one row per center and day, and a quarantine."""
     data = Dataset(spark, data_dir)
-    judged = materialize(judge_sales(data.sales, data.centers))
-    _store_split(Warehouse(spark, namespace), "daily_sales", data.sales, judged, without_nan)
-    return judged.select("row_id", "dc_id", "sale_date", "status")
+    judged = judge_sales(data.sales, data.centers)
+    repairs = {"fill_rate_pct": nan_to_null("fill_rate_pct")}
+    parts = _store_split(Warehouse(spark, namespace), "daily_sales", data.sales, judged, repairs)
+    return union_all(parts).select("row_id", "dc_id", "sale_date", "status")
 
 
 def clean_pos_activity(
@@ -43,13 +48,10 @@ def clean_pos_activity(
 ) -> DataFrame:
     """Drop resent purchases, repair brand, channel and category, and quarantine the rest."""
     data = Dataset(spark, data_dir)
-    judged = materialize(judge_purchases(data.purchases, data.centers, data.config))
-
-    def repair(rows: DataFrame) -> DataFrame:
-        return rows.withColumns({n: F.col("repaired")[n] for n in _REPAIRED_PURCHASE_COLUMNS})
-
-    _store_split(Warehouse(spark, namespace), "pos_activity", data.purchases, judged, repair)
-    return repair(judged).select("row_id", *_REPAIRED_PURCHASE_COLUMNS, "status")
+    judged = judge_purchases(data.purchases, data.centers, data.config)
+    repairs, warehouse = purchase_repairs(data.config), Warehouse(spark, namespace)
+    clean, quarantine = _store_split(warehouse, "pos_activity", data.purchases, judged, repairs)
+    return clean.unionByName(quarantine.withColumns(repairs)).select("row_id", *repairs, "status")
 
 
 def _store_split(
@@ -57,17 +59,20 @@ def _store_split(
     name: str,
     received: DataFrame,
     judged: DataFrame,
-    repair: Callable[[DataFrame], DataFrame],
-) -> None:
-    """Store the repaired ``ok`` rows and, as received, all others; fail if a row went missing."""
+    repairs: Mapping[str, Column],
+) -> tuple[DataFrame, DataFrame]:
+    """Store the ``ok`` rows repaired and all others as received, and read both back with a status.
+
+    It is an error if the two stored tables together do not have as many rows as were received.
+    """
     is_ok = F.col("status") == OK
-    trusted = repair(judged.where(is_ok)).select(*received.columns)
-    rejected = judged.where(~is_ok).select(*received.columns, "status")
-    tables = {
-        "received": received,
-        "clean": warehouse.replace(f"clean_{name}", trusted),
-        "quarantined": warehouse.replace(f"quarantine_{name}", rejected),
-    }
-    counts = dict(count_tables(tables).collect())
-    if counts["clean"] + counts["quarantined"] != counts["received"]:
-        raise RowCountMismatch(f"the rows of {name} do not add up: {counts}")
+    clean_name, quarantine_name = f"clean_{name}", f"quarantine_{name}"
+    stored = warehouse.replace_split(
+        update_where(judged, is_ok, repairs),
+        F.when(is_ok, clean_name).otherwise(quarantine_name),
+        {clean_name: received.columns, quarantine_name: judged.columns},
+    )
+    counts = dict(count_tables({"received": received, **stored}).collect())
+    if counts[clean_name] + counts[quarantine_name] != counts["received"]:
+        raise RowCountMismatch(f"the rows do not add up: {counts}")
+    return stored[clean_name].withColumn("status", F.lit(OK)), stored[quarantine_name]

@@ -97,8 +97,10 @@ def track_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch the whole record of every track that learners touched; a miss has ``found`` false."""
     data = Dataset(spark, data_dir)
     requests = data.toggles.select(*TRACK_KEY).distinct()
+    # Parsed tracks are far larger than their files suggest, so they must not be broadcast.
+    tracks = current_tracks(data.documents).hint("merge")
     track = F.col("track")
-    return requests.join(current_tracks(data.documents), list(TRACK_KEY), "left").select(
+    return requests.join(tracks, list(TRACK_KEY), "left").select(
         *TRACK_KEY,
         F.col("position").isNotNull().alias("found"),
         "position",

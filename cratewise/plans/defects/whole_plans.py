@@ -3,6 +3,8 @@
 The counts grow with the table, so the share of damaged rows stays about the same at any size.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from cratewise.operators.defects import Planting, plant_defects
 from cratewise.operators.rows import stack_tables, without_nan
 from cratewise.plans.defects.classes import center_defects, defects_of, kpi_defects
 from cratewise.plans.star import scale_of
+from cratewise.session import run_together
 from cratewise.sources.dataset import Dataset
 from cratewise.sources.folders import staged
 from cratewise.sources.schemas import CENTERS, KPIS, PROMOTIONS, PURCHASES, RAW_STAR_TABLES, SALES
@@ -70,9 +73,9 @@ def preview_defect_ledger(
 ) -> DataFrame:
     """List the rows that each defect would hit in the four raw tables, without storing anything."""
     data = Dataset(spark, data_dir)
-    return stack_tables(
-        {name: _plant_all(data.table(name), name, seed).ledger for name in RAW_STAR_TABLES}
-    )
+    steps = (partial(_plant_all, data.table(name), name, seed) for name in RAW_STAR_TABLES)
+    plantings = zip(RAW_STAR_TABLES, run_together(spark, *steps))
+    return stack_tables({name: planting.ledger for name, planting in plantings})
 
 
 def _plant_all(rows: DataFrame, table: str, seed: int) -> Planting:
@@ -80,5 +83,9 @@ def _plant_all(rows: DataFrame, table: str, seed: int) -> Planting:
 
 
 def _store(warehouse: Warehouse, table: str, planting: Planting) -> DataFrame:
-    warehouse.replace(f"corrupted_{table}_ledger", planting.ledger)
-    return warehouse.replace(f"corrupted_{table}", planting.table)
+    corrupted, _ = run_together(
+        warehouse.spark,
+        lambda: warehouse.replace(f"corrupted_{table}", planting.table),
+        lambda: warehouse.replace(f"corrupted_{table}_ledger", planting.ledger),
+    )
+    return corrupted

@@ -25,34 +25,36 @@ _TREND_ORIGIN = SALES_PERIOD.start
 _MIN_TREND = 1e-6
 
 
-def fit_seasonal(daily: DataFrame, keys: Sequence[str], day: str, value: str) -> DataFrame:
-    """One model per series with at least two values; ``daily`` has one row per series and day.
+def fit_seasonal(
+    daily: DataFrame, key: str, day: str, value: str, cutoffs: Sequence[date] = (date.max,)
+) -> DataFrame:
+    """One model per series and ``cutoff``, fitted on the days through it if there are two or more.
 
     The trend is the least-squares line. A weekday's factor is the mean of value over trend, and a
     month's the mean of what is then left. A factor without days is 1, and none is rescaled.
     """
-    series = Window.partitionBy(*keys)
-    points = daily.select(
-        *keys,
-        F.weekday(day).alias("weekday"),
-        (F.month(day) - 1).alias("month"),
-        _elapsed_days(day).alias("x"),
-        F.col(value).cast("double").alias("y"),
+    x, y = _elapsed_days(day), F.col(value).cast("double")
+
+    def trend_through(cutoff: date) -> Column:
+        known = F.when(F.col(day) <= date_literal(cutoff), y)
+        return F.struct(
+            date_literal(cutoff).alias("cutoff"),
+            F.regr_intercept(known, x).over(Window.partitionBy(key)).alias("trend_start"),
+            F.regr_slope(known, x).over(Window.partitionBy(key)).alias("trend_per_day"),
+        )
+
+    trends = daily.withColumn("trends", F.array(*map(trend_through, sorted(set(cutoffs)))))
+    fitted = trends.select(key, day, value, F.inline("trends")).where(
+        (F.col(day) <= F.col("cutoff")) & F.col("trend_per_day").isNotNull()
     )
-    lines = points.select(
-        "*",
-        F.regr_intercept("y", "x").over(series).alias("trend_start"),
-        F.regr_slope("y", "x").over(series).alias("trend_per_day"),
-    ).where(F.col("trend_per_day").isNotNull())
-
-    line = [*keys, "trend_start", "trend_per_day"]
-    trend = F.col("trend_start") + F.col("trend_per_day") * F.col("x")
-    ratio = F.when(trend > _MIN_TREND, F.col("y") / trend)
-    cells = lines.groupBy(*line, "weekday", "month").agg(
+    line = [key, "cutoff", "trend_start", "trend_per_day"]
+    slot = [F.weekday(day).alias("weekday"), (F.month(day) - 1).alias("month")]
+    ratio = F.when(_trend(day) > _MIN_TREND, y / _trend(day))
+    cells = fitted.groupBy(*line, *slot).agg(
         F.count("*").alias("days"), F.sum(ratio).alias("ratios"), F.count(ratio).alias("counted")
     )
-    same_weekday = Window.partitionBy(*keys, "weekday")
-    weekday_factor = F.try_divide(F.sum("ratios").over(same_weekday), F.sum("counted").over(same_weekday))
+    alike = Window.partitionBy(key, "cutoff", "weekday")
+    weekday_factor = F.try_divide(F.sum("ratios").over(alike), F.sum("counted").over(alike))
     adjusted = cells.withColumn("remainders", F.try_divide("ratios", weekday_factor))
     return adjusted.groupBy(*line).agg(
         F.sum("days").alias("fitted_days"),
@@ -63,8 +65,8 @@ def fit_seasonal(daily: DataFrame, keys: Sequence[str], day: str, value: str) ->
 
 def seasonal_prediction(day: str) -> Column:
     """What a row's model from ``fit_seasonal`` predicts for a date, neither rounded nor clipped."""
-    trend = F.col("trend_start") + F.col("trend_per_day") * _elapsed_days(day)
-    return trend * F.get("weekday_factors", F.weekday(day)) * F.get("month_factors", F.month(day) - 1)
+    weekday_factor = F.get("weekday_factors", F.weekday(day))
+    return _trend(day) * weekday_factor * F.get("month_factors", F.month(day) - 1)
 
 
 def with_actuals(forecasts: DataFrame, orders: DataFrame, period: Period) -> DataFrame:
@@ -78,7 +80,7 @@ def with_actuals(forecasts: DataFrame, orders: DataFrame, period: Period) -> Dat
 def demand_seasonal_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each center's trend with its seven weekday factors, from Monday, and twelve month factors."""
     orders = star.daily_orders(Dataset(spark, data_dir).sales)
-    models = fit_seasonal(orders, ["dc_id"], "sale_date", "orders_delivered")
+    models = fit_seasonal(orders, "dc_id", "sale_date", "orders_delivered")
 
     def listed(kind: str, first_position: int) -> Column:
         return F.transform(
@@ -100,7 +102,7 @@ def demand_forecast(
     """Forecast each center's daily orders after a cutoff from the days up to it, with the error."""
     orders = star.daily_orders(Dataset(spark, data_dir).sales)
     history = orders.where(F.col("sale_date") <= date_literal(cutoff))
-    models = fit_seasonal(history, ["dc_id"], "sale_date", "orders_delivered")
+    models = fit_seasonal(history, "dc_id", "sale_date", "orders_delivered")
     ahead = Period.after(cutoff, horizon)
     forecasts = with_calendar(models, ahead, "forecast_date").select(
         "dc_id", "forecast_date", seasonal_prediction("forecast_date").alias("forecast")
@@ -120,17 +122,20 @@ def demand_forecast_backtest(
 
     A center takes part if it has at least two values in the ``horizon`` days up to the cutoff.
     """
-    orders = star.daily_orders(Dataset(spark, data_dir).sales).repartition("dc_id")
+    # With the filter that the join below implies, both of its sides reuse one scan and shuffle.
+    sales = Dataset(spark, data_dir).sales.where(F.col("dc_id").isNotNull())
+    orders = star.daily_orders(sales).repartition("dc_id")
+    models = fit_seasonal(orders, "dc_id", "sale_date", "orders_delivered", cutoffs)
+
     trial = ["dc_id", "cutoff"]
     each_cutoff = F.explode(F.array(*map(date_literal, sorted(set(cutoffs)))))
-    trials = orders.withColumn("cutoff", each_cutoff)
-    lead = F.datediff("sale_date", "cutoff")
-    models = fit_seasonal(trials.where(lead <= 0), trial, "sale_date", "orders_delivered")
-
-    value, same_trial = F.col("orders_delivered"), Window.partitionBy(*trial)
-    recent = F.when(lead <= 0, value)
-    nearby = trials.where(lead.between(1 - horizon, horizon)).withColumns(
-        {"flat": F.avg(recent).over(same_trial), "recent_days": F.count(recent).over(same_trial)}
+    lead, value = F.datediff("sale_date", "cutoff"), F.col("orders_delivered")
+    recent, same_trial = F.when(lead <= 0, value), Window.partitionBy(*trial)
+    nearby = (
+        orders.withColumn("cutoff", each_cutoff)
+        .where(lead.between(1 - horizon, horizon))
+        .withColumn("flat", F.avg(recent).over(same_trial))
+        .withColumn("recent_days", F.count(recent).over(same_trial))
     )
     scored = nearby.where((lead > 0) & (F.col("recent_days") >= 2)).join(models, trial)
     return scored.groupBy(*trial).agg(
@@ -140,6 +145,10 @@ def demand_forecast_backtest(
     )
 
 
+def _trend(day: str) -> Column:
+    return F.col("trend_start") + F.col("trend_per_day") * _elapsed_days(day)
+
+
 def _elapsed_days(day: str) -> Column:
     return F.datediff(day, date_literal(_TREND_ORIGIN)).cast("double")
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cratewise.functions.dates import Period
 from cratewise.functions.numbers import sum_money, sum_or_zero
-from cratewise.operators.joins import fill_gaps, with_calendar
+from cratewise.operators.timeseries import complete_calendar
 from cratewise.plans import star
 from cratewise.sources.dataset import Dataset
 from cratewise.sources.schemas import SALES_PERIOD
@@ -18,12 +18,8 @@ def join_fill_gaps(spark: SparkSession, data_dir: str, *, period: Period = SALES
         sum_or_zero("orders_delivered").cast("double").alias("orders"),
         sum_money("revenue_cop").alias("revenue_cop"),
     )
-    means = daily.groupBy("dc_id").agg(
-        F.avg("orders").alias("mean_orders"), F.avg("revenue_cop").alias("mean_revenue")
-    )
-    fallback = {"orders": F.col("mean_orders"), "revenue_cop": F.col("mean_revenue")}
-    filled = fill_gaps(with_calendar(means, period, "sale_date"), daily, star.REPORT_KEY, fallback)
-    return filled.select(*daily.columns, "is_imputed")
+    means = {"orders": F.avg("orders"), "revenue_cop": F.avg("revenue_cop")}
+    return complete_calendar(daily, ["dc_id"], "sale_date", period, means)
 
 
 def orders_by_calendar_slot(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,7 +56,8 @@ def supplying_centers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch the last dimension row of each center that purchases name; an unknown id gives none."""
     data = Dataset(spark, data_dir)
     named = data.purchases.select("dc_id").distinct()
-    return keep_last(data.centers, ["dc_id"]).join(named, "dc_id", "left_semi")
+    records = keep_last(data.centers, ["dc_id"])
+    return records.join(named, "dc_id", "left_semi").select(*records.columns)
 
 
 def sequence_global(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Jobs that copy or summarize the raw files into named tables that others can query."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from cratewise.operators.aggregates import count_tables
 from cratewise.operators.dedup import keep_last
 from cratewise.operators.rows import stack_tables, without_nan
 from cratewise.plans import star
+from cratewise.session import run_together
 from cratewise.sources.dataset import Dataset
 from cratewise.sources.schemas import PURCHASES, RAW_STAR_TABLES
 from cratewise.sources.warehouse import DEFAULT_NAMESPACE, RowCountMismatch, Warehouse
@@ -28,9 +31,9 @@ def publish_star_tables(
     """
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, namespace)
     received = {name: data.verified_table(name) for name in RAW_STAR_TABLES}
+    writes = [partial(warehouse.replace, name, without_nan(rows)) for name, rows in received.items()]
     for _ in range(loads):
-        for name, rows in received.items():
-            warehouse.replace(name, without_nan(rows))
+        run_together(spark, *writes)
 
     stored = {name: warehouse.read(name) for name in RAW_STAR_TABLES}
     expected, found = (dict(count_tables(tables).collect()) for tables in (received, stored))

@@ -2,10 +2,12 @@ WITH stored AS (
     SELECT 'dim_distribution_centers' AS table_name, row_id, to_json(t) AS record
     FROM dim_distribution_centers t
     UNION ALL SELECT 'fact_daily_sales', row_id, to_json(t)
-    FROM (SELECT * REPLACE (nullif(fill_rate_pct, 'NaN') AS fill_rate_pct) FROM fact_daily_sales) t
+    FROM (SELECT * REPLACE (if(isnan(fill_rate_pct), NULL, fill_rate_pct) AS fill_rate_pct)
+          FROM fact_daily_sales) t
     UNION ALL SELECT 'fact_pos_activity', row_id, to_json(t) FROM fact_pos_activity t
     UNION ALL SELECT 'fact_trade_promos', row_id, to_json(t)
-    FROM (SELECT * REPLACE (nullif(budget_cop, 'NaN') AS budget_cop) FROM fact_trade_promos) t
+    FROM (SELECT * REPLACE (if(isnan(budget_cop), NULL, budget_cop) AS budget_cop)
+          FROM fact_trade_promos) t
 ), widths (table_name, width) AS (
     VALUES ('dim_distribution_centers', 14), ('fact_daily_sales', 12),
            ('fact_pos_activity', 13), ('fact_trade_promos', 13)

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from cratewise.functions.dates import midnight
 from cratewise.plans import star
+from cratewise.session import run_together
 from cratewise.sources.dataset import Dataset
 from cratewise.sources.folders import staged
 from cratewise.sources.incremental import AppendTable, MergeTable, by_month
@@ -33,9 +34,15 @@ class SalesStore:
 
     def merge(self, load: DataFrame, load_no: int) -> None:
         """Insert new keys, and replace a stored report whole if the load has a higher ``row_id``."""
-        undated = load.where(F.col("sale_date").isNull()).dropDuplicates(["row_id"])
+        run_together(
+            self._spark, lambda: self._set_aside(load), lambda: self._merge_reports(load, load_no)
+        )
+
+    def _set_aside(self, load: DataFrame) -> None:
+        undated = load.where(F.col("sale_date").isNull())
         self.quarantine.append(undated.join(self.quarantine.read(), "row_id", "left_anti"))
 
+    def _merge_reports(self, load: DataFrame, load_no: int) -> None:
         stored = self.reports.read_touched(star.dated_sales(load)).select(
             *star.REPORT_KEY, F.col("row_id").alias("stored_row_id"), "first_load"
         )
@@ -47,6 +54,9 @@ class SalesStore:
             F.coalesce("first_load", this_load).alias("first_load"),
             this_load.alias("last_load"),
         )
+        if self.reports.is_new:
+            self.reports.upsert(winners, star.REPORT_KEY)
+            return
         with staged(self._spark, winners) as changes:
             if not changes.isEmpty():
                 self.reports.upsert(changes, star.REPORT_KEY)

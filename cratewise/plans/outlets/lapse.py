@@ -7,19 +7,20 @@ weeks are already known, and fits a logistic regression to which of them went qu
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cratewise.functions.dates import date_literal, days_between
 from cratewise.sources.dataset import Dataset
-from cratewise.sources.folders import materialize
+from cratewise.sources.folders import materialize, staged
 
 # How many days before the latest possible one each training snapshot is taken.
 _SNAPSHOT_LAGS = (0, 15, 30)
 # An outlet with little history is assumed to buy about once in this many days.
 _PRIOR_INTERVAL_DAYS = 14
+_HISTORY = ("recency_days", "tenure_days", "visits", "recent_visits")
 
 
 def outlet_lapse_risk(
@@ -32,9 +33,8 @@ def outlet_lapse_risk(
     training_dates = [cutoff - timedelta(days=horizon + lag) for lag in _SNAPSHOT_LAGS]
     purchases = Dataset(spark, data_dir).purchases
     snapshots = materialize(_snapshots(purchases, [cutoff, *training_dates], horizon))
-    described = snapshots.withColumn("features", array_to_vector(_features(horizon)))
     is_current = F.col("snapshot") == date_literal(cutoff)
-    scored = _fit_and_score(described.where(~is_current), described.where(is_current))
+    scored = _fit_and_score(snapshots.where(~is_current), snapshots.where(is_current), horizon)
     return scored.select("pos_id", "recency_days", "lapsed", "risk")
 
 
@@ -75,11 +75,20 @@ def _features(horizon: int) -> Column:
     )
 
 
-def _fit_and_score(training: DataFrame, current: DataFrame) -> DataFrame:
-    """Add ``risk`` to the current rows. History with a single outcome gives its smoothed share."""
+def _fit_and_score(training: DataFrame, current: DataFrame, horizon: int) -> DataFrame:
+    """Add ``risk`` to the current rows. History with a single outcome gives its smoothed share.
+
+    Outlets with equal histories become one weighted example, so the calendar bounds the rows that
+    the regression iterates over, however many outlets there are.
+    """
     examples, lapses = training.agg(F.count("*"), F.count_if("lapsed")).first()
     if lapses in (0, examples):
         return current.withColumn("risk", F.lit((lapses + 1) / (examples + 2)))
-    labelled = training.select("features", F.col("lapsed").cast("double").alias("label"))
-    model = LogisticRegression(regParam=0.001, maxIter=50, tol=1e-5).fit(labelled)
-    return model.transform(current).withColumn("risk", vector_to_array("probability")[1])
+    features = array_to_vector(_features(horizon))
+    regression = GeneralizedLinearRegression(
+        family="binomial", weightCol="outlets", predictionCol="risk", regParam=0.005, tol=1e-4
+    )
+    outcomes = (F.avg(F.col("lapsed").cast("double")).alias("label"), F.count("*").alias("outlets"))
+    with staged(training.sparkSession, training.groupBy(*_HISTORY).agg(*outcomes)) as histories:
+        model = regression.fit(histories.withColumn("features", features))
+    return model.transform(current.withColumn("features", features))

@@ -72,11 +72,13 @@ def approx_heavy_keys(spark: SparkSession, data_dir: str, *, share: float = 0.00
         F.count("*").alias("rows"),
         *(F.expr(f"approx_top_k_accumulate({name}, {tracked}) AS {name}") for name in columns),
     )
-    merge = "approx_top_k_estimate(approx_top_k_combine({0}, {1}), {2}) AS {0}"
-    merged = partial.agg(
-        F.sum("rows").alias("rows"), *(F.expr(merge.format(name, tracked, reported)) for name in columns)
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {reported})")
+    counts = (
+        partial.unpivot("rows", list(columns), "column_name", "sketch")
+        .groupBy("column_name")
+        .agg(F.sum("rows").alias("rows"), top.alias("top"))
+        .select("column_name", "rows", F.inline("top"))
     )
-    counts = merged.unpivot("rows", list(columns), "column_name", "top").select("*", F.inline("top"))
     is_heavy = F.col("item").isNotNull() & (F.col("count") >= F.col("rows") * (0.75 * share))
     return counts.where(is_heavy).select(
         "column_name", F.col("item").alias("key_value"), F.col("count").alias("estimated_rows")

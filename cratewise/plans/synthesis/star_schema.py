@@ -12,9 +12,10 @@ from cratewise.operators.rows import stack_tables
 from cratewise.plans.defects.classes import defects_of
 from cratewise.plans.star import ROWS_AT_SCALE_1, scale_of
 from cratewise.plans.synthesis import tables
+from cratewise.session import run_together
 from cratewise.sources.configuration import Configuration
 from cratewise.sources.dataset import Dataset
-from cratewise.sources.folders import staged
+from cratewise.sources.folders import materialize
 from cratewise.sources.schemas import CENTERS, KPIS, PROMOTIONS, PURCHASES, SALES, SALES_PERIOD
 from cratewise.sources.warehouse import Warehouse
 
@@ -50,13 +51,19 @@ def build_star_schema(
 
     centers = publish(CENTERS, tables.generate_centers(spark, config, scale, seed))
     selling = tables.selling_centers(centers, SELLING_SHARE)
-    sales = publish(SALES, tables.generate_sales(selling, config, SALES_PERIOD, seed))
-    purchase_rows = ROWS_AT_SCALE_1[PURCHASES] * scale
-    publish(PURCHASES, tables.generate_purchases(selling, config, purchase_rows, seed))
-    publish(PROMOTIONS, tables.generate_promotions(spark, config, scale, seed))
-    with staged(spark, tables.generate_kpis(sales, centers, config, SALES_PERIOD, seed)) as kpis:
-        publish(KPIS, kpis)
-        return StarSchema(stored, warehouse.replace(LEDGER, stack_tables(ledgers)))
+    purchases = ROWS_AT_SCALE_1[PURCHASES] * scale
+
+    def publish_sales_and_kpis() -> None:
+        sales = publish(SALES, tables.generate_sales(selling, config, SALES_PERIOD, seed))
+        publish(KPIS, materialize(tables.generate_kpis(sales, centers, config, SALES_PERIOD, seed)))
+
+    run_together(
+        spark,
+        publish_sales_and_kpis,
+        lambda: publish(PURCHASES, tables.generate_purchases(selling, config, purchases, seed)),
+        lambda: publish(PROMOTIONS, tables.generate_promotions(spark, config, scale, seed)),
+    )
+    return StarSchema(stored, warehouse.replace(LEDGER, stack_tables(ledgers)))
 
 
 def synth_star_schema(

@@ -1,7 +1,9 @@
-"""A Spark session with the settings the command line and the tests share."""
+"""Starting a Spark session, and using its parallelism."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _DEFAULTS = {
@@ -26,3 +28,13 @@ def build_session(
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many partitions the session gives a shuffle: the parallelism that jobs aim for."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def run_together[Result](spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """Run independent steps at once, so that one's small stages do not leave the cluster idle.
+
+    All steps have ended when this returns their results or raises the first one's error.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

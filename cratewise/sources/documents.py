@@ -75,5 +75,7 @@ def explode_tracks(documents: DataFrame, track: StructType = TRACK) -> DataFrame
 
 def explode_numbered(rows: DataFrame, array: str, element: str) -> DataFrame:
     """Replace an array column by one row per ``element``, with its ``position`` from 1."""
-    exploded = rows.select("*", F.posexplode(array).alias("position", element)).drop(array)
-    return exploded.withColumn("position", F.col("position").cast("long") + 1)
+    # For a plain explode the optimizer adds a filter that computes the array twice more.
+    exploded = rows.select("*", F.posexplode_outer(array).alias("position", element)).drop(array)
+    position = F.col("position")
+    return exploded.where(position.isNotNull()).withColumn("position", position.cast("long") + 1)

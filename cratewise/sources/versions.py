@@ -35,13 +35,15 @@ class VersionedFolder:
         """The path of the complete version with the highest number, if there is one."""
         return next(reversed(self.versions().values()), None)
 
-    def write(self, rows: DataFrame, number: int | None = None, *partition_by: str) -> str:
+    def write(
+        self, rows: DataFrame, number: int | None = None, partition_by: str | None = None
+    ) -> str:
         """Store rows under a version number, by default the next one, and return their path."""
         if number is None:
             number = max((taken for taken, _ in self._attempts()), default=-1) + 1
         path = f"{self._folder}/v{number:06d}-{uuid.uuid4().hex}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(path, partitionBy=list(partition_by) or None)
+        writer.parquet(path, partitionBy=partition_by)
         self._written.append(path)
         return path
 

@@ -1,8 +1,9 @@
 """Named tables in a namespace of the session's catalog."""
 
 import uuid
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cratewise.functions.columns import quoted
@@ -53,6 +54,19 @@ class Warehouse:
         self._replaced[name] = (folder, path)
         return self.spark.table(self.qualified(name))
 
+    def replace_split(
+        self, rows: DataFrame, destination: Column, columns: Mapping[str, Sequence[str]]
+    ) -> dict[str, DataFrame]:
+        """Replace several tables in one pass; ``destination`` names the table that a row goes to.
+
+        ``columns`` says which columns each of the tables has.
+        """
+        folder = VersionedFolder(self.spark, f"{self.location}/{'_and_'.join(columns)}")
+        path = folder.write(rows.withColumn("table", destination), partition_by="table")
+        for name, own_columns in columns.items():
+            self.register(name, rows.select(*own_columns).schema, f"{path}/table={name}")
+        return {name: self.read(name) for name in columns}
+
     def read(self, name: str) -> DataFrame:
         """Read a table by name.
 

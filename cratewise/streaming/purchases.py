@@ -22,7 +22,7 @@ from cratewise.sources.schemas import (
     business_columns,
     struct_of,
 )
-from cratewise.streaming.runner import StreamJob, StreamOptions, first_arrivals
+from cratewise.streaming.runner import StreamJob, StreamOptions, cached, first_arrivals
 
 _QUARANTINED = StructType([*SCHEMAS[PURCHASES], *struct_of(status=TEXT)])
 _OUTLET_COUNTS = struct_of(region=TEXT, kpi_date=DATE, active_pos=LONG, new_pos=LONG)
@@ -44,7 +44,7 @@ def stream_activity_gate(
     regions = job.data.config.region_names
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with staged(spark, batch) as arrived:
+        with cached(batch) as arrived:
             screened = screen_purchases(arrived, job.data.centers, regions)
             accepted.append(screened.where(F.col("status") == OK), batch_id)
             quarantine.append(screened.where(F.col("status") != OK), batch_id)

@@ -126,6 +126,19 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str], *aggregates: Column)
     return stamped.groupBy(*keys).agg(is_new, *aggregates).where("_is_new").drop("_is_new")
 
 
+@contextmanager
+def cached(batch: DataFrame) -> Iterator[DataFrame]:
+    """Evaluate a batch once for several writes.
+
+    It is evaluated even if a replay skips them all, because that is what commits its state.
+    """
+    try:
+        batch.persist().count()
+        yield batch
+    finally:
+        batch.unpersist()
+
+
 @contextmanager
 def _defaults_while_starting(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply the settings that the session leaves open; a starting stream keeps its own copy."""

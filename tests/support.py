@@ -53,12 +53,12 @@ def assert_matches_sql(result: DataFrame, query: str, folder: str) -> None:
     assert actual.column_names == expected.column_names
     for ours, theirs in zip(actual.schema, expected.schema):
         assert ours.type == theirs.type or pa.types.is_nested(ours.type), ours.name
-    _assert_same_records(actual.to_pylist(), expected.to_pylist())
+    assert_same_records(actual.to_pylist(), expected.to_pylist())
 
 
 def assert_same_rows(left: DataFrame, right: DataFrame) -> None:
     """Two results have the same rows, in any order."""
-    _assert_same_records(left.toArrow().to_pylist(), right.toArrow().to_pylist())
+    assert_same_records(left.toArrow().to_pylist(), right.toArrow().to_pylist())
 
 
 def tuples(result: DataFrame) -> list[tuple]:
@@ -84,7 +84,8 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
             spark.conf.set(key, value)
 
 
-def _assert_same_records(actual: list[dict], expected: list[dict]) -> None:
+def assert_same_records(actual: list[dict], expected: list[dict]) -> None:
+    """Two lists have the same records in any order, with floats equal to nine digits."""
     assert len(actual) == len(expected)
     for ours, theirs in zip(sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)):
         assert ours.keys() == theirs.keys()
