@@ -104,7 +104,7 @@ def list_violations(
 class RuleSet:
     """The named rules of one table.
 
-    ``conditions`` judge a row by its own values. ``finders`` need other rows or tables, and
+    ``conditions`` test a row by its own values. ``finders`` need other rows or tables, and
     return the violating rows of the table they are given.
     """
 

@@ -4,7 +4,7 @@ The links are rewired until each component is a star around its lowest node, by
 large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and Beyond"
 (2014). The number of passes grows with the logarithm of a chain's length, the number of links
 never grows, and a node with very many neighbours is only ever aggregated or joined. Between passes
-every task also contracts the links that it happens to hold, which saves most of the passes.
+every task also collapses the links that it happens to hold, which saves most of the passes.
 """
 
 from collections.abc import Iterator
@@ -18,18 +18,18 @@ from pyspark.sql import functions as F
 from cratewise.operators.joins import lookup_join
 from cratewise.sources.folders import materialize
 
-_LINKS_CONTRACTED_AT_ONCE = 1_000_000
+_LINKS_COLLAPSED_AT_ONCE = 1_000_000
 
 
 def connected_components(
-    links: DataFrame, left: str, right: str, contracted_at_once: int = _LINKS_CONTRACTED_AT_ONCE
+    links: DataFrame, left: str, right: str, collapsed_at_once: int = _LINKS_COLLAPSED_AT_ONCE
 ) -> DataFrame:
     """Each ``node`` that is linked to another, with the lowest node of its ``component``."""
     forest = links.where(F.col(left) != F.col(right)).select(
         F.greatest(left, right).alias("node"), F.least(left, right).alias("parent")
     )
     while True:
-        forest = materialize(_contract_within_tasks(forest.distinct(), contracted_at_once))
+        forest = materialize(_collapse_within_tasks(forest.distinct(), collapsed_at_once))
         labelled = forest.unionByName(forest.withColumn("node", F.col("parent")))
         labels = labelled.groupBy("node").agg(
             F.min("parent").alias("component"), F.max("parent").alias("_rival")
@@ -55,7 +55,7 @@ def _small_star(forest: DataFrame) -> DataFrame:
     return joined.select(moved.alias("node"), F.col("_lowest").alias("parent"))
 
 
-def _contract_within_tasks(forest: DataFrame, at_once: int) -> DataFrame:
+def _collapse_within_tasks(forest: DataFrame, at_once: int) -> DataFrame:
     """Replace each bounded run of a task's links by stars that connect the same nodes.
 
     The helpers are nested so that they are sent by value and executors need not have this package.
@@ -74,7 +74,7 @@ def _contract_within_tasks(forest: DataFrame, at_once: int) -> DataFrame:
         members = np.flatnonzero(root != np.arange(len(nodes)))
         return pa.record_batch([nodes.take(members), nodes.take(root[members])], ["node", "parent"])
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, count = [], 0
         for batch in batches:
             for start in range(0, batch.num_rows, at_once):
@@ -86,4 +86,4 @@ def _contract_within_tasks(forest: DataFrame, at_once: int) -> DataFrame:
         if held:
             yield stars(held)
 
-    return forest.mapInArrow(contract, forest.schema)
+    return forest.mapInArrow(collapse, forest.schema)

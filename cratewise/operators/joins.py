@@ -50,9 +50,12 @@ def lookup_join(
     return _join_on(salted_facts, copied_lookup, [*keys, "_salt"], how, nulls_match).drop("_salt")
 
 
-def semi_join(facts: DataFrame, parents: DataFrame, key: str) -> DataFrame:
+def semi_join(
+    facts: DataFrame, parents: DataFrame, key: str, spread_by: Sequence[str] = ("row_id",)
+) -> DataFrame:
     """The facts whose key is among the parents'; a repeated parent key never repeats a fact."""
-    return lookup_join(facts, parents.select(key).distinct(), [key], "left_semi")
+    known = parents.select(key).distinct()
+    return lookup_join(facts, known, [key], "left_semi", spread_by=spread_by)
 
 
 def mark_matches(facts: DataFrame, parents: DataFrame, key: str, flag: str) -> DataFrame:

@@ -13,7 +13,8 @@ from cratewise.session import shuffle_partitions
 
 _SAMPLED_SHARE = 0.01
 _MIN_SAMPLED_ROWS = 20
-_PIECES_PER_PARTITION = 4
+# Pieces land on partitions by hash, so it takes many small ones to fill the partitions evenly.
+_PIECES_PER_PARTITION = 32
 
 
 def broadcast_limit(rows: DataFrame) -> int:

@@ -9,12 +9,24 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cratewise.functions.columns import quoted
 from cratewise.functions.dates import Period, date_literal, days_between
 from cratewise.functions.numbers import sum_or_zero
 from cratewise.operators.joins import with_calendar
 from cratewise.operators.rows import update_where
 
 
+def on_days_of(rows: DataFrame, others: DataFrame, day: str) -> DataFrame:
+    """The rows of those days on which ``others`` has rows.
+
+    The days, which the calendar bounds, become a constant filter, so that the scan can skip files.
+    """
+    dated = others.where(F.col(day).isNotNull())
+    days = dated.select(day).distinct().select(F.col(day).cast("string")).collect()
+    listed = ", ".join(f"DATE '{text}'" for [text] in days)
+    return rows.where(f"{quoted(day)} IN ({listed})" if days else "false")
+
+
 def with_prior_year(
     daily: DataFrame, keys: Sequence[str], day: str, value: str, name: str
 ) -> DataFrame:
@@ -83,6 +95,16 @@ def consecutive_runs(
     return daily.withColumn("_run", run).groupBy(*keys, "_run").agg(*ends, *aggregates).drop("_run")
 
 
+def merge_periods(periods: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Unite an entity's periods from ``first_day`` to ``last_day`` that overlap or adjoin."""
+    in_order = Window.partitionBy(*keys).orderBy("first_day", "last_day")
+    reached = F.max("last_day").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    marked = periods.withColumn("_follows_gap", F.datediff("first_day", reached) > 1)
+    grouped = marked.withColumn("_group", F.count_if("_follows_gap").over(in_order))
+    ends = (F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day"))
+    return grouped.groupBy(*keys, "_group").agg(*ends, *aggregates).drop("_group")
+
+
 def validity_periods(daily: DataFrame, keys: Sequence[str], day: str, value: str) -> DataFrame:
     """The periods in which an entity kept one value: ``valid_from``, ``valid_to`` and ``days_seen``.
 

@@ -29,8 +29,9 @@ def center_shared_territories(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = Dataset(spark, data_dir)
     regional = data.purchases.where(F.col("region").isin(data.config.region_names))
-    supplies = semi_join(regional, data.centers, "dc_id").select("pos_id", "dc_id").distinct()
-    anchored = with_key_totals(materialize(supplies), ["pos_id"], "dc_id", anchor=F.min("dc_id"))
+    named = materialize(regional.select("pos_id", "dc_id").distinct())
+    supplies = semi_join(named, data.centers, "dc_id", spread_by=["pos_id"])
+    anchored = with_key_totals(supplies, ["pos_id"], "dc_id", anchor=F.min("dc_id"))
     links = materialize(anchored.groupBy("dc_id", "anchor").count())
 
     components = connected_components(links, "dc_id", "anchor").withColumnRenamed("node", "dc_id")

@@ -82,5 +82,5 @@ def _previous_ranks(monthly: DataFrame, leaders: DataFrame) -> DataFrame:
     rivals = lookup_join(monthly, looking_back, _LEAGUE, spread_by=["dc_id"])
     lead = F.col("revenue_cop") - F.col("leader.previous_revenue")
     is_ahead = (lead > 0) | ((lead == 0) & (F.col("dc_id") < F.col("leader.dc_id")))
-    judged = rivals.select("region", "leader.month_start", "leader.dc_id", is_ahead.alias("ahead"))
-    return judged.groupBy(*_LEAGUE, "dc_id").agg((F.count_if("ahead") + 1).alias("previous_rank"))
+    assessed = rivals.select("region", "leader.month_start", "leader.dc_id", is_ahead.alias("ahead"))
+    return assessed.groupBy(*_LEAGUE, "dc_id").agg((F.count_if("ahead") + 1).alias("previous_rank"))

@@ -44,7 +44,7 @@ def repair_centers(centers: DataFrame, config: Configuration, as_of: date) -> Da
     )
 
 
-def judge_sales(sales: DataFrame, centers: DataFrame) -> DataFrame:
+def assess_sales(sales: DataFrame, centers: DataFrame) -> DataFrame:
     """Add each report's ``status``. No two ``ok`` reports are for the same center and day."""
     known = mark_matches(sales, centers, "dc_id", "is_known")
     ranked = with_key_totals(known, star.REPORT_KEY, last_row_id=F.max("row_id"))
@@ -69,7 +69,7 @@ def purchase_repairs(config: Configuration) -> dict[str, Column]:
     }
 
 
-def judge_purchases(purchases: DataFrame, centers: DataFrame, config: Configuration) -> DataFrame:
+def assess_purchases(purchases: DataFrame, centers: DataFrame, config: Configuration) -> DataFrame:
     """Add each purchase's ``status``. Resends are recognised as received, before any repair."""
     known = mark_matches(purchases, centers, "dc_id", "is_known")
     ranked = with_key_totals(known, business_columns(PURCHASES), first_row_id=F.min("row_id"))

@@ -11,8 +11,8 @@ from cratewise.operators.aggregates import count_tables
 from cratewise.operators.rows import union_all, update_where
 from cratewise.plans.cleaning.repairs import (
     OK,
-    judge_purchases,
-    judge_sales,
+    assess_purchases,
+    assess_sales,
     purchase_repairs,
     repair_centers,
 )
@@ -37,9 +37,9 @@ def clean_daily_sales(
 ) -> DataFrame:
     """Split the sales into a trusted table, one row per center and day, and a quarantine."""
     data = Dataset(spark, data_dir)
-    judged = judge_sales(data.sales, data.centers)
+    assessed = assess_sales(data.sales, data.centers)
     repairs = {"fill_rate_pct": nan_to_null("fill_rate_pct")}
-    parts = _store_split(Warehouse(spark, namespace), "daily_sales", data.sales, judged, repairs)
+    parts = _store_split(Warehouse(spark, namespace), "daily_sales", data.sales, assessed, repairs)
     return union_all(parts).select("row_id", "dc_id", "sale_date", "status")
 
 
@@ -48,9 +48,9 @@ def clean_pos_activity(
 ) -> DataFrame:
     """Drop resent purchases, repair brand, channel and category, and quarantine the rest."""
     data = Dataset(spark, data_dir)
-    judged = judge_purchases(data.purchases, data.centers, data.config)
+    assessed = assess_purchases(data.purchases, data.centers, data.config)
     repairs, warehouse = purchase_repairs(data.config), Warehouse(spark, namespace)
-    clean, quarantine = _store_split(warehouse, "pos_activity", data.purchases, judged, repairs)
+    clean, quarantine = _store_split(warehouse, "pos_activity", data.purchases, assessed, repairs)
     return clean.unionByName(quarantine.withColumns(repairs)).select("row_id", *repairs, "status")
 
 
@@ -58,7 +58,7 @@ def _store_split(
     warehouse: Warehouse,
     name: str,
     received: DataFrame,
-    judged: DataFrame,
+    assessed: DataFrame,
     repairs: Mapping[str, Column],
 ) -> tuple[DataFrame, DataFrame]:
     """Store the ``ok`` rows repaired and all others as received, and read both back with a status.
@@ -68,9 +68,9 @@ def _store_split(
     is_ok = F.col("status") == OK
     clean_name, quarantine_name = f"clean_{name}", f"quarantine_{name}"
     stored = warehouse.replace_split(
-        update_where(judged, is_ok, repairs),
+        update_where(assessed, is_ok, repairs),
         F.when(is_ok, clean_name).otherwise(quarantine_name),
-        {clean_name: received.columns, quarantine_name: judged.columns},
+        {clean_name: received.columns, quarantine_name: assessed.columns},
     )
     counts = dict(count_tables({"received": received, **stored}).collect())
     if counts[clean_name] + counts[quarantine_name] != counts["received"]:

@@ -20,18 +20,18 @@ def demand_outlier_clipping(spark: SparkSession, data_dir: str, *, deviations: i
     orders = star.daily_orders(Dataset(spark, data_dir).sales)
     days = F.sort_array(F.collect_list(F.struct("orders_delivered", "sale_date")))
     series = orders.groupBy("dc_id").agg(days.alias("days"))
-    verdicts = _clipping_verdicts(deviations)(F.col("days.orders_delivered"))
-    judged = series.select("dc_id", F.inline(F.arrays_zip("days", verdicts.alias("verdict"))))
-    return judged.where(F.col("verdict") != 0).select(
+    marks = _removal_marks(deviations)(F.col("days.orders_delivered"))
+    assessed = series.select("dc_id", F.inline(F.arrays_zip("days", marks.alias("mark"))))
+    return assessed.where(F.col("mark") != 0).select(
         "dc_id",
         "days.sale_date",
         "days.orders_delivered",
-        F.abs("verdict").cast("long").alias("round_no"),
-        F.when(F.col("verdict") > 0, "above").otherwise("below").alias("side"),
+        F.abs("mark").cast("long").alias("round_no"),
+        F.when(F.col("mark") > 0, "above").otherwise("below").alias("side"),
     )
 
 
-def _clipping_verdicts(deviations: int) -> Callable[[Column], Column]:
+def _removal_marks(deviations: int) -> Callable[[Column], Column]:
     """For each of a sorted array's values: 0 if it stays, else the repetition that removes it.
 
     The number is negative for a value below the mean. Python's integers keep the comparison exact,
@@ -39,7 +39,7 @@ def _clipping_verdicts(deviations: int) -> Callable[[Column], Column]:
     """
 
     def clip(values: list[int]) -> list[int]:
-        verdicts = [0] * len(values)
+        marks = [0] * len(values)
         low, high, repetition = 0, len(values), 0
         while True:
             repetition += 1
@@ -47,13 +47,13 @@ def _clipping_verdicts(deviations: int) -> Callable[[Column], Column]:
             count, total = len(kept), sum(kept)
             limit = deviations**2 * (count * sum(value * value for value in kept) - total**2)
             while (count * values[low] - total) ** 2 > limit:
-                verdicts[low] = -repetition
+                marks[low] = -repetition
                 low += 1
             while (count * values[high - 1] - total) ** 2 > limit:
                 high -= 1
-                verdicts[high] = repetition
+                marks[high] = repetition
             if high - low == count:
-                return verdicts
+                return marks
 
     @F.pandas_udf("array<int>")
     def clip_each(series: pd.Series) -> pd.Series:

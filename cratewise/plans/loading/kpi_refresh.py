@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cratewise.operators.checks import reconcile
+from cratewise.operators.timeseries import on_days_of
 from cratewise.plans import star
 from cratewise.plans.loading.sales_store import loaded_between
 from cratewise.sources.dataset import Dataset
@@ -32,9 +33,7 @@ def restate_days(
 
     The totals are replaced rather than adjusted, so repeating this changes nothing.
     """
-    # One row per date: the calendar bounds this broadcast.
-    days = F.broadcast(arrivals.select("sale_date").distinct())
-    affected = sales.join(days, "sale_date", "left_semi")
+    affected = on_days_of(sales, arrivals, "sale_date")
     totals = star.daily_totals(star.regional_reports(affected, centers, regions))
     with staged(sales.sparkSession, totals) as restated:
         table.upsert(restated, star.KPI_KEY)

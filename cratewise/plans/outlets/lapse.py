@@ -28,7 +28,7 @@ def outlet_lapse_risk(
 ) -> DataFrame:
     """Give each outlet the probability that it buys nothing in the ``horizon`` days after a cutoff.
 
-    Purchases after the cutoff only fill in ``lapsed``, the outcome to judge the risk against.
+    Purchases after the cutoff only fill in ``lapsed``, the outcome to compare the risk with.
     """
     training_dates = [cutoff - timedelta(days=horizon + lag) for lag in _SNAPSHOT_LAGS]
     purchases = Dataset(spark, data_dir).purchases

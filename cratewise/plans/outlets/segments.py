@@ -1,7 +1,12 @@
-"""Segments of outlets that buy a similar mix of brands."""
+"""Segments of outlets that buy a similar mix of brands.
+
+K-means with few clusters often settles on a poor split. So the outlets are first cut into several
+times as many clusters, whose means are then merged down to the wanted number and refined.
+"""
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,6 +18,7 @@ from cratewise.functions.lookups import list_lookup, position_in
 from cratewise.sources.dataset import Dataset
 from cratewise.sources.folders import materialize
 
+_CLUSTERS_PER_SEGMENT = 4
 # Segments are final once at most this share of the outlets is nearer to another segment's mean.
 _MAX_MISPLACED_SHARE = 0.005
 _NEGLIGIBLE_DISTANCE = 1e-20
@@ -30,56 +36,70 @@ def outlet_segments(
     """
     data = Dataset(spark, data_dir)
     mixes = materialize(brand_mixes(data.purchases, data.config.brand_names))
-    seeds, means = [], []
+    poles, means = [], []
     if not mixes.isEmpty():
-        vectors = mixes.select(array_to_vector(F.col("mix")).alias("features"))
-        model = KMeans(k=segments, seed=seed, maxIter=20, tol=1e-3).fit(vectors)
-        seeds, means = _settle(mixes, [point.tolist() for point in model.clusterCenters()], segments)
-    assigned = mixes.withColumn("segment", _nearest(seeds))
+        poles, means = _settle(mixes, _first_poles(mixes, segments, seed), segments)
     distance = _squared_distance(list_lookup("segment", means, "array<double>"))
-    return assigned.select("pos_id", "purchases", "segment", distance.alias("squared_distance"))
+    return _with_nearest(mixes, poles, "segment").select(
+        "pos_id", "purchases", "segment", distance.alias("squared_distance")
+    )
 
 
 def brand_mixes(purchases: DataFrame, brands: Sequence[str]) -> DataFrame:
     """Each outlet's ``purchases`` of the brands, and its ``mix``: every brand's share of them."""
-    indexed = purchases.select("pos_id", position_in("brand", brands).alias("brand"))
     shares = ", ".join(f"count_if(brand = {index}) / count(*)" for index in range(len(brands)))
     return (
-        indexed.where(F.col("brand").isNotNull())
+        purchases.where(F.col("brand").isin(list(brands)))
+        .withColumn("brand", position_in("brand", brands))
         .groupBy("pos_id")
         .agg(F.count("*").alias("purchases"), F.expr(f"array({shares})").alias("mix"))
     )
 
 
-def _settle(mixes: DataFrame, seeds: list[Point], segments: int) -> tuple[list[Point], list[Point]]:
-    """Points whose nearest outlets form non-empty, stable segments, and those segments' means.
+def _first_poles(mixes: DataFrame, segments: int, seed: int) -> list[Point]:
+    """Cluster finely, then keep merging the two means whose union adds least spread (Ward)."""
+    vectors = mixes.select(array_to_vector(F.col("mix")).alias("features"))
+    fine = KMeans(k=_CLUSTERS_PER_SEGMENT * segments, seed=seed, maxIter=3).fit(vectors)
+    clusters = list(zip(fine.clusterCenters(), fine.summary.clusterSizes))
+    means = np.array([mean for mean, size in clusters if size])
+    sizes = np.array([size for _, size in clusters if size], dtype=float)
+    while len(means) > segments:
+        costs = ((means[:, None] - means) ** 2).sum(axis=2) / np.add.outer(1 / sizes, 1 / sizes)
+        np.fill_diagonal(costs, np.inf)
+        pair = list(np.unravel_index(costs.argmin(), costs.shape))
+        merged = np.average(means[pair], axis=0, weights=sizes[pair])
+        means = np.vstack([np.delete(means, pair, axis=0), merged])
+        sizes = np.append(np.delete(sizes, pair), sizes[pair].sum())
+    return means.tolist()
+
 
-    Spark's k-means promises neither. This usually takes one pass; a missing segment is started at
-    the outlet that is farthest from all the means.
+def _settle(mixes: DataFrame, poles: list[Point], segments: int) -> tuple[list[Point], list[Point]]:
+    """Poles whose nearest outlets form non-empty, stable segments, and those segments' means.
+
+    A missing segment is started at the outlet that is farthest from all the means.
     """
     while True:
-        assigned = mixes.withColumn("segment", _nearest(seeds))
-        mean_mix = F.array(*(F.avg(F.col("mix")[index]) for index in range(len(seeds[0]))))
+        assigned = _with_nearest(mixes, poles, "segment")
+        mean_mix = F.array(*(F.expr(f"avg(mix[{index}])") for index in range(len(poles[0]))))
         means = [mean for _, mean in sorted(assigned.groupBy("segment").agg(mean_mix).collect())]
-        gap = F.array_min(_distances(means))
-        misplaced_share, (widest_gap, farthest_mix) = assigned.agg(
-            F.avg((_nearest(means) != F.col("segment")).cast("double")), F.max(F.struct(gap, "mix"))
-        ).first()
+        misplaced = F.avg((F.col("nearest_mean") != F.col("segment")).cast("double"))
+        farthest = F.max(F.struct(F.array_min("distances"), "mix"))
+        misplaced_share, (widest_gap, farthest_mix) = (
+            _with_nearest(assigned, means, "nearest_mean").agg(misplaced, farthest).first()
+        )
         if len(means) < segments and widest_gap > _NEGLIGIBLE_DISTANCE:
-            seeds = [*means, farthest_mix]
-        elif len(means) < len(seeds) or misplaced_share > _MAX_MISPLACED_SHARE:
-            seeds = means
+            poles = [*means, farthest_mix]
+        elif len(means) < len(poles) or misplaced_share > _MAX_MISPLACED_SHARE:
+            poles = means
         else:
-            return seeds, means
-
-
-def _nearest(points: Sequence[Point]) -> Column:
-    distances = _distances(points)
-    return F.array_position(distances, F.array_min(distances)) - 1
+            return poles, means
 
 
-def _distances(points: Sequence[Point]) -> Column:
-    return F.transform(literal(points, "array<array<double>>"), _squared_distance)
+def _with_nearest(mixes: DataFrame, points: Sequence[Point], name: str) -> DataFrame:
+    """Add the ``distances`` to the points, and the position of the nearest one."""
+    distances = F.transform(literal(points, "array<array<double>>"), _squared_distance)
+    nearest = F.array_position("distances", F.array_min("distances")) - 1
+    return mixes.withColumn("distances", distances).withColumn(name, nearest)
 
 
 def _squared_distance(point: Column) -> Column:

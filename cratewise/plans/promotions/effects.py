@@ -28,7 +28,7 @@ def promo_uplift(
 ) -> DataFrame:
     """Compare daily units during each promotion with the days before it, and price the extra units.
 
-    Only promotions whose baseline and period were both wholly ``observed`` are judged.
+    Only promotions whose baseline and period were both wholly ``observed`` are assessed.
     """
     data = Dataset(spark, data_dir)
     spans = data.promotions.withColumns(

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH assessed AS (
     SELECT *, end_date - start_date + 1 AS days FROM fact_trade_promos
     WHERE start_date <= end_date AND start_date - 28 >= DATE '2025-10-01'
       AND end_date <= DATE '2026-04-13'
@@ -6,7 +6,7 @@ WITH judged AS (
     SELECT promo_id, days, budget_cop,
            coalesce(sum(units_purchased) FILTER (activity_date < start_date), 0) / 28 AS baseline,
            coalesce(sum(units_purchased) FILTER (activity_date >= start_date), 0) / days AS promoted
-    FROM judged p
+    FROM assessed p
     LEFT JOIN fact_pos_activity a
            ON activity_date BETWEEN start_date - 28 AND end_date AND units_purchased > 0
           AND p.region IN ('ALL', a.region) AND target_channel IN ('ALL', channel)

@@ -12,7 +12,7 @@ WITH cells AS (
     SELECT 'fact_pos_activity', column_name, column_type FROM (DESCRIBE fact_pos_activity)
 ), frequencies AS (
     SELECT table_name, column_name, cell, count(*) AS n FROM cells GROUP BY ALL
-), judged AS (
+), assessed AS (
     SELECT *, cell IS NOT NULL AND NOT (column_type = 'DOUBLE' AND cell LIKE '%nan') AS present,
            CASE WHEN column_type = 'VARCHAR' THEN length(cell)
                 WHEN column_type IN ('BIGINT', 'DOUBLE') THEN TRY_CAST(cell AS DOUBLE) END AS extent
@@ -25,4 +25,4 @@ SELECT table_name, column_name,
        count(*) FILTER (present) AS distinct_count,
        coalesce(max(n) FILTER (present), 0) AS top_count,
        min(extent) FILTER (present) AS min_value, max(extent) FILTER (present) AS max_value
-FROM judged GROUP BY ALL
+FROM assessed GROUP BY ALL

@@ -57,8 +57,8 @@ def dq_geo_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     reason = F.when(is_null_island(latitude, longitude), "zero_coordinates").when(
         ~is_in_box(latitude, longitude, data.config.box_of("region")), "outside_box"
     )
-    judged = data.centers.select("row_id", "dc_id", "region", latitude, longitude, reason.alias("reason"))
-    return judged.where(F.col("reason").isNotNull())
+    assessed = data.centers.select("row_id", "dc_id", "region", latitude, longitude, reason.alias("reason"))
+    return assessed.where(F.col("reason").isNotNull())
 
 
 def dq_unique_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,10 +168,10 @@ def dq_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def dq_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the sales and purchases whose center is not in the dimension."""
     data = Dataset(spark, data_dir)
-    references = stack_tables(
+    facts = stack_tables(
         {table: data.table(table).select("row_id", "dc_id") for table in (SALES, PURCHASES)}
     )
-    return checks.orphans(references, data.centers, "dc_id")
+    return checks.orphans(facts, data.centers, "dc_id")
 
 
 def dq_interval_order(spark: SparkSession, data_dir: str) -> DataFrame:

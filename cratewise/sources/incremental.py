@@ -116,13 +116,9 @@ class AppendTable(_PartitionedTable):
         if version > self.version:
             self._commit(version, rows.select(*self._schema.names, F.lit(version).alias("batch_id")))
 
-    def read_batch(self, version: int) -> DataFrame:
-        """The rows that one version added."""
-        return self._read([version])
-
-    def read_before(self, version: int) -> DataFrame:
-        """The rows that all earlier versions added."""
-        return self._read(batch for batch in self._paths if batch < version)
+    def read_batches(self, versions: Iterable[int]) -> DataFrame:
+        """The rows that the given versions added."""
+        return self._read(versions)
 
 
 class MergeTable(_PartitionedTable):

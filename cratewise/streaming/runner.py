@@ -36,12 +36,14 @@ class StreamOptions:
     ``state_dir`` holds the checkpoint and the tables' files. A job that is run again with the same
     one resumes where it stopped; without one it starts from nothing. ``inbox`` is a folder in which
     Parquet files arrive. Without one the job backfills: it replays the data folder's table. Either
-    way, the files that are there are taken in about ``batches`` batches, and then the job returns.
+    way, the files that are there are taken in about ``batches`` batches, and then the job returns,
+    unless ``every``, such as ``"30 seconds"``, tells it to keep looking for new ones until stopped.
     """
 
     state_dir: str | None = None
     inbox: str | None = None
     batches: int = 3
+    every: str | None = None
     namespace: str = DEFAULT_NAMESPACE
 
 
@@ -58,10 +60,12 @@ class StreamJob:
     def source(self, table: str) -> DataFrame:
         """The named table as a stream of files, with its declared schema."""
         folder = self._options.inbox or self._replay_folder(table)
-        files = len(self._spark.read.schema(SCHEMAS[table]).parquet(folder).inputFiles())
-        per_batch = max(1, math.ceil(files / self._options.batches))
-        reader = self._spark.readStream.schema(SCHEMAS[table])
-        return reader.options(maxFilesPerTrigger=per_batch, maxFileAge="36500d").parquet(folder)
+        # By default Spark would skip a file that is a week older than the newest one.
+        reader = self._spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", "36500d")
+        if not self._options.every:
+            files = len(self._spark.read.schema(SCHEMAS[table]).parquet(folder).inputFiles())
+            reader.option("maxFilesPerTrigger", max(1, math.ceil(files / self._options.batches)))
+        return reader.parquet(folder)
 
     def append_table(self, name: str, schema: StructType) -> AppendTable:
         """One of the job's tables that only gain rows."""
@@ -71,6 +75,10 @@ class StreamJob:
         """One of the job's tables whose rows are restated."""
         return MergeTable(self._warehouse, name, self._state_dir, schema, partitioning)
 
+    def folder(self, name: str) -> VersionedFolder:
+        """A place in the state folder for rows that need no table name."""
+        return VersionedFolder(self._spark, f"{self._state_dir}/{name}")
+
     def hash_partitions(self, *keys: str) -> Partitioning:
         """Buckets for a table without a date: one per shuffle partition of the job's first run.
 
@@ -83,16 +91,17 @@ class StreamJob:
         return by_hash(keys, int(note.children()[0]))
 
     def run(self, stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> None:
-        """Pass each batch's changed rows and its id to ``handle``, until no files are left.
+        """Pass each batch's changed rows and its id to ``handle``, until the stream ends.
 
         After a stop Spark repeats the unfinished batch with the same rows and id, so a handler
         that stores each table's change under that id applies every batch exactly once.
         """
+        every = self._options.every
         writer = (
             stream.writeStream.outputMode("update")
             .foreachBatch(handle)
             .option("checkpointLocation", f"{self._state_dir}/checkpoint")
-            .trigger(availableNow=True)
+            .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         )
         with _defaults_while_starting(self._spark, _STATE_STORE):
             query = writer.start()
@@ -103,7 +112,7 @@ class StreamJob:
 
     def _replay_folder(self, table: str) -> str:
         """The table's own folder if it has a file for every batch, else a copy cut by arrival time."""
-        copies = VersionedFolder(self._spark, f"{self._state_dir}/replay")
+        copies = self.folder("replay")
         if existing := copies.newest():
             return existing
         rows, batches = self.data.table(table), self._options.batches

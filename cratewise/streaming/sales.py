@@ -1,10 +1,15 @@
-"""Streaming jobs over the daily sales reports."""
+"""The streaming job that keeps the regional KPIs current.
+
+To book a correction the job must know the report it replaces, which a streaming aggregate does not
+tell. So each batch's reports are appended to a Parquet log, and a report that beats the logged one
+adds its own figures to its cells and takes the earlier figures out.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cratewise.functions.numbers import guarded_ratio
-from cratewise.operators.timeseries import consecutive_runs
+from cratewise.operators.timeseries import on_days_of
 from cratewise.plans import star
 from cratewise.sources.folders import staged
 from cratewise.sources.incremental import by_year
@@ -25,8 +30,7 @@ _KPIS = struct_of(
     total_revenue_cop=DOUBLE,
     avg_ticket_cop=DOUBLE,
 )
-_LOW_DAYS = struct_of(dc_id=TEXT, sale_date=DATE, fill_rate_pct=DOUBLE)
-_ALERTS = struct_of(dc_id=TEXT, first_day=DATE, last_day=DATE, low_days=LONG, min_fill_rate=DOUBLE)
+_BATCHES_PER_SNAPSHOT = 100
 
 
 def stream_kpi_rollup(
@@ -34,17 +38,17 @@ def stream_kpi_rollup(
 ) -> DataFrame:
     """Keep the regional daily totals current as reports and their corrections stream in.
 
-    Each batch's reports are appended to a log, which is never rewritten. A report that beats the
-    logged one adds its own figures to its cells and takes the earlier figures out.
+    A center's report with the highest ``row_id`` counts, once in each region that lists the center.
+    The dimension must stay as it is for as long as the job keeps its state.
     """
     job = StreamJob(spark, data_dir, "stream_kpi_rollup", options)
-    log = job.append_table("live_kpi_report_log", _REPORTS)
+    log = _ReportLog(job)
     kpis = job.merge_table("live_kpi_rollup", _KPIS, by_year("kpi_date"))
     listings = star.region_listings(job.data.centers, job.data.config.region_names)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        log.append(star.latest_reports(batch), batch_id)
-        entries = _booking_entries(log.read_batch(batch_id), log.read_before(batch_id))
+        arrived = log.record(star.latest_reports(batch), batch_id)
+        entries = _booking_entries(arrived, log.standing_before(arrived, batch_id))
         reporting = F.sum("sign").alias("reporting_dcs")
         with staged(spark, star.daily_totals(entries.join(listings, "dc_id"), reporting)) as deltas:
             kpis.merge(deltas, _add_to_kpis, batch_id)
@@ -53,45 +57,46 @@ def stream_kpi_rollup(
     return kpis.read()
 
 
-def stream_fill_rate_alerts(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    low_below: float = 0.9,
-    min_days: int = 3,
-    options: StreamOptions = StreamOptions(),
-) -> DataFrame:
-    """Keep a table of the spells in which a center's fill rate was low for days running.
-
-    Low days are appended to a log. The spells of just the centers with a low day in the batch are
-    then rebuilt from it, so a late report can extend a spell or join two.
-    """
-    job = StreamJob(spark, data_dir, "stream_fill_rate_alerts", options)
-    log = job.append_table("live_low_fill_days", _LOW_DAYS)
-    alerts = job.merge_table("live_fill_rate_alerts", _ALERTS, job.hash_partitions("dc_id"))
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        log.append(_lowest_per_day(batch), batch_id)
-        touched = log.read_batch(batch_id).select("dc_id").distinct()
-        spells = consecutive_runs(
-            _lowest_per_day(log.read().join(touched, "dc_id", "left_semi")),
-            ["dc_id"],
-            "sale_date",
-            F.count("*").alias("low_days"),
-            F.min("fill_rate_pct").alias("min_fill_rate"),
-        )
-        with staged(spark, spells.where(F.col("low_days") >= min_days)) as current:
-            alerts.upsert(current, ["dc_id"], batch_id)
-
-    is_low = (F.col("fill_rate_pct") >= 0) & (F.col("fill_rate_pct") < low_below)
-    job.run(star.dated_sales(job.source(SALES)).where(is_low).select(*_LOW_DAYS.names), handle)
-    return alerts.read()
-
-
-def _booking_entries(arrived: DataFrame, logged: DataFrame) -> DataFrame:
+class _ReportLog:
+    """The reports of all batches. Regular snapshots keep a lookup from opening ever more files."""
+
+    def __init__(self, job: StreamJob) -> None:
+        self._spark = job.data.spark
+        self._batches = job.append_table("live_kpi_report_log", _REPORTS)
+        self._snapshots = job.folder("report_snapshots")
+
+    def record(self, reports: DataFrame, batch_id: int) -> DataFrame:
+        """Log a batch's reports, once, and return them as logged."""
+        self._batches.append(reports, batch_id)
+        return self._batches.read_batches([batch_id])
+
+    def standing_before(self, arrived: DataFrame, batch_id: int) -> DataFrame:
+        """For each center and day that has arrived, the latest report of the earlier batches."""
+        on_those_days = on_days_of(self._history(batch_id), arrived, "sale_date")
+        return star.latest_reports(on_those_days.join(arrived, list(star.REPORT_KEY), "left_semi"))
+
+    def _history(self, batch_id: int) -> DataFrame:
+        """A snapshot numbered n holds the latest reports of the batches before n."""
+        snapshots = self._snapshots.versions()
+        since = max(snapshots, default=0)
+        history = self._batches.read_batches(range(since, batch_id))
+        if snapshots:
+            history = history.unionByName(self._read(snapshots[since]))
+        if batch_id - since < _BATCHES_PER_SNAPSHOT:
+            return history
+        by_day = star.latest_reports(history).orderBy("sale_date", "dc_id")
+        snapshot = self._read(self._snapshots.write(by_day, batch_id))
+        for superseded in snapshots.values():
+            self._snapshots.discard(superseded)
+        return snapshot
+
+    def _read(self, path: str) -> DataFrame:
+        return self._spark.read.schema(_REPORTS).parquet(path)
+
+
+def _booking_entries(arrived: DataFrame, standing: DataFrame) -> DataFrame:
     """The winning new reports with ``sign`` 1, and those they replace, negated, with ``sign`` -1."""
     keys = list(star.REPORT_KEY)
-    standing = star.latest_reports(logged.join(arrived, keys, "left_semi"))
 
     def entry(sign: int) -> Column:
         signed = ((F.col(name) * sign).alias(name) for name in _MEASURES)
@@ -108,7 +113,3 @@ def _add_to_kpis(stored: DataFrame, deltas: DataFrame) -> DataFrame:
     both = stored.drop("avg_ticket_cop").unionByName(deltas)
     totals = both.groupBy(*star.KPI_KEY).agg(*(F.sum(name).alias(name) for name in _TOTALS))
     return totals.withColumn("avg_ticket_cop", guarded_ratio("total_revenue_cop", "total_orders"))
-
-
-def _lowest_per_day(days: DataFrame) -> DataFrame:
-    return days.groupBy(*star.REPORT_KEY).agg(F.min("fill_rate_pct").alias("fill_rate_pct"))

@@ -13,15 +13,15 @@ from tests.support import MANY_PARTITIONS, settings, tuples
 POINTS = "id long, lat double, lon double, open boolean"
 
 
-@pytest.mark.parametrize("contracted_at_once", [7, 1_000_000])
-def test_long_chains_hubs_and_cycles(spark, contracted_at_once):
+@pytest.mark.parametrize("collapsed_at_once", [7, 1_000_000])
+def test_long_chains_hubs_and_cycles(spark, collapsed_at_once):
     nodes = [f"{letter}{number}" for letter in "añZ😀" for number in range(60)]
     random.Random(1).shuffle(nodes)
     chain, hub, cycle = nodes[:150], nodes[150:230], nodes[230:239]
     links = [*zip(chain, chain[1:]), *((hub[0], leaf) for leaf in hub), *zip(cycle, cycle[1:] + cycle)]
     rows = spark.createDataFrame([*links, (nodes[-1], nodes[-1]), (nodes[0], None)], "a string, b string")
     expected = sorted((node, min(group)) for group in (chain, hub, cycle) for node in group)
-    assert tuples(connected_components(rows, "a", "b", contracted_at_once)) == expected
+    assert tuples(connected_components(rows, "a", "b", collapsed_at_once)) == expected
 
 
 def brute_force_nearest(points):

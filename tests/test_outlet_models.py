@@ -9,8 +9,7 @@ import pytest
 from cratewise.plans.outlets.lapse import outlet_lapse_risk
 from cratewise.plans.outlets.segments import outlet_segments
 from cratewise.sources.dataset import Dataset
-from cratewise.sources.schemas import PURCHASES
-from tests.awkward_tables import awkward_tables, numbered
+from tests.awkward_tables import numbered
 from tests.distributions import days_after
 from tests.support import tuples
 
@@ -34,11 +33,11 @@ def test_risk_ranks_better_than_recency_and_is_calibrated(spark, sample_dir, sam
     assert abs(result.risk.mean() - result.lapsed.mean()) <= 0.05
 
 
-def test_later_purchases_never_affect_a_risk(spark, awkward_dir, data_folder):
-    earlier = [row for row in awkward_tables()[PURCHASES] if (row["activity_date"] or CUTOFF) <= CUTOFF]
+def test_later_purchases_never_affect_a_risk(spark, sample_dir, sample, data_folder):
+    earlier = sample.purchases.where(f"activity_date <= DATE '{CUTOFF}'").toArrow().to_pylist()
     full, cut = (
         dict(outlet_lapse_risk(spark, folder).select("pos_id", "risk").collect())
-        for folder in (awkward_dir, data_folder(fact_pos_activity=earlier))
+        for folder in (sample_dir, data_folder(fact_pos_activity=earlier[::-1]))
     )
     assert len(set(full.values())) > 1 and full == pytest.approx(cut, abs=1e-9)
 

@@ -6,23 +6,24 @@ from cratewise.jobs import all_jobs, equivalent_sql
 from tests.support import MANY_PARTITIONS, NO_BROADCASTS, assert_matches_sql, executed_plan, settings
 
 JOBS = {name: job for name, job in all_jobs().items() if equivalent_sql(job)}
-every_job = pytest.mark.parametrize("job", JOBS.values(), ids=JOBS)
 
 
-@every_job
+@pytest.fixture(scope="module", params=JOBS)
+def job(request):
+    return JOBS[request.param]
+
+
 def test_on_the_sample_tables(spark, sample_dir, job):
-    result = job(spark, sample_dir)
-    assert_matches_sql(result, equivalent_sql(job), sample_dir)
-    for unscalable in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert unscalable not in executed_plan(result)
+    assert_matches_sql(job(spark, sample_dir), equivalent_sql(job), sample_dir)
 
 
-@every_job
 def test_on_awkward_rows_with_the_plans_of_a_large_table(spark, awkward_dir, job):
     with settings(spark, NO_BROADCASTS | MANY_PARTITIONS):
-        assert_matches_sql(job(spark, awkward_dir), equivalent_sql(job), awkward_dir)
+        result = job(spark, awkward_dir)
+        assert_matches_sql(result, equivalent_sql(job), awkward_dir)
+    for unscalable in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+        assert unscalable not in executed_plan(result)
 
 
-@every_job
 def test_on_empty_tables(spark, empty_dir, job):
     assert_matches_sql(job(spark, empty_dir), equivalent_sql(job), empty_dir)

@@ -91,7 +91,7 @@ def test_a_replayed_append_adds_nothing(spark, warehouse, tmp_path):
     for version, rows in ((0, 2), (1, 0), (2, 1), (2, 1), (0, 2)):
         table.append(spark.range(rows), version)
     assert tuples(warehouse.read("log")) == [(0, 0), (0, 2), (1, 0)]
-    assert (table.read_before(2).count(), table.read_batch(1).count()) == (2, 0)
+    assert (table.read_batches([0, 1]).count(), table.read_batches([1]).count()) == (2, 0)
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
@@ -184,10 +184,10 @@ def test_cleaning_centers_carries_other_columns_and_is_idempotent(spark, awkward
 
 def test_clean_sales_have_no_nan_and_the_quarantine_is_as_received(spark, awkward_dir):
     statuses = clean_daily_sales(spark, awkward_dir).select("row_id", "status")
-    judged, warehouse = Dataset(spark, awkward_dir).sales.join(statuses, "row_id"), Warehouse(spark)
-    trusted = judged.where("status = 'ok'").drop("status").replace(float("nan"), None)
+    assessed, warehouse = Dataset(spark, awkward_dir).sales.join(statuses, "row_id"), Warehouse(spark)
+    trusted = assessed.where("status = 'ok'").drop("status").replace(float("nan"), None)
     assert_same_rows(warehouse.read("clean_daily_sales"), trusted)
-    assert_same_rows(warehouse.read("quarantine_daily_sales"), judged.where("status != 'ok'"))
+    assert_same_rows(warehouse.read("quarantine_daily_sales"), assessed.where("status != 'ok'"))
 
 
 def test_clean_purchases_are_repaired_and_the_quarantine_is_as_received(spark, awkward_dir):

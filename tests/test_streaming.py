@@ -1,17 +1,20 @@
 """Streaming jobs resume after a stop, whatever the order in which rows arrive."""
 
 import random
+import time
+from datetime import date, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from cratewise.jobs import equivalent_sql
+from cratewise.session import run_together
 from cratewise.sources.incremental import AppendTable, MergeTable
 from cratewise.sources.schemas import PURCHASES, SALES, TOGGLES
-from cratewise.streaming import courses, purchases, sales
+from cratewise.streaming import alerts, courses, purchases, sales
 from cratewise.streaming.runner import StreamOptions
-from tests.awkward_tables import awkward_tables
-from tests.support import assert_matches_sql, assert_same_rows, settings, write_table
+from tests.awkward_tables import awkward_tables, numbered
+from tests.support import assert_matches_sql, assert_same_rows, settings, tuples, write_table
 
 
 def stop_after_first_write_of_batch(patched, batch_id):
@@ -31,7 +34,7 @@ def stop_after_first_write_of_batch(patched, batch_id):
     "job, source, stored_as",
     [
         (sales.stream_kpi_rollup, SALES, "live_kpi_rollup"),
-        (sales.stream_fill_rate_alerts, SALES, "live_fill_rate_alerts"),
+        (alerts.stream_fill_rate_alerts, SALES, "live_fill_rate_alerts"),
         (purchases.stream_activity_gate, PURCHASES, None),
         (purchases.stream_outlet_counts, PURCHASES, "live_outlet_counts"),
         (purchases.stream_promo_attribution, PURCHASES, "live_promo_attribution"),
@@ -60,3 +63,50 @@ def test_resuming_neither_loses_nor_repeats_rows(
         assert_same_rows(spark.table(f"resumed.{stored_as}").select(result.columns), result)
     assert spark.streams.active == []
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_a_continuous_job_picks_up_files_until_it_is_stopped(spark, awkward_dir, tmp_path):
+    job, inbox = purchases.stream_promo_attribution, tmp_path / "inbox"
+    inbox.mkdir()
+    options = StreamOptions(str(tmp_path / "state"), str(inbox), every="100 milliseconds")
+
+    def deliver_and_stop():
+        deadline = time.monotonic() + 60
+        while not spark.streams.active and time.monotonic() < deadline:
+            time.sleep(0.1)
+        [query] = spark.streams.active
+        try:
+            write_table(tmp_path / "upload", PURCHASES, awkward_tables()[PURCHASES])
+            (inbox / "purchases.parquet").hardlink_to(tmp_path / "upload")
+            while not any(progress.numInputRows for progress in query.recentProgress):
+                query.processAllAvailable()
+        finally:
+            query.stop()
+
+    result, _ = run_together(spark, lambda: job(spark, awkward_dir, options=options), deliver_and_stop)
+    assert_matches_sql(result, equivalent_sql(job), awkward_dir)
+
+
+def test_corrections_are_booked_against_snapshots_of_the_log(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(sales, "_BATCHES_PER_SNAPSHOT", 2)
+    result = sales.stream_kpi_rollup(spark, awkward_dir, options=StreamOptions(str(tmp_path), batches=5))
+    assert_matches_sql(result, equivalent_sql(sales.stream_kpi_rollup), awkward_dir)
+    assert [path.name[:7] for path in (tmp_path / "report_snapshots").iterdir()] == ["v000004"]
+
+
+def test_one_late_report_joins_two_long_spells(spark, empty_dir, tmp_path):
+    def deliver(name, offsets, rate):
+        days = (first + timedelta(days=offset) for offset in offsets)
+        reports = numbered({"dc_id": "A", "sale_date": day, "fill_rate_pct": rate} for day in days)
+        write_table(tmp_path / "inbox" / name, SALES, reports)
+        result = alerts.stream_fill_rate_alerts(spark, empty_dir, options=options)
+        return [((start - first).days, days, rate) for _, start, _, days, rate in tuples(result)]
+
+    first = date(1969, 12, 1)
+    options = StreamOptions(str(tmp_path / "state"), str(tmp_path / "inbox"))
+    pairs = [offset for offset in range(200, 340) if offset % 5 < 2]
+    assert deliver("early", [*range(60), *range(61, 130), *pairs], 0.8) == [(0, 60, 0.8), (61, 69, 0.8)]
+    assert deliver("late", [60, *range(202, 340, 5)], 0.5) == [
+        (0, 130, 0.5),
+        *((start, 3, 0.5) for start in range(200, 340, 5)),
+    ]
