@@ -13,6 +13,18 @@ from cratewise.jobs import Job, all_jobs
 from cratewise.session import build_session
 from cratewise.streaming.runner import StreamOptions
 
+_SHARED_OPTIONS = {
+    "namespace": "the schema, or catalog.schema, that holds the job's tables",
+    "seed": "the same seed gives the same rows",
+    "scale": "the size to generate; if left out, that of the given tables",
+    "period": "the days to cover, as FIRST..LAST",
+    "as_of": "the day that counts as today",
+    "state_dir": "a shared folder to resume from; if left out, the job starts from nothing",
+    "inbox": "the folder in which files arrive; if left out, the data folder's table is replayed",
+    "batches": "about how many batches to take the waiting files in",
+    "every": "keep running and look for new files this often, such as '30 seconds'",
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, and show or write its result."""
@@ -41,7 +53,7 @@ def build_parser() -> argparse.ArgumentParser:
                 "--" + option.name.replace("_", "-"),
                 type=_reader_for(option.annotation),
                 default=option.default,
-                help=f"default: {_as_text(option.default)}",
+                help=f"{_SHARED_OPTIONS.get(option.name, '')} (default: {_as_text(option.default)})",
             )
     return parser
 

@@ -4,12 +4,12 @@ Baskets are never expanded into pairs. Each is folded into a bit set of its item
 counted, and only the distinct sets, whose number the catalog bounds, are taken apart.
 """
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cratewise.functions.bitsets import collect_bits, members_of
 from cratewise.functions.lookups import list_lookup, position_in
 from cratewise.sources.folders import materialize
 
@@ -23,14 +23,10 @@ def count_item_pairs(
     the second, and ``baskets`` those holding any catalog item.
     """
     names = sorted(catalog)
-    indexed = rows.select(*basket, position_in(item, names).alias("_item")).where("_item IS NOT NULL")
-    words = ", ".join(
-        f"bit_or(IF(_item DIV 64 = {word}, shiftleft(1L, _item % 64), 0L))"
-        for word in range(max(1, math.ceil(len(names) / 64)))
-    )
-    folded = indexed.groupBy(*basket).agg(F.expr(f"array({words})").alias("bits"))
-    members = f"filter(sequence(0, {len(names) - 1}), i -> getbit(bits[i DIV 64], i % 64) = 1)"
-    item_sets = materialize(folded.groupBy("bits").count().selectExpr(f"{members} AS items", "count"))
+    indexed = rows.where(F.col(item).isin(names)).withColumn(item, position_in(item, names))
+    folded = indexed.groupBy(*basket).agg(collect_bits(item, len(names)).alias("bits"))
+    counted = folded.groupBy("bits").count()
+    item_sets = materialize(counted.select(members_of("bits", len(names)).alias("items"), "count"))
 
     firsts = item_sets.selectExpr("explode(items) AS a", "items", "count")
     singles = firsts.groupBy("a").agg(F.sum("count").alias("baskets_a"))

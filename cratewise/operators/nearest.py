@@ -98,7 +98,7 @@ def _nearest_elsewhere(sites: DataFrame, crowded_above: int) -> DataFrame:
         "struct(first AS key, lat, lon, x, y, z) AS point",
         f"explode(sequence(0, {_DEEPEST_LEVEL})) AS level",
     )
-    members = points.withColumn("cube", F.expr(_cube_of("point", "level")))
+    members = materialize(points.select("point", F.expr(_cube_of("point", "level")).alias("cube")))
     openings = materialize(_openings(members, crowded_above))
 
     settled = []
@@ -110,7 +110,7 @@ def _nearest_elsewhere(sites: DataFrame, crowded_above: int) -> DataFrame:
         if frontier.isEmpty():
             break
 
-    pairs = lookup_join(union_all(settled), members.drop("level"), ["cube"], spread_by=_SITE)
+    pairs = lookup_join(union_all(settled), members, ["cube"], spread_by=_SITE)
     others = pairs.where(f"{_is_elsewhere('point')} AND {_chord_to('point')} <= reach")
     distance = great_circle_km(F.col("lat"), F.col("lon"), F.col("point.lat"), F.col("point.lon"))
     ranking = F.struct(
@@ -127,8 +127,8 @@ def _openings(members: DataFrame, crowded_above: int) -> DataFrame:
     box = ", ".join(f"min(point.{a}) AS low_{a}, max(point.{a}) AS high_{a}" for a in "xyz")
     example = ", ".join(f"min_by(point.{f}, point.key) AS {f}" for f in (*_SITE, *"xyz"))
     parts = (
-        members.where("level > 0")
-        .selectExpr(f"{_cube_of('point', 'level - 1')} AS cube", "cube AS part", "point")
+        members.where("cube.level > 0")
+        .selectExpr(f"{_cube_of('point', 'cube.level - 1')} AS cube", "cube AS part", "point")
         .groupBy("cube", "part")
         .agg(
             F.count("*").alias("points"),

@@ -24,8 +24,8 @@ _POSITION_BITS = 33
 def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
     """Number all rows from 1, without gaps, in an order that has no ties."""
     ranges = _sorted_ranges(rows, order)
-    rows_before, _ = _sums_before_range(ranges, F.count("*"), "bigint")
-    return ranges.withColumn(name, rows_before + F.col("_index") + 1).drop("_range", "_index")
+    [rows_before] = _sums_before_each_range(ranges, F.count("*"))
+    return ranges.select(*rows.columns, _row_number(rows_before).alias(name))
 
 
 def number_within_groups(
@@ -44,15 +44,14 @@ def number_within_groups(
 def accumulate_in_order(rows: DataFrame, order: Sequence[ColumnOrName], value: str) -> DataFrame:
     """Add ``position`` from 1, the ``running_total`` of ``value``, and its ``grand_total``."""
     ranges = _sorted_ranges(rows, order)
-    rows_before, _ = _sums_before_range(ranges, F.count("*"), "bigint")
     amount = F.coalesce(F.col(value).cast("double"), F.lit(0.0))
-    amount_before, grand_total = _sums_before_range(ranges, F.sum(amount), "double")
+    rows_before, amounts_before = _sums_before_each_range(ranges, F.count("*"), F.sum(amount))
     so_far = Window.partitionBy("_range").orderBy("_index").rowsBetween(Window.unboundedPreceding, 0)
     return ranges.select(
         *rows.columns,
-        (rows_before + F.col("_index") + 1).alias("position"),
-        (amount_before + F.sum(amount).over(so_far)).alias("running_total"),
-        F.lit(float(grand_total)).alias("grand_total"),
+        _row_number(rows_before).alias("position"),
+        (list_lookup("_range", amounts_before, "double") + F.sum(amount).over(so_far)).alias("running_total"),
+        F.lit(float(amounts_before[-1])).alias("grand_total"),
     )
 
 
@@ -100,9 +99,12 @@ def _sorted_ranges(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     )
 
 
-def _sums_before_range(ranges: DataFrame, total: Column, value_type: str) -> tuple[Column, float]:
-    """For each row, ``total`` over all earlier ranges; and ``total`` over the whole table."""
-    totals = dict(ranges.groupBy("_range").agg(total).collect())
-    in_order = (totals.get(number, 0) for number in range(max(totals, default=0) + 1))
-    sums = list(accumulate(in_order, initial=0))
-    return list_lookup("_range", sums, value_type), sums[-1]
+def _sums_before_each_range(ranges: DataFrame, *totals: Column) -> list[list[float]]:
+    """For each of the totals, its sum before every range in turn, and lastly over the whole table."""
+    by_range = {number: values for number, *values in ranges.groupBy("_range").agg(*totals).collect()}
+    in_order = (by_range.get(number, [0] * len(totals)) for number in range(max(by_range, default=0) + 1))
+    return [list(accumulate(values, initial=0)) for values in zip(*in_order)]
+
+
+def _row_number(rows_before: Sequence[int]) -> Column:
+    return list_lookup("_range", rows_before, "bigint") + F.col("_index") + 1

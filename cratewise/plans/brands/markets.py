@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cratewise.functions.bitsets import collect_bits, members_of, unite_bits
 from cratewise.functions.lookups import list_lookup, position_in
 from cratewise.functions.numbers import sum_money
 from cratewise.functions.text import spelling_ignoring_case
@@ -10,6 +11,8 @@ from cratewise.operators.baskets import count_item_pairs
 from cratewise.sources.dataset import Dataset
 from cratewise.sources.schemas import ALL, OTHER
 
+_MARKET = ("region", "channel")
+
 
 def brand_channel_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each brand's share of value and its reach among outlets, in every market.
@@ -23,25 +26,28 @@ def brand_channel_mix(spark: SparkSession, data_dir: str) -> DataFrame:
         "channel": data.config.labels("channel"),
         "brand": data.config.brand_names,
     }
-    # Small numbers stand in for the names while rows are shuffled; the last one is OTHER.
-    codes = [
-        F.coalesce(position_in(spelling_ignoring_case(name, known), known), F.lit(len(known))).alias(name)
-        for name, known in vocabularies.items()
-    ]
-    names = [
-        F.coalesce(list_lookup(name, [*known, OTHER], "string"), F.lit(ALL)).alias(name)
-        for name, known in vocabularies.items()
-    ]
-    per_outlet = data.purchases.groupBy("pos_id", *codes).agg(
-        sum_money("ticket_value_cop").alias("value_cop")
+    # Positions in the vocabularies stand in for the names; one past the end is OTHER.
+    coded = data.purchases.withColumns(
+        {
+            name: F.coalesce(position_in(spelling_ignoring_case(name, known), known), F.lit(len(known)))
+            for name, known in vocabularies.items()
+        }
     )
-    cells = per_outlet.cube(*vocabularies).agg(
-        sum_money("value_cop").alias("value_cop"), F.count_distinct("pos_id").alias("outlets")
+    values = coded.groupBy(*vocabularies).agg(sum_money("ticket_value_cop").alias("value_cop"))
+    market_values = values.cube(*vocabularies).agg(sum_money("value_cop").alias("value_cop"))
+    market_outlets = _outlets_per_market(coded, brands=len(vocabularies["brand"]) + 1)
+    cells = (
+        market_values.unionByName(market_outlets, allowMissingColumns=True)
+        .groupBy(*vocabularies)
+        .agg(F.max("value_cop").alias("value_cop"), F.sum("outlets").alias("outlets"))
     )
 
-    market = Window.partitionBy("region", "channel")
     all_brands = F.when(F.col("brand").isNull(), F.struct("value_cop", "outlets"))
-    compared = cells.withColumn("market", F.max(all_brands).over(market))
+    compared = cells.withColumn("market", F.max(all_brands).over(Window.partitionBy(*_MARKET)))
+    names = (
+        F.coalesce(list_lookup(name, [*known, OTHER], "string"), F.lit(ALL)).alias(name)
+        for name, known in vocabularies.items()
+    )
     return compared.where(F.col("brand").isNotNull()).select(
         *names,
         "value_cop",
@@ -68,3 +74,16 @@ def brand_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_written.groupBy(F.lower("brand").alias("lower_brand")).agg(
         F.count("*").alias("spellings"), F.sum("count").alias("purchases")
     )
+
+
+def _outlets_per_market(coded: DataFrame, brands: int) -> DataFrame:
+    """Counts that add up to the distinct ``outlets`` of each market and brand; null means all.
+
+    An outlet's brands travel as one bit set per market, not as a row for every brand and subtotal.
+    """
+    own = coded.groupBy("pos_id", *_MARKET).agg(collect_bits("brand", brands).alias("bits"))
+    markets = [["pos_id", *columns] for columns in (_MARKET, ["region"], ["channel"], [])]
+    united = own.groupingSets(markets, "pos_id", *_MARKET).agg(unite_bits("bits", brands).alias("bits"))
+    alike = united.groupBy(*_MARKET, "bits").agg(F.count("*").alias("outlets"))
+    each_and_all = F.array_append(members_of("bits", brands), F.lit(None).cast("int"))
+    return alike.select(*_MARKET, F.explode(each_and_all).alias("brand"), "outlets")

@@ -18,7 +18,7 @@ from cratewise.functions.columns import literal
 from cratewise.plans import star
 from cratewise.sources.dataset import Dataset
 from cratewise.sources.folders import materialize
-from cratewise.sources.generated import local_table
+from cratewise.sources.generated import empty_table, local_table
 from cratewise.sources.schemas import DOUBLE, TEXT, struct_of
 
 _TERMS = struct_of(kind=TEXT, member=TEXT, estimate=DOUBLE)
@@ -38,7 +38,7 @@ def demand_factor_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = star.daily_orders(Dataset(spark, data_dir).sales).where(F.col("orders_delivered") > 0)
     fit = _FactorFit(materialize(_center_calendars(orders)))
     if not fit.months:
-        return local_table(spark, [], _TERMS)
+        return empty_table(spark, _TERMS)
     logs = _find_fixed_point(fit.improve, np.zeros(len(fit.weekdays) + len(fit.months)))
 
     members = [("weekday", str(weekday)) for weekday in fit.weekdays]

@@ -1,5 +1,6 @@
 """The nested JSON documents that describe the training courses."""
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
@@ -39,12 +40,15 @@ def read_json_folder(spark: SparkSession, folder: str) -> DataFrame:
     A file named by a number, such as ``17.json``, has that id; any other gets a hash of its name.
     """
     files = spark.read.text(str(folder), wholetext=True, pathGlobFilter="*.json")
-    name = F.col("_metadata.file_name")
-    number = F.regexp_extract(name, r"\A(0|[1-9][0-9]*)\.json\z", 1).try_cast("long")
-    without_byte_order_mark = F.regexp_replace("value", r"\A﻿", "")
-    return files.select(
-        F.coalesce(number, F.xxhash64(name)).alias("doc_id"), without_byte_order_mark.alias("body")
-    )
+    without_byte_order_mark = F.regexp_replace("value", r"\A\x{FEFF}", "")
+    read = files.select(F.col("_metadata.file_name").alias("name"), without_byte_order_mark.alias("body"))
+    # Spark lists files of no bytes but gives no row for them.
+    names = pa.array([path.rpartition("/")[2] for path in files.inputFiles()], pa.string())
+    empty = spark.createDataFrame(pa.table({"name": names})).join(read, "name", "left_anti")
+
+    number = F.regexp_extract("name", r"\A(0|[1-9][0-9]*)\.json\z", 1).try_cast("long")
+    documents = read.unionByName(empty.withColumn("body", F.lit("")))
+    return documents.select(F.coalesce(number, F.xxhash64("name")).alias("doc_id"), "body")
 
 
 def parse_document(body: ColumnOrName, schema: StructType) -> Column:

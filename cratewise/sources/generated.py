@@ -20,6 +20,11 @@ def local_table(
     return _one_row(spark).select(F.inline(rows))
 
 
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A table that the optimizer knows to be empty, so that it drops joins and unions with it."""
+    return local_table(spark, [], schema).limit(0)
+
+
 def array_table(spark: SparkSession, name: str, values: Column) -> DataFrame:
     """A table of one column, with a row for each element of a constant array."""
     return _one_row(spark).select(F.explode(values).alias(name))

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from cratewise.functions.columns import quoted
 from cratewise.sources.folders import SharedPath
+from cratewise.sources.generated import empty_table
 from cratewise.sources.versions import VersionedFolder
 from cratewise.sources.warehouse import Warehouse, sql_text
 
@@ -59,7 +60,7 @@ class _PartitionedTable:
         current = {}
         for path in stored.values():
             current.update(self._partitions_in(path))
-        warehouse.register(name, schema, f"{state_dir}/{name}", partition)
+        warehouse.register(name, schema, self._folder.path, partition)
         self._point_at(current)
 
     @property
@@ -73,8 +74,9 @@ class _PartitionedTable:
 
     def _read(self, partitions: Iterable[int]) -> DataFrame:
         paths = [self._paths[partition] for partition in partitions if partition in self._paths]
-        rows = self._spark.read.schema(self._schema).parquet(*paths)
-        return rows if paths else rows.limit(0)
+        if not paths:
+            return empty_table(self._spark, self._schema)
+        return self._spark.read.schema(self._schema).parquet(*paths)
 
     def _commit(self, version: int, rows: DataFrame) -> None:
         written = self._partitions_in(self._folder.write(rows, version, self._partition))

@@ -20,7 +20,7 @@ class VersionedFolder:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
-        self._folder = folder
+        self.path = SharedPath(spark, folder).absolute()
         self._written: list[str] = []
 
     def versions(self) -> dict[int, str]:
@@ -41,7 +41,7 @@ class VersionedFolder:
         """Store rows under a version number, by default the next one, and return their path."""
         if number is None:
             number = max((taken for taken, _ in self._attempts()), default=-1) + 1
-        path = f"{self._folder}/v{number:06d}-{uuid.uuid4().hex}"
+        path = f"{self.path}/v{number:06d}-{uuid.uuid4().hex}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(path, partitionBy=partition_by)
         self._written.append(path)
@@ -53,5 +53,5 @@ class VersionedFolder:
             SharedPath(self._spark, path).remove()
 
     def _attempts(self) -> list[tuple[int, str]]:
-        names = map(_VERSION_NAME.fullmatch, SharedPath(self._spark, self._folder).children())
-        return sorted((int(name[1]), f"{self._folder}/{name[0]}") for name in names if name)
+        names = map(_VERSION_NAME.fullmatch, SharedPath(self._spark, self.path).children())
+        return sorted((int(name[1]), f"{self.path}/{name[0]}") for name in names if name)

@@ -41,7 +41,7 @@ def stream_fill_rate_alerts(
             alerts.merge(runs, _join_spells, batch_id)
 
     is_low = (F.col("fill_rate_pct") >= 0) & (F.col("fill_rate_pct") < low_below)
-    low_reports = star.dated_sales(job.source(SALES)).where(is_low)
+    low_reports = star.dated_sales(job.source(SALES, *star.REPORT_KEY, "fill_rate_pct")).where(is_low)
     job.run(_lowest_rates_by_block(low_reports, overlap=min_days - 1), handle)
     return alerts.read()
 

@@ -75,7 +75,8 @@ def stream_outlet_counts(
         with staged(spark, _outlet_count_deltas(batch)) as deltas:
             counts.accumulate(deltas, star.KPI_KEY, batch_id)
 
-    visits = star.regional_visits(job.source(PURCHASES), job.data.config.region_names)
+    purchases = job.source(PURCHASES, "region", "activity_date", "pos_id")
+    visits = star.regional_visits(purchases, job.data.config.region_names)
     stamped = visits.withColumn("visit", F.struct("kpi_date", F.current_timestamp().alias("batch")))
     outlets = stamped.groupBy("pos_id", "region").agg(F.collect_set("visit").alias("visits"))
     job.run(outlets.withColumn("this_batch", F.current_timestamp()), handle)
@@ -95,7 +96,7 @@ def stream_promo_attribution(
             matches = match_cells(cells, job.data.promotions)
             totals.accumulate(matches.groupBy(*key).agg(*cell_totals()), key, batch_id)
 
-    job.run(job.source(PURCHASES).select(*CELL, "units_purchased", "ticket_value_cop"), handle)
+    job.run(job.source(PURCHASES, *CELL, "units_purchased", "ticket_value_cop"), handle)
     return totals.read()
 
 

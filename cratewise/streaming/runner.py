@@ -57,13 +57,14 @@ class StreamJob:
         self._warehouse = Warehouse(spark, options.namespace)
         self._state_dir = options.state_dir or self._warehouse.new_state_folder(name)
 
-    def source(self, table: str) -> DataFrame:
-        """The named table as a stream of files, with its declared schema."""
-        folder = self._options.inbox or self._replay_folder(table)
+    def source(self, table: str, *columns: str) -> DataFrame:
+        """The named table as a stream of files, with the declared schema of some or all columns."""
+        schema = StructType([SCHEMAS[table][name] for name in columns or SCHEMAS[table].names])
+        folder = self._options.inbox or self._replay_folder(table, schema.names)
         # By default Spark would skip a file that is a week older than the newest one.
-        reader = self._spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", "36500d")
+        reader = self._spark.readStream.schema(schema).option("maxFileAge", "36500d")
         if not self._options.every:
-            files = len(self._spark.read.schema(SCHEMAS[table]).parquet(folder).inputFiles())
+            files = len(self._spark.read.schema(schema).parquet(folder).inputFiles())
             reader.option("maxFilesPerTrigger", max(1, math.ceil(files / self._options.batches)))
         return reader.parquet(folder)
 
@@ -110,7 +111,7 @@ class StreamJob:
         finally:
             query.stop()
 
-    def _replay_folder(self, table: str) -> str:
+    def _replay_folder(self, table: str, columns: Sequence[str]) -> str:
         """The table's own folder if it has a file for every batch, else a copy cut by arrival time."""
         copies = self.folder("replay")
         if existing := copies.newest():
@@ -120,7 +121,8 @@ class StreamJob:
             return self.data.path(table)
         worth_a_task = estimated_bytes(rows) // (batches * _MIN_REPLAY_FILE_BYTES)
         per_batch = max(1, min(worth_a_task, shuffle_partitions(self._spark)))
-        return copies.write(rows.repartitionByRange(batches * per_batch, "loaded_at", rows.columns[0]))
+        by_arrival = rows.repartitionByRange(batches * per_batch, "loaded_at", rows.columns[0])
+        return copies.write(by_arrival.select(*columns))
 
 
 def first_arrivals(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:

@@ -53,7 +53,7 @@ def stream_kpi_rollup(
         with staged(spark, star.daily_totals(entries.join(listings, "dc_id"), reporting)) as deltas:
             kpis.merge(deltas, _add_to_kpis, batch_id)
 
-    job.run(job.source(SALES).select(*_REPORTS.names), handle)
+    job.run(job.source(SALES, *_REPORTS.names), handle)
     return kpis.read()
 
 

@@ -1,5 +1,6 @@
 """Named tables, incremental tables and the jobs that rely on them, through stops and reruns."""
 
+import os
 from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -197,3 +198,8 @@ def test_clean_purchases_are_repaired_and_the_quarantine_is_as_received(spark, a
     rejected = purchases.join(result.select("row_id", "status"), "row_id").where("status != 'ok'")
     assert_same_rows(warehouse.read("clean_pos_activity"), repaired.where("status = 'ok'").drop("status"))
     assert_same_rows(warehouse.read("quarantine_pos_activity"), rejected)
+
+
+def test_a_relative_state_folder_is_the_same_for_files_and_catalog(spark, warehouse, tmp_path):
+    AppendTable(warehouse, "log", os.path.relpath(tmp_path), struct_of(id=LONG)).append(spark.range(2))
+    assert warehouse.read("log").count() == 2
