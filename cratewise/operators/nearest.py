@@ -31,12 +31,7 @@ _SEEKER = [*_SITE, "x", "y", "z", "reach"]
 
 
 def nearest_other(
-    rows: DataFrame,
-    key: str,
-    latitude: str,
-    longitude: str,
-    is_candidate: Column,
-    crowded_above: int = _CROWDED_ABOVE,
+    rows: DataFrame, key: str, latitude: str, longitude: str, is_candidate: Column
 ) -> DataFrame:
     """For each row's ``key``: the ``nearest`` other candidate's key, and its ``distance_km``.
 
@@ -52,9 +47,7 @@ def nearest_other(
         F.when(is_candidate, F.col(key)).alias("candidate"),
     )
     sites = materialize(_with_reach(_sites(placed)))
-    answers = sites.select(*_SITE, "first", "second").join(
-        _nearest_elsewhere(sites, crowded_above), _SITE, "left"
-    )
+    answers = sites.select(*_SITE, "first", "second").join(_nearest_elsewhere(sites), _SITE, "left")
     joined = lookup_join(placed, answers, _SITE, spread_by=["key"])
     on_site = F.when(F.col("key") == F.col("first"), F.col("second")).otherwise(F.col("first"))
     return joined.select(
@@ -66,6 +59,7 @@ def nearest_other(
 
 def _sites(placed: DataFrame) -> DataFrame:
     """The distinct points, each with the ``first`` and ``second`` lowest candidate key there."""
+    # Spark applies a limit on the row number in every task before the shuffle, so a crowd is cheap.
     lowest_first = Window.partitionBy(*_SITE).orderBy(F.asc_nulls_last("candidate"))
     top_two = placed.withColumn("place", F.row_number().over(lowest_first)).where("place <= 2")
     sites = top_two.groupBy(*_SITE).agg(
@@ -92,14 +86,14 @@ def _with_reach(sites: DataFrame) -> DataFrame:
     return flanked.select(*sites.columns, F.expr(reach).alias("reach"))
 
 
-def _nearest_elsewhere(sites: DataFrame, crowded_above: int) -> DataFrame:
+def _nearest_elsewhere(sites: DataFrame) -> DataFrame:
     """For each site, the nearest candidate at any other site."""
     points = sites.where("first IS NOT NULL").selectExpr(
         "struct(first AS key, lat, lon, x, y, z) AS point",
         f"explode(sequence(0, {_DEEPEST_LEVEL})) AS level",
     )
     members = materialize(points.select("point", F.expr(_cube_of("point", "level")).alias("cube")))
-    openings = materialize(_openings(members, crowded_above))
+    openings = materialize(_openings(members))
 
     settled = []
     frontier = _covering_cubes(sites)
@@ -122,7 +116,7 @@ def _nearest_elsewhere(sites: DataFrame, crowded_above: int) -> DataFrame:
     return best.select(*_SITE, "best.nearest", "best.distance_km")
 
 
-def _openings(members: DataFrame, crowded_above: int) -> DataFrame:
+def _openings(members: DataFrame) -> DataFrame:
     """For each crowded ``cube``, its occupied ``part`` cubes: their points' box and one point."""
     box = ", ".join(f"min(point.{a}) AS low_{a}, max(point.{a}) AS high_{a}" for a in "xyz")
     example = ", ".join(f"min_by(point.{f}, point.key) AS {f}" for f in (*_SITE, *"xyz"))
@@ -137,7 +131,7 @@ def _openings(members: DataFrame, crowded_above: int) -> DataFrame:
         )
     )
     crowd = F.sum("points").over(Window.partitionBy("cube"))
-    return parts.withColumn("points", crowd).where(F.col("points") > crowded_above).drop("points")
+    return parts.withColumn("points", crowd).where(F.col("points") > _CROWDED_ABOVE).drop("points")
 
 
 def _covering_cubes(sites: DataFrame) -> DataFrame:

@@ -27,6 +27,7 @@ _STATE_STORE = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 _MIN_REPLAY_FILE_BYTES = 512 * 1024
+_MAX_BUCKETS = 64
 
 
 @dataclass(frozen=True)
@@ -81,13 +82,14 @@ class StreamJob:
         return VersionedFolder(self._spark, f"{self._state_dir}/{name}")
 
     def hash_partitions(self, *keys: str) -> Partitioning:
-        """Buckets for a table without a date: one per shuffle partition of the job's first run.
+        """Buckets for a table without a date, sized after the parallelism of the job's first run.
 
-        The number is noted in the state folder, since rows must stay in their buckets.
+        The number is noted in the state folder, since rows must stay in their buckets. It sets how
+        little a batch can rewrite, not how many tasks do so, and each costs a catalog update.
         """
         note = SharedPath(self._spark, f"{self._state_dir}/buckets")
         if not note.children():
-            count = shuffle_partitions(self._spark)
+            count = min(shuffle_partitions(self._spark), _MAX_BUCKETS)
             SharedPath(self._spark, f"{self._state_dir}/buckets/{count}").touch()
         return by_hash(keys, int(note.children()[0]))
 
