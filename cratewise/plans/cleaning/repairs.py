@@ -27,7 +27,8 @@ def repair_centers(centers: DataFrame, config: Configuration, as_of: date) -> Da
     Repairing the result again changes nothing.
     """
     region_by_prefix = {prefix: name for name, prefix in config.by_region("prefix").items()}
-    prefix, digits = (F.regexp_extract("dc_code", r"\A([^0-9]+)([0-9]+)\z", n) for n in (1, 2))
+    code_pattern = rf"\A{config.prefix_pattern}([0-9]+)\z"
+    prefix, digits = (F.regexp_extract("dc_code", code_pattern, group) for group in (1, 2))
     coded_region = map_lookup(prefix, region_by_prefix)
     identity = {"region": coded_region, "dc_id": format_id("DC", prefix, zero_pad(digits, 4))}
     restored = update_where(centers, coded_region.isNotNull(), identity)

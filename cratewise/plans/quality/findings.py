@@ -1,6 +1,5 @@
 """Jobs that list the rows breaking one kind of rule. Repeated rows are each checked."""
 
-import re
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -144,12 +143,11 @@ def dq_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find regions outside the configured list and outlet ids that break the id pattern."""
     data = Dataset(spark, data_dir)
     regions = data.config.region_names
-    prefixes = "|".join(re.escape(prefix) for prefix in data.config.by_region("prefix").values())
     conditions = {
         CENTERS: {"region": checks.is_unlisted("region", regions)},
         PURCHASES: {
             "region": checks.is_unlisted("region", regions),
-            "pos_id": checks.breaks_pattern("pos_id", f"POS-(?:{prefixes})-[0-9]{{7}}"),
+            "pos_id": checks.breaks_pattern("pos_id", f"POS-{data.config.prefix_pattern}-[0-9]{{7}}"),
         },
         PROMOTIONS: {"region": checks.is_unlisted("region", [*regions, ALL])},
     }

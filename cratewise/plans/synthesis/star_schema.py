@@ -1,6 +1,7 @@
 """Generating, corrupting and storing the whole star schema."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,15 @@ from cratewise.session import run_together
 from cratewise.sources.configuration import Configuration
 from cratewise.sources.dataset import Dataset
 from cratewise.sources.folders import materialize
-from cratewise.sources.schemas import CENTERS, KPIS, PROMOTIONS, PURCHASES, SALES, SALES_PERIOD
+from cratewise.sources.schemas import (
+    CENTERS,
+    CONFIGURATION_TABLES,
+    KPIS,
+    PROMOTIONS,
+    PURCHASES,
+    SALES,
+    SALES_PERIOD,
+)
 from cratewise.sources.warehouse import Warehouse
 
 SYNTHETIC_NAMESPACE = "cratewise_synthetic"
@@ -38,7 +47,8 @@ def build_star_schema(
     """Generate each table, plant its defects and store it, replacing earlier contents.
 
     Later tables are derived from the stored, already corrupted earlier ones, so that defects
-    spread through the schema as they would in production.
+    spread through the schema as they would in production. The configuration is stored alongside,
+    which lets other jobs take the namespace as their input.
     """
     spark = warehouse.spark
     stored, ledgers = {}, {}
@@ -62,6 +72,7 @@ def build_star_schema(
         publish_sales_and_kpis,
         lambda: publish(PURCHASES, tables.generate_purchases(selling, config, purchases, seed)),
         lambda: publish(PROMOTIONS, tables.generate_promotions(spark, config, scale, seed)),
+        *(partial(warehouse.replace, name, config.table(name)) for name in CONFIGURATION_TABLES),
     )
     return StarSchema(stored, warehouse.replace(LEDGER, stack_tables(ledgers)))
 

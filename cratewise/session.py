@@ -2,17 +2,20 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
 _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     # Batches and iterations repeat more generated classes than the default of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording the Python call site of every expression triples the time to build a plan.
+    # Recording the Python call site of every expression makes plans much slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -32,7 +35,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def run_together[Result](spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+def run_together(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
     """Run independent steps at once, so that one's small stages do not leave the cluster idle.
 
     All steps have ended when this returns their results or raises the first one's error.

@@ -5,12 +5,15 @@ once, behind a size check, and become constants in the plans, so that no job joi
 with a handful of very hot values.
 """
 
+import re
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Row
 
 from cratewise.functions.columns import ColumnOrName
 from cratewise.functions.lookups import map_lookup
+from cratewise.sources.schemas import BRANDS, LABELS, REGIONS
 
 MAX_VOCABULARY_ROWS = 10_000
 
@@ -18,17 +21,15 @@ _BOX_EDGES = ("lat_min", "lat_max", "lon_min", "lon_max")
 
 
 class Configuration:
-    """The vocabularies, each in a fixed order however its table is laid out."""
+    """The vocabularies, each in a fixed order. ``table`` reads one by name when it is first needed."""
 
-    def __init__(self, regions: DataFrame, brands: DataFrame, labels: DataFrame) -> None:
-        self._region_table = regions
-        self._brand_table = brands
-        self._label_table = labels
+    def __init__(self, table: Callable[[str], DataFrame]) -> None:
+        self.table = table
 
     @cached_property
     def regions(self) -> list[Row]:
         """The region records, by region number."""
-        return _read_vocabulary(self._region_table, "region_no", "region")
+        return _read_vocabulary(self.table(REGIONS), "region_no", "region")
 
     @property
     def region_names(self) -> list[str]:
@@ -40,6 +41,11 @@ class Configuration:
         """The region that stands in for an unknown one: that with the lowest number."""
         return self.regions[0].region
 
+    @property
+    def prefix_pattern(self) -> str:
+        """A regular expression group that matches the id prefix of any region."""
+        return "(" + "|".join(re.escape(row.prefix) for row in self.regions) + ")"
+
     def by_region(self, field: str) -> dict[str, object]:
         """One field of every region, by the region's name."""
         return {row.region: row.asDict(recursive=True)[field] for row in self.regions}
@@ -80,11 +86,11 @@ class Configuration:
 
     @cached_property
     def _brands(self) -> list[Row]:
-        return _read_vocabulary(self._brand_table, "brand")
+        return _read_vocabulary(self.table(BRANDS), "brand")
 
     @cached_property
     def _labels(self) -> list[Row]:
-        return _read_vocabulary(self._label_table, "label")
+        return _read_vocabulary(self.table(LABELS), "label")
 
 
 def _read_vocabulary(table: DataFrame, *order: str) -> list[Row]:

@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cratewise.sources import schemas
 from cratewise.sources.configuration import Configuration
+from cratewise.sources.warehouse import Warehouse
+
+_NAMESPACE_PREFIX = "namespace:"
 
 
 class SchemaMismatch(ValueError):
@@ -13,7 +16,10 @@ class SchemaMismatch(ValueError):
 
 
 class Dataset:
-    """A folder that holds each table as ``<name>.parquet``, a file or a folder of files."""
+    """A folder that holds each table as ``<name>.parquet``, a file or a folder of files.
+
+    In place of a folder, ``namespace:<name>`` stands for the tables that jobs have stored there.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
@@ -21,6 +27,8 @@ class Dataset:
 
     def path(self, name: str) -> str:
         """Where a table is stored."""
+        if self.folder.startswith(_NAMESPACE_PREFIX):
+            return Warehouse(self.spark, self.folder.removeprefix(_NAMESPACE_PREFIX)).files_of(name)
         return f"{self.folder}/{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
@@ -47,7 +55,7 @@ class Dataset:
     @cached_property
     def config(self) -> Configuration:
         """The configured regions, brands and labels."""
-        return Configuration(*map(self.table, (schemas.REGIONS, schemas.BRANDS, schemas.LABELS)))
+        return Configuration(self.table)
 
     @cached_property
     def centers(self) -> DataFrame:

@@ -31,7 +31,11 @@ TRACK = struct_of(
     faq=ArrayType(struct_of(question=TEXT, answer=TEXT)),
 )
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+}
 
 
 def read_json_folder(spark: SparkSession, folder: str) -> DataFrame:

@@ -41,6 +41,7 @@ KPIS = "fact_daily_kpis"
 DOCUMENTS = "track_documents"
 TOGGLES = "step_toggles"
 
+CONFIGURATION_TABLES = (REGIONS, BRANDS, LABELS)
 RAW_STAR_TABLES = (CENTERS, SALES, PURCHASES, PROMOTIONS)
 
 TEXT, LONG, DOUBLE, FLAG = StringType(), LongType(), DoubleType(), BooleanType()

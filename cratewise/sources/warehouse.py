@@ -74,11 +74,17 @@ class Warehouse:
         ``replace`` stored earlier is registered again from its files.
         """
         if not self.spark.catalog.tableExists(self.qualified(name)):
-            path = VersionedFolder(self.spark, f"{self.location}/{name}").newest()
-            if path:
-                self.register(name, self.spark.read.parquet(path).schema, path)
+            path = self.files_of(name)
+            self.register(name, self.spark.read.parquet(path).schema, path)
         return self.spark.table(self.qualified(name))
 
+    def files_of(self, name: str) -> str:
+        """The folder of what ``replace`` last stored under a name."""
+        path = VersionedFolder(self.spark, f"{self.location}/{name}").newest()
+        if path is None:
+            raise FileNotFoundError(f"no job has stored {self.qualified(name)} in {self.location}")
+        return path
+
     def register(self, name: str, schema: StructType, path: str, partition_by: str = "") -> None:
         """Point a name at Parquet files, in place of whatever table had that name."""
         columns = ", ".join(f"{quoted(f.name)} {f.dataType.simpleString()}" for f in schema)

@@ -112,6 +112,10 @@ class StreamJob:
             query.awaitTermination()
         finally:
             query.stop()
+        if not self._options.state_dir:
+            # This run made the state folder and nobody will resume it, so only its tables stay.
+            for spent in ("checkpoint", "replay"):
+                SharedPath(self._spark, f"{self._state_dir}/{spent}").remove_at_exit()
 
     def _replay_folder(self, table: str, columns: Sequence[str]) -> str:
         """The table's own folder if it has a file for every batch, else a copy cut by arrival time."""

@@ -2,9 +2,11 @@
 
 import pytest
 
-from cratewise.plans.quality.report import dq_planted_recall
+from cratewise.plans.quality.diagnostics import reconcile_rollup
+from cratewise.plans.quality.report import dq_planted_recall, dq_report
 from cratewise.plans.synthesis import tables
 from cratewise.plans.synthesis.star_schema import LEDGER, synth_star_schema
+from cratewise.sources.dataset import Dataset
 from cratewise.sources.schemas import CENTERS, KPIS, PROMOTIONS, PURCHASES, SALES, SCHEMAS
 from tests.support import tuples
 
@@ -51,6 +53,24 @@ def test_tables_have_their_declared_schema_and_unique_row_ids(spark, summary, na
     assert table.selectExpr("count(DISTINCT row_id) = count(*)").first()[0]
 
 
+def test_other_jobs_read_the_generated_schema(spark, summary):
+    report = dq_report(spark, f"namespace:{NAMESPACE}").where(f"table_name = '{PURCHASES}'")
+    found = dict(report.select("rule_name", "violations").collect())
+    assert found == {"wrong_case": 100, "bad_units": 40, "orphan_region": 25, "unknown_center": 80}
+
+
+def test_reconciliation_exposes_the_corrupted_and_the_drawn_kpis(spark, summary):
+    data, kpis = Dataset(spark, f"namespace:{NAMESPACE}"), stored(spark, KPIS)
+    cells = reconcile_rollup(kpis, data.sales, data.centers, data.config.region_names)
+    expected = kpis.selectExpr(
+        "count_if(is_imputed OR region = 'UNKNOWN') AS unbacked",
+        "count_if(NOT is_imputed AND region = 'UNKNOWN') AS missing",
+        "count_if(NOT is_imputed AND region != 'UNKNOWN' AND total_units = 0) AS mismatch",
+        "count_if(NOT is_imputed AND region != 'UNKNOWN' AND total_units > 0) AS match",
+    )
+    assert dict(cells.groupBy("status").count().collect()) == expected.first().asDict()
+
+
 def test_a_restart_gives_the_same_tables_and_the_rules_find_their_defects(
     spark, sample_dir, summary, monkeypatch
 ):
