@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cratewise.functions.dates import days_between
 from cratewise.operators.timeseries import consecutive_runs, merge_periods
 from cratewise.plans import star
+from cratewise.sources.dataset import Dataset
 from cratewise.sources.folders import staged
 from cratewise.sources.schemas import DATE, DOUBLE, LONG, SALES, TEXT, struct_of
 from cratewise.streaming.runner import StreamJob, StreamOptions
@@ -33,7 +34,7 @@ def stream_fill_rate_alerts(
     A day is low if any of its reports is, so a late report can start or extend a spell, or join
     two, but never ends one.
     """
-    job = StreamJob(spark, data_dir, "stream_fill_rate_alerts", options)
+    job = StreamJob(Dataset(spark, data_dir), SALES, "stream_fill_rate_alerts", options)
     alerts = job.merge_table("live_fill_rate_alerts", _ALERTS, job.hash_partitions("dc_id"))
 
     def handle(blocks: DataFrame, batch_id: int) -> None:
@@ -41,7 +42,7 @@ def stream_fill_rate_alerts(
             alerts.merge(runs, _join_spells, batch_id)
 
     is_low = (F.col("fill_rate_pct") >= 0) & (F.col("fill_rate_pct") < low_below)
-    low_reports = star.dated_sales(job.source(SALES, *star.REPORT_KEY, "fill_rate_pct")).where(is_low)
+    low_reports = star.dated_sales(job.source(*star.REPORT_KEY, "fill_rate_pct")).where(is_low)
     job.run(_lowest_rates_by_block(low_reports, overlap=min_days - 1), handle)
     return alerts.read()
 

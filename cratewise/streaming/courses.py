@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from cratewise.plans.courses.progress import LEARNER_KEY, attributable
+from cratewise.sources.dataset import Dataset
 from cratewise.sources.folders import staged
 from cratewise.sources.schemas import LONG, TEXT, TIMESTAMP, TOGGLES, struct_of
 from cratewise.streaming.runner import StreamJob, StreamOptions, first_arrivals
@@ -27,7 +28,7 @@ def stream_track_progress(
     The stream's state drops repeated toggles. The steps that a batch toggles an odd number of times
     are then flipped in the stored sets, which gives the same sets in any order.
     """
-    job = StreamJob(spark, data_dir, "stream_track_progress", options)
+    job = StreamJob(Dataset(spark, data_dir), TOGGLES, "stream_track_progress", options)
     progress = job.merge_table("live_track_progress", _PROGRESS, job.hash_partitions(*LEARNER_KEY))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -35,7 +36,7 @@ def stream_track_progress(
             progress.merge(flips, _apply_flips, batch_id)
 
     toggle = ("toggle_id", *LEARNER_KEY, "step_id", "toggled_at")
-    job.run(first_arrivals(attributable(job.source(TOGGLES)), toggle), handle)
+    job.run(first_arrivals(attributable(job.source()), toggle), handle)
     return progress.read()
 
 

@@ -9,6 +9,7 @@ from cratewise.functions.numbers import sum_money
 from cratewise.plans import star
 from cratewise.plans.cleaning.repairs import OK, screen_purchases
 from cratewise.plans.promotions.matching import CELL, cell_totals, match_cells, purchase_cells
+from cratewise.sources.dataset import Dataset
 from cratewise.sources.folders import staged
 from cratewise.sources.incremental import by_year
 from cratewise.sources.schemas import (
@@ -38,7 +39,7 @@ def stream_activity_gate(
 
     The result counts the two stored tables by month and status.
     """
-    job = StreamJob(spark, data_dir, "stream_activity_gate", options)
+    job = StreamJob(Dataset(spark, data_dir), PURCHASES, "stream_activity_gate", options)
     accepted = job.append_table("live_accepted_purchases", SCHEMAS[PURCHASES])
     quarantine = job.append_table("live_quarantined_purchases", _QUARANTINED)
     regions = job.data.config.region_names
@@ -50,7 +51,7 @@ def stream_activity_gate(
             quarantine.append(screened.where(F.col("status") != OK), batch_id)
 
     kept_copy = (F.min("row_id").alias("row_id"), F.min_by("loaded_at", "row_id").alias("loaded_at"))
-    job.run(first_arrivals(job.source(PURCHASES), business_columns(PURCHASES), *kept_copy), handle)
+    job.run(first_arrivals(job.source(), business_columns(PURCHASES), *kept_copy), handle)
 
     routed = accepted.read().withColumn("status", F.lit(OK)).unionByName(quarantine.read())
     monthly = routed.groupBy(month_start("activity_date").alias("activity_month"), "status").agg(
@@ -68,14 +69,14 @@ def stream_outlet_counts(
     The stream's state holds the days on which each outlet bought, stamped with the batches that
     brought them. From that alone, an outlet in the batch yields its changes to the counts.
     """
-    job = StreamJob(spark, data_dir, "stream_outlet_counts", options)
+    job = StreamJob(Dataset(spark, data_dir), PURCHASES, "stream_outlet_counts", options)
     counts = job.merge_table("live_outlet_counts", _OUTLET_COUNTS, by_year("kpi_date"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         with staged(spark, _outlet_count_deltas(batch)) as deltas:
             counts.accumulate(deltas, star.KPI_KEY, batch_id)
 
-    purchases = job.source(PURCHASES, "region", "activity_date", "pos_id")
+    purchases = job.source("region", "activity_date", "pos_id")
     visits = star.regional_visits(purchases, job.data.config.region_names)
     stamped = visits.withColumn("visit", F.struct("kpi_date", F.current_timestamp().alias("batch")))
     outlets = stamped.groupBy("pos_id", "region").agg(F.collect_set("visit").alias("visits"))
@@ -87,7 +88,7 @@ def stream_promo_attribution(
     spark: SparkSession, data_dir: str, *, options: StreamOptions = StreamOptions()
 ) -> DataFrame:
     """Keep each promotion's daily purchases, units and value current as purchases stream in."""
-    job = StreamJob(spark, data_dir, "stream_promo_attribution", options)
+    job = StreamJob(Dataset(spark, data_dir), PURCHASES, "stream_promo_attribution", options)
     totals = job.merge_table("live_promo_attribution", _PROMOTION_DAYS, by_year("activity_date"))
     key = ("promo_id", "activity_date")
 
@@ -96,7 +97,7 @@ def stream_promo_attribution(
             matches = match_cells(cells, job.data.promotions)
             totals.accumulate(matches.groupBy(*key).agg(*cell_totals()), key, batch_id)
 
-    job.run(job.source(PURCHASES, *CELL, "units_purchased", "ticket_value_cop"), handle)
+    job.run(job.source(*CELL, "units_purchased", "ticket_value_cop"), handle)
     return totals.read()
 
 

@@ -1,9 +1,10 @@
 """What the streaming jobs share: their source, their state folder and their batch loop."""
 
 import math
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ _STATE_STORE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-_MIN_REPLAY_FILE_BYTES = 512 * 1024
+_MIN_BYTES_PER_TASK = 256 * 1024
 _MAX_BUCKETS = 64
 
 
@@ -49,19 +50,21 @@ class StreamOptions:
 
 
 class StreamJob:
-    """One run of a named streaming job."""
+    """One run of a named streaming job over one input table."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, name: str, options: StreamOptions) -> None:
-        self.data = Dataset(spark, data_dir)
-        self._spark = spark
+    def __init__(self, data: Dataset, table: str, name: str, options: StreamOptions) -> None:
+        self.data = data
+        self._spark = data.spark
+        self._table = table
         self._options = options
-        self._warehouse = Warehouse(spark, options.namespace)
+        self._warehouse = Warehouse(data.spark, options.namespace)
         self._state_dir = options.state_dir or self._warehouse.new_state_folder(name)
 
-    def source(self, table: str, *columns: str) -> DataFrame:
-        """The named table as a stream of files, with the declared schema of some or all columns."""
-        schema = StructType([SCHEMAS[table][name] for name in columns or SCHEMAS[table].names])
-        folder = self._options.inbox or self._replay_folder(table, schema.names)
+    def source(self, *columns: str) -> DataFrame:
+        """The input as a stream of files, with the declared schema of some or all columns."""
+        declared = SCHEMAS[self._table]
+        schema = StructType([declared[name] for name in columns or declared.names])
+        folder = self._options.inbox or self._replay_folder(schema.names)
         # By default Spark would skip a file that is a week older than the newest one.
         reader = self._spark.readStream.schema(schema).option("maxFileAge", "36500d")
         if not self._options.every:
@@ -89,7 +92,7 @@ class StreamJob:
         """
         note = SharedPath(self._spark, f"{self._state_dir}/buckets")
         if not note.children():
-            count = min(shuffle_partitions(self._spark), _MAX_BUCKETS)
+            count = min(self._parallelism, _MAX_BUCKETS)
             SharedPath(self._spark, f"{self._state_dir}/buckets/{count}").touch()
         return by_hash(keys, int(note.children()[0]))
 
@@ -106,7 +109,7 @@ class StreamJob:
             .option("checkpointLocation", f"{self._state_dir}/checkpoint")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         )
-        with _defaults_while_starting(self._spark, _STATE_STORE):
+        with _settings_while_starting(self._spark, self._parallelism):
             query = writer.start()
         try:
             query.awaitTermination()
@@ -117,18 +120,25 @@ class StreamJob:
             for spent in ("checkpoint", "replay"):
                 SharedPath(self._spark, f"{self._state_dir}/{spent}").remove_at_exit()
 
-    def _replay_folder(self, table: str, columns: Sequence[str]) -> str:
+    @cached_property
+    def _parallelism(self) -> int:
+        """The session's shuffle partitions, or fewer for a small backfill; state is never coalesced."""
+        most = shuffle_partitions(self._spark)
+        if self._options.inbox:
+            return most
+        worth_a_task = estimated_bytes(self.data.table(self._table)) // _MIN_BYTES_PER_TASK
+        return min(most, max(2, worth_a_task))
+
+    def _replay_folder(self, columns: Sequence[str]) -> str:
         """The table's own folder if it has a file for every batch, else a copy cut by arrival time."""
         copies = self.folder("replay")
         if existing := copies.newest():
             return existing
-        rows, batches = self.data.table(table), self._options.batches
+        rows, batches = self.data.table(self._table), self._options.batches
         if len(rows.inputFiles()) >= max(batches, 2):
-            return self.data.path(table)
-        worth_a_task = estimated_bytes(rows) // (batches * _MIN_REPLAY_FILE_BYTES)
-        per_batch = max(1, min(worth_a_task, shuffle_partitions(self._spark)))
-        by_arrival = rows.repartitionByRange(batches * per_batch, "loaded_at", rows.columns[0])
-        return copies.write(by_arrival.select(*columns))
+            return self.data.path(self._table)
+        files = batches * math.ceil(self._parallelism / batches)
+        return copies.write(rows.repartitionByRange(files, "loaded_at", rows.columns[0]).select(*columns))
 
 
 def first_arrivals(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
@@ -157,13 +167,19 @@ def cached(batch: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def _defaults_while_starting(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open; a starting stream keeps its own copy."""
-    open_settings = [key for key in settings if spark.conf.get(key, None) is None]
+def _settings_while_starting(spark: SparkSession, partitions: int) -> Iterator[None]:
+    """Change the session just long enough for a starting stream to take its own copy of it.
+
+    State store settings that the session already makes are left as they are.
+    """
+    session_partitions = shuffle_partitions(spark)
+    open_settings = [key for key in _STATE_STORE if spark.conf.get(key, None) is None]
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
     for key in open_settings:
-        spark.conf.set(key, settings[key])
+        spark.conf.set(key, _STATE_STORE[key])
     try:
         yield
     finally:
+        spark.conf.set("spark.sql.shuffle.partitions", session_partitions)
         for key in open_settings:
             spark.conf.unset(key)

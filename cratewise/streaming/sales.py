@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from cratewise.functions.numbers import guarded_ratio
 from cratewise.operators.timeseries import on_days_of
 from cratewise.plans import star
+from cratewise.sources.dataset import Dataset
 from cratewise.sources.folders import staged
 from cratewise.sources.incremental import by_year
 from cratewise.sources.schemas import DATE, DOUBLE, LONG, SALES, TEXT, struct_of
@@ -41,7 +42,7 @@ def stream_kpi_rollup(
     A center's report with the highest ``row_id`` counts, once in each region that lists the center.
     The dimension must stay as it is for as long as the job keeps its state.
     """
-    job = StreamJob(spark, data_dir, "stream_kpi_rollup", options)
+    job = StreamJob(Dataset(spark, data_dir), SALES, "stream_kpi_rollup", options)
     log = _ReportLog(job)
     kpis = job.merge_table("live_kpi_rollup", _KPIS, by_year("kpi_date"))
     listings = star.region_listings(job.data.centers, job.data.config.region_names)
@@ -53,7 +54,7 @@ def stream_kpi_rollup(
         with staged(spark, star.daily_totals(entries.join(listings, "dc_id"), reporting)) as deltas:
             kpis.merge(deltas, _add_to_kpis, batch_id)
 
-    job.run(job.source(SALES, *_REPORTS.names), handle)
+    job.run(job.source(*_REPORTS.names), handle)
     return kpis.read()
 
 
