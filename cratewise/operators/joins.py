@@ -119,7 +119,7 @@ def expand_by_count(
         "_first", F.expr(f"explode(sequence(0L, _last, {_CHILDREN_PER_BLOCK}L))")
     )
     if tasks and tasks > 1:
-        blocks = blocks.repartition(tasks, "_first", "_last")
+        blocks = blocks.repartition(tasks)
     children = F.expr(f"explode(sequence(_first, least(_first + {_CHILDREN_PER_BLOCK - 1}, _last)))")
     return blocks.withColumn(name, children).drop("_first", "_last")
 
@@ -129,6 +129,7 @@ def _with_pieces(rows: DataFrame, keys: Sequence[str], hot: Mapping[int, int]) -
     records = [{"_fingerprint": key, "_pieces": pieces} for key, pieces in hot.items()]
     pieces = local_table(rows.sparkSession, records, struct_of(_fingerprint=LONG, _pieces=LONG))
     keyed = rows.withColumn("_fingerprint", fingerprint(keys))
+    # There are fewer hot keys than twice the shuffle partitions, which bounds this broadcast.
     joined = keyed.join(F.broadcast(pieces), "_fingerprint", "left")
     return joined.drop("_fingerprint").fillna({"_pieces": 1})
 

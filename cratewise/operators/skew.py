@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cratewise.session import shuffle_partitions
 
+_NEGLIGIBLE_BYTES = 1024 * 1024
 _SAMPLED_SHARE = 0.01
 _MIN_SAMPLED_ROWS = 20
 # Pieces land on partitions by hash, so it takes many small ones to fill the partitions evenly.
@@ -43,7 +44,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     Each comes with the number of pieces that its rows should be split into. There are fewer such
     keys than twice the number of partitions, whatever the size of the table.
     """
-    if is_small(rows):
+    if estimated_bytes(rows) <= min(broadcast_limit(rows), _NEGLIGIBLE_BYTES):
         return {}
     partitions = shuffle_partitions(rows.sparkSession)
     sample = rows.select(*keys).sample(_SAMPLED_SHARE, seed=0)

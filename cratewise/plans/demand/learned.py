@@ -34,7 +34,7 @@ _CYCLES = {"weekday": 7, "month": 12}
 
 
 def train_demand_model(orders: DataFrame, cutoff: date) -> DataFrame:
-    """One row of parameters for each center with enough history, and recent, up to the cutoff."""
+    """One row of parameters per center with 56 values up to the cutoff, one in the last 28 days."""
     history = materialize(_log_history(orders, cutoff))
     pooled = _pooled_effects(history)
     effects = {f"{cycle}_effect": list_lookup(cycle, pooled[cycle], "double") for cycle in _CYCLES}

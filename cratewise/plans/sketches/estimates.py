@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cratewise.functions.dates import month_label
 from cratewise.plans import star
+from cratewise.session import shuffle_partitions
 from cratewise.sources.dataset import Dataset
 from cratewise.sources.schemas import ALL
 from cratewise.sources.warehouse import DEFAULT_NAMESPACE, Warehouse
@@ -53,7 +54,9 @@ def approx_ticket_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     levels = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     quantiles = F.percentile_approx("ticket_value_cop", list(levels.values()), _QUANTILE_ACCURACY)
-    return priced.groupBy("channel", "brand").agg(
+    # One task merges all summaries of a group, so there must not be one for every file split.
+    gathered = priced.coalesce(shuffle_partitions(spark))
+    return gathered.groupBy("channel", "brand").agg(
         F.count("*").alias("purchases"),
         *(quantiles[index].alias(name) for index, name in enumerate(levels)),
     )

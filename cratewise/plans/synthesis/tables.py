@@ -108,7 +108,7 @@ def generate_sales(selling: DataFrame, config: Configuration, period: Period, se
     )
     base_price = Draws(seed, schemas.SALES, ["dc_id"]).uniform("base_price", *WHOLESALE_PRICE)
     tasks = generator_tasks(selling.sparkSession, selling.count() * period.days)
-    spread = selling.repartition(tasks, "dc_id")
+    spread = selling.repartition(tasks)
     priced = spread.withColumns({"base_orders": base_orders, "base_price": base_price})
 
     draws = Draws(seed, schemas.SALES, star.REPORT_KEY)

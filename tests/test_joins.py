@@ -98,6 +98,11 @@ def test_expansion_numbers_children_across_blocks(spark):
     assert tuples(summary) == [(1, 1, 1, 0, 0), (250_001, 250_001, 250_001, 0, 250_000)]
 
 
+def test_expansion_spreads_parents_of_equal_size(spark):
+    parents = spark.range(0, 8, 1, 1)
+    assert largest_partition(expand_by_count(parents, F.lit(100), "index", tasks=4)) == 200
+
+
 def test_an_update_sees_the_row_as_it_was(spark):
     rows = spark.createDataFrame([(2, 1), (1, 2), (None, 1)], "low int, high int")
     swap = {"low": F.col("high"), "high": F.col("low")}

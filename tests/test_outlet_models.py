@@ -1,6 +1,6 @@
 """The lapse model against held-out weeks, and the segments against their definition."""
 
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
@@ -47,6 +47,15 @@ def test_without_history_the_risk_is_even(spark, data_folder):
     assert tuples(outlet_lapse_risk(spark, folder)) == [("new", 0, True, 0.5)]
 
 
+def test_outlets_with_equal_histories_get_their_common_lapse_rate(spark, data_folder):
+    def bought(outlet, days_before_cutoff):
+        return {"pos_id": outlet, "activity_date": CUTOFF - timedelta(days=days_before_cutoff)}
+
+    purchases = [*(bought(outlet, 30) for outlet in "abcd"), bought("a", 1)]
+    risks = outlet_lapse_risk(spark, data_folder(fact_pos_activity=numbered(purchases))).collect()
+    assert [row.risk for row in risks] == pytest.approx([0.75] * 4)
+
+
 def checked_segments(spark, folder):
     """The segments after checking their definition, and the share of the spread they leave."""
     data = Dataset(spark, folder)
