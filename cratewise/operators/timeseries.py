@@ -9,12 +9,38 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cratewise.functions.bitsets import collect_bits, members_of
 from cratewise.functions.columns import quoted
 from cratewise.functions.dates import Period, date_literal, days_between
 from cratewise.functions.numbers import sum_or_zero
 from cratewise.operators.joins import with_calendar
 from cratewise.operators.rows import update_where
 
+_DAYS_PER_SET = 63
+
+
+def distinct_days(rows: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
+    """Each entity's distinct days, each with the entity's ``first_day`` and its ``next_day``.
+
+    Days are first folded into bit sets of nine weeks, so only a fraction of the rows that a plain
+    ``distinct`` and a window would move is shuffled and sorted.
+    """
+    number = F.unix_date(day)
+    placed = rows.where(F.col(day).isNotNull()).select(
+        *keys,
+        F.date_sub(day, F.pmod(number, _DAYS_PER_SET)).alias("start"),
+        F.pmod(number, _DAYS_PER_SET).alias("offset"),
+    )
+    sets = placed.groupBy(*keys, "start").agg(collect_bits("offset", _DAYS_PER_SET).alias("bits"))
+    in_set = F.transform(members_of("bits", _DAYS_PER_SET), lambda offset: F.date_add("start", offset))
+    entities = sets.groupBy(*keys).agg(F.sort_array(F.flatten(F.collect_list(in_set))).alias("days"))
+    return entities.select("*", F.posexplode_outer("days").alias("index", day)).select(
+        *keys,
+        day,
+        F.get("days", 0).alias("first_day"),
+        F.get("days", F.col("index") + 1).alias("next_day"),
+    )
+
 
 def on_days_of(rows: DataFrame, others: DataFrame, day: str) -> DataFrame:
     """The rows of those days on which ``others`` has rows.
@@ -50,13 +76,12 @@ def with_prior_year(
 
 def calendar_gaps(rows: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
     """Each run of days without a row, between two days of an entity that have one."""
-    days = rows.where(F.col(day).isNotNull()).select(*keys, day).distinct()
-    followed = days.withColumn("_next", F.lead(day).over(Window.partitionBy(*keys).orderBy(day)))
-    return followed.where(F.datediff("_next", day) > 1).select(
+    days = distinct_days(rows, keys, day)
+    return days.where(F.datediff("next_day", day) > 1).select(
         *keys,
         F.date_add(day, 1).alias("gap_start"),
-        F.date_sub("_next", 1).alias("gap_end"),
-        (days_between(day, "_next") - 1).alias("missing_days"),
+        F.date_sub("next_day", 1).alias("gap_end"),
+        (days_between(day, "next_day") - 1).alias("missing_days"),
     )
 
 
@@ -124,11 +149,9 @@ def validity_periods(daily: DataFrame, keys: Sequence[str], day: str, value: str
 
 def active_and_new(rows: DataFrame, keys: Sequence[str], day: str, entity: str) -> DataFrame:
     """Per group and day, the distinct ``active`` entities and those that are ``new`` to the group."""
-    visits = rows.where(F.col(day).isNotNull()).select(*keys, entity, day).distinct()
-    first_day = F.min(day).over(Window.partitionBy(entity, *keys))
-    marked = visits.withColumn("_is_new", F.col(day) == first_day)
-    return marked.groupBy(*keys, day).agg(
-        F.count("*").alias("active"), F.count_if("_is_new").alias("new")
+    visits = distinct_days(rows, [*keys, entity], day)
+    return visits.groupBy(*keys, day).agg(
+        F.count("*").alias("active"), F.count_if(F.col(day) == F.col("first_day")).alias("new")
     )
 
 
@@ -144,9 +167,8 @@ def trailing_distinct(
     keys = groups.columns
     earliest = F.date_sub(date_literal(period.start), days - 1)
     relevant = rows.where(F.col(day).between(earliest, date_literal(period.end)))
-    visits = relevant.select(*keys, entity, day).distinct()
-    next_visit = F.lead(day).over(Window.partitionBy(entity, *keys).orderBy(day))
-    spans = visits.withColumn("_closed", F.least(next_visit, F.date_add(day, days)))
+    visits = distinct_days(relevant, [*keys, entity], day)
+    spans = visits.withColumn("_closed", F.least("next_day", F.date_add(day, days)))
 
     def event(on: str, visited: int, change: int) -> Column:
         counts = (F.lit(visited).alias("on_day"), F.lit(change).alias("change"))

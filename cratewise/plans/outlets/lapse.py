@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cratewise.functions.dates import date_literal, days_between
+from cratewise.operators.timeseries import distinct_days
 from cratewise.sources.dataset import Dataset
 from cratewise.sources.folders import materialize, staged
 
@@ -40,7 +41,7 @@ def outlet_lapse_risk(
 
 def _snapshots(purchases: DataFrame, dates: Sequence[date], horizon: int) -> DataFrame:
     """Each outlet's buying history up to each of the dates, and whether it then lapsed."""
-    visits = purchases.where(F.col("activity_date").isNotNull()).select("pos_id", "activity_date")
+    visits = distinct_days(purchases, ["pos_id"], "activity_date")
 
     def history(day: date) -> Column:
         age = days_between("activity_date", date_literal(day))
@@ -55,7 +56,7 @@ def _snapshots(purchases: DataFrame, dates: Sequence[date], horizon: int) -> Dat
         )
 
     histories = F.array(*map(history, dates)).alias("histories")
-    outlets = visits.distinct().groupBy("pos_id").agg(histories)
+    outlets = visits.groupBy("pos_id").agg(histories)
     return outlets.select("pos_id", F.inline("histories")).where(F.col("visits") > 0)
 
 

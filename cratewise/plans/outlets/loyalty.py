@@ -2,12 +2,13 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cratewise.functions.dates import date_literal, week_start
 from cratewise.functions.numbers import sum_money
 from cratewise.operators.ordering import accumulate_in_order
+from cratewise.operators.timeseries import distinct_days
 from cratewise.sources.dataset import Dataset
 from cratewise.sources.schemas import AS_OF
 
@@ -34,8 +35,8 @@ def outlet_cohort_retention(spark: SparkSession, data_dir: str, *, as_of: date =
     """Follow weekly cohorts of new outlets and show what share buys in each week up to ``as_of``."""
     last_day = date_literal(as_of)
     purchases = Dataset(spark, data_dir).purchases.where(F.col("activity_date") <= last_day)
-    weeks = purchases.select("pos_id", week_start("activity_date").alias("week")).distinct()
-    placed = weeks.withColumn("cohort_week", F.min("week").over(Window.partitionBy("pos_id")))
+    weeks = distinct_days(purchases.withColumn("week", week_start("activity_date")), ["pos_id"], "week")
+    placed = weeks.withColumnRenamed("first_day", "cohort_week")
 
     def weeks_until(monday: Column) -> Column:
         return F.floor(F.datediff(monday, "cohort_week") / 7)

@@ -59,6 +59,8 @@ def train_slot_classifier(slots: DataFrame, labels: DataFrame) -> PipelineModel:
         array_to_vector(F.col("colours")).alias("features"),
         F.coalesce("brand", F.lit(_EMPTY)).alias("content"),
     )
+    if examples.isEmpty():
+        raise ValueError("no label belongs to a readable slot, so there is nothing to learn from")
     indexer = StringIndexer(inputCol="content", outputCol="label", stringOrderType="alphabetAsc")
     # All features are colours on one scale; standardizing would magnify those that hardly vary.
     classifier = LogisticRegression(

@@ -3,6 +3,7 @@
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from cratewise.sources import schemas
 from cratewise.sources.configuration import Configuration
@@ -36,21 +37,22 @@ class Dataset:
         return self.spark.read.schema(schemas.SCHEMAS[name]).parquet(self.path(name))
 
     def verified_table(self, name: str) -> DataFrame:
-        """Read a table after checking its files' footers against the declared schema.
+        """Read a table, with any undeclared columns last, after checking its files' footers.
 
-        Parquet would silently give nulls for a column that the files lack.
+        Parquet would silently give nulls for a declared column that no file has.
         """
         stored = self.spark.read.option("mergeSchema", True).parquet(self.path(name))
         stored_types = dict(stored.dtypes)
-        declared = self.table(name)
+        declared = schemas.SCHEMAS[name]
         problems = [
             f"{column} is {stored_types.get(column, 'missing')}, expected {data_type}"
-            for column, data_type in declared.dtypes
+            for column, data_type in self.table(name).dtypes
             if stored_types.get(column) != data_type
         ]
         if problems:
             raise SchemaMismatch(f"{name}: " + "; ".join(problems))
-        return declared
+        undeclared = [field for field in stored.schema if field.name not in declared.names]
+        return self.spark.read.schema(StructType([*declared, *undeclared])).parquet(self.path(name))
 
     @cached_property
     def config(self) -> Configuration:

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from cratewise.plans.shelves.availability import audit_shelves
-from cratewise.plans.shelves.recognition import Fixture, describe_slots
+from cratewise.plans.shelves.recognition import Fixture, describe_slots, train_slot_classifier
 from tests.support import tuples
 
 FIXTURE = Fixture(shelves=2, slots_per_shelf=2)
@@ -51,3 +51,9 @@ def test_unseen_photos_are_read_under_other_light_and_at_other_sizes(spark):
 def test_an_unusable_photo_gives_one_row_without_a_slot(spark, image):
     photos = spark.createDataFrame([(1, "A", "North", image)], PHOTOS)
     assert tuples(describe_slots(photos, FIXTURE)) == [(1, "A", "North", None, None)]
+
+
+def test_training_needs_a_labelled_slot(spark):
+    slots = describe_slots(spark.createDataFrame([(1, "A", "North", None)], PHOTOS), FIXTURE)
+    with pytest.raises(ValueError, match="nothing to learn from"):
+        train_slot_classifier(slots, spark.createDataFrame([(1, 0, "cola")], ["photo_id", "slot", "brand"]))

@@ -125,6 +125,12 @@ def test_publishing_stores_nothing_if_a_column_is_missing_or_mistyped(spark, dat
     assert spark.catalog.listTables("refused") == []
 
 
+def test_a_verified_table_keeps_undeclared_columns(spark, data_folder):
+    data = Dataset(spark, data_folder())
+    pq.write_table(data.sales.select(F.lit("x").alias("remark"), "*").toArrow(), data.path(SALES))
+    assert data.verified_table(SALES).columns == [*SCHEMAS[SALES].names, "remark"]
+
+
 def test_loads_replace_whole_rows_by_row_id_and_survive_a_stop(spark, warehouse, tmp_path, monkeypatch):
     def load(*reports):
         fields = ("row_id", "dc_id", "sale_date", "units_sold")
