@@ -4,24 +4,31 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DatetimeType, NumericType, StringType
 
-from cratewise.functions.columns import quoted
 from cratewise.operators.joins import lookup_join
 from cratewise.operators.skew import fingerprint, hot_keys
 
+_FIXED_WIDTH = (BooleanType, DatetimeType, NumericType)
+
 
 def keep_last(rows: DataFrame, keys: Sequence[str], order: str = "row_id") -> DataFrame:
     """Each key's row with the highest ``order``, nulls and all.
 
     ``order`` must not be null or repeat within a key. As an aggregate, this reduces a hot key to
-    one row per task before the shuffle, and columns that nobody reads are pruned from the scan.
+    one row per task before the shuffle.
     """
-    last_values = [
-        F.expr(f"max_by({quoted(name)}, {quoted(order)}) AS {quoted(name)}")
-        for name in rows.columns
-        if name not in keys
-    ]
-    return rows.groupBy(*keys).agg(*last_values).select(*rows.columns)
+    values = rows.drop(*keys).schema
+    if all(isinstance(field.dataType, _FIXED_WIDTH) for field in values):
+        # One by one, such columns stay in a hash aggregation and are pruned if nobody reads them.
+        lasts = (F.max_by(name, order).alias(name) for name in values.names)
+        return rows.groupBy(*keys).agg(*lasts).select(*rows.columns)
+
+    # Any others make Spark sort by key, which is slow for ids that start alike unless a hash leads.
+    leading = ["_key_hash"] if isinstance(rows.schema[keys[0]].dataType, StringType) else []
+    packed = rows.withColumns({"_key_hash": fingerprint(keys), "_values": F.struct(*values.names)})
+    lasts = packed.groupBy(*leading, *keys).agg(F.max_by("_values", order).alias("_values"))
+    return lasts.select(*keys, "_values.*").select(*rows.columns)
 
 
 def first_seen(rows: DataFrame, keys: Sequence[str], order: str, name: str) -> DataFrame:

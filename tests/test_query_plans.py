@@ -5,6 +5,7 @@ import re
 import pytest
 
 from cratewise.jobs import all_jobs
+from cratewise.plans.star import latest_reports
 from tests.support import executed_plan
 
 JOBS = all_jobs()
@@ -33,6 +34,10 @@ def test_keeping_the_latest_report_reads_only_the_columns_in_use(spark, sample_d
     assert re.findall(r"(\w+)#", columns) == ["row_id", "sale_date", "dc_id", "units_sold", "revenue_cop"]
 
 
+def test_the_latest_reports_are_found_without_a_sort(sample):
+    assert "Sort" not in executed_plan(latest_reports(sample.sales))
+
+
 def test_a_seasonal_fit_shuffles_once_by_day_and_once_by_center(spark, sample_dir):
     assert executed_plan(JOBS["demand_seasonal_profile"](spark, sample_dir)).count("Exchange") == 2
 
