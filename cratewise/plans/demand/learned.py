@@ -5,7 +5,7 @@ effects are first learned from all centers together. A center then departs from
 its own history supports, so one with a few weeks of data still gets a yearly pattern.
 """
 
-import math
+from collections.abc import Sequence
 from datetime import date
 from statistics import NormalDist
 
@@ -35,29 +35,26 @@ _CYCLES = {"weekday": 7, "month": 12}
 
 def train_demand_model(orders: DataFrame, cutoff: date) -> DataFrame:
     """One row of parameters per center with 56 values up to the cutoff, one in the last 28 days."""
-    history = materialize(_log_history(orders, cutoff))
-    pooled = _pooled_effects(history)
+    cells = materialize(_history_cells(orders, cutoff))
+    pooled = _pooled_effects(cells)
     effects = {f"{cycle}_effect": list_lookup(cycle, pooled[cycle], "double") for cycle in _CYCLES}
-    rows = history.withColumns(effects).withColumn("rest", F.col("log") - sum(map(F.col, effects)))
-
-    center = Window.partitionBy("dc_id")
-    evidence = F.regr_sxx("rest", "t").over(center) + _PRIOR_TREND_SPREAD
-    slope = F.regr_sxy("rest", "t").over(center) / evidence
-    level = F.avg("rest").over(center) - slope * F.avg("t").over(center)
-    rows = rows.withColumns({"slope": slope, "level": level})
-    rows = rows.withColumn("rest", F.col("rest") - F.col("level") - F.col("slope") * F.col("t"))
+    cells = cells.withColumns(effects).withColumn("rest", F.col("log") - sum(map(F.col, effects)))
+    cells = _add_trend(cells)
     for cycle in _CYCLES:
-        rows = _add_own_effect(rows, cycle)
+        cells = _add_own_effect(cells, cycle)
 
-    recent_rest = F.when(F.col("t") > -_RECENT_DAYS, F.col("rest"))
-    drift = F.sum(recent_rest) / (F.count(recent_rest) + 2 * _PRIOR_DAYS)
-    models = rows.groupBy("dc_id").agg(
+    recent_days = F.when(F.col("is_recent"), F.col("days"))
+    drift = F.sum(F.col("rest") * recent_days) / (F.sum(recent_days) + 2 * _PRIOR_DAYS)
+    scatter = F.expr("log_spread - 2 * slope * covariation + slope * slope * t_spread")
+    error = F.sqrt(F.greatest(scatter, F.lit(0.0)) / F.col("days") + F.col("rest") ** 2)
+    models = cells.groupBy("dc_id").agg(
         date_literal(cutoff).alias("trained_through"),
-        F.count("*").alias("training_days"),
-        (F.max("level") + drift).alias("level"),
+        F.sum("days").alias("training_days"),
+        (F.max("intercept") + drift).alias("level"),
         F.max("slope").alias("slope"),
         *(_effect_list(cycle, pooled[cycle]) for cycle in _CYCLES),
-        (F.avg(F.abs("rest")) * math.sqrt(math.pi / 2)).alias("deviation"),
+        # Averaging the cells' errors, not their squares, keeps one outage from widening every interval.
+        (F.sum(error * F.col("days")) / F.sum("days")).alias("deviation"),
     )
     return models.where((F.col("training_days") >= _MIN_TRAINING_DAYS) & F.col("level").isNotNull())
 
@@ -106,10 +103,14 @@ def demand_forecast_learned(
     return with_actuals(forecast_demand(warehouse.read(MODEL_TABLE), ahead), orders, ahead)
 
 
-def _log_history(orders: DataFrame, cutoff: date) -> DataFrame:
-    """The ``log`` orders at ``t`` days from the cutoff, with spikes and outages pulled in."""
-    known = orders.where(F.col("sale_date") <= date_literal(cutoff)).repartition("dc_id")
-    logs = known.select(
+def _history_cells(orders: DataFrame, cutoff: date) -> DataFrame:
+    """All that the model needs of a center's days, summed up per weekday and month of the year.
+
+    ``log`` is the mean log of the orders, with spikes and outages pulled in, and ``t`` the mean
+    distance from the cutoff in days. The spreads and the covariation are sums around those means.
+    """
+    known = orders.where(F.col("sale_date") <= date_literal(cutoff))
+    days = known.select(
         "dc_id",
         F.datediff("sale_date", date_literal(cutoff)).alias("t"),
         F.weekday("sale_date").alias("weekday"),
@@ -119,15 +120,23 @@ def _log_history(orders: DataFrame, cutoff: date) -> DataFrame:
     alike = Window.partitionBy("dc_id", "weekday")
     usual = F.avg("log").over(alike)
     reach = F.stddev_pop("log").over(alike) * _CLIPPING_DEVIATIONS
-    clipped = logs.withColumn("log", F.least(F.greatest("log", usual - reach), usual + reach))
-    return clipped.withColumn("excess", F.col("log") - F.avg("log").over(Window.partitionBy("dc_id")))
+    clipped = days.withColumn("log", F.least(F.greatest("log", usual - reach), usual + reach))
+    return clipped.groupBy("dc_id", *_CYCLES, (F.col("t") > -_RECENT_DAYS).alias("is_recent")).agg(
+        F.count("*").alias("days"),
+        F.avg("t").alias("t"),
+        F.avg("log").alias("log"),
+        F.regr_sxx("log", "t").alias("t_spread"),
+        F.regr_syy("log", "t").alias("log_spread"),
+        F.regr_sxy("log", "t").alias("covariation"),
+    )
 
 
-def _pooled_effects(history: DataFrame) -> dict[str, list[float]]:
+def _pooled_effects(cells: DataFrame) -> dict[str, list[float]]:
     """For each weekday and month, how far centers are then above their own average."""
-    effect = F.sum("excess") / (F.count("*") + _PRIOR_DAYS)
+    compared = cells.withColumn("excess", F.col("log") - _daily_mean("log", ["dc_id"]))
+    effect = F.sum(F.col("excess") * F.col("days")) / (F.sum("days") + _PRIOR_DAYS)
     sets = [[cycle] for cycle in _CYCLES]
-    rows = history.groupingSets(sets, *_CYCLES).agg(effect.alias("effect")).collect()
+    rows = compared.groupingSets(sets, *_CYCLES).agg(effect.alias("effect")).collect()
     by_position = {cycle: {row[cycle]: row.effect for row in rows} for cycle in _CYCLES}
     return {
         cycle: [by_position[cycle].get(position, 0.0) for position in range(positions)]
@@ -135,16 +144,33 @@ def _pooled_effects(history: DataFrame) -> dict[str, list[float]]:
     }
 
 
-def _add_own_effect(rows: DataFrame, cycle: str) -> DataFrame:
-    """Move a center's shrunken mean residual on each weekday or month into that effect."""
-    alike = Window.partitionBy("dc_id", cycle)
-    own = F.sum("rest").over(alike) / (F.count("*").over(alike) + _PRIOR_DAYS)
+def _add_trend(cells: DataFrame) -> DataFrame:
+    """Move a center's least-squares line, its slope shrunk toward 0, out of the ``rest``."""
+    centered = cells.withColumns({f"mean_{name}": _daily_mean(name, ["dc_id"]) for name in ("t", "rest")})
+    offset, center = F.col("t") - F.col("mean_t"), Window.partitionBy("dc_id")
+    covariation = F.sum(F.col("covariation") + F.col("days") * offset * F.col("rest")).over(center)
+    spread = F.sum(F.col("t_spread") + F.col("days") * offset * offset).over(center)
+    return (
+        centered.withColumn("slope", covariation / (spread + _PRIOR_TREND_SPREAD))
+        .withColumn("intercept", F.col("mean_rest") - F.col("slope") * F.col("mean_t"))
+        .withColumn("rest", F.col("rest") - F.col("intercept") - F.col("slope") * F.col("t"))
+    )
+
+
+def _add_own_effect(cells: DataFrame, cycle: str) -> DataFrame:
+    """Move a center's shrunken mean ``rest`` on each weekday or month into that effect."""
     effect = f"{cycle}_effect"
-    return rows.withColumn("own", own).withColumns(
+    return cells.withColumn("own", _daily_mean("rest", ["dc_id", cycle], _PRIOR_DAYS)).withColumns(
         {effect: F.col(effect) + F.col("own"), "rest": F.col("rest") - F.col("own")}
     )
 
 
+def _daily_mean(value: str, keys: Sequence[str], prior_days: int = 0) -> Column:
+    """The mean over the days of all cells with the same keys, as if ``prior_days`` more were 0."""
+    alike = Window.partitionBy(*keys)
+    return F.sum(F.col(value) * F.col("days")).over(alike) / (F.sum("days").over(alike) + prior_days)
+
+
 def _effect_list(cycle: str, pooled: list[float]) -> Column:
     """An aggregate: a center's effect at each position, or the pooled one where it has no days."""
     effects = (
