@@ -7,6 +7,7 @@ never grows, and a node with very many neighbours is only ever aggregated or joi
 every task also collapses the links that it happens to hold, which saves most of the passes.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cratewise.operators.joins import lookup_join
-from cratewise.sources.folders import materialize
+from cratewise.sources.folders import materialize, staged
 
 _LINKS_COLLAPSED_AT_ONCE = 1_000_000
 
@@ -29,7 +30,10 @@ def connected_components(
         F.greatest(left, right).alias("node"), F.least(left, right).alias("parent")
     )
     while True:
-        forest = materialize(_collapse_within_tasks(forest.distinct(), collapsed_at_once))
+        with staged(links.sparkSession, forest.distinct()) as distinct:
+            # The more links a task holds, the more it collapses, so tasks are filled to the bound.
+            tasks = max(1, math.ceil(distinct.count() / collapsed_at_once))
+            forest = materialize(_collapse_within_tasks(distinct.coalesce(tasks), collapsed_at_once))
         labelled = forest.unionByName(forest.withColumn("node", F.col("parent")))
         labels = labelled.groupBy("node").agg(
             F.min("parent").alias("component"), F.max("parent").alias("_rival")
