@@ -61,10 +61,19 @@ def near_duplicate_components(
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The documents, with all their columns, but only the lowest id of each component."""
-    components = near_duplicate_components(docs, similarity)
-    surplus = materialize(components.where(F.col("doc_id") != F.col("component_id")).select("doc_id"))
-    return docs.join(surplus, docs["doc_id"] == surplus["doc_id"], "left_anti")
+    """The documents with all their columns, but only one row for each component: its lowest id.
+
+    Of rows that share that id, the lowest by its columns stays. Rows with a null id all stay.
+    """
+    components = near_duplicate_components(docs, similarity).where("doc_id IS NOT NULL")
+    tallies = components.groupBy("doc_id", "component_id").count()
+    irregular = materialize(tallies.where("doc_id != component_id OR count > 1").toDF("doc_id", "first", "rows"))
+    single = docs.join(irregular.select("doc_id"), "doc_id", "left_anti")
+    repeated_ids = irregular.where("doc_id = first").select("doc_id")
+    if repeated_ids.isEmpty():
+        return single
+    repeated = docs.join(repeated_ids, "doc_id", "left_semi").groupBy("doc_id")
+    return single.unionByName(repeated.agg(F.min(F.struct("*")).alias("row")).select("row.*"))
 
 
 def _identify_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:

@@ -5,11 +5,18 @@ and ``embeddings`` (vec_id, embedding), each as ``<name>.parquet``. Models learn
 rows, and ``held_out`` marks the others, on which they can be evaluated.
 """
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cratewise.llm.curriculum import plan_curriculum, schedules_in_turn
+from cratewise.llm.embedding_dedup import near_duplicate_vectors
 from cratewise.llm.jaccard_join import near_duplicate_components
+from cratewise.llm.language_mixture import learn_languages
+from cratewise.llm.language_model import train_language_model
+from cratewise.llm.piece_coding import encode_documents
+from cratewise.llm.piece_model import PieceModel, read_piece_model
 from cratewise.llm.quality_ranker import QualityModel, text_features, train_quality_model
 from cratewise.llm.rule_cascade import apply_quality_rules
 from cratewise.llm.secret_ledger import GENERIC_RULES, scan_secrets
@@ -28,11 +35,47 @@ def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
 
 
+def production_pieces(model_file: str | None = None) -> PieceModel:
+    """The given SentencePiece model, or else the 32,000-piece one in the folder ``TOKENIZER_DIR``."""
+    return read_piece_model(model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+
 def learn_quality(spark: SparkSession, data_dir: str, featured: DataFrame) -> QualityModel:
     """Train the quality classifier for a corpus on the folder's labels that are not held out."""
     return train_quality_model(featured, corpus_table(spark, data_dir, "labels").where(~_held_out(3, 1)))
 
 
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a hidden Markov language model trained on six sevenths of them."""
+    docs = corpus_table(spark, data_dir, "documents")
+    model = train_language_model(docs.where(~_held_out(7, 2)))
+    return model.score(docs).select(
+        "doc_id",
+        _held_out(7, 2).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.train_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def document_pieces(spark: SparkSession, data_dir: str, *, model_file: str | None = None) -> DataFrame:
+    """Encode every document as SentencePiece ids, and say whether decoding gives its text back."""
+    return encode_documents(corpus_table(spark, data_dir, "documents"), production_pieces(model_file))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every document's main language, learning from two thirds of them.
+
+    ``languages`` lists all those selected for the document, the largest share first.
+    """
+    docs = corpus_table(spark, data_dir, "documents")
+    identified = learn_languages(docs.where(~_held_out(3, 1))).identify(docs)
+    languages = F.array_join("mixture.lang", ",").alias("languages")
+    return identified.select("doc_id", _held_out(3, 1).alias("held_out"), "lang_pred", "score", languages)
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document's quality from 0 to 1, learning from two thirds of the labels."""
     featured = materialize(text_features(corpus_table(spark, data_dir, "documents")))
@@ -82,5 +125,10 @@ def secret_findings(spark: SparkSession, data_dir: str, *, ledger_dir: str | Non
     )
 
 
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the embeddings whose cosine is 0.9 or more, and keep the lowest id of each group."""
+    return near_duplicate_vectors(corpus_table(spark, data_dir, "embeddings"))
+
+
 def _held_out(folds: int, fold: int) -> Column:
-    return F.crc32(F.col("doc_id").cast("string")) % folds == fold
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
