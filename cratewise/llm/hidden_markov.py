@@ -62,10 +62,16 @@ class HiddenMarkov(NamedTuple):
 
 
 def random_model(states: int, frequencies: np.ndarray, seed: int) -> HiddenMarkov:
-    """A start for training whose states tend to persist and deviate at random from ``frequencies``."""
+    """A start for training, whose emissions deviate at random from ``frequencies``.
+
+    States come in threes that the chain seldom leaves. A trio can so take on a language or a
+    topic, and its members the places in a phrase.
+    """
     draws = np.random.default_rng(seed)
     emissions = frequencies[:, None] * draws.lognormal(size=(len(frequencies), states))
-    transitions = 0.9 * np.eye(states) + 0.1 * draws.dirichlet(np.ones(states), states)
+    trios = np.arange(states) // 3
+    transitions = np.where(trios[:, None] == trios, 1, 0.01) * draws.lognormal(size=(states, states))
+    transitions /= transitions.sum(axis=1)[:, None]
     return HiddenMarkov(np.full(states, 1 / states), transitions, emissions / emissions.sum(axis=0))
 
 
