@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from cratewise.llm.batches import MEGABYTE, annotate, slices, whole_text
 from cratewise.llm.parity_sketches import BAND_MASK, QUORUM_SHIFT, Similarity, fingerprints
+from cratewise.llm.sieve import sift
 from cratewise.llm.workspace import Store, workspace
 from cratewise.operators.components import connected_components
 from cratewise.operators.joins import lookup_join
@@ -68,11 +69,12 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     components = near_duplicate_components(docs, similarity).where("doc_id IS NOT NULL")
     tallies = components.groupBy("doc_id", "component_id").count()
     irregular = materialize(tallies.where("doc_id != component_id OR count > 1").toDF("doc_id", "first", "rows"))
-    single = docs.join(irregular.select("doc_id"), "doc_id", "left_anti")
+    doubtful, clear = sift(docs, irregular, "doc_id")
+    single = clear.unionByName(doubtful.join(irregular.select("doc_id"), "doc_id", "left_anti"))
     repeated_ids = irregular.where("doc_id = first").select("doc_id")
     if repeated_ids.isEmpty():
         return single
-    repeated = docs.join(repeated_ids, "doc_id", "left_semi").groupBy("doc_id")
+    repeated = doubtful.join(repeated_ids, "doc_id", "left_semi").groupBy("doc_id")
     return single.unionByName(repeated.agg(F.min(F.struct("*")).alias("row")).select("row.*"))
 
 

@@ -3,7 +3,6 @@
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from cratewise.llm.curriculum import plan_curriculum, schedules_by_name, schedules_in_turn, training_order
 from cratewise.llm.queries import PRODUCTION_MIX

@@ -124,7 +124,8 @@ def test_faults_are_listed_and_nothing_is_dropped(spark):
         "missing_call_id",
         "unknown_tool",
     ]
-    assert (found[1, 0].n_messages, found[1, 0].n_calls) == (6, 6)
+    # Six rows went in, and the last one has two waves.
+    assert (found[1, 0].n_messages, found[1, 0].n_calls) == (7, 6)
     assert [m["content"] for m in json.loads(found[None, 0].json)["messages"]] == ["", "b", "b", long_text, None]
 
 
