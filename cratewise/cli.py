@@ -20,8 +20,9 @@ _SHARED_OPTIONS = {
     "period": "the days to cover, as FIRST..LAST",
     "as_of": "the day that counts as today",
     "state_dir": "a shared folder to resume from; if left out, the job starts from nothing",
-    "inbox": "the folder in which files arrive; if left out, the data folder's table is replayed",
-    "batches": "about how many batches to take the waiting files in",
+    "inbox": "the folder in which files arrive; if left out, the data folder's own table",
+    "batch_bytes": "the most bytes of files that one batch takes, beyond its first file",
+    "state_partitions": "how many parts the state is split into for good; if left out, the shuffle partitions",
     "every": "keep running and look for new files this often, such as '30 seconds'",
 }
 

@@ -15,7 +15,7 @@ from cratewise.functions.columns import all_of, any_of, quoted
 from cratewise.functions.dates import date_literal
 from cratewise.functions.lookups import map_lookup
 from cratewise.functions.text import spelling_ignoring_case
-from cratewise.operators.dedup import with_key_totals
+from cratewise.operators.dedup import DIGEST, row_digest, with_key_totals
 from cratewise.operators.joins import mark_matches
 from cratewise.operators.rows import is_floating, union_all
 
@@ -70,8 +70,12 @@ def contradicts(key: str, value: str, mapping: Mapping[str, str]) -> Column:
 
 
 def shared_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Every row whose key occurs more than once, with ``copies`` and ``first_row_id``."""
-    counted = with_key_totals(rows, keys, copies=F.count("*"), first_row_id=F.min("row_id"))
+    """The ``row_id`` of every row whose key occurs more than once, with ``copies`` and ``first_row_id``.
+
+    Only ids and digests are shuffled, however wide the key is.
+    """
+    narrow = rows.withColumns(row_digest(keys)).select("row_id", *DIGEST)
+    counted = with_key_totals(narrow, DIGEST, copies=F.count("*"), first_row_id=F.min("row_id")).drop(*DIGEST)
     return counted.where(F.col("copies") > 1)
 
 

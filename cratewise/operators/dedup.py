@@ -9,6 +9,8 @@ from pyspark.sql.types import BooleanType, DatetimeType, NumericType, StringType
 from cratewise.operators.joins import lookup_join
 from cratewise.operators.skew import fingerprint, hot_keys
 
+DIGEST = ("_digest_high", "_digest_low")
+
 _FIXED_WIDTH = (BooleanType, DatetimeType, NumericType)
 
 
@@ -36,6 +38,16 @@ def first_seen(rows: DataFrame, keys: Sequence[str], order: str, name: str) -> D
     return rows.groupBy(*keys).agg(F.min(order).alias(name))
 
 
+def row_digest(columns: Sequence[str]) -> dict[str, Column]:
+    """The two ``DIGEST`` columns: 128 bits that stand for the values, null equalling only null.
+
+    Among a trillion different rows, the chance that any two share a digest is about 1e-15.
+    """
+    # The hash passes over nulls, so their places go in separately.
+    values = [*columns, *(F.isnull(name) for name in columns)]
+    return {name: F.xxhash64(F.lit(name), *values) for name in DIGEST}
+
+
 def with_key_totals(
     rows: DataFrame, keys: Sequence[str], row_key: str = "row_id", **aggregates: Column
 ) -> DataFrame:
@@ -44,9 +56,10 @@ def with_key_totals(
     Ordinary keys take one shuffle into a window. The rows of hot keys, which would pile up in one
     task, are aggregated in two steps instead and get their totals joined back.
     """
-    # With the fingerprint first, the sort compares one number instead of every key column.
+    # With the fingerprint first, the sort compares one number instead of text that starts alike.
     hashed = rows.withColumn("_key_hash", fingerprint(keys))
-    same_key = Window.partitionBy("_key_hash", *keys)
+    leading = [] if isinstance(rows.schema[keys[0]].dataType, NumericType) else ["_key_hash"]
+    same_key = Window.partitionBy(*leading, *keys)
     windowed = {name: aggregate.over(same_key) for name, aggregate in aggregates.items()}
     hot = hot_keys(rows, keys)
     if not hot:

@@ -120,16 +120,6 @@ def consecutive_runs(
     return daily.withColumn("_run", run).groupBy(*keys, "_run").agg(*ends, *aggregates).drop("_run")
 
 
-def merge_periods(periods: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
-    """Unite an entity's periods from ``first_day`` to ``last_day`` that overlap or adjoin."""
-    in_order = Window.partitionBy(*keys).orderBy("first_day", "last_day")
-    reached = F.max("last_day").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    marked = periods.withColumn("_follows_gap", F.datediff("first_day", reached) > 1)
-    grouped = marked.withColumn("_group", F.count_if("_follows_gap").over(in_order))
-    ends = (F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day"))
-    return grouped.groupBy(*keys, "_group").agg(*ends, *aggregates).drop("_group")
-
-
 def validity_periods(daily: DataFrame, keys: Sequence[str], day: str, value: str) -> DataFrame:
     """The periods in which an entity kept one value: ``valid_from``, ``valid_to`` and ``days_seen``.
 

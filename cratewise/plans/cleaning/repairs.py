@@ -8,14 +8,16 @@ from pyspark.sql import functions as F
 
 from cratewise.functions.geo import is_in_box
 from cratewise.functions.lookups import map_lookup
+from cratewise.functions.numbers import nan_to_null
 from cratewise.functions.text import format_id, repaired_spelling, zero_pad
-from cratewise.operators.checks import is_after
+from cratewise.operators.checks import is_after, is_inverted, shared_keys
 from cratewise.operators.dedup import with_key_totals
-from cratewise.operators.joins import mark_matches
+from cratewise.operators.joins import lookup_join, mark_matches
 from cratewise.operators.rows import update_where
 from cratewise.plans import star
 from cratewise.plans.quality import rules
 from cratewise.sources.configuration import Configuration
+from cratewise.sources.folders import materialize
 from cratewise.sources.schemas import PURCHASES, business_columns
 
 OK = "ok"
@@ -60,6 +62,20 @@ def assess_sales(sales: DataFrame, centers: DataFrame) -> DataFrame:
     return ranked.select(*sales.columns, _first_fault(faults).alias("status"))
 
 
+def sales_repairs() -> dict[str, Column]:
+    """A report's fill rate with null in place of NaN."""
+    return {"fill_rate_pct": nan_to_null("fill_rate_pct")}
+
+
+def assess_promotions(promotions: DataFrame) -> DataFrame:
+    """Add each promotion's ``status``."""
+    faults = {
+        "inverted_period": is_inverted("start_date", "end_date"),
+        "impossible_discount": rules.has_impossible_discount(),
+    }
+    return promotions.withColumn("status", _first_fault(faults))
+
+
 def purchase_repairs(config: Configuration) -> dict[str, Column]:
     """The configured spelling of a purchase's brand and channel, and that brand's category."""
     brand = repaired_spelling("brand", config.brand_names)
@@ -73,9 +89,10 @@ def purchase_repairs(config: Configuration) -> dict[str, Column]:
 def assess_purchases(purchases: DataFrame, centers: DataFrame, config: Configuration) -> DataFrame:
     """Add each purchase's ``status``. Resends are recognised as received, before any repair."""
     known = mark_matches(purchases, centers, "dc_id", "is_known")
-    ranked = with_key_totals(known, business_columns(PURCHASES), first_row_id=F.min("row_id"))
+    resends = shared_keys(purchases, business_columns(PURCHASES)).where("row_id > first_row_id")
+    ranked = lookup_join(known, materialize(resends.drop("copies")), ["row_id"], "left")
     faults = {
-        "resent": F.col("row_id") > F.col("first_row_id"),
+        "resent": F.col("first_row_id").isNotNull(),
         **_placement_faults(config.region_names),
         "unknown_brand": repaired_spelling("brand", config.brand_names).isNull(),
         "bad_units": _has_bad_units(),

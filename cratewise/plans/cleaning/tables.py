@@ -6,7 +6,6 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cratewise.functions.numbers import nan_to_null
 from cratewise.operators.aggregates import count_tables
 from cratewise.operators.rows import union_all, update_where
 from cratewise.plans.cleaning.repairs import (
@@ -15,6 +14,7 @@ from cratewise.plans.cleaning.repairs import (
     assess_sales,
     purchase_repairs,
     repair_centers,
+    sales_repairs,
 )
 from cratewise.sources.dataset import Dataset
 from cratewise.sources.schemas import AS_OF
@@ -38,8 +38,8 @@ def clean_daily_sales(
     """Split the sales into a trusted table, one row per center and day, and a quarantine."""
     data = Dataset(spark, data_dir)
     assessed = assess_sales(data.sales, data.centers)
-    repairs = {"fill_rate_pct": nan_to_null("fill_rate_pct")}
-    parts = _store_split(Warehouse(spark, namespace), "daily_sales", data.sales, assessed, repairs)
+    names = ("clean_daily_sales", "quarantine_daily_sales")
+    parts = store_split(Warehouse(spark, namespace), *names, data.sales, assessed, sales_repairs())
     return union_all(parts).select("row_id", "dc_id", "sale_date", "status")
 
 
@@ -50,13 +50,15 @@ def clean_pos_activity(
     data = Dataset(spark, data_dir)
     assessed = assess_purchases(data.purchases, data.centers, data.config)
     repairs, warehouse = purchase_repairs(data.config), Warehouse(spark, namespace)
-    clean, quarantine = _store_split(warehouse, "pos_activity", data.purchases, assessed, repairs)
+    names = ("clean_pos_activity", "quarantine_pos_activity")
+    clean, quarantine = store_split(warehouse, *names, data.purchases, assessed, repairs)
     return clean.unionByName(quarantine.withColumns(repairs)).select("row_id", *repairs, "status")
 
 
-def _store_split(
+def store_split(
     warehouse: Warehouse,
-    name: str,
+    clean_name: str,
+    quarantine_name: str,
     received: DataFrame,
     assessed: DataFrame,
     repairs: Mapping[str, Column],
@@ -66,11 +68,9 @@ def _store_split(
     It is an error if the two stored tables together do not have as many rows as were received.
     """
     is_ok = F.col("status") == OK
-    clean_name, quarantine_name = f"clean_{name}", f"quarantine_{name}"
-    stored = warehouse.replace_split(
+    stored = warehouse.replace_from(
         update_where(assessed, is_ok, repairs),
-        F.when(is_ok, clean_name).otherwise(quarantine_name),
-        {clean_name: received.columns, quarantine_name: assessed.columns},
+        {clean_name: lambda rows: rows.where(is_ok).drop("status"), quarantine_name: lambda rows: rows.where(~is_ok)},
     )
     counts = dict(count_tables({"received": received, **stored}).collect())
     if counts[clean_name] + counts[quarantine_name] != counts["received"]:

@@ -1,5 +1,6 @@
 """Restating a stored regional KPI table for the days that late and corrected sales touch."""
 
+import uuid
 from collections.abc import Sequence
 from datetime import date
 
@@ -11,7 +12,7 @@ from cratewise.operators.timeseries import on_days_of
 from cratewise.plans import star
 from cratewise.plans.loading.sales_store import loaded_between
 from cratewise.sources.dataset import Dataset
-from cratewise.sources.folders import staged
+from cratewise.sources.folders import materialize, staged
 from cratewise.sources.incremental import MergeTable, by_year
 from cratewise.sources.schemas import DATE, DOUBLE, LONG, TEXT, struct_of
 from cratewise.sources.warehouse import DEFAULT_NAMESPACE, Warehouse
@@ -53,16 +54,15 @@ def kpi_incremental_refresh(
     says for each cell whether the refresh ``inserted``, ``updated`` or ``kept`` it.
     """
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, namespace)
-    regions = data.config.region_names
-    state_dir = state_dir or warehouse.new_state_folder("kpi_regional_totals")
+    regions, arrivals = data.config.region_names, loaded_between(data.sales, loaded_since, None)
+    state_dir = state_dir or f"{warehouse.location}/kpi_regional_totals_state/{uuid.uuid4().hex}"
     table = MergeTable(warehouse, "kpi_regional_totals", state_dir, _TOTALS, by_year("kpi_date"))
     if table.is_new:
         earlier = loaded_between(data.sales, None, loaded_since)
         reports = star.regional_reports(earlier, data.centers, regions)
         table.upsert(star.daily_totals(reports), star.KPI_KEY)
 
-    before = table.read()
-    arrivals = loaded_between(data.sales, loaded_since, None)
+    before = materialize(table.read())
     restate_days(table, arrivals, data.sales, data.centers, regions)
 
     status = F.col("status")

@@ -21,19 +21,15 @@ RAW_NAMESPACE = "cratewise_raw"
 DIRECTORY_NAMESPACE = "cratewise_directory"
 
 
-def publish_star_tables(
-    spark: SparkSession, data_dir: str, *, namespace: str = RAW_NAMESPACE, loads: int = 2
-) -> DataFrame:
+def publish_star_tables(spark: SparkSession, data_dir: str, *, namespace: str = RAW_NAMESPACE) -> DataFrame:
     """Load the four raw tables into a namespace, NaN as null, and verify them by reading back.
 
-    All schemas are checked before anything is stored. A second load proves that the namespace
-    replaces tables rather than adding to them; pass ``loads=1`` once that is established.
+    All schemas are checked before anything is stored.
     """
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, namespace)
     received = {name: data.verified_table(name) for name in RAW_STAR_TABLES}
     writes = [partial(warehouse.replace, name, without_nan(rows)) for name, rows in received.items()]
-    for _ in range(loads):
-        run_together(spark, *writes)
+    run_together(spark, *writes)
 
     stored = {name: warehouse.read(name) for name in RAW_STAR_TABLES}
     expected, found = (dict(count_tables(tables).collect()) for tables in (received, stored))

@@ -11,7 +11,7 @@ from cratewise.plans import star
 from cratewise.session import run_together
 from cratewise.sources.dataset import Dataset
 from cratewise.sources.folders import staged
-from cratewise.sources.incremental import AppendTable, MergeTable, by_month
+from cratewise.sources.incremental import AppendTable, MergeTable, by_day
 from cratewise.sources.schemas import LONG, SALES, SCHEMAS, struct_of
 from cratewise.sources.warehouse import DEFAULT_NAMESPACE, Warehouse
 
@@ -19,18 +19,16 @@ from cratewise.sources.warehouse import DEFAULT_NAMESPACE, Warehouse
 class SalesStore:
     """The current report of each center and day, and a quarantine of the undated ones.
 
-    Merging is idempotent and each table changes all at once, so a load that was stopped or already
-    applied can simply be merged again. Only the months in which something changes are rewritten.
+    Both are tables of the namespace, and a store opens with what earlier loads left there. Only
+    the days on which something changes are rewritten. Merging is idempotent, so a load that was
+    stopped or already applied can simply be merged again.
     """
 
-    def __init__(self, warehouse: Warehouse, state_dir: str | None = None) -> None:
-        self._spark = warehouse.spark
-        state_dir = state_dir or warehouse.new_state_folder("current_daily_sales")
+    def __init__(self, warehouse: Warehouse) -> None:
+        self._spark, folder = warehouse.spark, warehouse.location
         schema = StructType([*SCHEMAS[SALES], *struct_of(first_load=LONG, last_load=LONG)])
-        self.reports = MergeTable(
-            warehouse, "current_daily_sales", state_dir, schema, by_month("sale_date")
-        )
-        self.quarantine = AppendTable(warehouse, "undated_daily_sales", state_dir, SCHEMAS[SALES])
+        self.reports = MergeTable(warehouse, "current_daily_sales", folder, schema, by_day("sale_date"))
+        self.quarantine = AppendTable(warehouse, "undated_daily_sales", folder, SCHEMAS[SALES])
 
     def merge(self, load: DataFrame, load_no: int) -> None:
         """Insert new keys, and replace a stored report whole if the load has a higher ``row_id``."""
@@ -40,7 +38,9 @@ class SalesStore:
 
     def _set_aside(self, load: DataFrame) -> None:
         undated = load.where(F.col("sale_date").isNull())
-        self.quarantine.append(undated.join(self.quarantine.read(), "row_id", "left_anti"))
+        unseen = undated.join(self.quarantine.read(), "row_id", "left_anti")
+        if not unseen.isEmpty():
+            self.quarantine.append(unseen)
 
     def _merge_reports(self, load: DataFrame, load_no: int) -> None:
         stored = self.reports.read_touched(star.dated_sales(load)).select(
@@ -78,10 +78,9 @@ def merge_sales_load(
     load_no: int = 1,
     loaded_since: date | None = None,
     loaded_before: date | None = None,
-    state_dir: str | None = None,
     namespace: str = DEFAULT_NAMESPACE,
 ) -> DataFrame:
-    """Merge the sales that arrived between two dates into the store kept in ``state_dir``."""
-    store = SalesStore(Warehouse(spark, namespace), state_dir)
+    """Merge the sales that arrived between two dates into the store that the namespace holds."""
+    store = SalesStore(Warehouse(spark, namespace))
     store.merge(loaded_between(Dataset(spark, data_dir).sales, loaded_since, loaded_before), load_no)
     return store.reports.read()

@@ -25,29 +25,31 @@ class Dataset:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        namespace = self.folder.removeprefix(_NAMESPACE_PREFIX)
+        self._warehouse = Warehouse(spark, namespace) if namespace != self.folder else None
 
     def path(self, name: str) -> str:
         """Where a table is stored."""
-        if self.folder.startswith(_NAMESPACE_PREFIX):
-            return Warehouse(self.spark, self.folder.removeprefix(_NAMESPACE_PREFIX)).files_of(name)
-        return f"{self.folder}/{name}.parquet"
+        return self._warehouse.folder_of(name) if self._warehouse else f"{self.folder}/{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
-        """Read a table with its declared schema, without first opening its files."""
-        return self.spark.read.schema(schemas.SCHEMAS[name]).parquet(self.path(name))
+        """Read those of a table's declared columns that it has, under their declared types.
 
-    def verified_table(self, name: str) -> DataFrame:
-        """Read a table, with any undeclared columns last, after checking its files' footers.
-
-        Parquet would silently give nulls for a declared column that no file has.
+        Parquet would silently give nulls for an absent column. Here a job that needs one fails.
         """
+        stored = self._warehouse.read(name) if self._warehouse else self.spark.read.parquet(self.path(name))
+        present = set(stored.columns)
+        return stored.to(StructType([field for field in schemas.SCHEMAS[name] if field.name in present]))
+
+    def verified_table(self, name: str) -> DataFrame:
+        """Read a table, with any undeclared columns last, if its files have all the declared ones."""
         stored = self.spark.read.option("mergeSchema", True).parquet(self.path(name))
         stored_types = dict(stored.dtypes)
         declared = schemas.SCHEMAS[name]
         problems = [
-            f"{column} is {stored_types.get(column, 'missing')}, expected {data_type}"
-            for column, data_type in self.table(name).dtypes
-            if stored_types.get(column) != data_type
+            f"{field.name} is {stored_types.get(field.name, 'missing')}, expected {field.dataType.simpleString()}"
+            for field in declared
+            if stored_types.get(field.name) != field.dataType.simpleString()
         ]
         if problems:
             raise SchemaMismatch(f"{name}: " + "; ".join(problems))
@@ -88,3 +90,13 @@ class Dataset:
     def toggles(self) -> DataFrame:
         """The clicks with which learners mark course steps done or not done."""
         return self.table(schemas.TOGGLES)
+
+    @cached_property
+    def photos(self) -> DataFrame:
+        """The photos of outlets' fridges and racks, including resent and unreadable ones."""
+        return self.table(schemas.PHOTOS)
+
+    @cached_property
+    def slot_labels(self) -> DataFrame:
+        """What people saw in the photos' slots; a slot may be labelled several times."""
+        return self.table(schemas.SLOT_LABELS)

@@ -12,7 +12,8 @@ class SharedPath:
     """A path on any file system that the session's Hadoop configuration can reach."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._new_path(path)
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def absolute(self) -> str:
@@ -33,6 +34,17 @@ class SharedPath:
         """Create an empty file, and the folders above it, unless it is there."""
         self._files.createNewFile(self._path)
 
+    def make_folder(self) -> str:
+        """Create the folder unless it is there, and return its absolute path."""
+        self._files.mkdirs(self._path)
+        return self.absolute()
+
+    def move_to(self, target: str) -> None:
+        """Give a folder that is complete its final name, which must be free."""
+        renamed = self._new_path(target)
+        if self._files.exists(renamed) or not self._files.rename(self._path, renamed):
+            raise OSError(f"could not move {self.absolute()} to {target}")
+
     def remove(self) -> None:
         """Delete the folder. Only for folders that the caller itself has written in this run."""
         self._files.delete(self._path, True)
@@ -50,7 +62,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="cratewise-"))
         root = context.getCheckpointDir()

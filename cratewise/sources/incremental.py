@@ -1,178 +1,147 @@
-"""Named Parquet tables that change a few partitions at a time.
+"""Named Parquet tables that take one numbered change after another, each exactly once.
 
-A change rewrites only the partitions it touches, into a new version folder, and the catalog's
-partitions are then pointed at the new files. A change that carries a version number, such as a
-stream's batch id, is skipped if that version is already stored, so replays count once.
+They are ordinary tables, which any reader can query by name. They expect one writer at a time,
+and, like Spark's own checkpoints, a file system that renames a folder in one step.
 """
 
-from collections.abc import Callable, Iterable, Sequence
-from typing import NamedTuple
+import uuid
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cratewise.functions.columns import quoted
+from cratewise.operators.timeseries import on_days_of
 from cratewise.sources.folders import SharedPath
-from cratewise.sources.generated import empty_table
-from cratewise.sources.versions import VersionedFolder
+from cratewise.sources.schemas import DATE, struct_of
 from cratewise.sources.warehouse import Warehouse, sql_text
 
 
-class Partitioning(NamedTuple):
-    """A partition column, and the non-null whole number that a row's key gives it."""
+def by_day(day: str) -> Mapping[str, Column]:
+    """Partitions for a table with many rows per day."""
+    return {day: F.col(day)}
 
-    name: str
-    value: Column
 
-
-def by_year(day: str) -> Partitioning:
+def by_year(day: str) -> Mapping[str, Column]:
     """Partitions for a table with a few rows per day."""
-    return Partitioning("year", F.year(day))
+    return {"year_start": F.trunc(day, "year")}
+
 
+class AppendTable:
+    """A table in ``parent`` that only gains rows, one subfolder for each batch."""
 
-def by_month(day: str) -> Partitioning:
-    """Partitions for a table with many rows per day, numbered as ``YYYYMM``."""
-    return Partitioning("year_month", F.year(day) * 100 + F.month(day))
+    def __init__(self, warehouse: Warehouse, name: str, parent: str, schema: StructType) -> None:
+        self._spark, self._schema = warehouse.spark, schema
+        self._folder = SharedPath(self._spark, f"{parent}/{name}").make_folder()
+        self.name = warehouse.qualified(name)
+        files = f"USING parquet OPTIONS (recursiveFileLookup true) LOCATION {sql_text(self._folder)}"
+        warehouse.expose(name, f"({schema.toDDL()}) {files}")
 
+    def read(self) -> DataFrame:
+        """The rows as they are now."""
+        return self._spark.table(self.name)
 
-def by_hash(keys: Sequence[str], buckets: int) -> Partitioning:
-    """Partitions for a table without a date. A table must keep its number of buckets."""
-    return Partitioning("bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets)))
+    def append(self, rows: DataFrame, batch: int | None = None) -> bool:
+        """Add rows all at once, unless that batch is already stored; say whether they were added."""
+        attempt = uuid.uuid4().hex
+        target = f"{self._folder}/batch-{attempt if batch is None else batch}"
+        if SharedPath(self._spark, target).exists():
+            return False
+        # Readers pass over a folder whose name starts with an underscore.
+        rows.select(*self._schema.names).write.parquet(f"{self._folder}/_{attempt}")
+        SharedPath(self._spark, f"{self._folder}/_{attempt}").move_to(target)
+        self._spark.catalog.refreshTable(self.name)
+        return True
 
 
-class _PartitionedTable:
-    """A named table whose every partition is read from the newest version that holds it."""
+class MergeTable:
+    """A keyed table in ``parent``, partitioned by a date, whose rows are inserted and restated.
+
+    A change overwrites just the partitions it touches. Their new rows are staged first, and if a
+    stop interrupts the overwrite, opening the table finishes it from there.
+    """
 
     def __init__(
-        self, warehouse: Warehouse, name: str, state_dir: str, schema: StructType, partition: str
+        self, warehouse: Warehouse, name: str, parent: str, schema: StructType, partitioning: Mapping[str, Column]
     ) -> None:
-        self._spark = warehouse.spark
-        self._table = warehouse.qualified(name)
-        self._schema = schema
-        self._partition = partition
-        self._folder = VersionedFolder(self._spark, f"{state_dir}/{name}")
-        self._superseded: list[str] = []
-        self._paths: dict[int, str] = {}
-
-        stored = self._folder.versions()
-        self.version = max(stored, default=-1)
-        current = {}
-        for path in stored.values():
-            current.update(self._partitions_in(path))
-        warehouse.register(name, schema, self._folder.path, partition)
-        self._point_at(current)
+        self._spark, self._table = warehouse.spark, warehouse.qualified(name)
+        self._columns, self._partitioning, [self._partition] = schema.names, dict(partitioning), partitioning
+        others = [field for field in schema if field.name != self._partition]
+        self._stored = StructType([*others, *struct_of(**{self._partition: DATE})])
+        folder = SharedPath(self._spark, f"{parent}/{name}").make_folder()
+        warehouse.expose(
+            name,
+            f"({self._stored.toDDL()}) USING parquet OPTIONS (partitionOverwriteMode 'dynamic')"
+            f" PARTITIONED BY ({quoted(self._partition)}) LOCATION {sql_text(folder)}",
+        )
+        self._changes = f"{folder}/_changes"
+        self._last = max(map(int, filter(str.isdigit, SharedPath(self._spark, self._changes).children())), default=-1)
+        self._own_change: SharedPath | None = None
+        if not self.is_new:
+            self._spark.catalog.recoverPartitions(self._table)
+            self._finish_last_change()
+        SharedPath(self._spark, f"{folder}/_SUCCESS").touch()
 
     @property
     def is_new(self) -> bool:
         """Whether no change has been stored yet."""
-        return self.version < 0
+        return self._last < 0
 
     def read(self) -> DataFrame:
-        """The rows as they are now, without the partition column."""
-        return self._read(self._paths)
-
-    def _read(self, partitions: Iterable[int]) -> DataFrame:
-        paths = [self._paths[partition] for partition in partitions if partition in self._paths]
-        if not paths:
-            return empty_table(self._spark, self._schema)
-        return self._spark.read.schema(self._schema).parquet(*paths)
-
-    def _commit(self, version: int, rows: DataFrame) -> None:
-        written = self._partitions_in(self._folder.write(rows, version, self._partition))
-        # Replaced files outlive one more change, so that queries already running can finish.
-        for path in self._superseded:
-            self._folder.discard(path)
-        self._superseded = [self._paths[key] for key in written if key in self._paths]
-        self._point_at(written)
-        self.version = version
-
-    def _partitions_in(self, path: str) -> dict[int, str]:
-        prefix = f"{self._partition}="
-        names = [n for n in SharedPath(self._spark, path).children() if n.startswith(prefix)]
-        return {int(name.removeprefix(prefix)): f"{path}/{name}" for name in names}
-
-    def _point_at(self, paths: dict[int, str]) -> None:
-        additions = []
-        for key, path in paths.items():
-            partition = f"PARTITION ({quoted(self._partition)} = {key})"
-            location = f"LOCATION {sql_text(path)}"
-            if key in self._paths:
-                self._spark.sql(f"ALTER TABLE {self._table} {partition} SET {location}")
-            else:
-                additions.append(f"{partition} {location}")
-        if additions:
-            self._spark.sql(f"ALTER TABLE {self._table} ADD {' '.join(additions)}")
-        self._paths.update(paths)
-
-
-class AppendTable(_PartitionedTable):
-    """A table that only gains rows, one partition per batch."""
-
-    def __init__(self, warehouse: Warehouse, name: str, state_dir: str, schema: StructType) -> None:
-        super().__init__(warehouse, name, state_dir, schema, "batch_id")
-
-    def append(self, rows: DataFrame, version: int | None = None) -> None:
-        """Add rows, unless that version is already stored."""
-        version = self.version + 1 if version is None else version
-        if version > self.version:
-            self._commit(version, rows.select(*self._schema.names, F.lit(version).alias("batch_id")))
-
-    def read_batches(self, versions: Iterable[int]) -> DataFrame:
-        """The rows that the given versions added."""
-        return self._read(versions)
-
-
-class MergeTable(_PartitionedTable):
-    """A keyed table whose rows are inserted and restated. A partition never becomes empty."""
-
-    def __init__(
-        self,
-        warehouse: Warehouse,
-        name: str,
-        state_dir: str,
-        schema: StructType,
-        partitioning: Partitioning,
-    ) -> None:
-        super().__init__(warehouse, name, state_dir, schema, partitioning.name)
-        self._partition_value = partitioning.value.cast("long").alias(partitioning.name)
+        """The rows as they are now."""
+        return self._spark.table(self._table).select(*self._columns)
 
     def read_touched(self, changes: DataFrame) -> DataFrame:
         """The stored rows of only those partitions that ``changes`` has rows for."""
-        if not self._paths:
-            return self.read()
-        touched = changes.select(self._partition_value).distinct().collect()
-        return self._read(row[0] for row in touched)
+        if self.is_new:
+            return self.read().limit(0)
+        placed = changes.withColumns(self._partitioning)
+        return on_days_of(self._spark.table(self._table), placed, self._partition).select(*self._columns)
 
     def merge(
-        self,
-        changes: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        version: int | None = None,
+        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], number: int | None = None
     ) -> None:
-        """Replace the touched partitions by ``combine(stored rows, changes)``, all or none.
+        """Replace the touched partitions by ``combine(stored rows, changes)``, unless ``number`` is done.
 
         ``changes`` is read more than once, so it should be cheap to read or already staged.
         """
-        version = self.version + 1 if version is None else version
-        if version > self.version:
-            merged = combine(self.read_touched(changes), changes)
-            placed = merged.select(*self._schema.names, self._partition_value)
-            self._commit(version, placed.hint("rebalance", self._partition))
-
-    def upsert(self, changes: DataFrame, keys: Sequence[str], version: int | None = None) -> None:
+        number = self._last + 1 if number is None else number
+        if number <= self._last:
+            return
+        attempt = f"{self._changes}/attempt-{uuid.uuid4().hex}"
+        combine(self.read_touched(changes), changes).withColumns(self._partitioning).to(self._stored).write.parquet(
+            f"{attempt}/rows"
+        )
+        SharedPath(self._spark, attempt).move_to(f"{self._changes}/{number}")
+        self._last = number
+        self._finish_last_change()
+        # The emptied folder stays, as the record of the last number.
+        SharedPath(self._spark, f"{self._changes}/{number}/rows").remove()
+        if self._own_change:
+            self._own_change.remove()
+        self._own_change = SharedPath(self._spark, f"{self._changes}/{number}")
+
+    def upsert(self, changes: DataFrame, keys: Sequence[str], number: int | None = None) -> None:
         """Store ``changes`` in place of all stored rows that have the same keys."""
 
         def replace_keys(stored: DataFrame, new: DataFrame) -> DataFrame:
             return stored.join(new, list(keys), "left_anti").unionByName(new)
 
-        self.merge(changes, replace_keys, version)
+        self.merge(changes, replace_keys, number)
 
-    def accumulate(self, deltas: DataFrame, keys: Sequence[str], version: int) -> None:
+    def accumulate(self, deltas: DataFrame, keys: Sequence[str], number: int) -> None:
         """Add ``deltas`` to the stored totals of the same keys; every other column is a total."""
-        totals = [F.sum(name).alias(name) for name in self._schema.names if name not in keys]
+        totals = [F.sum(name).alias(name) for name in self._columns if name not in keys]
 
         def add_up(stored: DataFrame, new: DataFrame) -> DataFrame:
             return stored.unionByName(new).groupBy(*keys).agg(*totals)
 
-        self.merge(deltas, add_up, version)
+        self.merge(deltas, add_up, number)
+
+    def _finish_last_change(self) -> None:
+        applied = SharedPath(self._spark, f"{self._changes}/{self._last}/applied")
+        if not applied.exists():
+            rows = self._spark.read.schema(self._stored).parquet(f"{self._changes}/{self._last}/rows")
+            rows.hint("rebalance", self._partition).write.insertInto(self._table, overwrite=True)
+            applied.touch()

@@ -8,6 +8,7 @@ from datetime import date
 
 from pyspark.sql.types import (
     ArrayType,
+    BinaryType,
     BooleanType,
     DataType,
     DateType,
@@ -29,6 +30,8 @@ AS_OF = SALES_PERIOD.end
 ALL = "ALL"
 OTHER = "OTHER"
 UNKNOWN = "UNKNOWN"
+# The label of a shelf slot that holds nothing.
+EMPTY = "EMPTY"
 
 REGIONS = "cfg_regions"
 BRANDS = "cfg_brands"
@@ -40,6 +43,8 @@ PROMOTIONS = "fact_trade_promos"
 KPIS = "fact_daily_kpis"
 DOCUMENTS = "track_documents"
 TOGGLES = "step_toggles"
+PHOTOS = "shelf_photos"
+SLOT_LABELS = "shelf_labels"
 
 CONFIGURATION_TABLES = (REGIONS, BRANDS, LABELS)
 RAW_STAR_TABLES = (CENTERS, SALES, PURCHASES, PROMOTIONS)
@@ -154,6 +159,17 @@ SCHEMAS = {
         toggled_at=TIMESTAMP,
         loaded_at=TIMESTAMP,
     ),
+    PHOTOS: struct_of(
+        photo_id=LONG,
+        pos_id=TEXT,
+        region=TEXT,
+        taken_at=TIMESTAMP,
+        shelves=LONG,
+        slots_per_shelf=LONG,
+        listed_brands=ArrayType(TEXT),
+        image=BinaryType(),
+    ),
+    SLOT_LABELS: struct_of(label_id=LONG, photo_id=LONG, shelf_no=LONG, slot_no=LONG, label=TEXT),
 }
 
 

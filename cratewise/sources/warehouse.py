@@ -1,17 +1,21 @@
 """Named tables in a namespace of the session's catalog."""
 
-import uuid
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Callable, Mapping
+from functools import partial
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, SparkSession
 
 from cratewise.functions.columns import quoted
-from cratewise.sources.folders import shared_folder
-from cratewise.sources.versions import VersionedFolder
+from cratewise.session import run_together
+from cratewise.sources.folders import SharedPath, shared_folder, staged
 
 DEFAULT_NAMESPACE = "cratewise"
 
+# The names that Spark's writers give to what they put in a table's folder.
+_TABLE_CONTENT = re.compile(r"part-.*|_SUCCESS|_temporary|\.spark-staging-.*|\w+=.*")
+
 
 class RowCountMismatch(RuntimeError):
     """What was stored does not have as many rows as what was received."""
@@ -32,72 +36,90 @@ class Warehouse:
         location = location or _default_location(spark, namespace)
         placement = f"LOCATION {sql_text(location)}" if location else ""
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.namespace} {placement}")
-        self.location = spark.catalog.getDatabase(self.namespace).locationUri.rstrip("/")
-        self._replaced: dict[str, tuple[VersionedFolder, str]] = {}
+        self.location = unquote(spark.catalog.getDatabase(self.namespace).locationUri).rstrip("/")
 
     def qualified(self, name: str) -> str:
         """A table's full name, as SQL takes it."""
         return f"{self.namespace}.{quoted(name)}"
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole content of a named table, and return the stored table.
+    def folder_of(self, name: str) -> str:
+        """Where a table's files are: where the catalog says, or else in the namespace's folder."""
+        if not self._is_listed(name):
+            return self._own_folder(name)
+        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)}").collect()
+        return {row.col_name: row.data_type for row in details}["Location"]
 
-        The name moves to the new files only when they are complete. A failed write leaves the
-        earlier content in place, a rerun leaves one copy, and ``rows`` may read the table itself.
+    def holds(self, name: str) -> bool:
+        """Whether ``read`` would find the table."""
+        return self._is_listed(name) or SharedPath(self.spark, f"{self._own_folder(name)}/_SUCCESS").exists()
+
+    def read(self, name: str) -> DataFrame:
+        """Read a table by name.
+
+        A catalog without a metastore forgets its tables between sessions, so one that was
+        written completely is listed again from its files.
         """
-        folder = VersionedFolder(self.spark, f"{self.location}/{name}")
-        path = folder.write(rows)
-        self.register(name, rows.schema, path)
-        if name in self._replaced:
-            earlier_folder, earlier_path = self._replaced[name]
-            earlier_folder.discard(earlier_path)
-        self._replaced[name] = (folder, path)
+        if not self._is_listed(name):
+            if not self.holds(name):
+                raise FileNotFoundError(f"no job has stored {self.qualified(name)} in {self.location}")
+            self.spark.catalog.createTable(self.qualified(name), self._own_folder(name), "parquet")
+            if any(column.isPartition for column in self.spark.catalog.listColumns(self.qualified(name))):
+                self.spark.catalog.recoverPartitions(self.qualified(name))
         return self.spark.table(self.qualified(name))
 
-    def replace_split(
-        self, rows: DataFrame, destination: Column, columns: Mapping[str, Sequence[str]]
-    ) -> dict[str, DataFrame]:
-        """Replace several tables in one pass; ``destination`` names the table that a row goes to.
+    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the whole content of a named table, whoever made it, and return the table.
 
-        ``columns`` says which columns each of the tables has.
+        If there is earlier content, the rows are staged first. So they may read the table itself,
+        and a failure to compute them loses nothing. A stop during the final copy needs a rerun.
         """
-        folder = VersionedFolder(self.spark, f"{self.location}/{'_and_'.join(columns)}")
-        path = folder.write(rows.withColumn("table", destination), partition_by="table")
-        for name, own_columns in columns.items():
-            self.register(name, rows.select(*own_columns).schema, f"{path}/table={name}")
-        return {name: self.read(name) for name in columns}
+        if not self.holds(name):
+            return self._overwrite(name, rows)
+        return self.replace_from(rows, {name: lambda complete: complete})[name]
 
-    def read(self, name: str) -> DataFrame:
-        """Read a table by name.
+    def replace_from(
+        self, rows: DataFrame, parts: Mapping[str, Callable[[DataFrame], DataFrame]]
+    ) -> dict[str, DataFrame]:
+        """Compute ``rows`` once, and replace each named table with its part of them."""
+        with staged(self.spark, rows) as complete:
+            writes = (partial(self._overwrite, name, part(complete)) for name, part in parts.items())
+            return dict(zip(parts, run_together(self.spark, *writes)))
 
-        A catalog without a metastore forgets its tables between sessions, so a table that
-        ``replace`` stored earlier is registered again from its files.
+    def expose(self, name: str, definition: str) -> None:
+        """Define a name, in SQL, as a table over files that a job keeps itself.
+
+        This takes the name from another such table, but never from one that the catalog manages.
         """
-        if not self.spark.catalog.tableExists(self.qualified(name)):
-            path = self.files_of(name)
-            self.register(name, self.spark.read.parquet(path).schema, path)
+        if self._is_managed(name):
+            raise FileExistsError(f"{self.qualified(name)} is a managed table of another program")
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
+        self.spark.sql(f"CREATE TABLE {self.qualified(name)} {definition}")
+
+    def _overwrite(self, name: str, rows: DataFrame) -> DataFrame:
+        """Have Spark overwrite the table. Files that the catalog does not manage need their path."""
+        folder, writer = self._own_folder(name), rows.write.format("parquet").mode("overwrite")
+        content = SharedPath(self.spark, folder).children()
+        if content and not self._is_managed(name):
+            if not all(map(_TABLE_CONTENT.fullmatch, content)):
+                raise FileExistsError(f"{folder} holds something other than the table {self.qualified(name)}")
+            writer.option("path", folder)
+        writer.saveAsTable(self.qualified(name))
         return self.spark.table(self.qualified(name))
 
-    def files_of(self, name: str) -> str:
-        """The folder of what ``replace`` last stored under a name."""
-        path = VersionedFolder(self.spark, f"{self.location}/{name}").newest()
-        if path is None:
-            raise FileNotFoundError(f"no job has stored {self.qualified(name)} in {self.location}")
-        return path
+    def _own_folder(self, name: str) -> str:
+        return f"{self.location}/{name.lower()}"
+
+    def _is_listed(self, name: str) -> bool:
+        return self.spark.catalog.tableExists(self.qualified(name))
+
+    def _is_managed(self, name: str) -> bool:
+        return self._is_listed(name) and self.spark.catalog.getTable(self.qualified(name)).tableType == "MANAGED"
 
-    def register(self, name: str, schema: StructType, path: str, partition_by: str = "") -> None:
-        """Point a name at Parquet files, in place of whatever table had that name."""
-        columns = ", ".join(f"{quoted(f.name)} {f.dataType.simpleString()}" for f in schema)
-        layout = f"PARTITIONED BY ({quoted(partition_by)} BIGINT)" if partition_by else ""
-        table = self.qualified(name)
-        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
-        self.spark.sql(
-            f"CREATE TABLE {table} ({columns}) USING parquet {layout} LOCATION {sql_text(path)}"
-        )
 
-    def new_state_folder(self, job: str) -> str:
-        """An unused folder in which an incremental job can start from nothing."""
-        return f"{self.location}/{job}_state/{uuid.uuid4().hex}"
+def read_table(spark: SparkSession, qualified_name: str) -> DataFrame:
+    """Read a table by its dotted name; one without a namespace is in the default namespace."""
+    namespace, _, name = qualified_name.rpartition(".")
+    return Warehouse(spark, namespace or DEFAULT_NAMESPACE).read(name)
 
 
 def sql_text(text: str) -> str:
@@ -108,5 +130,5 @@ def sql_text(text: str) -> str:
 def _default_location(spark: SparkSession, namespace: str) -> str | None:
     warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
     if warehouse.startswith("file:") and warehouse.endswith("/spark-warehouse"):
-        return f"{shared_folder(spark)}/warehouse/{namespace}"
+        return f"{shared_folder(spark)}/tables/{namespace.rpartition('.')[2]}"
     return None

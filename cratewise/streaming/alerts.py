@@ -2,22 +2,31 @@
 
 The stream's state holds each center's lowest rate per day, in blocks of four weeks. Blocks overlap
 by just enough days that every shortest spell lies wholly within one of them, so a spell is the
-union of the long-enough runs inside blocks. A batch therefore needs only the blocks it touches and
-the stored alerts, never the earlier reports.
+union of the long-enough runs inside blocks. A batch therefore only appends the runs of the blocks
+it touches, and a view unites them. Runs never shrink, so an outdated one vanishes in its successor.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cratewise.functions.dates import days_between
-from cratewise.operators.timeseries import consecutive_runs, merge_periods
+from cratewise.operators.timeseries import consecutive_runs
 from cratewise.plans import star
 from cratewise.sources.dataset import Dataset
-from cratewise.sources.folders import staged
-from cratewise.sources.schemas import DATE, DOUBLE, LONG, SALES, TEXT, struct_of
+from cratewise.sources.schemas import DATE, DOUBLE, SALES, TEXT, struct_of
 from cratewise.streaming.runner import StreamJob, StreamOptions
 
-_ALERTS = struct_of(dc_id=TEXT, first_day=DATE, last_day=DATE, low_days=LONG, min_fill_rate=DOUBLE)
+_RUNS = struct_of(dc_id=TEXT, first_day=DATE, last_day=DATE, min_fill_rate=DOUBLE)
+_SPELLS = """
+    WITH marked AS (
+        SELECT *, datediff(first_day, max(last_day) OVER (
+            PARTITION BY dc_id ORDER BY first_day, last_day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)) AS gap
+        FROM {runs}),
+    numbered AS (
+        SELECT *, count_if(gap > 1) OVER (PARTITION BY dc_id ORDER BY first_day, last_day) AS spell FROM marked)
+    SELECT dc_id, min(first_day) AS first_day, max(last_day) AS last_day,
+           datediff(max(last_day), min(first_day)) + 1L AS low_days, min(min_fill_rate) AS min_fill_rate
+    FROM numbered GROUP BY dc_id, spell
+"""
 _BLOCK_DAYS = 28
 
 
@@ -29,22 +38,20 @@ def stream_fill_rate_alerts(
     min_days: int = 3,
     options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
-    """Keep a table of the spells in which a center's fill rate was low for days running.
+    """Keep a current list of the spells in which a center's fill rate was low for days running.
 
     A day is low if any of its reports is, so a late report can start or extend a spell, or join
     two, but never ends one.
     """
     job = StreamJob(Dataset(spark, data_dir), SALES, "stream_fill_rate_alerts", options)
-    alerts = job.merge_table("live_fill_rate_alerts", _ALERTS, job.hash_partitions("dc_id"))
-
-    def handle(blocks: DataFrame, batch_id: int) -> None:
-        with staged(spark, _runs_within(blocks).where(F.col("low_days") >= min_days)) as runs:
-            alerts.merge(runs, _join_spells, batch_id)
+    runs = job.append_table("live_low_fill_runs", _RUNS)
+    alerts = job.view("live_fill_rate_alerts", _SPELLS.format(runs=runs.name))
 
     is_low = (F.col("fill_rate_pct") >= 0) & (F.col("fill_rate_pct") < low_below)
     low_reports = star.dated_sales(job.source(*star.REPORT_KEY, "fill_rate_pct")).where(is_low)
-    job.run(_lowest_rates_by_block(low_reports, overlap=min_days - 1), handle)
-    return alerts.read()
+    blocks = _lowest_rates_by_block(low_reports, overlap=min_days - 1)
+    job.run_into(blocks, lambda batch: _runs_within(batch).where(F.col("low_days") >= min_days), runs)
+    return spark.table(alerts)
 
 
 def _lowest_rates_by_block(reports: DataFrame, overlap: int) -> DataFrame:
@@ -65,9 +72,3 @@ def _runs_within(blocks: DataFrame) -> DataFrame:
     low_days = days.where(F.col("rate").isNotNull()).withColumn("day", F.date_add("block_start", "place"))
     measures = (F.count("*").alias("low_days"), F.min("rate").alias("min_fill_rate"))
     return consecutive_runs(low_days, ["dc_id", "block_start"], "day", *measures).drop("block_start")
-
-
-def _join_spells(stored: DataFrame, runs: DataFrame) -> DataFrame:
-    lowest = F.min("min_fill_rate").alias("min_fill_rate")
-    spells = merge_periods(stored.unionByName(runs), ["dc_id"], lowest)
-    return spells.withColumn("low_days", days_between("first_day", "last_day") + 1)

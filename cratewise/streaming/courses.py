@@ -2,22 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from cratewise.plans.courses.progress import LEARNER_KEY, attributable
 from cratewise.sources.dataset import Dataset
-from cratewise.sources.folders import staged
 from cratewise.sources.schemas import LONG, TEXT, TIMESTAMP, TOGGLES, struct_of
-from cratewise.streaming.runner import StreamJob, StreamOptions, first_arrivals
+from cratewise.streaming.runner import StreamJob, StreamOptions
 
-_PROGRESS = struct_of(
-    user_id=LONG,
-    doc_id=LONG,
-    track_id=TEXT,
-    done_steps=ArrayType(TEXT),
-    toggles=LONG,
-    last_toggled_at=TIMESTAMP,
-)
+_FLIPS = struct_of(user_id=LONG, doc_id=LONG, track_id=TEXT, step_id=TEXT, toggles=LONG, last_toggled_at=TIMESTAMP)
+_PROGRESS = """
+    SELECT user_id, doc_id, track_id,
+           sort_array(collect_list(IF(toggles % 2 = 1, step_id, NULL))) AS done_steps,
+           sum(toggles) AS toggles, max(last_toggled_at) AS last_toggled_at
+    FROM (SELECT user_id, doc_id, track_id, step_id, sum(toggles) AS toggles, max(last_toggled_at) AS last_toggled_at
+          FROM {flips} GROUP BY user_id, doc_id, track_id, step_id)
+    GROUP BY user_id, doc_id, track_id
+"""
 
 
 def stream_track_progress(
@@ -25,41 +24,18 @@ def stream_track_progress(
 ) -> DataFrame:
     """Keep every learner's set of done steps current over toggles that repeat and arrive late.
 
-    The stream's state drops repeated toggles. The steps that a batch toggles an odd number of times
-    are then flipped in the stored sets, which gives the same sets in any order.
+    The stream's state drops repeated toggles. A batch appends one row for each step that it
+    toggles and rewrites nothing; the view ``live_track_progress`` adds those rows up.
     """
     job = StreamJob(Dataset(spark, data_dir), TOGGLES, "stream_track_progress", options)
-    progress = job.merge_table("live_track_progress", _PROGRESS, job.hash_partitions(*LEARNER_KEY))
+    flips = job.append_table("live_step_flips", _FLIPS)
+    progress = job.view("live_track_progress", _PROGRESS.format(flips=flips.name))
+    toggles = attributable(job.source("toggle_id", *LEARNER_KEY, "step_id", "toggled_at"))
+    job.run_into(toggles.dropDuplicates(["toggle_id"]), _flips_of, flips)
+    return spark.table(progress)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        with staged(spark, _progress_of(batch)) as flips:
-            progress.merge(flips, _apply_flips, batch_id)
 
-    toggle = ("toggle_id", *LEARNER_KEY, "step_id", "toggled_at")
-    job.run(first_arrivals(attributable(job.source()), toggle), handle)
-    return progress.read()
-
-
-def _progress_of(toggles: DataFrame) -> DataFrame:
-    """The progress that these distinct toggles would amount to on their own."""
-    steps = toggles.groupBy(*LEARNER_KEY, "step_id").agg(
+def _flips_of(toggles: DataFrame) -> DataFrame:
+    return toggles.groupBy(*LEARNER_KEY, "step_id").agg(
         F.count("*").alias("toggles"), F.max("toggled_at").alias("last_toggled_at")
     )
-    done = F.collect_list(F.when(F.col("toggles") % 2 == 1, F.col("step_id")))
-    return steps.groupBy(*LEARNER_KEY).agg(
-        done.alias("done_steps"),
-        F.sum("toggles").alias("toggles"),
-        F.max("last_toggled_at").alias("last_toggled_at"),
-    )
-
-
-def _apply_flips(stored: DataFrame, flips: DataFrame) -> DataFrame:
-    done, flipped = (F.coalesce(f"{side}.done_steps", F.array()) for side in ("stored", "flips"))
-    in_just_one = F.concat(F.array_except(done, flipped), F.array_except(flipped, done))
-    both = stored.alias("stored").join(flips.alias("flips"), list(LEARNER_KEY), "full")
-    return both.select(
-        *LEARNER_KEY,
-        F.sort_array(in_just_one).alias("done_steps"),
-        (F.zeroifnull("stored.toggles") + F.zeroifnull("flips.toggles")).alias("toggles"),
-        F.greatest("stored.last_toggled_at", "flips.last_toggled_at").alias("last_toggled_at"),
-    )

@@ -6,26 +6,16 @@ from pyspark.sql.types import StructType
 
 from cratewise.functions.dates import month_label, month_start
 from cratewise.functions.numbers import sum_money
+from cratewise.operators.dedup import DIGEST, row_digest
 from cratewise.plans import star
 from cratewise.plans.cleaning.repairs import OK, screen_purchases
 from cratewise.plans.promotions.matching import CELL, cell_totals, match_cells, purchase_cells
 from cratewise.sources.dataset import Dataset
 from cratewise.sources.folders import staged
 from cratewise.sources.incremental import by_year
-from cratewise.sources.schemas import (
-    DATE,
-    DOUBLE,
-    LONG,
-    PURCHASES,
-    SCHEMAS,
-    TEXT,
-    UNKNOWN,
-    business_columns,
-    struct_of,
-)
-from cratewise.streaming.runner import StreamJob, StreamOptions, cached, first_arrivals
+from cratewise.sources.schemas import DATE, DOUBLE, LONG, PURCHASES, TEXT, UNKNOWN, business_columns, struct_of
+from cratewise.streaming.runner import StreamJob, StreamOptions, cached
 
-_QUARANTINED = StructType([*SCHEMAS[PURCHASES], *struct_of(status=TEXT)])
 _OUTLET_COUNTS = struct_of(region=TEXT, kpi_date=DATE, active_pos=LONG, new_pos=LONG)
 _PROMOTION_DAYS = struct_of(
     promo_id=TEXT, activity_date=DATE, purchases=LONG, units=LONG, value_cop=DOUBLE
@@ -37,11 +27,13 @@ def stream_activity_gate(
 ) -> DataFrame:
     """Drop resent purchases as they stream in, and route the rest to acceptance or quarantine.
 
-    The result counts the two stored tables by month and status.
+    The stream remembers a purchase by a digest of 16 bytes. The result counts the two stored
+    tables by month and status.
     """
     job = StreamJob(Dataset(spark, data_dir), PURCHASES, "stream_activity_gate", options)
-    accepted = job.append_table("live_accepted_purchases", SCHEMAS[PURCHASES])
-    quarantine = job.append_table("live_quarantined_purchases", _QUARANTINED)
+    purchases = job.source()
+    accepted = job.append_table("live_accepted_purchases", purchases.schema)
+    quarantine = job.append_table("live_quarantined_purchases", StructType([*purchases.schema, *struct_of(status=TEXT)]))
     regions = job.data.config.region_names
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -50,8 +42,8 @@ def stream_activity_gate(
             accepted.append(screened.where(F.col("status") == OK), batch_id)
             quarantine.append(screened.where(F.col("status") != OK), batch_id)
 
-    kept_copy = (F.min("row_id").alias("row_id"), F.min_by("loaded_at", "row_id").alias("loaded_at"))
-    job.run(first_arrivals(job.source(), business_columns(PURCHASES), *kept_copy), handle)
+    digested = purchases.withColumns(row_digest(business_columns(PURCHASES)))
+    job.run(digested.dropDuplicates(list(DIGEST)).drop(*DIGEST), handle)
 
     routed = accepted.read().withColumn("status", F.lit(OK)).unionByName(quarantine.read())
     monthly = routed.groupBy(month_start("activity_date").alias("activity_month"), "status").agg(
@@ -66,8 +58,9 @@ def stream_outlet_counts(
 ) -> DataFrame:
     """Keep each region's daily active and new outlets current, restating them for late purchases.
 
-    The stream's state holds the days on which each outlet bought, stamped with the batches that
-    brought them. From that alone, an outlet in the batch yields its changes to the counts.
+    Only an outlet's first purchase of a day gets past the stream's first state, so further ones
+    change nothing. The second state holds each outlet's days, stamped with the batch that brought
+    them. From that alone, an outlet with a new day yields its changes to the counts.
     """
     job = StreamJob(Dataset(spark, data_dir), PURCHASES, "stream_outlet_counts", options)
     counts = job.merge_table("live_outlet_counts", _OUTLET_COUNTS, by_year("kpi_date"))
@@ -77,7 +70,7 @@ def stream_outlet_counts(
             counts.accumulate(deltas, star.KPI_KEY, batch_id)
 
     purchases = job.source("region", "activity_date", "pos_id")
-    visits = star.regional_visits(purchases, job.data.config.region_names)
+    visits = star.regional_visits(purchases, job.data.config.region_names).dropDuplicates()
     stamped = visits.withColumn("visit", F.struct("kpi_date", F.current_timestamp().alias("batch")))
     outlets = stamped.groupBy("pos_id", "region").agg(F.collect_set("visit").alias("visits"))
     job.run(outlets.withColumn("this_batch", F.current_timestamp()), handle)

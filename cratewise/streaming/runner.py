@@ -1,22 +1,19 @@
 """What the streaming jobs share: their source, their state folder and their batch loop."""
 
-import math
-from collections.abc import Callable, Iterator, Sequence
+import re
+import uuid
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cratewise.operators.skew import estimated_bytes
 from cratewise.session import shuffle_partitions
 from cratewise.sources.dataset import Dataset
 from cratewise.sources.folders import SharedPath
-from cratewise.sources.incremental import AppendTable, MergeTable, Partitioning, by_hash
+from cratewise.sources.incremental import AppendTable, MergeTable
 from cratewise.sources.schemas import SCHEMAS
-from cratewise.sources.versions import VersionedFolder
 from cratewise.sources.warehouse import DEFAULT_NAMESPACE, Warehouse
 
 # State without a watermark grows with the data, so it belongs on disk rather than on the heap.
@@ -27,24 +24,24 @@ _STATE_STORE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-_MIN_BYTES_PER_TASK = 256 * 1024
-_MAX_BUCKETS = 64
 
 
 @dataclass(frozen=True)
 class StreamOptions:
-    """Where a streaming job reads and keeps its state.
+    """Where a streaming job reads and keeps its state, and how much it takes on at once.
 
     ``state_dir`` holds the checkpoint and the tables' files. A job that is run again with the same
     one resumes where it stopped; without one it starts from nothing. ``inbox`` is a folder in which
-    Parquet files arrive. Without one the job backfills: it replays the data folder's table. Either
-    way, the files that are there are taken in about ``batches`` batches, and then the job returns,
-    unless ``every``, such as ``"30 seconds"``, tells it to keep looking for new ones until stopped.
+    Parquet files arrive, by default the data folder's own table. A batch takes files up to
+    ``batch_bytes``, and at least one. The job returns when it has caught up, unless ``every``, such
+    as ``"30 seconds"``, tells it to keep looking until stopped. ``state_partitions``, by default the
+    session's shuffle partitions, is fixed by the first run, so choose it for the size to come.
     """
 
     state_dir: str | None = None
     inbox: str | None = None
-    batches: int = 3
+    batch_bytes: int = 8 * 1024**3
+    state_partitions: int | None = None
     every: str | None = None
     namespace: str = DEFAULT_NAMESPACE
 
@@ -58,49 +55,36 @@ class StreamJob:
         self._table = table
         self._options = options
         self._warehouse = Warehouse(data.spark, options.namespace)
-        self._state_dir = options.state_dir or self._warehouse.new_state_folder(name)
+        self._state_dir = options.state_dir or f"{self._warehouse.location}/{name}_state/{uuid.uuid4().hex}"
 
     def source(self, *columns: str) -> DataFrame:
-        """The input as a stream of files, with the declared schema of some or all columns."""
-        declared = SCHEMAS[self._table]
-        schema = StructType([declared[name] for name in columns or declared.names])
-        folder = self._options.inbox or self._replay_folder(schema.names)
+        """Some or all of the input's declared columns, as a stream of its files."""
+        inbox = self._options.inbox
+        schema = SCHEMAS[self._table] if inbox else self.data.table(self._table).schema
         # By default Spark would skip a file that is a week older than the newest one.
-        reader = self._spark.readStream.schema(schema).option("maxFileAge", "36500d")
-        if not self._options.every:
-            files = len(self._spark.read.schema(schema).parquet(folder).inputFiles())
-            reader.option("maxFilesPerTrigger", max(1, math.ceil(files / self._options.batches)))
-        return reader.parquet(folder)
+        reader = self._spark.readStream.options(maxFileAge="36500d", maxBytesPerTrigger=self._options.batch_bytes)
+        files = _as_pattern(inbox or self.data.path(self._table))
+        return reader.schema(schema).parquet(files).select(*columns or schema.names)
 
     def append_table(self, name: str, schema: StructType) -> AppendTable:
         """One of the job's tables that only gain rows."""
         return AppendTable(self._warehouse, name, self._state_dir, schema)
 
-    def merge_table(self, name: str, schema: StructType, partitioning: Partitioning) -> MergeTable:
+    def merge_table(self, name: str, schema: StructType, partitioning: Mapping[str, Column]) -> MergeTable:
         """One of the job's tables whose rows are restated."""
         return MergeTable(self._warehouse, name, self._state_dir, schema, partitioning)
 
-    def folder(self, name: str) -> VersionedFolder:
-        """A place in the state folder for rows that need no table name."""
-        return VersionedFolder(self._spark, f"{self._state_dir}/{name}")
-
-    def hash_partitions(self, *keys: str) -> Partitioning:
-        """Buckets for a table without a date, sized after the parallelism of the job's first run.
-
-        The number is noted in the state folder, since rows must stay in their buckets. It sets how
-        little a batch can rewrite, not how many tasks do so, and each costs a catalog update.
-        """
-        note = SharedPath(self._spark, f"{self._state_dir}/buckets")
-        if not note.children():
-            count = min(self._parallelism, _MAX_BUCKETS)
-            SharedPath(self._spark, f"{self._state_dir}/buckets/{count}").touch()
-        return by_hash(keys, int(note.children()[0]))
+    def view(self, name: str, query: str) -> str:
+        """Store a query over the job's tables as a view, and return its full name."""
+        self._spark.sql(f"CREATE OR REPLACE VIEW {self._warehouse.qualified(name)} AS {query}")
+        return self._warehouse.qualified(name)
 
     def run(self, stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> None:
         """Pass each batch's changed rows and its id to ``handle``, until the stream ends.
 
         After a stop Spark repeats the unfinished batch with the same rows and id, so a handler
-        that stores each table's change under that id applies every batch exactly once.
+        that stores each table's change under that id applies every batch exactly once. It must
+        evaluate even a batch that it has stored before, because that is what commits the state.
         """
         every = self._options.every
         writer = (
@@ -109,7 +93,7 @@ class StreamJob:
             .option("checkpointLocation", f"{self._state_dir}/checkpoint")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         )
-        with _settings_while_starting(self._spark, self._parallelism):
+        with _settings_while_starting(self._spark, self._options.state_partitions):
             query = writer.start()
         try:
             query.awaitTermination()
@@ -117,48 +101,21 @@ class StreamJob:
             query.stop()
         if not self._options.state_dir:
             # This run made the state folder and nobody will resume it, so only its tables stay.
-            for spent in ("checkpoint", "replay"):
-                SharedPath(self._spark, f"{self._state_dir}/{spent}").remove_at_exit()
-
-    @cached_property
-    def _parallelism(self) -> int:
-        """The session's shuffle partitions, or fewer for a small backfill; state is never coalesced."""
-        most = shuffle_partitions(self._spark)
-        if self._options.inbox:
-            return most
-        worth_a_task = estimated_bytes(self.data.table(self._table)) // _MIN_BYTES_PER_TASK
-        return min(most, max(2, worth_a_task))
-
-    def _replay_folder(self, columns: Sequence[str]) -> str:
-        """The table's own folder if it has a file for every batch, else a copy cut by arrival time."""
-        copies = self.folder("replay")
-        if existing := copies.newest():
-            return existing
-        rows, batches = self.data.table(self._table), self._options.batches
-        if len(rows.inputFiles()) >= max(batches, 2):
-            return self.data.path(self._table)
-        files = batches * math.ceil(self._parallelism / batches)
-        return copies.write(rows.repartitionByRange(files, "loaded_at", rows.columns[0]).select(*columns))
-
-
-def first_arrivals(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
-    """Each key once, in the batch in which it first arrives, with aggregates over its copies there.
-
-    ``dropDuplicates`` would send every copy of a key to one task; an aggregate folds them first.
-    In a stream the current timestamp is fixed per batch, so a key that is emitted with a single
-    timestamp has never been in an earlier batch.
-    """
-    stamped = stream.withColumn("_batch", F.current_timestamp())
-    is_new = (F.min("_batch") == F.max("_batch")).alias("_is_new")
-    return stamped.groupBy(*keys).agg(is_new, *aggregates).where("_is_new").drop("_is_new")
+            SharedPath(self._spark, f"{self._state_dir}/checkpoint").remove_at_exit()
+
+    def run_into(self, stream: DataFrame, changes: Callable[[DataFrame], DataFrame], log: AppendTable) -> None:
+        """Run the stream, appending each batch's ``changes`` to a table exactly once."""
+
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            if not log.append(changes(batch), batch_id):
+                batch.write.format("noop").mode("append").save()
+
+        self.run(stream, handle)
 
 
 @contextmanager
 def cached(batch: DataFrame) -> Iterator[DataFrame]:
-    """Evaluate a batch once for several writes.
-
-    It is evaluated even if a replay skips them all, because that is what commits its state.
-    """
+    """Evaluate a batch once, for any number of writes."""
     try:
         batch.persist().count()
         yield batch
@@ -166,15 +123,21 @@ def cached(batch: DataFrame) -> Iterator[DataFrame]:
         batch.unpersist()
 
 
+def _as_pattern(path: str) -> str:
+    """A glob for just this path. Without one, Spark streams a folder but not a table of one file."""
+    parent, slash, name = re.sub(r"[][{}*?,\\]", r"\\\g<0>", path.rstrip("/")).rpartition("/")
+    return f"{parent}{slash}{{{name}}}"
+
+
 @contextmanager
-def _settings_while_starting(spark: SparkSession, partitions: int) -> Iterator[None]:
+def _settings_while_starting(spark: SparkSession, partitions: int | None) -> Iterator[None]:
     """Change the session just long enough for a starting stream to take its own copy of it.
 
     State store settings that the session already makes are left as they are.
     """
     session_partitions = shuffle_partitions(spark)
     open_settings = [key for key in _STATE_STORE if spark.conf.get(key, None) is None]
-    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    spark.conf.set("spark.sql.shuffle.partitions", partitions or session_partitions)
     for key in open_settings:
         spark.conf.set(key, _STATE_STORE[key])
     try:

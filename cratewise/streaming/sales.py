@@ -1,15 +1,18 @@
 """The streaming job that keeps the regional KPIs current.
 
-To book a correction the job must know the report it replaces, which a streaming aggregate does not
-tell. So each batch's reports are appended to a Parquet log, and a report that beats the logged one
-adds its own figures to its cells and takes the earlier figures out.
+The stream's state holds the standing report of each center and day. A report that beats it is
+emitted as the difference between the two, and the differences are added to the stored totals.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from cratewise.functions.numbers import guarded_ratio
-from cratewise.operators.timeseries import on_days_of
 from cratewise.plans import star
 from cratewise.sources.dataset import Dataset
 from cratewise.sources.folders import staged
@@ -18,9 +21,6 @@ from cratewise.sources.schemas import DATE, DOUBLE, LONG, SALES, TEXT, struct_of
 from cratewise.streaming.runner import StreamJob, StreamOptions
 
 _MEASURES = ("orders_delivered", "units_sold", "revenue_cop")
-_REPORTS = struct_of(
-    row_id=LONG, dc_id=TEXT, sale_date=DATE, orders_delivered=LONG, units_sold=LONG, revenue_cop=DOUBLE
-)
 _TOTALS = ("reporting_dcs", "total_orders", "total_units", "total_revenue_cop")
 _KPIS = struct_of(
     region=TEXT,
@@ -31,7 +31,6 @@ _KPIS = struct_of(
     total_revenue_cop=DOUBLE,
     avg_ticket_cop=DOUBLE,
 )
-_BATCHES_PER_SNAPSHOT = 100
 
 
 def stream_kpi_rollup(
@@ -43,71 +42,53 @@ def stream_kpi_rollup(
     The dimension must stay as it is for as long as the job keeps its state.
     """
     job = StreamJob(Dataset(spark, data_dir), SALES, "stream_kpi_rollup", options)
-    log = _ReportLog(job)
     kpis = job.merge_table("live_kpi_rollup", _KPIS, by_year("kpi_date"))
     listings = star.region_listings(job.data.centers, job.data.config.region_names)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        arrived = log.record(star.latest_reports(batch), batch_id)
-        entries = _booking_entries(arrived, log.standing_before(arrived, batch_id))
-        reporting = F.sum("sign").alias("reporting_dcs")
-        with staged(spark, star.daily_totals(entries.join(listings, "dc_id"), reporting)) as deltas:
+    def handle(differences: DataFrame, batch_id: int) -> None:
+        reporting = F.sum("reports").alias("reporting_dcs")
+        with staged(spark, star.daily_totals(differences.join(listings, "dc_id"), reporting)) as deltas:
             kpis.merge(deltas, _add_to_kpis, batch_id)
 
-    job.run(job.source(*_REPORTS.names), handle)
+    job.run(_report_differences(job.source("row_id", *star.REPORT_KEY, *_MEASURES)), handle)
     return kpis.read()
 
 
-class _ReportLog:
-    """The reports of all batches. Regular snapshots keep a lookup from opening ever more files."""
-
-    def __init__(self, job: StreamJob) -> None:
-        self._spark = job.data.spark
-        self._batches = job.append_table("live_kpi_report_log", _REPORTS)
-        self._snapshots = job.folder("report_snapshots")
-
-    def record(self, reports: DataFrame, batch_id: int) -> DataFrame:
-        """Log a batch's reports, once, and return them as logged."""
-        self._batches.append(reports, batch_id)
-        return self._batches.read_batches([batch_id])
-
-    def standing_before(self, arrived: DataFrame, batch_id: int) -> DataFrame:
-        """For each center and day that has arrived, the latest report of the earlier batches."""
-        on_those_days = on_days_of(self._history(batch_id), arrived, "sale_date")
-        return star.latest_reports(on_those_days.join(arrived, list(star.REPORT_KEY), "left_semi"))
-
-    def _history(self, batch_id: int) -> DataFrame:
-        """A snapshot numbered n holds the latest reports of the batches before n."""
-        snapshots = self._snapshots.versions()
-        since = max(snapshots, default=0)
-        history = self._batches.read_batches(range(since, batch_id))
-        if snapshots:
-            history = history.unionByName(self._read(snapshots[since]))
-        if batch_id - since < _BATCHES_PER_SNAPSHOT:
-            return history
-        by_day = star.latest_reports(history).orderBy("sale_date", "dc_id")
-        snapshot = self._read(self._snapshots.write(by_day, batch_id))
-        for superseded in snapshots.values():
-            self._snapshots.discard(superseded)
-        return snapshot
-
-    def _read(self, path: str) -> DataFrame:
-        return self._spark.read.schema(_REPORTS).parquet(path)
-
-
-def _booking_entries(arrived: DataFrame, standing: DataFrame) -> DataFrame:
-    """The winning new reports with ``sign`` 1, and those they replace, negated, with ``sign`` -1."""
-    keys = list(star.REPORT_KEY)
-
-    def entry(sign: int) -> Column:
-        signed = ((F.col(name) * sign).alias(name) for name in _MEASURES)
-        return F.struct("row_id", F.lit(sign).alias("sign"), *signed)
-
-    contests = arrived.select(*keys, entry(1).alias("new")).join(
-        standing.select(*keys, entry(-1).alias("old")), keys, "left"
+def _report_differences(sales: DataFrame) -> DataFrame:
+    """What each batch adds to a center and day: to its measures, and to its 0 or 1 ``reports``.
+
+    One state entry, of fixed size, has a center's year: a line of whole numbers for each day.
+    The helper is nested so that it is sent by value.
+    """
+    figures = ["row_id", "reports", *_MEASURES]
+
+    def book(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        before = np.frombuffer(state.get[0] if state.exists else bytes(366 * len(figures) * 8), "<i8").reshape(366, -1)
+        after = before.copy()
+        for batch in batches:
+            latest = batch.sort_values("row_id").drop_duplicates("day", keep="last")
+            days, offered = latest["day"].to_numpy(), latest[figures].to_numpy()
+            wins = (after[days, 1] == 0) | (offered[:, 0] > after[days, 0])
+            after[days[wins]] = offered[wins]
+        changed = np.flatnonzero((after != before).any(axis=1))
+        if len(changed):
+            state.update((after.tobytes(),))
+            differences = dict(zip(figures[1:], (after - before)[changed, 1:].T))
+            yield pd.DataFrame({"dc_id": key[0], "year": key[1], "day": changed, **differences})
+
+    reports = star.dated_sales(sales).select(
+        "dc_id",
+        F.year("sale_date").alias("year"),
+        (F.dayofyear("sale_date") - 1).alias("day"),
+        "row_id",
+        F.lit(1).alias("reports"),
+        *(F.coalesce(F.col(name).cast("long"), F.lit(0)).alias(name) for name in _MEASURES),
+    )
+    emitted = "dc_id string, year int, day int, " + ", ".join(f"{name} long" for name in figures[1:])
+    booked = reports.groupBy("dc_id", "year").applyInPandasWithState(
+        book, emitted, "standing binary", "update", GroupStateTimeout.NoTimeout
     )
-    wins = contests.where(F.col("old").isNull() | (F.col("new.row_id") > F.col("old.row_id")))
-    return wins.select(*keys, F.inline(F.array("new", "old"))).where(F.col("sign").isNotNull())
+    return booked.withColumn("sale_date", F.date_add(F.make_date("year", F.lit(1), F.lit(1)), "day"))
 
 
 def _add_to_kpis(stored: DataFrame, deltas: DataFrame) -> DataFrame:

@@ -73,6 +73,11 @@ def numbered(records, first_row_id=1):
     ]
 
 
+def records(columns, *rows):
+    """Numbered records from rows that have just the columns named, with spaces between them."""
+    return numbered(dict(zip(columns.split(), row, strict=True)) for row in rows)
+
+
 def awkward_tables(seed=7):
     """Every input table, as records."""
     rng = random.Random(seed)

@@ -1,9 +1,12 @@
 """The Spark session and the data folders that the tests share."""
 
+import uuid
+
 import pytest
 
 from cratewise.session import build_session
 from cratewise.sources.dataset import Dataset
+from cratewise.sources.warehouse import Warehouse
 from tests.awkward_tables import CONFIGURATION, awkward_tables
 from tests.support import sample_folder, write_tables
 
@@ -42,6 +45,14 @@ def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), CONFIGURATION)
 
 
+@pytest.fixture
+def namespace(spark, tmp_path):
+    """The name of a new namespace in the test's own folder."""
+    name = f"test_{uuid.uuid4().hex}"
+    Warehouse(spark, name, location=str(tmp_path / "it's a warehouse"))
+    return name
+
+
 @pytest.fixture
 def data_folder(tmp_path_factory):
     """Makes a data folder of the given tables and the tests' small configuration."""

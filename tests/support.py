@@ -66,6 +66,16 @@ def tuples(result: DataFrame) -> list[tuple]:
     return sorted(map(tuple, result.collect()), key=lambda row: [(v is not None, v) for v in row])
 
 
+def data_files(folder: Path | str) -> list[Path]:
+    """The Parquet files anywhere under a folder."""
+    return sorted(Path(folder).rglob("*.parquet"))
+
+
+def rows_in(files: Iterable[Path]) -> int:
+    """How many rows the Parquet files hold together."""
+    return sum(pq.read_metadata(file).num_rows for file in files)
+
+
 def executed_plan(result: DataFrame) -> str:
     """The text of the physical plan."""
     return result._jdf.queryExecution().executedPlan().toString()

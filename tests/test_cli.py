@@ -18,7 +18,7 @@ def test_options_are_typed_and_the_result_is_written(spark, awkward_dir, tmp_pat
 
 
 def test_stream_options_are_flags(spark, empty_dir, tmp_path, capsys):
-    main(["stream_promo_attribution", empty_dir, "--state-dir", str(tmp_path), "--batches", "1"])
+    main(["stream_promo_attribution", empty_dir, "--state-dir", str(tmp_path), "--batch-bytes", "1"])
     assert "promo_id" in capsys.readouterr().out and (tmp_path / "checkpoint").is_dir()
 
 

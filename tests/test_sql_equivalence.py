@@ -1,6 +1,9 @@
 """Every job that has a query beside it gives that query's result."""
 
+import inspect
+
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from cratewise.jobs import all_jobs, equivalent_sql
 from tests.support import MANY_PARTITIONS, NO_BROADCASTS, assert_matches_sql, executed_plan, settings
@@ -13,17 +16,42 @@ def job(request):
     return JOBS[request.param]
 
 
-def test_on_the_sample_tables(spark, sample_dir, job):
-    assert_matches_sql(job(spark, sample_dir), equivalent_sql(job), sample_dir)
+@pytest.fixture
+def check(spark, job, namespace):
+    """Runs the job on a folder, in a namespace of its own if it takes one, and compares the result."""
+
+    def run(folder):
+        options = {"namespace": namespace} if "namespace" in inspect.signature(job).parameters else {}
+        result = job(spark, folder, **options)
+        assert_matches_sql(result, equivalent_sql(job), folder)
+        return result
+
+    return run
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plan of everything that is written; the result of a job that stores it is a bare scan."""
+    plans, start_writer = [], DataFrameWriter.__init__
+
+    def note_plan(writer, rows):
+        plans.append(executed_plan(rows))
+        start_writer(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", note_plan)
+    return plans
+
+
+def test_on_the_sample_tables(sample_dir, check):
+    check(sample_dir)
 
 
-def test_on_awkward_rows_with_the_plans_of_a_large_table(spark, awkward_dir, job):
+def test_on_awkward_rows_with_the_plans_of_a_large_table(spark, awkward_dir, check, written_plans):
     with settings(spark, NO_BROADCASTS | MANY_PARTITIONS):
-        result = job(spark, awkward_dir)
-        assert_matches_sql(result, equivalent_sql(job), awkward_dir)
+        result = check(awkward_dir)
     for unscalable in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert unscalable not in executed_plan(result)
+        assert not any(unscalable in plan for plan in [*written_plans, executed_plan(result)])
 
 
-def test_on_empty_tables(spark, empty_dir, job):
-    assert_matches_sql(job(spark, empty_dir), equivalent_sql(job), empty_dir)
+def test_on_empty_tables(empty_dir, check):
+    check(empty_dir)

@@ -1,8 +1,8 @@
 """Named tables, incremental tables and the jobs that rely on them, through stops and reruns."""
 
 import os
-from datetime import date, datetime
-from pathlib import Path
+import shutil
+from datetime import date, datetime, timedelta
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
@@ -14,85 +14,113 @@ from cratewise.plans.cleaning.repairs import repair_centers
 from cratewise.plans.cleaning.tables import clean_centers, clean_daily_sales, clean_pos_activity
 from cratewise.plans.loading.kpi_refresh import kpi_incremental_refresh
 from cratewise.plans.loading.publish import publish_star_tables
-from cratewise.plans.loading.sales_store import SalesStore
+from cratewise.plans.loading.sales_store import SalesStore, merge_sales_load
 from cratewise.sources import configuration
 from cratewise.sources.dataset import Dataset, SchemaMismatch
 from cratewise.sources.folders import materialize, shared_folder, staged
-from cratewise.sources.incremental import AppendTable, MergeTable, Partitioning
-from cratewise.sources.schemas import AS_OF, LONG, SALES, SCHEMAS, struct_of
+from cratewise.sources.incremental import AppendTable, MergeTable, by_day
+from cratewise.sources.schemas import AS_OF, DATE, LONG, SALES, SCHEMAS, struct_of
 from cratewise.sources.warehouse import Warehouse
-from tests.awkward_tables import numbered
-from tests.support import assert_same_rows, tuples
+from tests.awkward_tables import numbered, records
+from tests.support import assert_same_rows, data_files, rows_in, tuples
 
-COUNTS = struct_of(id=LONG, total=LONG)
+COUNTS = struct_of(day=DATE, id=LONG, total=LONG)
+MAY, JUNE, JULY = (date(2025, month, 1) for month in (5, 6, 7))
 
 
 @pytest.fixture
-def warehouse(spark, tmp_path):
-    return Warehouse(spark, tmp_path.name, location=str(tmp_path / "it's a warehouse"))
+def warehouse(spark, namespace):
+    return Warehouse(spark, namespace)
 
 
 def failing(rows):
     return rows.where(F.assert_true(F.col("id") < 0).isNull())
 
 
-def data_files(folder):
-    return sorted(Path(folder).rglob("*.parquet"))
+def forget(warehouse, name, tmp_path):
+    """Leave a managed table as a new session without a metastore finds it: files, but no entry."""
+    folder = warehouse.folder_of(name).removeprefix("file:")
+    shutil.copytree(folder, tmp_path / f"saved {name}")
+    warehouse.spark.sql(f"DROP TABLE {warehouse.qualified(name)}")
+    (tmp_path / f"saved {name}").rename(folder)
 
 
-def test_replacing_leaves_one_copy_and_may_read_the_table_itself(spark, warehouse, tmp_path):
+def test_replacing_leaves_one_copy_and_may_read_the_table_itself(spark, warehouse, namespace, tmp_path):
     warehouse.replace("numbers", spark.range(0, 3, 1, 1))
     warehouse.replace("numbers", warehouse.read("numbers").selectExpr("id * 2 AS `twice over`"))
-    assert tuples(spark.table(f"{tmp_path.name}.numbers")) == [(0,), (2,), (4,)]
+    assert tuples(spark.table(f"{namespace}.numbers")) == [(0,), (2,), (4,)]
     assert len(data_files(tmp_path)) == 1
 
 
-def test_a_failed_write_leaves_the_earlier_content(spark, warehouse):
+def test_a_failed_write_leaves_the_earlier_content(spark, warehouse, tmp_path):
     warehouse.replace("numbers", spark.range(1))
     with pytest.raises(PySparkException):
         warehouse.replace("numbers", failing(spark.range(5)))
     assert tuples(warehouse.read("numbers")) == [(0,)]
-    spark.sql(f"DROP TABLE {warehouse.qualified('numbers')}")
+    forget(warehouse, "numbers", tmp_path)
     assert tuples(warehouse.read("numbers")) == [(0,)]
 
 
-def test_files_of_an_earlier_run_are_not_deleted(spark, warehouse, tmp_path):
-    earlier = warehouse.replace("numbers", spark.range(1))
-    later = Warehouse(spark, f"spark_catalog.{tmp_path.name}").replace("numbers", spark.range(2))
-    assert (earlier.count(), later.count()) == (1, 2)
+@pytest.mark.parametrize("earlier", ["managed", "external", "forgotten"])
+def test_three_reruns_over_another_programs_table_leave_one_copy(spark, warehouse, namespace, tmp_path, earlier):
+    elsewhere = {"path": str(tmp_path / "elsewhere")} if earlier == "external" else {}
+    spark.range(9).selectExpr("'old' AS note").write.saveAsTable(f"{namespace}.numbers", **elsewhere)
+    if earlier == "forgotten":
+        forget(warehouse, "numbers", tmp_path)
+    for size in (4, 3, 2):
+        Warehouse(spark, f"spark_catalog.{namespace}").replace("numbers", spark.range(size))
+    assert tuples(spark.table(f"{namespace}.numbers")) == [(0,), (1,)]
+    assert rows_in(data_files(tmp_path)) == 2 + 9 * len(elsewhere)
+
+
+def test_a_folder_that_is_no_table_is_not_overwritten(spark, warehouse, tmp_path):
+    letter = tmp_path / "it's a warehouse" / "numbers" / "letter.txt"
+    letter.parent.mkdir()
+    letter.touch()
+    with pytest.raises(FileExistsError):
+        warehouse.replace("numbers", spark.range(1))
+    assert letter.exists()
+
+
+def test_clean_tables_are_found_again_by_a_new_session(spark, awkward_dir, warehouse, namespace, tmp_path):
+    received = clean_daily_sales(spark, awkward_dir, namespace=namespace).count()
+    names = ("clean_daily_sales", "quarantine_daily_sales")
+    for name in names:
+        forget(warehouse, name, tmp_path)
+    assert sum(warehouse.read(name).count() for name in names) == received
 
 
 def test_merges_touch_only_their_partitions_and_count_once(spark, warehouse, tmp_path):
     def open_table():
-        by_tens = Partitioning("tens", F.floor(F.col("id") / 10))
-        return MergeTable(warehouse, "counts", str(tmp_path), COUNTS, by_tens)
+        return MergeTable(warehouse, "counts", str(tmp_path), COUNTS, by_day("day"))
 
-    def deltas(*ids):
-        return spark.createDataFrame([(number, 1) for number in ids], COUNTS)
+    def deltas(*keys):
+        return spark.createDataFrame([(*key, 1) for key in keys], COUNTS)
 
-    open_table().accumulate(deltas(1, 2, 11), ["id"], version=0)
+    open_table().accumulate(deltas((MAY, 1), (MAY, 2), (JUNE, 1)), ["day", "id"], 0)
+    untouched = data_files(tmp_path / "counts" / f"day={JUNE}")
     with pytest.raises(PySparkException):
-        open_table().merge(deltas(1), lambda stored, new: failing(new), version=1)
+        open_table().merge(deltas((MAY, 1)), lambda stored, new: failing(new), 1)
     for _ in range(2):
-        open_table().accumulate(deltas(1, 21), ["id"], version=1)
-    assert tuples(warehouse.read("counts")) == [(1, 2, 0), (2, 1, 0), (11, 1, 1), (21, 1, 2)]
-    assert [path.parent.name for path in data_files(tmp_path)].count("tens=1") == 1
-
-
-def test_superseded_partitions_are_cleared_as_a_table_changes(spark, warehouse, tmp_path):
-    table = MergeTable(warehouse, "counts", str(tmp_path), COUNTS, Partitioning("all", F.lit(0)))
-    for total in range(4):
-        table.upsert(spark.range(1).withColumn("total", F.lit(total).cast("long")), ["id"])
-    assert tuples(warehouse.read("counts")) == [(0, 3, 0)]
-    assert len(data_files(tmp_path)) == 2
+        open_table().accumulate(deltas((MAY, 1), (JULY, 1)), ["day", "id"], 1)
+    assert tuples(warehouse.read("counts")) == [(1, 1, JUNE), (1, 1, JULY), (1, 2, MAY), (2, 1, MAY)]
+    assert set(untouched) < set(data_files(tmp_path)) and rows_in(data_files(tmp_path)) == 4
 
 
 def test_a_replayed_append_adds_nothing(spark, warehouse, tmp_path):
     table = AppendTable(warehouse, "log", str(tmp_path), struct_of(id=LONG))
-    for version, rows in ((0, 2), (1, 0), (2, 1), (2, 1), (0, 2)):
-        table.append(spark.range(rows), version)
-    assert tuples(warehouse.read("log")) == [(0, 0), (0, 2), (1, 0)]
-    assert (table.read_batches([0, 1]).count(), table.read_batches([1]).count()) == (2, 0)
+    with pytest.raises(PySparkException):
+        table.append(failing(spark.range(5)), 0)
+    for batch, rows in ((0, 2), (1, 0), (2, 1), (2, 1), (0, 2)):
+        table.append(spark.range(rows), batch)
+    assert tuples(warehouse.read("log")) == [(0,), (0,), (1,)]
+
+
+def test_an_incremental_table_does_not_take_a_managed_tables_name(spark, warehouse, tmp_path):
+    warehouse.replace("log", spark.range(1))
+    with pytest.raises(FileExistsError):
+        AppendTable(warehouse, "log", str(tmp_path), struct_of(id=LONG))
+    assert tuples(warehouse.read("log")) == [(0,)]
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
@@ -142,13 +170,15 @@ def test_loads_replace_whole_rows_by_row_id_and_survive_a_stop(spark, warehouse,
     may, june = date(2025, 5, 1), date(2025, 6, 1)
     first = load((5, "A", may, 50), (6, "B", may, 60), (1, "A", None, 10))
     second = load((7, "A", may, None), (2, "B", may, 20), (3, "C", june, 30), (4, "C", None, 40))
-    SalesStore(warehouse, str(tmp_path)).merge(first, 1)
-    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
-        patched.setattr(MergeTable, "_commit", stop)
-        SalesStore(warehouse, str(tmp_path)).merge(second, 2)
+    SalesStore(warehouse).merge(first, 1)
+    interrupted = SalesStore(warehouse)
+    monkeypatch.setattr(interrupted.reports, "_finish_last_change", stop)
+    with pytest.raises(InterruptedError):
+        interrupted.merge(second, 2)
     assert warehouse.read("current_daily_sales").count() == 2
 
-    store = SalesStore(warehouse, str(tmp_path))
+    store = SalesStore(warehouse)
+    assert store.reports.read().count() == 3
     store.merge(second, 2)
     files = data_files(tmp_path)
     store.merge(first, 1)
@@ -161,6 +191,17 @@ def test_loads_replace_whole_rows_by_row_id_and_survive_a_stop(spark, warehouse,
     assert tuples(store.quarantine.read().select("row_id")) == [(1,), (4,)]
 
 
+def test_a_second_load_keeps_the_first_and_rewrites_only_its_days(spark, data_folder, namespace, tmp_path):
+    def merge(load_no, *reports):
+        sales = [{**row, "row_id": 1000 * load_no + row["row_id"]} for row in records("dc_id sale_date", *reports)]
+        return merge_sales_load(spark, data_folder(fact_daily_sales=sales), load_no=load_no, namespace=namespace)
+
+    merge(1, *((center, MAY + timedelta(days=offset)) for center in "ABCDE" for offset in range(30)))
+    before = data_files(tmp_path)
+    assert tuples(merge(2, ("A", MAY)).groupBy("last_load").count()) == [(1, 149), (2, 1)]
+    assert rows_in(set(data_files(tmp_path)) - set(before)) == 5
+
+
 def test_a_refresh_restates_only_the_days_of_later_rows(spark, data_folder, tmp_path):
     def refresh(*reports):
         fields = ("sale_date", "revenue_cop", "loaded_at")

@@ -10,24 +10,87 @@ from pyspark.errors import StreamingQueryException
 from cratewise.jobs import equivalent_sql
 from cratewise.session import run_together
 from cratewise.sources.incremental import AppendTable, MergeTable
-from cratewise.sources.schemas import PURCHASES, SALES, TOGGLES
+from cratewise.sources.schemas import CENTERS, PROMOTIONS, PURCHASES, SALES, TOGGLES
 from cratewise.streaming import alerts, courses, purchases, sales
 from cratewise.streaming.runner import StreamOptions
-from tests.awkward_tables import awkward_tables, numbered
-from tests.support import assert_matches_sql, assert_same_rows, settings, tuples, write_table
+from tests.awkward_tables import CONFIGURATION, awkward_tables, numbered, records
+from tests.support import assert_matches_sql, assert_same_rows, data_files, rows_in, tuples, write_table
+
+DAYS = [date(2026, 1, number) for number in range(1, 5)]
+STATIC = {
+    CENTERS: records("dc_id region", ("A", "North"), ("B", "North")),
+    PROMOTIONS: records("promo_id start_date end_date region target_channel target_brand", ("P", *DAYS[:2], *["ALL"] * 3)),
+}
+# Four rows of each table, of which the last arrives only after the stream has stopped.
+ARRIVALS = {
+    SALES: records(
+        "dc_id sale_date orders_delivered units_sold revenue_cop fill_rate_pct",
+        ("A", DAYS[0], 1, 10, 100, 0.5),
+        ("A", DAYS[2], 1, None, 7, 0.6),
+        ("A", DAYS[1], 9, 90, 900, 0.99),
+        ("A", DAYS[1], 2, 20, 5, 0.4),
+    ),
+    PURCHASES: records(
+        "activity_date pos_id dc_id region units_purchased ticket_value_cop",
+        (DAYS[1], "P", "A", "North", 1, 10),
+        (DAYS[1], "Q", "X", "North", 2, 20),
+        (DAYS[1], "P", "A", "North", 1, 10),
+        (DAYS[0], "P", "B", "North", 4, 40),
+    ),
+    TOGGLES: records(
+        "toggle_id user_id doc_id track_id step_id",
+        *((toggle_id, 7, 1, "t", step) for toggle_id, step in ((1, "a"), (2, "b"), (1, "a"), (3, "b"))),
+    ),
+}
+
+
+def options_in(tmp_path, inbox="inbox", **more):
+    folder = str(tmp_path / inbox) if inbox else None
+    return StreamOptions(str(tmp_path / "state"), folder, **{"state_partitions": 1, **more})
 
 
 def stop_after_first_write_of_batch(patched, batch_id):
     """Stop when one table has the batch, but the others and the checkpoint do not yet."""
-    commit = MergeTable._commit
 
-    def commit_and_stop(table, version, rows):
-        commit(table, version, rows)
-        if version == batch_id:
-            raise InterruptedError("stopped by the test")
+    def stopping(store):
+        def store_and_stop(*arguments):
+            stored = store(*arguments)
+            if arguments[-1] == batch_id:
+                raise InterruptedError("stopped by the test")
+            return stored
 
-    for kind in (AppendTable, MergeTable):
-        patched.setattr(kind, "_commit", commit_and_stop)
+        return store_and_stop
+
+    patched.setattr(AppendTable, "append", stopping(AppendTable.append))
+    patched.setattr(MergeTable, "merge", stopping(MergeTable.merge))
+
+
+@pytest.mark.parametrize("files", [1, 2, 3])
+@pytest.mark.parametrize(
+    "job, source, expected",
+    [
+        (
+            sales.stream_kpi_rollup,
+            SALES,
+            [("North", DAYS[0], 1, 1, 10, 100, 100), ("North", DAYS[1], 1, 2, 20, 5, 2), ("North", DAYS[2], 1, 1, 0, 7, 7)],
+        ),
+        (alerts.stream_fill_rate_alerts, SALES, [("A", DAYS[0], DAYS[2], 3, 0.4)]),
+        (purchases.stream_activity_gate, PURCHASES, [("2026-01", "ok", 2, 50), ("2026-01", "unknown_center", 1, 20)]),
+        (purchases.stream_outlet_counts, PURCHASES, [("North", DAYS[0], 1, 1), ("North", DAYS[1], 2, 1)]),
+        (purchases.stream_promo_attribution, PURCHASES, [("P", DAYS[0], 1, 4, 40), ("P", DAYS[1], 3, 4, 40)]),
+        (courses.stream_track_progress, TOGGLES, [(7, 1, "t", ["a"], 3, None)]),
+    ],
+)
+def test_a_resumed_stream_takes_in_a_file_added_to_its_table(spark, tmp_path, job, source, expected, files):
+    for name, rows in (CONFIGURATION | STATIC).items():
+        write_table(tmp_path / f"{name}.parquet", name, rows)
+    *early, late = ARRIVALS[source]
+    for number in range(files):
+        write_table(tmp_path / f"{source}.parquet" / f"{number}.parquet", source, early[number::files])
+    options = options_in(tmp_path, inbox=None)
+    job(spark, str(tmp_path), options=options)
+    write_table(tmp_path / f"{source}.parquet" / "late.parquet", source, [late])
+    assert tuples(job(spark, str(tmp_path), options=options)) == expected
 
 
 @pytest.mark.parametrize(
@@ -47,11 +110,11 @@ def test_resuming_neither_loses_nor_repeats_rows(
     rows = awkward_tables()[source]
     random.Random(3).shuffle(rows)
     inbox = tmp_path / "inbox"
-    options = StreamOptions(str(tmp_path / "state"), str(inbox), namespace="resumed")
+    options = options_in(tmp_path, batch_bytes=1, state_partitions=2, namespace="resumed")
 
     for number in (0, 1):
         write_table(inbox / f"{number}.parquet", source, rows[number::3])
-    with monkeypatch.context() as patched, settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+    with monkeypatch.context() as patched:
         stop_after_first_write_of_batch(patched, 1)
         with pytest.raises(StreamingQueryException, match="stopped by the test"):
             job(spark, awkward_dir, options=options)
@@ -68,7 +131,7 @@ def test_resuming_neither_loses_nor_repeats_rows(
 def test_a_continuous_job_picks_up_files_until_it_is_stopped(spark, awkward_dir, tmp_path):
     job, inbox = purchases.stream_promo_attribution, tmp_path / "inbox"
     inbox.mkdir()
-    options = StreamOptions(str(tmp_path / "state"), str(inbox), every="100 milliseconds")
+    options = options_in(tmp_path, every="100 milliseconds")
 
     def deliver_and_stop():
         deadline = time.monotonic() + 60
@@ -87,11 +150,32 @@ def test_a_continuous_job_picks_up_files_until_it_is_stopped(spark, awkward_dir,
     assert_matches_sql(result, equivalent_sql(job), awkward_dir)
 
 
-def test_corrections_are_booked_against_snapshots_of_the_log(spark, awkward_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr(sales, "_BATCHES_PER_SNAPSHOT", 2)
-    result = sales.stream_kpi_rollup(spark, awkward_dir, options=StreamOptions(str(tmp_path), batches=5))
-    assert_matches_sql(result, equivalent_sql(sales.stream_kpi_rollup), awkward_dir)
-    assert [path.name[:7] for path in (tmp_path / "report_snapshots").iterdir()] == ["v000004"]
+def test_resending_a_purchase_in_ten_batches_leaves_the_state_as_it_is(spark, empty_dir, tmp_path):
+    def state_after(batch):
+        reader = spark.read.format("statestore").option("batchId", batch)
+        return [reader.load(str(tmp_path / "state" / "checkpoint"), operatorId=number).collect() for number in (0, 1)]
+
+    for number in range(10):
+        write_table(tmp_path / "inbox" / f"{number}.parquet", PURCHASES, ARRIVALS[PURCHASES][:1])
+    result = purchases.stream_outlet_counts(spark, empty_dir, options=options_in(tmp_path, batch_bytes=1))
+    assert tuples(result) == [("North", DAYS[1], 1, 1)]
+    assert state_after(9) == state_after(0)
+
+
+@pytest.mark.parametrize(
+    "job, source, columns, rows_of",
+    [
+        (courses.stream_track_progress, TOGGLES, "toggle_id user_id doc_id track_id step_id", lambda n: [(n, n, 1, "t", "s")]),
+        (alerts.stream_fill_rate_alerts, SALES, "dc_id sale_date fill_rate_pct", lambda n: [(str(n), day, 0.5) for day in DAYS]),
+    ],
+)
+def test_a_small_batch_writes_few_rows_into_a_large_table(spark, empty_dir, tmp_path, job, source, columns, rows_of):
+    def deliver(name, numbers):
+        write_table(tmp_path / "inbox" / name, source, records(columns, *(row for n in numbers for row in rows_of(n))))
+        return job(spark, empty_dir, options=options_in(tmp_path)).count(), set(data_files(tmp_path / "state"))
+
+    (size, before), (grown, after) = deliver("many", range(2000)), deliver("few", range(2000, 2003))
+    assert (size, grown, rows_in(after - before)) == (2000, 2003, 3)
 
 
 def test_one_late_report_joins_two_long_spells(spark, empty_dir, tmp_path):
@@ -103,7 +187,7 @@ def test_one_late_report_joins_two_long_spells(spark, empty_dir, tmp_path):
         return [((start - first).days, days, rate) for _, start, _, days, rate in tuples(result)]
 
     first = date(1969, 12, 1)
-    options = StreamOptions(str(tmp_path / "state"), str(tmp_path / "inbox"))
+    options = options_in(tmp_path)
     pairs = [offset for offset in range(200, 340) if offset % 5 < 2]
     assert deliver("early", [*range(60), *range(61, 130), *pairs], 0.8) == [(0, 60, 0.8), (61, 69, 0.8)]
     assert deliver("late", [60, *range(202, 340, 5)], 0.5) == [

@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from cratewise.operators.timeseries import distinct_days, merge_periods, with_prior_year
+from cratewise.operators.timeseries import distinct_days, with_prior_year
 from tests.support import tuples
 
 
@@ -18,12 +18,3 @@ def test_a_leap_day_looks_back_at_the_28th_and_is_itself_never_looked_at(spark):
     rows = spark.createDataFrame([("A", day, n) for n, day in enumerate(days)], "id string, day date, n int")
     compared = with_prior_year(rows, ["id"], "day", "n", "prior")
     assert [row[-1] for row in tuples(compared)] == [None, 0, 0, 1, None]
-
-
-def test_periods_merge_when_nested_or_adjoining_but_not_across_a_free_day(spark):
-    def in_may(*spans):
-        return [("A", date(2025, 5, first), date(2025, 5, last)) for first, last in spans]
-
-    given = in_may((1, 10), (2, 3), (6, 7), (11, 12), (14, 15), (14, 15))
-    periods = spark.createDataFrame(given, "id string, first_day date, last_day date")
-    assert tuples(merge_periods(periods, ["id"])) == in_may((1, 12), (14, 15))
