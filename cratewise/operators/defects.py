@@ -22,9 +22,12 @@ from cratewise.operators.sampling import (
     draw_samples,
     feasible_size,
 )
+from cratewise.operators.skew import broadcast_limit
 
 # While a defect is applied, this struct column holds the picked row's rank and its donor's values.
 _PICK = "_pick"
+# A generous size for a picked row's key, rank and donor values.
+_BYTES_PER_RANK = 256
 
 
 @dataclass(frozen=True)
@@ -95,10 +98,15 @@ class Defect:
 
 @dataclass(frozen=True)
 class Planting:
-    """The corrupted ``table``, with a ``defects`` array, and the ``ledger`` of key and defect."""
+    """The corrupted ``table``, with a ``defects`` array, and the ``ledger`` of key and defect.
+
+    ``ledger_of`` gives the same ledger from a stored copy of the table, which is cheaper if the
+    input is generated. It holds unless a defect changes a key or makes a picked row ineligible.
+    """
 
     table: DataFrame
     ledger: DataFrame
+    ledger_of: Callable[[DataFrame], DataFrame]
 
 
 def plant_defects(
@@ -107,44 +115,50 @@ def plant_defects(
     seed: int,
     scope: str,
     keys: Sequence[str] = ("row_id",),
+    row_count: int | None = None,
 ) -> Planting:
     """Apply defects in order to a table whose ``keys`` are unique and not null.
 
     Each defect picks from the input on its own, so picks may overlap and the later value wins.
     The same seed and scope pick the same rows however the table is ordered or split.
+    Giving the exact ``row_count``, where it is known, saves a pass over the table.
     """
-    picks, pools = _draw_picks(rows, defects, Draws(seed, f"{scope}/defects", keys))
+    picks, pools = _draw_picks(rows, defects, Draws(seed, f"{scope}/defects", keys), row_count)
     ranks = {
         defect.name: _rank_picks(rows, defect, picks[defect.name], pools.get(defect.name), keys)
         for defect in defects
         if defect.edit.uses_rank
     }
 
-    table = rows.withColumns({_hit(name): pick.picked for name, pick in picks.items()})
+    hits = {_hit(name): pick.picked for name, pick in picks.items()}
     names_hit = F.concat(
         *(F.when(F.col(_hit(name)), F.array(F.lit(name))).otherwise(F.array()) for name in picks)
     )
-    is_hit = any_of(F.col(_hit(name)) for name in picks)
-    ledger = table.where(is_hit).select(*keys, F.explode(names_hit).alias("defect"))
 
-    table = _attach_ranks(table, ranks, keys)
+    def ledger_of(source: DataFrame) -> DataFrame:
+        picked = source.withColumns(hits).where(any_of(map(F.col, hits)))
+        return picked.select(*keys, F.explode(names_hit).alias("defect"))
+
+    table = _attach_ranks(rows.withColumns(hits), ranks, {name: pick.size for name, pick in picks.items()}, keys)
     for defect in defects:
         if defect.name in ranks:
             table = table.withColumn(_PICK, F.col(_pick(defect.name)))
         table = update_where(table, F.col(_hit(defect.name)), defect.edit.values)
-    return Planting(table.select(*rows.columns, names_hit.alias("defects")), ledger)
+    return Planting(table.select(*rows.columns, names_hit.alias("defects")), ledger_of(rows), ledger_of)
 
 
 def _draw_picks(
-    rows: DataFrame, defects: Sequence[Defect], draws: Draws
+    rows: DataFrame, defects: Sequence[Defect], draws: Draws, row_count: int | None
 ) -> tuple[dict[str, Sample], dict[str, Sample]]:
     """Each defect's sample and, for one with donors, a pool twice that size that starts with it."""
     tickets = {defect.name: _ticket(defect, draws) for defect in defects}
     if len(tickets) < len(defects) or not defects:
         raise ValueError("give at least one defect, and each a name of its own")
-    eligible = (F.count("*") if d.where is None else F.count_if(d.where) for d in defects)
+    populations = [row_count if defect.where is None else None for defect in defects]
+    if None in populations:
+        populations = rows.agg(*(F.count("*") if d.where is None else F.count_if(d.where) for d in defects)).first()
     picks, pools = {}, {}
-    for defect, population in zip(defects, rows.agg(*eligible).first()):
+    for defect, population in zip(defects, populations):
         available = population // 2 if defect.edit.donor_columns else population
         size = feasible_size(defect.count, available, defect.on_short, f"defect {defect.name}")
         picks[defect.name] = SampleRequest(tickets[defect.name], population, size)
@@ -178,10 +192,12 @@ def _rank_picks(
 
 
 def _attach_ranks(
-    table: DataFrame, ranks: Mapping[str, DataFrame], keys: Sequence[str]
+    table: DataFrame, ranks: Mapping[str, DataFrame], sizes: Mapping[str, int], keys: Sequence[str]
 ) -> DataFrame:
-    """Join the ranks to the few rows that have one, and let all other rows bypass the joins."""
-    if not ranks:
+    """Join the ranks in one pass if they can be broadcast; else only their rows take the shuffle."""
+    if sum(sizes[name] for name in ranks) * _BYTES_PER_RANK <= max(broadcast_limit(table), 0):
+        for picks in ranks.values():
+            table = table.join(F.broadcast(picks), list(keys), "left")
         return table
     has_rank = any_of(F.col(_hit(name)) for name in ranks)
     ranked = table.where(has_rank)

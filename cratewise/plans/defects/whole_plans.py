@@ -3,6 +3,7 @@
 The counts grow with the table, so the share of damaged rows stays about the same at any size.
 """
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from cratewise.functions.draws import DEFAULT_SEED
 from cratewise.operators.defects import Planting, plant_defects
 from cratewise.operators.rows import stack_tables, without_nan
 from cratewise.plans.defects.classes import center_defects, defects_of, kpi_defects
-from cratewise.plans.star import scale_of
+from cratewise.plans.star import scale_for, scale_of
 from cratewise.session import run_together
 from cratewise.sources.dataset import Dataset
 from cratewise.sources.folders import staged
@@ -29,7 +30,7 @@ def inject_plan_centers(
     traceable = centers.withColumn("donor_row_id", F.lit(None).cast("long"))
     planting = plant_defects(traceable, defects, seed, CENTERS)
     table = planting.table.select(*centers.columns, "defects", "donor_row_id")
-    return _store(Warehouse(spark, namespace), CENTERS, Planting(table, planting.ledger))
+    return _store(Warehouse(spark, namespace), CENTERS, replace(planting, table=table))
 
 
 def inject_plan_sales(
@@ -79,13 +80,11 @@ def preview_defect_ledger(
 
 
 def _plant_all(rows: DataFrame, table: str, seed: int) -> Planting:
-    return plant_defects(rows, defects_of(table, scale_of(rows, table)), seed, table)
+    row_count = rows.count()
+    return plant_defects(rows, defects_of(table, scale_for(row_count, table)), seed, table, row_count=row_count)
 
 
 def _store(warehouse: Warehouse, table: str, planting: Planting) -> DataFrame:
-    corrupted, _ = run_together(
-        warehouse.spark,
-        lambda: warehouse.replace(f"corrupted_{table}", planting.table),
-        lambda: warehouse.replace(f"corrupted_{table}_ledger", planting.ledger),
-    )
+    corrupted = warehouse.replace(f"corrupted_{table}", planting.table)
+    warehouse.replace(f"corrupted_{table}_ledger", planting.ledger_of(corrupted))
     return corrupted

@@ -1,7 +1,9 @@
 """Abnormal order days, found by clipping each center's series until it is stable."""
 
+import math
 from collections.abc import Callable
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,30 +36,30 @@ def demand_outlier_clipping(spark: SparkSession, data_dir: str, *, deviations: i
 def _removal_marks(deviations: int) -> Callable[[Column], Column]:
     """For each of a sorted array's values: 0 if it stays, else the repetition that removes it.
 
-    The number is negative for a value below the mean. Python's integers keep the comparison exact,
-    so a value at exactly the limit stays. The helper is nested so that it is sent by value.
+    The number is negative for a value below the mean. With prefix sums a repetition takes two
+    binary searches, and whole numbers keep a value at exactly the limit. The helper is nested so
+    that it is sent by value.
     """
 
-    def clip(values: list[int]) -> list[int]:
-        marks = [0] * len(values)
-        low, high, repetition = 0, len(values), 0
+    def clip(values: np.ndarray) -> np.ndarray:
+        may_overflow = max(-int(values[0]), int(values[-1])) ** 2 * len(values) >= 2**63
+        exact = np.append(0, values).astype(object if may_overflow else np.int64)
+        sums, squares = np.cumsum(exact), np.cumsum(exact * exact)
+        marks = np.zeros(len(values), np.int32)
+        low, high, repetition = 0, len(values), 1
         while True:
-            repetition += 1
-            kept = values[low:high]
-            count, total = len(kept), sum(kept)
-            limit = deviations**2 * (count * sum(value * value for value in kept) - total**2)
-            while (count * values[low] - total) ** 2 > limit:
-                marks[low] = -repetition
-                low += 1
-            while (count * values[high - 1] - total) ** 2 > limit:
-                high -= 1
-                marks[high] = repetition
-            if high - low == count:
+            count, total = high - low, int(sums[high] - sums[low])
+            reach = math.isqrt(deviations**2 * (count * int(squares[high] - squares[low]) - total**2))
+            start = max(low, int(values.searchsorted(-((reach - total) // count), "left")))
+            stop = min(high, int(values.searchsorted((total + reach) // count, "right")))
+            if stop - start == count:
                 return marks
+            marks[low:start], marks[stop:high] = -repetition, repetition
+            low, high, repetition = start, stop, repetition + 1
 
     @F.pandas_udf("array<int>")
     def clip_each(series: pd.Series) -> pd.Series:
-        return series.map(lambda values: clip(values.tolist()))
+        return series.map(clip)
 
     if deviations < 1:
         raise ValueError("clipping at under one deviation would remove every value")

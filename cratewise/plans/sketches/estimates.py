@@ -7,16 +7,15 @@ from pyspark.sql import functions as F
 
 from cratewise.functions.dates import month_label
 from cratewise.plans import star
-from cratewise.session import shuffle_partitions
 from cratewise.sources.dataset import Dataset
 from cratewise.sources.schemas import ALL
 from cratewise.sources.warehouse import DEFAULT_NAMESPACE, Warehouse
 
 # 2^14 registers: at most 16 KB per sketch, and a standard error of 0.8%.
 _HLL_PRECISION = 14
-# Quantiles are off by at most one in this many ranks.
-_QUANTILE_ACCURACY = 2_000
-# The per-task summaries of frequent keys are merged in this many groups before the last merge.
+# A KLL sketch of this size is off by under 0.04% of the ranks in 99 cases of 100.
+_QUANTILE_SKETCH_SIZE = 8_192
+# The per-task summaries of a key are merged in this many groups before the last merge.
 _MERGE_GROUPS = 64
 
 
@@ -53,12 +52,14 @@ def approx_ticket_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
         & F.col("ticket_value_cop").isNotNull()
     )
     levels = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-    quantiles = F.percentile_approx("ticket_value_cop", list(levels.values()), _QUANTILE_ACCURACY)
-    # One task merges all summaries of a group, so there must not be one for every file split.
-    gathered = priced.coalesce(shuffle_partitions(spark))
-    return gathered.groupBy("channel", "brand").agg(
+    partial = priced.groupBy("channel", "brand", F.spark_partition_id() % _MERGE_GROUPS).agg(
         F.count("*").alias("purchases"),
-        *(quantiles[index].alias(name) for index, name in enumerate(levels)),
+        F.kll_sketch_agg_double("ticket_value_cop", _QUANTILE_SKETCH_SIZE).alias("sketch"),
+    )
+    merged = F.kll_merge_agg_double("sketch", _QUANTILE_SKETCH_SIZE)
+    return partial.groupBy("channel", "brand").agg(
+        F.sum("purchases").alias("purchases"),
+        *(F.kll_sketch_get_quantile_double(merged, F.lit(level)).alias(name) for name, level in levels.items()),
     )
 
 

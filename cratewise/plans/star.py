@@ -24,7 +24,12 @@ ROWS_AT_SCALE_1 = {CENTERS: 50, SALES: 20_000, PURCHASES: 200_000, PROMOTIONS: 1
 
 def scale_of(rows: DataFrame, table: str) -> int:
     """The smallest scale at which the named table would have at least as many rows."""
-    return math.ceil(rows.count() / ROWS_AT_SCALE_1[table])
+    return scale_for(rows.count(), table)
+
+
+def scale_for(row_count: int, table: str) -> int:
+    """As ``scale_of``, for rows that have been counted."""
+    return math.ceil(row_count / ROWS_AT_SCALE_1[table])
 
 
 def dated_sales(sales: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ from cratewise.sources.schemas import (
     SALES,
     SALES_PERIOD,
 )
-from cratewise.sources.warehouse import Warehouse
+from cratewise.sources.warehouse import RowCountMismatch, Warehouse
 
 SYNTHETIC_NAMESPACE = "cratewise_synthetic"
 LEDGER = "defect_ledger"
@@ -48,31 +48,43 @@ def build_star_schema(
 
     Later tables are derived from the stored, already corrupted earlier ones, so that defects
     spread through the schema as they would in production. The configuration is stored alongside,
-    which lets other jobs take the namespace as their input.
+    which lets other jobs take the namespace as their input. It is an error if a stored table does
+    not have as many rows as were generated.
     """
     spark = warehouse.spark
     stored, ledgers = {}, {}
 
-    def publish(name: str, clean: DataFrame) -> DataFrame:
-        planting = plant_defects(clean, defects_of(name, scale), seed, name)
-        ledgers[name] = planting.ledger
+    def publish(name: str, clean: DataFrame, rows: int) -> DataFrame:
+        planting = plant_defects(clean, defects_of(name, scale), seed, name, row_count=rows)
         stored[name] = warehouse.replace(name, planting.table.drop("defects"))
+        if (found := stored[name].count()) != rows:
+            raise RowCountMismatch(f"{name} was generated with {rows} rows, but {found} are stored")
+        ledgers[name] = planting.ledger_of(stored[name])
         return stored[name]
 
-    centers = publish(CENTERS, tables.generate_centers(spark, config, scale, seed))
-    selling = tables.selling_centers(centers, SELLING_SHARE)
-    purchases = ROWS_AT_SCALE_1[PURCHASES] * scale
+    planned_centers = sum(config.by_region("planned_dcs").values()) * scale
+    purchases, promotions = (ROWS_AT_SCALE_1[name] * scale for name in (PURCHASES, PROMOTIONS))
 
-    def publish_sales_and_kpis() -> None:
-        sales = publish(SALES, tables.generate_sales(selling, config, SALES_PERIOD, seed))
-        publish(KPIS, materialize(tables.generate_kpis(sales, centers, config, SALES_PERIOD, seed)))
+    def publish_centers_and_facts() -> None:
+        centers = publish(CENTERS, tables.generate_centers(spark, config, scale, seed), planned_centers)
+        selling = tables.selling_centers(centers, SELLING_SHARE)
+        run_together(
+            spark,
+            partial(publish_sales_and_kpis, centers, selling),
+            lambda: publish(PURCHASES, tables.generate_purchases(selling, config, purchases, seed), purchases),
+        )
+
+    def publish_sales_and_kpis(centers: DataFrame, selling: DataFrame) -> None:
+        days = SALES_PERIOD.days
+        sales = publish(SALES, tables.generate_sales(selling, config, SALES_PERIOD, seed), selling.count() * days)
+        kpis = materialize(tables.generate_kpis(sales, centers, config, SALES_PERIOD, seed))
+        publish(KPIS, kpis, len(config.region_names) * days)
 
     run_together(
         spark,
-        publish_sales_and_kpis,
-        lambda: publish(PURCHASES, tables.generate_purchases(selling, config, purchases, seed)),
-        lambda: publish(PROMOTIONS, tables.generate_promotions(spark, config, scale, seed)),
-        *(partial(warehouse.replace, name, config.table(name)) for name in CONFIGURATION_TABLES),
+        publish_centers_and_facts,
+        lambda: publish(PROMOTIONS, tables.generate_promotions(spark, config, scale, seed), promotions),
+        *(lambda name=name: warehouse.replace(name, config.table(name)) for name in CONFIGURATION_TABLES),
     )
     return StarSchema(stored, warehouse.replace(LEDGER, stack_tables(ledgers)))
 

@@ -1,6 +1,7 @@
 """The nested JSON documents that describe the training courses."""
 
-import pyarrow as pa
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
@@ -43,30 +44,29 @@ def read_json_folder(spark: SparkSession, folder: str) -> DataFrame:
 
     A file named by a number, such as ``17.json``, has that id; any other gets a hash of its name.
     """
-    files = spark.read.text(str(folder), wholetext=True, pathGlobFilter="*.json")
-    without_byte_order_mark = F.regexp_replace("value", r"\A\x{FEFF}", "")
-    read = files.select(F.col("_metadata.file_name").alias("name"), without_byte_order_mark.alias("body"))
-    # Spark lists files of no bytes but gives no row for them.
-    names = pa.array([path.rpartition("/")[2] for path in files.inputFiles()], pa.string())
-    empty = spark.createDataFrame(pa.table({"name": names})).join(read, "name", "left_anti")
-
-    number = F.regexp_extract("name", r"\A(0|[1-9][0-9]*)\.json\z", 1).try_cast("long")
-    documents = read.unionByName(empty.withColumn("body", F.lit("")))
-    return documents.select(F.coalesce(number, F.xxhash64("name")).alias("doc_id"), "body")
+    # Spark's DataFrame readers give no row for a file of no bytes, which has to be rejected too.
+    files = spark.sparkContext.wholeTextFiles(f"{folder}/*.json").toDF("path string, body string")
+    name = F.substring_index("path", "/", -1)
+    number = F.regexp_extract(name, r"\A(0|[1-9][0-9]*)\.json\z", 1).try_cast("long")
+    without_byte_order_mark = F.regexp_replace("body", r"\A\x{FEFF}", "")
+    return files.select(F.coalesce(number, F.xxhash64(name)).alias("doc_id"), without_byte_order_mark.alias("body"))
 
 
 def parse_document(body: ColumnOrName, schema: StructType) -> Column:
     """A JSON object under a declared schema; null unless the whole text is one well-formed object.
 
     On its own, ``from_json`` keeps what it read of a cut-off text and ignores trailing garbage. So
-    the text is parsed inside an envelope whose closing mark is reached only if all went well.
+    the text is parsed inside an envelope whose closing marks are reached only if all went well.
+    They bear a random name, which keeps a text from closing the envelope itself.
     """
-    envelope = F.concat(F.lit('{"values":['), body, F.lit('],"complete":true}'))
-    parsed = F.from_json(envelope, struct_of(values=ArrayType(schema), complete=FLAG), _STANDARD_JSON)
+    mark = f"m{uuid.uuid4().hex}"
+    envelope = F.concat(F.lit(f'{{"{mark}":['), body, F.lit(f',{{"{mark}":true}}],"complete":true}}'))
+    members = ArrayType(StructType([*schema, *struct_of(**{mark: FLAG})]))
+    parsed = F.from_json(envelope, struct_of(**{mark: members}, complete=FLAG), _STANDARD_JSON)
 
     def unwrap(opened: Column) -> Column:
-        is_whole = opened["complete"] & (F.array_size(opened["values"]) == 1)
-        return F.when(is_whole, F.get(opened["values"], 0))
+        is_whole = opened["complete"] & F.get(opened[mark], 1)[mark]
+        return F.when(is_whole, F.get(opened[mark], 0).dropFields(mark))
 
     # As the argument of a lambda the text is parsed once, however often the result is used.
     return F.get(F.transform(F.array(parsed), unwrap), 0)

@@ -3,6 +3,7 @@
 import json
 
 from cratewise.plans.courses.catalog import track_summaries
+from tests.awkward_tables import records
 from tests.support import tuples
 
 
@@ -32,3 +33,12 @@ def test_files_are_summarized_or_quarantined_with_a_reason(spark, empty_dir, tmp
         (3, None, None, "malformed_body"),
         (4, None, None, "no_tracks_array"),
     ]
+
+
+def test_a_body_cannot_close_the_envelope_that_it_is_parsed_in(spark, data_folder, namespace):
+    whole = '{"tracks": []}'
+    endings = ['],"x":[', '],"x":[0', f'],"values":[{whole}', '],"complete":true}', ',{}],"x":[0']
+    folder = data_folder(track_documents=records("doc_id body", *enumerate(whole + ending for ending in endings)))
+    track_summaries(spark, folder, namespace=namespace)
+    reasons = spark.table(f"{namespace}.quarantine_tracks").select("reason")
+    assert tuples(reasons) == [("malformed_body",)] * len(endings)

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cratewise.operators.defects import Defect, copy_from_donor, plant_defects, set_null
+from cratewise.operators.rows import update_where
 from cratewise.operators.sampling import TooFewRows
 from cratewise.plans.defects import single_classes, whole_plans
 from cratewise.sources.dataset import Dataset
@@ -146,17 +147,28 @@ def test_picks_are_uniform_and_independent(spark):
     assert_share(hit.row_id % 2 == 0, 0.5)
 
 
-def test_single_classes_hit_the_previewed_rows_in_any_row_order(spark, awkward_dir, data_folder):
+def test_single_classes_hit_the_previewed_rows_and_change_just_their_values(spark, awkward_dir, data_folder):
     reversed_dir = data_folder(**{name: rows[::-1] for name, rows in awkward_tables().items()})
     preview = set(tuples(whole_plans.preview_defect_ledger(spark, reversed_dir)))
-    for job, table, defect in (
-        (single_classes.plant_null_dates, SALES, "null_date"),
-        (single_classes.plant_raised_fill_rates, SALES, "bad_fill_rate"),
-        (single_classes.plant_duplicate_ids, CENTERS, "duplicate_id"),
-        (single_classes.plant_orphan_regions, PURCHASES, "orphan_region"),
-        (single_classes.plant_lower_case_brands, PURCHASES, "wrong_case"),
-        (single_classes.plant_unknown_centers, PURCHASES, "unknown_center"),
-        (single_classes.plant_inverted_periods, PROMOTIONS, "inverted_period"),
+    center_ids = {center["dc_id"] for center in awkward_tables()[CENTERS]}
+    orphan = {"region": "'XX'", "pos_id": "'POS-XX-0000000'"}
+    for job, table, defect, edits in (
+        (single_classes.plant_null_dates, SALES, "null_date", {"sale_date": "NULL"}),
+        (single_classes.plant_raised_fill_rates, SALES, "bad_fill_rate", {"fill_rate_pct": "fill_rate_pct + 0.25"}),
+        (single_classes.plant_duplicate_ids, CENTERS, "duplicate_id", {"dc_id": "planted_id"}),
+        (single_classes.plant_orphan_regions, PURCHASES, "orphan_region", orphan),
+        (single_classes.plant_lower_case_brands, PURCHASES, "wrong_case", {"brand": "lower(brand)"}),
+        (single_classes.plant_unknown_centers, PURCHASES, "unknown_center", {"dc_id": "planted_id"}),
+        (single_classes.plant_inverted_periods, PROMOTIONS, "inverted_period", {"end_date": "start_date - 10"}),
     ):
-        hits = tuples(job(spark, awkward_dir).select(F.lit(table), "row_id", F.explode("defects")))
+        result, expected = job(spark, awkward_dir), Dataset(spark, awkward_dir).table(table)
+        hits = tuples(result.select(F.lit(table), "row_id", F.explode("defects")))
         assert hits and set(hits) == {row for row in preview if (row[0], row[2]) == (table, defect)}
+        is_hit = F.col("row_id").isin([row_id for _, row_id, _ in hits])
+        if "dc_id" in edits:
+            planted = {dc_id for [dc_id] in result.where(is_hit).select("dc_id").collect()}
+            assert planted <= center_ids if table == CENTERS else planted == {f"DC-ZZ-9{n:03d}" for n in range(80)}
+            expected = expected.join(result.selectExpr("row_id", "dc_id AS planted_id"), "row_id")
+            assert not expected.where("dc_id != planted_id").isEmpty()
+        edited = update_where(expected, is_hit, {name: F.expr(value) for name, value in edits.items()})
+        assert_same_rows(result.drop("defects"), edited.drop("planted_id"))

@@ -243,9 +243,12 @@ def test_columns_drawn_for_purchases(spark, sample_dir, sample, last_regions):
     def run(job):
         return job(spark, sample_dir).toPandas()
 
-    assert_uniform_integer(run(drawn_columns.redraw_quantities).units_purchased, 6, 239)
+    quantities, assortment = run(drawn_columns.redraw_quantities), run(drawn_columns.redraw_assortment)
+    assert_uniform_integer(quantities.units_purchased, 6, 239)
+    assert_uniform_integer(quantities.sku_count, 1, 11)
     assert_share(run(drawn_columns.redraw_promo_flags).promo_applied, 0.28)
-    assert_shares(run(drawn_columns.redraw_assortment).brand, sample.config.brand_weights)
+    assert_shares(assortment.brand, sample.config.brand_weights)
+    assert_shares(assortment.channel, sample.config.label_weights("channel"))
     assert_discounts(run(drawn_columns.draw_discount_offers))
     assert_equally_likely(run(drawn_columns.redraw_suppliers).dc_id, last_regions.index)
     categorized = run(drawn_columns.redraw_categories)
@@ -263,6 +266,9 @@ def test_columns_drawn_for_centers_and_sales(spark, sample_dir, sample):
     closures = run(drawn_columns.draw_closures)
     assert_uniform_integer(days_after(closures.start_date, "2025-10-01"), 0, 194)
     assert_uniform_integer(days_after(closures.end_date, closures.start_date), 5, 39)
-    assert_normal(run(drawn_columns.redraw_fill_rates).fill_rate_pct, 0.94, 0.04, clip=(0.7, 1))
+    blurred = run(drawn_columns.redraw_fill_rates).set_index("row_id")
+    assert_normal(blurred.fill_rate_pct, 0.94, 0.04, clip=(0.7, 1))
+    revenue = sample.sales.where("revenue_cop != 0").toPandas().set_index("row_id").revenue_cop
+    assert_normal(blurred.revenue_cop[revenue.index] / revenue, 1, 0.08)
     orders = run(drawn_columns.redraw_orders)
     assert_seasonal_orders(orders, orders.base_orders)
