@@ -1,56 +1,74 @@
 """Share of shelf, out-of-stocks and on-shelf availability, from recognised slots."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cratewise.functions.numbers import sum_or_zero
-from cratewise.operators.joins import lookup_join
-from cratewise.plans.shelves.recognition import (
-    Fixture,
-    describe_slots,
-    recognise_slots,
-    train_slot_classifier,
-)
-from cratewise.sources.folders import materialize
+from cratewise.plans.shelves.recognition import teaching_photos, train_slot_classifier
+from cratewise.sources.dataset import Dataset
+from cratewise.sources.schemas import EMPTY, UNKNOWN
+
+_HELD_OUT_ONE_IN = 5
 
 
-def shelf_availability(recognised: DataFrame, assortment: DataFrame) -> DataFrame:
+def shelf_availability(recognised: DataFrame, brands: Sequence[str]) -> DataFrame:
     """Per ``region`` and ``brand``: its facings, share of shelf and on-shelf availability.
 
-    ``assortment`` lists the brands that each ``pos_id`` should carry. Every photo is one check of
-    each of its outlet's brands, and a check that finds no facing is an out-of-stock.
+    Every readable photo is one check of each of its ``listed_brands``, and a check that finds no
+    facing is an out-of-stock. The share of shelf is of all filled slots, rivals' included.
+    ``photos`` and ``unreadable_photos`` are the region's, and repeat on each of its rows.
     """
-    photos = recognised.groupBy("photo_id", "pos_id", "region").agg(
-        F.collect_list("brand").alias("seen")
-    )
-    expected = assortment.groupBy("pos_id").agg(F.collect_set("brand").alias("expected"))
-    audited = lookup_join(photos, expected, ["pos_id"], "left", spread_by=["photo_id"])
-    brands = F.array_union("seen", F.coalesce("expected", F.array()))
-    per_photo = audited.withColumn("brand", F.explode(brands))
-
-    facings = F.size(F.filter("seen", lambda seen: seen == F.col("brand")))
-    is_check = F.array_contains("expected", F.col("brand"))
-    totals = per_photo.groupBy("region", "brand").agg(
-        sum_or_zero(facings).alias("facings"),
-        F.count_if(is_check).alias("checks"),
-        F.count_if(is_check & (facings == 0)).alias("out_of_stocks"),
-    )
-    all_facings = F.sum("facings").over(Window.partitionBy("region"))
-    return totals.withColumns(
-        {
-            "share_of_shelf": F.try_divide("facings", all_facings),
-            "osa_pct": 1 - F.try_divide("out_of_stocks", "checks"),
-        }
+    seen, brand = F.col("seen"), F.col("brand")
+    is_check = seen.isNotNull() & F.array_contains("listed_brands", brand)
+    totals = (
+        recognised.withColumn("brand", F.explode(F.lit(list(brands))))
+        .groupBy("region", "brand")
+        .agg(
+            F.count("*").alias("photos"),
+            F.count_if(seen.isNull()).alias("unreadable_photos"),
+            F.sum(F.array_size(F.array_remove(seen, EMPTY))).alias("filled"),
+            F.coalesce(F.sum(F.array_size(F.filter(seen, lambda label: label == brand))), F.lit(0)).alias("facings"),
+            F.count_if(is_check).alias("checks"),
+            F.count_if(is_check & ~F.array_contains(seen, brand)).alias("out_of_stocks"),
+        )
     )
+    rates = {"share_of_shelf": F.try_divide("facings", "filled"), "osa_pct": 1 - F.try_divide("out_of_stocks", "checks")}
+    return totals.withColumns(rates).drop("filled")
 
 
-def audit_shelves(
-    photos: DataFrame, labels: DataFrame, assortment: DataFrame, fixture: Fixture
-) -> DataFrame:
-    """Learn from the labelled slots, read all photos, and report ``shelf_availability``.
+def shelf_image_recognition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recognise the products in all shelf photos, and report availability by region and brand.
 
-    Besides ``photo_id`` and ``image``, photos have the ``pos_id`` and ``region`` of their outlet.
+    A resent photo counts once, and photos outside the configured regions under ``UNKNOWN``.
     """
-    slots = materialize(describe_slots(photos, fixture))
-    model = train_slot_classifier(slots, labels)
-    return shelf_availability(recognise_slots(slots, model), assortment)
+    data = Dataset(spark, data_dir)
+    brands = data.config.brand_names
+    classifier = train_slot_classifier(teaching_photos(data.photos, data.slot_labels, brands), brands)
+    digested = data.photos.drop("photo_id").withColumn("digest", F.sha2("image", 256))
+    region = F.when(F.col("region").isin(data.config.region_names), F.col("region")).otherwise(UNKNOWN)
+    return shelf_availability(classifier.recognise(digested).distinct().withColumn("region", region), brands)
+
+
+def shelf_recognition_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure each label's precision and recall on a fifth of the photos, kept out of training.
+
+    Photos are split by their content, so a resend never lands on the other side.
+    """
+    data = Dataset(spark, data_dir)
+    brands = data.config.brand_names
+    taught = teaching_photos(data.photos, data.slot_labels, brands)
+    is_held_out = F.crc32("image") % _HELD_OUT_ONE_IN == 0
+    recognised = train_slot_classifier(taught.where(~is_held_out), brands).recognise(taught.where(is_held_out))
+    slots = recognised.where(F.col("seen").isNotNull()).select("seen", F.inline("marks"))
+    outcomes = slots.select(F.col("label").alias("marked"), F.expr("seen[slot]").alias("found"))
+    is_marked, is_found = F.col("marked") == F.col("label"), F.col("found") == F.col("label")
+    return (
+        outcomes.withColumn("label", F.explode(F.array_distinct(F.array("marked", "found"))))
+        .groupBy("label")
+        .agg(
+            F.count_if(is_marked).alias("labelled_slots"),
+            F.try_divide(F.count_if(is_marked & is_found), F.count_if(is_found)).alias("precision"),
+            F.try_divide(F.count_if(is_marked & is_found), F.count_if(is_marked)).alias("recall"),
+        )
+    )

@@ -1,105 +1,89 @@
-"""Recognising the brand in each slot of a fridge or shelf photo.
+"""Recognising what stands in each slot of a shelf photo, from the slots that were labelled by hand.
 
-A photo is a frontal view, cropped to a fixture of evenly spaced slots. It is a row with a unique
-``photo_id`` and an ``image`` struct of ``height``, ``width``, ``nChannels`` and ``data``, as
-``spark.read.format("image")`` gives. Each slot is reduced to a coarse colour layout, and a
-classifier learned from hand-labelled slots names its brand or finds it empty.
+The classifier is a ridge regression on each label. Its normal equations are sums over all labelled
+slots, so one pass gives the exact optimum and there is no iteration to cut short.
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import StringIndexer
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cratewise.functions.lookups import list_lookup
+from cratewise.functions.text import repaired_spelling
+from cratewise.operators.dedup import keep_last
+from cratewise.plans.shelves.pictures import FEATURES, decode_png, slot_features
+from cratewise.sources.schemas import EMPTY, OTHER
 
-# A slot's colour layout has this many bands from top to bottom and from left to right.
-_LAYOUT = (4, 2)
-_EMPTY = "(empty)"
+_RACK = ("image", "shelves", "slots_per_shelf")
+_RIDGE = 1.0
 
 
-@dataclass(frozen=True)
-class Fixture:
-    """The grid of a fridge or shelf. Slots are numbered from 0, row by row from the top left."""
+class SlotClassifier(NamedTuple):
+    """The ``labels`` that can be told apart, and a column of ``weights`` for each."""
 
-    shelves: int
-    slots_per_shelf: int
+    labels: Sequence[str]
+    weights: np.ndarray
 
-    @property
-    def slots(self) -> int:
-        """The number of slots."""
-        return self.shelves * self.slots_per_shelf
+    def recognise(self, photos: DataFrame) -> DataFrame:
+        """Replace ``image`` by the label ``seen`` in each slot; null if the photo cannot be read."""
 
+        def read(*rack: pa.Array) -> pa.Array:
+            scores = (None if slots is None else slots @ self.weights for slots in _features_of(*rack))
+            seen = [None if own is None else [self.labels[best] for best in own.argmax(axis=1)] for own in scores]
+            return pa.array(seen, pa.list_(pa.string()))
 
-def describe_slots(photos: DataFrame, fixture: Fixture) -> DataFrame:
-    """One row per ``slot`` of each photo, with its ``colours`` in place of the ``image``.
-
-    A photo that could not be decoded, is not in colour or is too small gives one row with a null
-    ``slot``, so that it can be counted.
-    """
-    fields = (F.col("image")[name] for name in ("height", "width", "nChannels", "data"))
-    layouts = photos.withColumn("layouts", _colour_layouts(fixture)(*fields)).drop("image")
-    size = 3 * _LAYOUT[0] * _LAYOUT[1]
-    numbers = F.when(F.col("layouts").isNotNull(), F.sequence(F.lit(0), F.lit(fixture.slots - 1)))
-    slots = layouts.withColumn("slot", F.explode_outer(numbers))
-    colours = F.slice("layouts", F.col("slot") * size + 1, size)
-    return slots.withColumn("colours", colours).drop("layouts")
-
-
-def train_slot_classifier(slots: DataFrame, labels: DataFrame) -> PipelineModel:
-    """Learn from the ``brand`` that labels give to a ``photo_id`` and ``slot``; null is empty."""
-    examples = slots.join(labels, ["photo_id", "slot"]).select(
-        array_to_vector(F.col("colours")).alias("features"),
-        F.coalesce("brand", F.lit(_EMPTY)).alias("content"),
-    )
-    if examples.isEmpty():
-        raise ValueError("no label belongs to a readable slot, so there is nothing to learn from")
-    indexer = StringIndexer(inputCol="content", outputCol="label", stringOrderType="alphabetAsc")
-    # All features are colours on one scale; standardizing would magnify those that hardly vary.
-    classifier = LogisticRegression(
-        family="multinomial", standardization=False, regParam=5e-5, maxIter=25
-    )
-    return Pipeline(stages=[indexer, classifier]).fit(examples)
+        # Marked so that the optimizer does not repeat the call for a filter on its result.
+        seen = F.arrow_udf(read, "array<string>").asNondeterministic()(*_RACK)
+        return photos.withColumn("seen", seen).drop("image")
 
 
-def recognise_slots(slots: DataFrame, model: PipelineModel) -> DataFrame:
-    """The readable slots, each with its ``brand`` in place of its colours; null if it is empty."""
-    indexer, classifier = model.stages
-    readable = slots.where(F.col("slot").isNotNull())
-    scored = classifier.transform(readable.withColumn("features", array_to_vector(F.col("colours"))))
-    brand = F.nullif(list_lookup("prediction", indexer.labels, "string"), F.lit(_EMPTY))
-    return scored.select(*slots.drop("colours").columns, brand.alias("brand"))
+def slot_labels(photos: DataFrame, labels: DataFrame) -> DataFrame:
+    """The photos that have labels, with the last label of each ``slot`` inside the rack as ``marks``.
 
+    Slots are numbered from 0, row by row from the top left.
+    """
+    last = keep_last(labels, ["photo_id", "shelf_no", "slot_no"], "label_id")
+    marked = photos.join(last.groupBy("photo_id").agg(F.collect_list(F.struct("*")).alias("marks")), "photo_id")
+    inside = "filter(marks, m -> m.shelf_no BETWEEN 1 AND shelves AND m.slot_no BETWEEN 1 AND slots_per_shelf)"
+    numbered = "struct((m.shelf_no - 1) * slots_per_shelf + m.slot_no - 1 AS slot, m.label AS label)"
+    return marked.withColumn("marks", F.expr(f"transform({inside}, m -> {numbered})"))
+
+
+def teaching_photos(photos: DataFrame, labels: DataFrame, brands: Sequence[str]) -> DataFrame:
+    """As ``slot_labels``, with misspelt labels repaired and those that name nothing left out."""
+    respelt = labels.withColumn("label", repaired_spelling("label", [*brands, OTHER, EMPTY]))
+    return slot_labels(photos, respelt).withColumn("marks", F.expr("filter(marks, m -> m.label IS NOT NULL)"))
+
+
+def train_slot_classifier(taught: DataFrame, brands: Sequence[str]) -> SlotClassifier:
+    """Learn from every readable slot of the ``teaching_photos``; it is an error if there is none."""
+    labels = [*brands, OTHER, EMPTY]
+
+    def sum_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((FEATURES, FEATURES + len(labels)))
+        for batch in batches:
+            for slots, marks in zip(_features_of(*batch.select(_RACK).columns), batch["marks"].to_pylist()):
+                if slots is not None:
+                    features = slots[[mark["slot"] for mark in marks]].astype(float)
+                    targets = np.eye(len(labels))[[labels.index(mark["label"]) for mark in marks]]
+                    sums += features.T @ np.hstack([features, targets])
+        cells = np.flatnonzero(np.triu(sums))
+        yield pa.record_batch({"cell": cells, "product": sums.flat[cells]})
+
+    products = taught.select(*_RACK, "marks").mapInArrow(sum_products, "cell long, product double")
+    cells, totals = products.groupBy("cell").sum("product").toArrow().columns
+    if not len(cells):
+        raise ValueError("no label belongs to a readable slot, so there is nothing to learn from")
+    sums = np.zeros((FEATURES, FEATURES + len(labels)))
+    sums.flat[cells.to_numpy()] = totals.to_numpy()
+    upper, moments = np.hsplit(sums, [FEATURES])
+    return SlotClassifier(labels, np.linalg.solve(upper + np.triu(upper, 1).T + _RIDGE * np.eye(FEATURES), moments))
 
-def _colour_layouts(fixture: Fixture) -> Callable[..., Column]:
-    """A photo's mean colours per band of each slot, relative to the photo's own highlights.
 
-    That cancels the brightness and tint of the light. The helper is nested to be sent by value.
-    """
-    grid = (fixture.shelves, _LAYOUT[0], fixture.slots_per_shelf, _LAYOUT[1], 3)
-    rows, columns = grid[0] * grid[1], grid[2] * grid[3]
-
-    def layout(height: float, width: float, channels: float, data: bytes) -> np.ndarray | None:
-        is_usable = height >= rows and width >= columns and channels >= 3
-        if not is_usable or len(data or b"") != height * width * channels:
-            return None
-        pixels = np.frombuffer(data, np.uint8).reshape(int(height), int(width), -1)[..., :3]
-        lit = pixels / np.maximum(np.percentile(pixels, 99, axis=(0, 1)), 1)
-        tops = np.linspace(0, height, rows + 1).astype(int)
-        lefts = np.linspace(0, width, columns + 1).astype(int)
-        sums = np.add.reduceat(np.add.reduceat(lit, tops[:-1], axis=0), lefts[:-1], axis=1)
-        means = sums / np.outer(np.diff(tops), np.diff(lefts))[..., None]
-        return means.reshape(grid).swapaxes(1, 2).ravel().astype(np.float32)
-
-    @F.pandas_udf("array<float>")
-    def layouts(height: pd.Series, width: pd.Series, depth: pd.Series, data: pd.Series) -> pd.Series:
-        return pd.Series(map(layout, height, width, depth, data), dtype=object)
-
-    return layouts
+def _features_of(images: pa.Array, shelves: pa.Array, slots: pa.Array) -> Iterator[np.ndarray | None]:
+    for image, *layout in zip(images.to_pylist(), shelves.to_pylist(), slots.to_pylist()):
+        pixels = decode_png(image)
+        yield None if pixels is None else slot_features(pixels, *layout)

@@ -1,59 +1,120 @@
-"""Reading shelf photos. The pictures are made up for the test: flat colours under changing light."""
+"""Reading shelf photos, and pricing out-of-stocks. The small pictures are made up for the test."""
+
+import struct
+import zlib
+from datetime import date, datetime
 
 import numpy as np
 import pytest
 
-from cratewise.plans.shelves.availability import audit_shelves
-from cratewise.plans.shelves.recognition import Fixture, describe_slots, train_slot_classifier
+from cratewise.plans.shelves.availability import shelf_image_recognition, shelf_recognition_accuracy
+from cratewise.plans.shelves.pictures import decode_png
+from cratewise.plans.shelves.stockouts import shelf_stockout_losses
+from cratewise.sources.schemas import PHOTOS, PURCHASES, SALES, SLOT_LABELS
+from tests.awkward_tables import records
 from tests.support import tuples
 
-FIXTURE = Fixture(shelves=2, slots_per_shelf=2)
-COLOURS = {"cola": (200, 30, 30), "lime": (30, 200, 30), None: (40, 40, 40)}
-PHOTOS = (
-    "photo_id int, pos_id string, region string,"
-    "image struct<height:int, width:int, nChannels:int, data:binary>"
-)
+COLOURS = {"Ámbar": (200, 30, 30), "H2-Pop": (30, 200, 30), "OTHER": (30, 30, 200), "EMPTY": (40, 40, 40)}
+
+
+def png(pixels, kinds=(0,)):
+    """A PNG file whose lines use the given kinds of prediction in turn."""
+
+    def chunk(name, content):
+        return struct.pack(">I", len(content)) + name + content + struct.pack(">I", zlib.crc32(name + content))
 
+    height, width, _ = pixels.shape
+    padded, lines = np.pad(pixels.reshape(height, -1).astype(int), [(1, 0), (3, 0)]).tolist(), bytearray()
+    for row in range(height):
+        lines.append(kinds[row % len(kinds)])
+        for at in range(3 * width):
+            left, above, corner = padded[row + 1][at], padded[row][at + 3], padded[row][at]
+            nearest = min((left, above, corner), key=lambda value, guess=left + above - corner: abs(guess - value))
+            predicted = (0, left, above, (left + above) // 2, nearest)[kinds[row % len(kinds)]]
+            lines.append((padded[row + 1][at + 3] - predicted) % 256)
+    header, packed = struct.pack(">IIBBBBB", width, height, 8, 2, 0, 0, 0), zlib.compress(lines)
+    chunks = [(b"IHDR", header), (b"IDAT", packed[:9]), (b"IDAT", packed[9:]), (b"IEND", b"")]
+    return b"\x89PNG\r\n\x1a\n" + b"".join(chunk(*part) for part in chunks)
 
-def picture(contents, light=(1, 1, 1), size=8, channels=3):
-    scene = np.array([COLOURS[brand] for brand in contents]).reshape(2, 2, 3)
-    scene = scene.repeat(size, axis=0).repeat(size, axis=1)
+
+def picture(contents, light=(1, 1, 1), size=8):
+    scene = np.array([COLOURS[label] for label in contents]).reshape(2, 2, 3).repeat(size, 0).repeat(size, 1)
     scene[size - 1 :: size] = 250
-    pixels = np.dstack([scene * light, np.full(scene.shape[:2], 255)])[..., :channels]
-    return 2 * size, 2 * size, channels, pixels.astype("uint8").tobytes()
+    return png(np.pad(scene, [(3, 1), (1, 2), (0, 0)], constant_values=120) * light)
+
+
+def test_every_kind_of_line_is_decoded_and_broken_files_are_not():
+    pixels = np.random.default_rng(0).integers(0, 256, (15, 7, 3))
+    whole = png(pixels, kinds=(4, 0, 1, 2, 3))
+    assert (decode_png(whole) == pixels).all()
+    assert all(decode_png(broken) is None for broken in (None, b"", b"not a picture", whole[:60], whole[:-1]))
 
 
-def test_unseen_photos_are_read_under_other_light_and_at_other_sizes(spark):
-    taught = [("cola", "lime", None, "cola"), (None, "cola", "lime", "lime")]
-    dim, tinted = (0.3, 0.3, 0.3), (0.4, 1, 0.7)
+def test_held_out_slots_of_the_sample_are_recognised(spark, sample_dir):
+    rows = shelf_recognition_accuracy(spark, sample_dir).where("labelled_slots > 0").collect()
+    assert sum(row.recall * row.labelled_slots for row in rows) >= 0.93 * sum(row.labelled_slots for row in rows) > 0
+
+
+def test_photos_are_read_under_other_light_and_unreadable_ones_are_counted(spark, data_folder):
+    taught = [("Ámbar", "H2-Pop", "EMPTY", "OTHER"), ("EMPTY", "OTHER", "H2-Pop", "Ámbar")]
+    dim = ("North", ["Ámbar", "Ámbar", "H2-Pop"], picture(("Ámbar", "Ámbar", "EMPTY", "OTHER"), (0.3, 0.3, 0.3), 13))
     photos = [
-        *((number, "studio", "Studio", picture(contents)) for number, contents in enumerate(taught)),
-        (2, "A", "North", picture(("cola", "cola", None, None), dim, size=13)),
-        (3, "B", "North", picture(("lime", None, None, "cola"), tinted, channels=4)),
-        (4, "B", "North", (-1, -1, -1, b"")),
+        *((None, None, picture(contents)) for contents in taught),
+        dim,
+        dim,
+        ("North", ["H2-Pop", "Té Ñu"], picture(("H2-Pop", "EMPTY", "EMPTY", "Ámbar"), (0.4, 1, 0.7))),
+        ("North", ["Ámbar"], b"cut off"),
+    ]
+    labels = [
+        (4 * n + slot, n, slot // 2 + 1, slot % 2 + 1, label.lower())
+        for n, contents in enumerate(taught)
+        for slot, label in enumerate(contents)
     ]
-    labels = [(number, *slot) for number, contents in enumerate(taught) for slot in enumerate(contents)]
-    assortment = [("A", "cola"), ("A", "cola"), ("A", "lime"), ("B", "lime"), ("B", "tea")]
-    audit = audit_shelves(
-        spark.createDataFrame(photos, PHOTOS),
-        spark.createDataFrame(labels, "photo_id int, slot int, brand string"),
-        spark.createDataFrame(assortment, "pos_id string, brand string"),
-        FIXTURE,
-    )
+    tables = {
+        PHOTOS: records(
+            "photo_id shelves slots_per_shelf region listed_brands image", *((n, 2, 2, *p) for n, p in enumerate(photos))
+        ),
+        SLOT_LABELS: records("label_id photo_id shelf_no slot_no label", *labels, (-1, 0, 1, 1, "EMPTY"), (9, 0, 3, 1, "OTHER")),
+    }
+    audit = shelf_image_recognition(spark, data_folder(**tables))
     assert tuples(audit.where("region = 'North'").drop("region")) == [
-        ("cola", 3, 1, 0, 0.75, 1.0),
-        ("lime", 1, 2, 1, 0.25, 0.5),
-        ("tea", 0, 1, 1, 0.0, 0.0),
+        ("H2-Pop", 3, 1, 1, 2, 1, 0.2, 0.5),
+        ("Té Ñu", 3, 1, 0, 1, 1, 0.0, 0.0),
+        ("Ámbar", 3, 1, 3, 1, 0, 0.6, 1.0),
     ]
 
 
-@pytest.mark.parametrize("image", [None, (16, 16, 3, b"cut off"), (2, 2, 3, bytes(12)), (8, 8, 1, bytes(64))])
-def test_an_unusable_photo_gives_one_row_without_a_slot(spark, image):
-    photos = spark.createDataFrame([(1, "A", "North", image)], PHOTOS)
-    assert tuples(describe_slots(photos, FIXTURE)) == [(1, "A", "North", None, None)]
+def test_training_needs_a_labelled_slot(spark, empty_dir):
+    with pytest.raises(ValueError, match="nothing to learn from"):
+        shelf_image_recognition(spark, empty_dir)
 
 
-def test_training_needs_a_labelled_slot(spark):
-    slots = describe_slots(spark.createDataFrame([(1, "A", "North", None)], PHOTOS), FIXTURE)
-    with pytest.raises(ValueError, match="nothing to learn from"):
-        train_slot_classifier(slots, spark.createDataFrame([(1, 0, "cola")], ["photo_id", "slot", "brand"]))
+def test_a_stockout_is_priced_by_the_four_weeks_before_the_photo(spark, data_folder):
+    taken, listed = datetime(2026, 1, 29, 9), ["Ámbar", "Ámbar", "H2-Pop", "Té Ñu", "unknown"]
+    tables = {
+        PHOTOS: records(
+            "photo_id pos_id taken_at shelves slots_per_shelf listed_brands", *((n, "P", taken, 1, 2, listed) for n in (1, 2))
+        ),
+        SLOT_LABELS: records(
+            "label_id photo_id shelf_no slot_no label",
+            (1, 1, 1, 1, "Ámbar"),
+            (2, 1, 1, 1, "EMPTY"),
+            (3, 1, 1, 2, "H2-Pop"),
+            (4, 1, 2, 1, "Té Ñu"),
+            (5, 2, 1, 1, "EMPTY"),
+            (6, 2, 1, 2, "empty"),
+        ),
+        PURCHASES: records(
+            "pos_id brand activity_date dc_id units_purchased ticket_value_cop",
+            ("P", "Ámbar", date(2025, 12, 31), "A", 1, 999),
+            ("P", "Ámbar", date(2026, 1, 1), "A", 1, 56),
+            ("P", "Ámbar", date(2026, 1, 1), "B", 1, None),
+            ("P", "Ámbar", date(2026, 1, 9), "C", 0, 999),
+            ("P", "Ámbar", date(2026, 1, 29), "C", 1, 999),
+        ),
+        SALES: records("dc_id sale_date fill_rate_pct", ("B", date(2026, 1, 1), 0.1), ("B", date(2026, 1, 1), 1)),
+    }
+    assert tuples(shelf_stockout_losses(spark, data_folder(**tables))) == [
+        (1, "Té Ñu", 0, None, None, None),
+        (1, "Ámbar", 2, date(2026, 1, 1), "B", 1),
+    ]
