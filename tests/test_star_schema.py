@@ -1,13 +1,21 @@
 """The whole generated schema: its sizes, its ledger, a restart, and finding its defects again."""
 
 import pytest
+from pyspark.errors import AnalysisException
 
+from cratewise.plans.extracts.sales import report_arrivals
+from cratewise.plans.loading.kpi_refresh import kpi_incremental_refresh
+from cratewise.plans.loading.publish import publish_star_tables
+from cratewise.plans.loading.sales_store import merge_sales_load
+from cratewise.plans.quality.audits import dq_stored_kpis
 from cratewise.plans.quality.diagnostics import reconcile_rollup
+from cratewise.plans.quality.findings import dq_not_null
 from cratewise.plans.quality.report import dq_planted_recall, dq_report
 from cratewise.plans.synthesis import tables
 from cratewise.plans.synthesis.star_schema import LEDGER, synth_star_schema
-from cratewise.sources.dataset import Dataset
+from cratewise.sources.dataset import Dataset, SchemaMismatch
 from cratewise.sources.schemas import CENTERS, KPIS, PROMOTIONS, PURCHASES, SALES, SCHEMAS
+from cratewise.sources.warehouse import RowCountMismatch, Warehouse
 from tests.support import tuples
 
 NAMESPACE = "generated_star"
@@ -59,6 +67,30 @@ def test_other_jobs_read_the_generated_schema(spark, summary):
     assert found == {"wrong_case": 100, "bad_units": 40, "orphan_region": 25, "unknown_center": 80}
 
 
+def test_only_the_planted_gaps_are_found_in_the_generated_schema(spark, summary):
+    gaps = dq_not_null(spark, f"namespace:{NAMESPACE}").groupBy("column_name").count()
+    assert dict(gaps.collect()) == {"region": 15, "sale_date": 30, "promo_name": 10}
+
+
+@pytest.mark.parametrize("job", [kpi_incremental_refresh, merge_sales_load, publish_star_tables, report_arrivals])
+def test_jobs_that_need_arrival_times_say_that_a_generated_schema_has_none(spark, summary, job):
+    with pytest.raises((AnalysisException, SchemaMismatch), match="loaded_at"):
+        job(spark, f"namespace:{NAMESPACE}")
+
+
+def test_the_stored_kpis_are_audited_without_generating_them_again(spark, summary):
+    audit = dq_stored_kpis(spark, f"namespace:{NAMESPACE}", table=f"{NAMESPACE}.{KPIS}")
+    found = dict(audit.selectExpr("explode(findings)").groupBy("col").count().collect())
+    assert [found[name] for name in ("zero_units", "unknown_region", "growth_outlier")] == [20, 5, 3]
+
+
+def test_rows_lost_in_storing_are_an_error(spark, sample_dir, namespace, monkeypatch):
+    replace = Warehouse.replace
+    monkeypatch.setattr(Warehouse, "replace", lambda self, name, rows: replace(self, name, rows.limit(1)))
+    with pytest.raises(RowCountMismatch, match="50 rows, but 1"):
+        synth_star_schema(spark, sample_dir, namespace=namespace)
+
+
 def test_reconciliation_exposes_the_corrupted_and_the_drawn_kpis(spark, summary):
     data, kpis = Dataset(spark, f"namespace:{NAMESPACE}"), stored(spark, KPIS)
     cells = reconcile_rollup(kpis, data.sales, data.centers, data.config.region_names)
