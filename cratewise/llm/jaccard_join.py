@@ -53,7 +53,8 @@ def near_duplicate_components(
         shared = store(_shared_keys(texts, similarity))
         seats = _neighbourhoods(shared).join(originals, "tag")
         seats = store(seats.select(*_NEIGHBOURHOOD, F.col("original").alias("doc_id")))
-        candidates = store(texts.join(seats, "doc_id", "left_semi").distinct())
+        sifted, _ = sift(texts, seats, "doc_id")
+        candidates = store(sifted.join(seats, "doc_id", "left_semi").distinct())
         links = _verified_links(seats, candidates, similarity, block_rows, store)
         components = connected_components(links.union(copies.select("doc_id", "original")), "one", "other")
 
@@ -162,7 +163,8 @@ def _verified_links(
         return links
     known = store(connected_components(links, "one", "other").toDF("doc_id", "class"))
     classed = crowded.join(known, "doc_id", "left").withColumn("class", F.coalesce("class", "doc_id"))
-    further = _links_within_tiles(_tiles_across_classes(store(classed), capacity), texts, similarity)
+    sifted, _ = sift(texts, crowded, "doc_id")
+    further = _links_within_tiles(_tiles_across_classes(store(classed), capacity), sifted, similarity)
     return further.union(known)
 
 
