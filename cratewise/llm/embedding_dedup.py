@@ -26,6 +26,7 @@ from cratewise.sources.folders import materialize
 
 _TILE = ["dimensions", "low_block", "high_block"]
 _QUANTISED = ["block", "codes", "scale", "error"]
+_SETTLED = "key long, original long, links long, root long"
 _VALUES_PER_BLOCK = 1 << 21
 _VALUES_AT_ONCE = 1 << 20
 # Covers the floating-point rounding in the bound itself, which is below 1e-6.
@@ -62,8 +63,8 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.9, *, blo
         quantised = annotate(distinct, vector, _quantise, "codes binary, scale double, error double", ["key"])
         tiled = _tiles(store(quantised), block_rows)
         doubtful = tiled.groupBy(_TILE).applyInArrow(lambda tile: _screen(tile, threshold), tiled.schema)
-        settled = doubtful.join(distinct.drop("digest"), "key").groupBy(_TILE)
-        found = store(settled.applyInArrow(lambda tile: _settle(tile, threshold), "key long, original long, links long, root long"))
+        fetched = doubtful.join(distinct.drop("digest"), "key")
+        found = store(fetched.groupBy(_TILE).applyInArrow(lambda tile: _settle(tile, threshold), _SETTLED))
 
         degrees = distinct.join(found.groupBy("key").agg(F.sum("links").alias("links")), "key", "left")
         n_links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
@@ -148,14 +149,16 @@ def _settle(tile: pa.Table, threshold: float) -> pa.Table:
     norms, copies = np.linalg.norm(vectors, axis=1), tile["copies"].to_numpy()
     links, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
     for pairs in _possible_pairs(tile, threshold):
-        for one, other in np.array_split(np.array(pairs), 1 + pairs[0].size * vectors.shape[1] // _VALUES_AT_ONCE, 1):
+        runs = 1 + pairs[0].size * vectors.shape[1] // _VALUES_AT_ONCE
+        for one, other in np.array_split(np.array(pairs), runs, axis=1):
             linked = np.einsum("ij,ij->i", vectors[one], vectors[other]) / (norms[one] * norms[other]) >= threshold
             one, other = one[linked], other[linked]
             np.add.at(links, one, copies[other])
             np.add.at(links, other, copies[one])
             roots = _joined(roots, one, other)
     originals = tile["original"].to_numpy()
-    return pa.table({"key": tile["key"], "original": originals, "links": links, "root": originals[roots]}).filter(links > 0)
+    settled = pa.table({"key": tile["key"], "original": originals, "links": links, "root": originals[roots]})
+    return settled.filter(links > 0)
 
 
 def _joined(roots: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:

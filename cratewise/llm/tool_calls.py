@@ -115,8 +115,13 @@ def _checked(call: dict, schemas: Mapping[str, Schema]) -> dict:
         problems += sorted(violations(arguments, schemas.get(call["name"], True)))
     except ValueError:
         arguments, problems = call["arguments"], [*problems, "malformed_arguments"]
-    text = canonical_json(call | {"arguments": arguments})
-    return {"call_id": call["id"], "name": call["name"], "call": text, "problems": problems, "needs": references(arguments)}
+    return {
+        "call_id": call["id"],
+        "name": call["name"],
+        "call": canonical_json(call | {"arguments": arguments}),
+        "problems": problems,
+        "needs": references(arguments),
+    }
 
 
 def _standardised(messages: DataFrame) -> DataFrame:
@@ -125,6 +130,9 @@ def _standardised(messages: DataFrame) -> DataFrame:
     def text_of(column: Column) -> Column:
         return F.make_valid_utf8(column.cast("string"))
 
+    def known_fields(call: Column) -> Column:
+        return F.struct(*(text_of(call[field]).alias(field) for field in _CALL_FIELDS))
+
     absent = F.lit(None).cast("array<struct<id: string, name: string, arguments: string>>")
     calls = F.col("tool_calls") if "tool_calls" in messages.columns else absent
     answers = F.col("tool_call_id") if "tool_call_id" in messages.columns else F.lit(None)
@@ -133,7 +141,7 @@ def _standardised(messages: DataFrame) -> DataFrame:
         "turn",
         *(text_of(F.col(name)).alias(name) for name in ("role", "text")),
         F.when(F.coalesce(F.array_size(calls), F.lit(0)) == 0, text_of(answers)).alias("tool_call_id"),
-        F.transform(calls, lambda call: F.struct(*(text_of(call[f]).alias(f) for f in _CALL_FIELDS))).alias("tool_calls"),
+        F.transform(calls, known_fields).alias("tool_calls"),
     )
 
 
@@ -145,7 +153,8 @@ def _mentions(numbered: DataFrame, schemas: Mapping[str, Schema]) -> DataFrame:
 
     where = ["conv_id", "message", "place"]
     calling = numbered.where(F.array_size("tool_calls") > 0)
-    calls = materialize(annotate(calling, F.col("tool_calls"), plan, _PLANNED, where).select(*where, F.inline("planned")))
+    planned = annotate(calling, F.col("tool_calls"), plan, _PLANNED, where)
+    calls = materialize(planned.select(*where, F.inline("planned")))
     uses = calls.select(*where, "wave", F.explode("needs").alias("call_id"), F.lit("reference").alias("kind"))
     results = numbered.select(*where, F.col("tool_call_id").alias("call_id"), F.lit("result").alias("kind"))
     return (
@@ -196,7 +205,8 @@ def _serialised(entries: DataFrame) -> DataFrame:
     def serialise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             texts = pa.array(map(as_json, part.drop_columns(carried).to_pylist()), part["role"].type)
-            yield part.select(carried).append_column("n_calls", part["calls"].value_lengths()).append_column("json", texts)
+            counted = part.select(carried).append_column("n_calls", part["calls"].value_lengths())
+            yield counted.append_column("json", texts)
 
     carried = ["conv_id", "order", "problems"]
     return entries.mapInArrow(serialise, entries.select(carried).schema.add("n_calls", "integer").add("json", "string"))

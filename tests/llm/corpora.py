@@ -7,7 +7,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "  Leading and\ttrailing \n", "Ünï çödé 😀 no break", "a\x00b c"]
+ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "  Two\tends \n", "Ünï çödé 😀 no break", "a\x00b c"]
 
 
 def prose(seed: int, words: int, syllables: Sequence[str] = ("ta", "ri", "mo", "nel", "sua", "ke", "dor", "pi")) -> str:

@@ -4,7 +4,13 @@ from collections import Counter
 
 import pytest
 
-from cratewise.llm.curriculum import plan_curriculum, schedules_by_name, schedules_in_turn, training_order
+from cratewise.llm.curriculum import (
+    plan_curriculum,
+    schedules_by_name,
+    schedules_in_turn,
+    training_order,
+    with_training_step,
+)
 from cratewise.llm.queries import PRODUCTION_MIX
 from tests.llm.corpora import ODD_TEXTS, by_id, with_clashes, words_of
 from tests.support import NO_BROADCASTS, executed_plan, settings
@@ -42,6 +48,14 @@ def test_every_prefix_of_the_order_meets_the_integral_of_each_schedule(spark):
         served[use.source] += use.size
 
 
+def test_the_order_survives_files_that_are_read_largest_first(spark, tmp_path):
+    uneven = spark.range(0, 400, 1, 4).where("id % 100 < id DIV 5 + 3")
+    uneven.write.parquet(str(tmp_path / "ordered"))
+    expected = list(enumerate(row.id for row in uneven.collect()))
+    for stored in (spark.read.parquet(str(tmp_path / "ordered")), uneven):
+        assert list(map(tuple, by_id(with_training_step(stored)))) == expected
+
+
 def test_the_plan_depends_on_the_seed_and_not_on_the_partitioning(spark):
     docs = corpus(spark, {"hot": range(1, 200), "cold": range(1, 90)})
     first = by_id(plan_curriculum(docs, **PRODUCTION_MIX))

@@ -29,7 +29,7 @@ def every_pair(texts, similarity):
 def families(seed):
     """Texts of many sizes with relatives on both sides of the threshold, and shared boilerplate."""
     draws, texts = random.Random(seed), []
-    for size, relatives in [(1, 3), (4, 3), (7, 6), (8, 6), (12, 8), (20, 10), (36, 12), (68, 60), (130, 20), (520, 12)]:
+    for size, relatives in {1: 3, 4: 3, 7: 6, 8: 6, 12: 8, 20: 10, 36: 12, 68: 60, 130: 20, 520: 12}.items():
         for _ in range(relatives):
             words = prose(size, size).split()[: size - draws.randint(0, size // 4)]
             for _ in range(draws.randint(0, 1 + size // 30)):
@@ -74,9 +74,10 @@ def test_the_threshold_itself_links_and_long_texts_count_whole(spark):
 
 
 def test_one_row_of_each_group_stays_with_its_columns(spark):
-    rows = [(5, "same text", "x"), (3, "Same  TEXT", "y"), (3, "Same  TEXT", "y"), (None, "same text", "z"), (8, None, None)]
-    docs = spark.createDataFrame([*rows, (9, None, None)], "doc_id long, text string, component_id string")
-    assert tuples(drop_near_duplicates(docs)) == [rows[3], rows[1], rows[4], (9, None, None)]
+    staying = [(None, "same text", "z"), (3, "Same  TEXT", "y"), (8, None, None), (9, None, None)]
+    rows = [(5, "same text", "x"), staying[1], *staying]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, component_id string")
+    assert tuples(drop_near_duplicates(docs)) == staying
 
 
 def test_an_empty_table_has_no_components(spark):

@@ -33,10 +33,11 @@ def tokens_of(text):
 def unigram_results(training, texts):
     counts = Counter(token for text in training for token in tokens_of(text))
     total = counts.total() + len(counts) + 1
-    return [
-        (len(own), sum(t in counts for t in own), pytest.approx(math.fsum(math.log10((counts[t] + 1) / total) for t in own)))
-        for own in map(tokens_of, texts)
-    ]
+    results = []
+    for tokens in map(tokens_of, texts):
+        score = math.fsum(math.log10((counts[token] + 1) / total) for token in tokens)
+        results.append((len(tokens), sum(token in counts for token in tokens), pytest.approx(score)))
+    return results
 
 
 def test_the_recursions_equal_sums_over_all_paths():
@@ -53,7 +54,8 @@ def test_the_recursions_equal_sums_over_all_paths():
 
 
 def test_the_states_beat_unigram_counts_on_held_out_documents(spark, sample_dir):
-    rows = document_likelihoods(spark, sample_dir).join(corpus_table(spark, sample_dir, "documents"), "doc_id").collect()
+    docs = corpus_table(spark, sample_dir, "documents")
+    rows = document_likelihoods(spark, sample_dir).join(docs, "doc_id").collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 7 == 2) for row in rows)
     training, held_out = [row.text for row in rows if not row.held_out], [row for row in rows if row.held_out]
     assert [(r.n_tokens, r.n_known, r.base_score) for r in rows] == unigram_results(training, [r.text for r in rows])
@@ -64,7 +66,8 @@ def test_the_states_beat_unigram_counts_on_held_out_documents(spark, sample_dir)
 def test_scores_are_exact_and_see_word_order(spark):
     draws = random.Random(0)
     training = [" ".join(f"the noun{draws.randrange(3000)} runs" for _ in range(20)) for _ in range(150)] + ODD_TEXTS
-    texts = ["the noun7 runs " * 5, "runs noun7 the " * 5, "The unseen runs", *ODD_TEXTS, *training[:5], prose(0, 30_000)]
+    texts = ["the noun7 runs " * 5, "runs noun7 the " * 5, "The unseen runs", prose(0, 30_000)]
+    texts += [*ODD_TEXTS, *training[:5]]
     docs = with_clashes(documents(spark, texts), "score", "key", "token")
     with settings(spark, NO_BROADCASTS):
         model = train_language_model(documents(spark, training), states=4, passes=2, lexicon_size=0)

@@ -46,7 +46,8 @@ def unigram_file(folder, kinds=()):
     extra = [piece(f"<{kind}>", 0, kind) for kind in kinds]
     normaliser = SentencePieceNormalizer(rule_name="nmt_nfkc").serialized_model_proto()
     path = folder / "unigram.model"
-    path.write_bytes(b"".join([piece("<unk>", 0, 2), piece("<s>", 0, 3), piece("</s>", 0, 3), *pieces, *extra, normaliser]))
+    special = [piece("<unk>", 0, 2), piece("<s>", 0, 3), piece("</s>", 0, 3)]
+    path.write_bytes(b"".join([*special, *pieces, *extra, normaliser]))
     return str(path)
 
 
@@ -82,7 +83,8 @@ def test_odd_long_and_repeated_rows_make_the_round_trip(spark, model, library):
     pieces = encode_documents(with_clashes(documents(spark, texts), "ids"), model, keep=["doc_id", "ids"])
     rows = by_id(decode_documents(pieces, model, keep=pieces.columns))
     assert [row.ids for row in rows] == library.encode([text or "" for text in texts])
-    assert [(row.text, row.lossless) for row in rows] == [(text or "", True) for text in texts[:-1]] + [("a mark", False)]
+    expected = [(text or "", True) for text in texts[:-1]] + [("a mark", False)]
+    assert [(row.text, row.lossless) for row in rows] == expected
 
 
 def test_any_ids_are_decoded_as_the_library_does(spark, model, library):

@@ -30,9 +30,10 @@ def folder(spark, tmp_path_factory):
 
 
 def test_every_stage_takes_effect(spark, folder):
-    rows = decode_documents(run(spark, folder), production_pieces()).collect()
+    rows = sorted(decode_documents(run(spark, folder), production_pieces(), keep=["step", "doc_id"]).collect())
+    assert [row.step for row in rows] == list(range(len(rows)))
     expected = {n: text for n, text in TEXTS.items() if n % 5} | {63: PLANTED[63].replace(SECRET, "[REDACTED]")}
-    assert dict(rows) == expected
+    assert {row.doc_id: row.text for row in rows} == expected
     # Source "a" weighs 5 and stops at two epochs of 2,400 words; "b" gets the rest of 150% of 5,102.
     words = Counter()
     for row in rows:
@@ -43,7 +44,8 @@ def test_every_stage_takes_effect(spark, folder):
 @pytest.mark.parametrize(("name", "stage"), STAGES)
 def test_a_stage_takes_odd_rows_and_an_empty_table(spark, folder, name, stage):
     twin = (102, prose(1, 50), "xx", None, None)
-    rows = [(None,) * 5, (100, None, None, None, None), (101, "", "xx", None, 0), twin, twin, (103, prose(2, 200_000), None, None, 1)]
+    rows = [(None,) * 5, (100, None, None, None, None), (101, "", "xx", None, 0), twin, twin]
+    rows.append((103, prose(2, 200_000), None, None, 1))
     docs = with_clashes(spark.createDataFrame(rows, DOCUMENTS).coalesce(2), "score", "size", "secrets", "ids", "count")
     result = stage(spark, docs, folder)
     kept = Counter(row.doc_id for row in result.select("doc_id").collect())

@@ -17,7 +17,8 @@ def featured(spark, table):
 
 
 def test_held_out_labels_are_predicted(spark, sample_dir):
-    rows = document_quality(spark, sample_dir).join(corpus_table(spark, sample_dir, "labels"), "doc_id", "left").collect()
+    labels = corpus_table(spark, sample_dir, "labels")
+    rows = document_quality(spark, sample_dir).join(labels, "doc_id", "left").collect()
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in rows)
     for quality in (0, 1):
         assert np.mean([row.predicted == quality for row in rows if row.held_out and row.quality == quality]) >= 0.9

@@ -12,6 +12,7 @@ from cratewise.llm.rule_cascade import PROSE_RULES, Rule, RuleProfile, apply_qua
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, with_clashes, words_of
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_distinct_words"]
+REPETITIVE_TEXTS = st.lists(st.sampled_from(["a ", "a ", "A ", "é\n", "\n", "#😀", "\r\t"]), max_size=60).map("".join)
 # Deliberately corrupted text, made up for the test; each one breaks just the rule it is listed under.
 JUNK = {
     "too_short": prose(1, 9),
@@ -38,7 +39,7 @@ def plain_counts(text):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.lists(st.sampled_from(["a ", "a ", "A ", "é\n", "\n", "#😀", "\r\t"]), max_size=60).map("".join), min_size=1))
+@given(st.lists(REPETITIVE_TEXTS, min_size=1))
 def test_measures_equal_plain_counts(texts):
     measures = Measures(pa.array(texts))
     assert [list(row) for row in zip(*(measures[name] for name in COUNTS))] == list(map(plain_counts, texts))
@@ -73,7 +74,8 @@ def test_a_rejected_document_meets_no_further_rule(spark):
             raise RuntimeError("a rejected document went on")
         return measures["n_words"] > 50
 
-    judged = run_cascade(documents(spark, ["a", prose(0, 20), prose(0, 60)]).coalesce(1), [PROSE_RULES[0], Rule("long", strict)])
+    docs = documents(spark, ["a", prose(0, 20), prose(0, 60)]).coalesce(1)
+    judged = run_cascade(docs, [PROSE_RULES[0], Rule("long", strict)])
     assert [row.rejected_by for row in by_id(judged)] == ["too_short", None, "long"]
 
 

@@ -38,7 +38,8 @@ def test_spans_counts_and_digest(spark, tmp_path):
 
 def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, tmp_path):
     ledger = str(tmp_path / "ledger")
-    digits, capitals, longer = SecretRule("pin", "[0-9]{4}"), SecretRule("code", "[A-Z]{3}"), SecretRule("pin", "[0-9]{5}")
+    digits, longer = SecretRule("pin", "[0-9]{4}"), SecretRule("pin", "[0-9]{5}")
+    capitals = SecretRule("code", "[A-Z]{3}")
 
     def scan(history, rules):
         versions = spark.createDataFrame(history, "file string, revision int, text string")

@@ -42,7 +42,8 @@ def formatted(spark, rows, **options):
     ("text", "canonical"),
     [
         (' {"b": [1.0, -0.0, 1E3, 4.50], "a": null}', '{"a":null,"b":[1,0,1000,4.5]}'),
-        ("[1e21, 1e20, 1e-7, 0.000001, 12345678901234567890123]", "[1e+21,100000000000000000000,1e-7,0.000001,12345678901234567890123]"),
+        ("[1e21, 1e20, 1e-7, 0.000001]", "[1e+21,100000000000000000000,1e-7,0.000001]"),
+        ("12345678901234567890123", "12345678901234567890123"),
         (r'{"דּ": "é\/\u001F\n", "😀": true}', '{"😀":true,"דּ":"é/\\u001f\\n"}'),
     ],
 )
@@ -109,7 +110,8 @@ def test_faults_are_listed_and_nothing_is_dropped(spark):
         calls(1, 0, add("a", -1), ("b", "other", "{"), add("c", "later"), None),
         *[result(1, 1, call_id) for call_id in "aabc"],
         calls(1, 2, add("later", "a"), add("a", 1)),
-        *[says(None, None, None, None), says(None, 5, "b"), says(None, 5, ""), says(None, 5, "b"), says(None, 6, long_text)],
+        *[says(None, None, None, None), says(None, 5, "b"), says(None, 5, ""), says(None, 5, "b")],
+        says(None, 6, long_text),
     ]
     found = formatted(spark, rows)
     assert sorted(found[1, 0].problems) == [
@@ -134,7 +136,8 @@ def test_a_long_conversation_is_cut_into_parts_that_keep_results_with_calls(spar
     with settings(spark, NO_BROADCASTS):
         found = formatted(spark, rows, messages_per_part=10)
     contents = [[m["content"] for m in json.loads(found[key].json)["messages"]] for key in sorted(found)]
-    assert contents == [[text for n in range(first, first + 10) for text in ("working", str(n))] for first in range(0, 50, 10)]
+    in_order = [text for n in range(50) for text in ("working", str(n))]
+    assert contents == [in_order[first : first + 20] for first in range(0, 100, 20)]
 
 
 def test_tables_without_tool_columns_or_rows(spark, sample_dir):
