@@ -6,10 +6,12 @@ text counts as empty and stays null, texts of any length are processed whole, an
 passes through every stage as an empty table.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cratewise.llm.curriculum import plan_curriculum, training_order
+from cratewise.llm.curriculum import plan_curriculum, training_order, with_training_step
 from cratewise.llm.jaccard_join import drop_near_duplicates
 from cratewise.llm.piece_coding import encode_documents
 from cratewise.llm.quality_ranker import text_features
@@ -56,8 +58,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace the text of every row, repeats included, by its SentencePiece ids."""
-    return encode_documents(docs, production_pieces(), keep=["doc_id", "lang", "source"])
+    """Replace the text of every row, repeats included, by its ids; ``step`` is its place in training."""
+    numbered = with_training_step(docs)
+    return encode_documents(numbered, production_pieces(), keep=["doc_id", "step", "lang", "source"])
 
 
 STAGES = [
@@ -70,8 +73,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, through Parquet in the shared folder."""
-    docs = corpus_table(spark, sf_dir, "documents")
+    """Apply the stages to the folder's documents, through Parquet in the shared folder.
+
+    A stage's output is removed once the next one's is complete.
+    """
+    docs, needed = corpus_table(spark, sf_dir, "documents"), ExitStack()
     for _, stage in STAGES[:-1]:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return STAGES[-1][1](spark, docs, sf_dir)
+        with needed.pop_all():
+            docs = needed.enter_context(staged(spark, stage(spark, docs, sf_dir)))
+    with needed:
+        return materialize(STAGES[-1][1](spark, docs, sf_dir))
