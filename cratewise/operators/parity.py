@@ -23,13 +23,12 @@ def compare_tables(legacy: DataFrame, migrated: DataFrame, keys: Sequence[str])
     both = without_nan(legacy).withColumn("_is_legacy", F.lit(True))
     both = both.unionByName(without_nan(migrated).withColumn("_is_legacy", F.lit(False)))
     shown = "double" if all(isinstance(both.schema[name].dataType, NumericType) for name in measures) else "string"
-    is_legacy = F.col("_is_legacy")
+    is_legacy, change = F.col("_is_legacy"), f"struct<name: string, old: {shown}, new: {shown}>"
 
     def change_in(name: str) -> Column:
         old, new = (F.max(F.when(side, F.col(quoted(name)))) for side in (is_legacy, ~is_legacy))
         return F.when(~old.eqNullSafe(new), F.struct(F.lit(name), old.cast(shown), new.cast(shown)).cast(change))
 
-    change = f"struct<name: string, old: {shown}, new: {shown}>"
     old_rows, new_rows = F.count_if(is_legacy), F.count_if(~is_legacy)
     status = (
         F.when(F.greatest(old_rows, new_rows) > 1, F.raise_error(f"the key {list(keys)} is not unique"))
@@ -38,8 +37,8 @@ def compare_tables(legacy: DataFrame, migrated: DataFrame, keys: Sequence[str])
         .otherwise("changed")
     )
     changes = F.when(old_rows == new_rows, F.array(*map(change_in, measures))).otherwise(F.array())
-    compared = both.groupBy(*key_columns).agg(status.alias("status"), changes.cast(f"array<{change}>").alias("_changes"))
-    listed = compared.withColumn("_changes", F.array_compact("_changes"))
+    compared = both.groupBy(*key_columns).agg(status.alias("status"), changes.alias("_changes"))
+    listed = compared.withColumn("_changes", F.array_compact(F.col("_changes").cast(f"array<{change}>")))
     return listed.where((F.col("status") != "changed") | (F.size("_changes") > 0)).select(
         *key_columns,
         "status",

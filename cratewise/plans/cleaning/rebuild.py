@@ -42,7 +42,11 @@ _CONTROL_COLUMNS = {
     PROMOTIONS: "budget_cop",
     KPIS: "total_revenue_cop",
 }
-_QUARANTINES = {SALES: "quarantine_daily_sales", PURCHASES: "quarantine_pos_activity", PROMOTIONS: "quarantine_trade_promos"}
+_QUARANTINES = {
+    SALES: "quarantine_daily_sales",
+    PURCHASES: "quarantine_pos_activity",
+    PROMOTIONS: "quarantine_trade_promos",
+}
 _REPORT = struct_of(
     table_name=TEXT, rows_before=LONG, rows_after=LONG, quarantined=LONG, total_before=DOUBLE, total_after=DOUBLE
 )
@@ -93,6 +97,8 @@ def trusted_star_rebuild(
 
 def _measure(tables: Mapping[str, DataFrame]) -> dict[str, tuple[int, float]]:
     """Each table's number of rows and the sum of its control column."""
-    controls = {name: rows.select(nan_to_null(_CONTROL_COLUMNS[name]).alias("control")) for name, rows in tables.items()}
-    totals = {name: rows.agg(F.count("*"), sum_money("control")) for name, rows in controls.items()}
+    totals = {
+        name: rows.select(nan_to_null(_CONTROL_COLUMNS[name]).alias("control")).agg(F.count("*"), sum_money("control"))
+        for name, rows in tables.items()
+    }
     return {name: (rows, total) for name, rows, total in stack_tables(totals).collect()} if totals else {}

@@ -44,7 +44,8 @@ def dq_distribution_drift(
     counts = materialize(cells.groupBy("region", "week_start", "column_name", "bin").count())
 
     week = F.col("week_start")
-    sizes = counts.where(F.col("column_name") == _CATEGORIES[0]).groupBy("region", week).agg(F.sum("count").alias("purchases"))
+    one_column = counts.where(F.col("column_name") == _CATEGORIES[0])
+    sizes = one_column.groupBy("region", week).agg(F.sum("count").alias("purchases"))
     baseline_rows = F.max(F.when(week.isNull(), F.col("purchases"))).over(Window.partitionBy("region"))
     weeks = materialize(sizes.withColumn("baseline_rows", baseline_rows).dropna())
     current = counts.join(weeks, ["region", "week_start"]).withColumn("now", F.col("count") / F.col("purchases"))
@@ -69,4 +70,5 @@ def _deciles(baseline: DataFrame) -> DataFrame:
     reached = F.filter(places, lambda place: (place > before) & (place <= F.col("running_total")))
     cuts = lookup_join(ranked, extents, series, spread_by=["position"]).select(*series, "value", F.explode(reached))
     listed = cuts.groupBy(series).agg(F.collect_list("value").alias("cuts"))
-    return listed.groupBy("region").agg(F.map_from_entries(F.collect_list(F.struct("column_name", "cuts"))).alias("cuts"))
+    by_column = F.map_from_entries(F.collect_list(F.struct("column_name", "cuts")))
+    return listed.groupBy("region").agg(by_column.alias("cuts"))

@@ -33,7 +33,10 @@ def shelf_availability(recognised: DataFrame, brands: Sequence[str]) -> DataFram
             F.count_if(is_check & ~F.array_contains(seen, brand)).alias("out_of_stocks"),
         )
     )
-    rates = {"share_of_shelf": F.try_divide("facings", "filled"), "osa_pct": 1 - F.try_divide("out_of_stocks", "checks")}
+    rates = {
+        "share_of_shelf": F.try_divide("facings", "filled"),
+        "osa_pct": 1 - F.try_divide("out_of_stocks", "checks"),
+    }
     return totals.withColumns(rates).drop("filled")
 
 

@@ -55,7 +55,7 @@ def _purchases_before(occasions: DataFrame, purchases: DataFrame) -> DataFrame:
         .groupBy(*_OUTLET_BRAND, F.col("activity_date").alias("day"))
         .agg(sum_money("ticket_value_cop").alias("spend"), F.max_by("dc_id", "row_id").alias("dc_id"))
         .join(occasions, _OUTLET_BRAND, "left_semi")
-        .select(*_OUTLET_BRAND, "day", "spend", F.struct(F.col("day").alias("last_purchase_date"), "dc_id").alias("last"))
+        .withColumn("last", F.struct(F.col("day").alias("last_purchase_date"), "dc_id"))
     )
     by_day = Window.partitionBy(_OUTLET_BRAND).orderBy(F.unix_date("day"))
     timeline = daily.unionByName(occasions, allowMissingColumns=True).select(

@@ -33,7 +33,8 @@ def stream_activity_gate(
     job = StreamJob(Dataset(spark, data_dir), PURCHASES, "stream_activity_gate", options)
     purchases = job.source()
     accepted = job.append_table("live_accepted_purchases", purchases.schema)
-    quarantine = job.append_table("live_quarantined_purchases", StructType([*purchases.schema, *struct_of(status=TEXT)]))
+    with_status = StructType([*purchases.schema, *struct_of(status=TEXT)])
+    quarantine = job.append_table("live_quarantined_purchases", with_status)
     regions = job.data.config.region_names
 
     def handle(batch: DataFrame, batch_id: int) -> None:

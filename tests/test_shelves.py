@@ -57,11 +57,10 @@ def test_held_out_slots_of_the_sample_are_recognised(spark, sample_dir):
 
 def test_photos_are_read_under_other_light_and_unreadable_ones_are_counted(spark, data_folder):
     taught = [("Ámbar", "H2-Pop", "EMPTY", "OTHER"), ("EMPTY", "OTHER", "H2-Pop", "Ámbar")]
-    dim = ("North", ["Ámbar", "Ámbar", "H2-Pop"], picture(("Ámbar", "Ámbar", "EMPTY", "OTHER"), (0.3, 0.3, 0.3), 13))
+    large_and_dim = picture(("Ámbar", "Ámbar", "EMPTY", "OTHER"), (0.3, 0.3, 0.3), 13)
     photos = [
         *((None, None, picture(contents)) for contents in taught),
-        dim,
-        dim,
+        *[("North", ["Ámbar", "Ámbar", "H2-Pop"], large_and_dim)] * 2,
         ("North", ["H2-Pop", "Té Ñu"], picture(("H2-Pop", "EMPTY", "EMPTY", "Ámbar"), (0.4, 1, 0.7))),
         ("North", ["Ámbar"], b"cut off"),
     ]
@@ -70,11 +69,11 @@ def test_photos_are_read_under_other_light_and_unreadable_ones_are_counted(spark
         for n, contents in enumerate(taught)
         for slot, label in enumerate(contents)
     ]
+    overruled, outside = (-1, 0, 1, 1, "EMPTY"), (9, 0, 3, 1, "OTHER")
+    racks = ((number, 2, 2, *photo) for number, photo in enumerate(photos))
     tables = {
-        PHOTOS: records(
-            "photo_id shelves slots_per_shelf region listed_brands image", *((n, 2, 2, *p) for n, p in enumerate(photos))
-        ),
-        SLOT_LABELS: records("label_id photo_id shelf_no slot_no label", *labels, (-1, 0, 1, 1, "EMPTY"), (9, 0, 3, 1, "OTHER")),
+        PHOTOS: records("photo_id shelves slots_per_shelf region listed_brands image", *racks),
+        SLOT_LABELS: records("label_id photo_id shelf_no slot_no label", *labels, overruled, outside),
     }
     audit = shelf_image_recognition(spark, data_folder(**tables))
     assert tuples(audit.where("region = 'North'").drop("region")) == [
@@ -93,7 +92,8 @@ def test_a_stockout_is_priced_by_the_four_weeks_before_the_photo(spark, data_fol
     taken, listed = datetime(2026, 1, 29, 9), ["Ámbar", "Ámbar", "H2-Pop", "Té Ñu", "unknown"]
     tables = {
         PHOTOS: records(
-            "photo_id pos_id taken_at shelves slots_per_shelf listed_brands", *((n, "P", taken, 1, 2, listed) for n in (1, 2))
+            "photo_id pos_id taken_at shelves slots_per_shelf listed_brands",
+            *((number, "P", taken, 1, 2, listed) for number in (1, 2)),
         ),
         SLOT_LABELS: records(
             "label_id photo_id shelf_no slot_no label",

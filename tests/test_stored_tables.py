@@ -23,7 +23,8 @@ def save(spark, table, rows, schema):
 
 
 def test_a_stored_kpi_table_is_audited_as_it_stands(spark, data_folder, namespace):
-    sales = records("dc_id sale_date orders_delivered units_sold revenue_cop", *(("A", d, 1, 10, 100) for d in DAYS[:3]))
+    reports = (("A", day, 1, 10, 100) for day in DAYS[:3])
+    sales = records("dc_id sale_date orders_delivered units_sold revenue_cop", *reports)
     folder = data_folder(**{CENTERS: records("dc_id region", ("A", "North")), SALES: sales})
     stored = [
         ("North", DAYS[0], 1, 10, 100.0, 1.0),
@@ -65,7 +66,7 @@ def test_tables_that_cannot_be_compared_are_refused(spark):
 
 
 def test_a_namespace_of_managed_tables_is_rebuilt_in_place(spark, data_folder, namespace, tmp_path):
-    purchase = (DAYS[0], "P", "DC-NOR-0001", "North", "ÁMBAR", 1, 30)
+    resent = [(DAYS[0], "P", "DC-NOR-0001", "North", "ÁMBAR", 1, 30)] * 2
     folder = data_folder(
         **{
             CENTERS: records("dc_id dc_code dock_count", ("stolen", "NOR001", 5), ("DC-SUR-0002", "SUR002", 99)),
@@ -74,7 +75,7 @@ def test_a_namespace_of_managed_tables_is_rebuilt_in_place(spark, data_folder, n
                 ("DC-NOR-0001", DAYS[0], 1, 1, 70),
                 ("stolen", DAYS[0], 1, 1, 20),
             ),
-            PURCHASES: records("activity_date pos_id dc_id region brand units_purchased ticket_value_cop", purchase, purchase),
+            PURCHASES: records("activity_date pos_id dc_id region brand units_purchased ticket_value_cop", *resent),
             PROMOTIONS: records(
                 "start_date end_date discount_type discount_value budget_cop",
                 (DAYS[1], DAYS[0], "rebate", 1, 8),

@@ -19,7 +19,9 @@ from tests.support import assert_matches_sql, assert_same_rows, data_files, rows
 DAYS = [date(2026, 1, number) for number in range(1, 5)]
 STATIC = {
     CENTERS: records("dc_id region", ("A", "North"), ("B", "North")),
-    PROMOTIONS: records("promo_id start_date end_date region target_channel target_brand", ("P", *DAYS[:2], *["ALL"] * 3)),
+    PROMOTIONS: records(
+        "promo_id start_date end_date region target_channel target_brand", ("P", *DAYS[:2], "ALL", "ALL", "ALL")
+    ),
 }
 # Four rows of each table, of which the last arrives only after the stream has stopped.
 ARRIVALS = {
@@ -72,7 +74,11 @@ def stop_after_first_write_of_batch(patched, batch_id):
         (
             sales.stream_kpi_rollup,
             SALES,
-            [("North", DAYS[0], 1, 1, 10, 100, 100), ("North", DAYS[1], 1, 2, 20, 5, 2), ("North", DAYS[2], 1, 1, 0, 7, 7)],
+            [
+                ("North", DAYS[0], 1, 1, 10, 100, 100),
+                ("North", DAYS[1], 1, 2, 20, 5, 2),
+                ("North", DAYS[2], 1, 1, 0, 7, 7),
+            ],
         ),
         (alerts.stream_fill_rate_alerts, SALES, [("A", DAYS[0], DAYS[2], 3, 0.4)]),
         (purchases.stream_activity_gate, PURCHASES, [("2026-01", "ok", 2, 50), ("2026-01", "unknown_center", 1, 20)]),
@@ -165,8 +171,18 @@ def test_resending_a_purchase_in_ten_batches_leaves_the_state_as_it_is(spark, em
 @pytest.mark.parametrize(
     "job, source, columns, rows_of",
     [
-        (courses.stream_track_progress, TOGGLES, "toggle_id user_id doc_id track_id step_id", lambda n: [(n, n, 1, "t", "s")]),
-        (alerts.stream_fill_rate_alerts, SALES, "dc_id sale_date fill_rate_pct", lambda n: [(str(n), day, 0.5) for day in DAYS]),
+        (
+            courses.stream_track_progress,
+            TOGGLES,
+            "toggle_id user_id doc_id track_id step_id",
+            lambda number: [(number, number, 1, "t", "s")],
+        ),
+        (
+            alerts.stream_fill_rate_alerts,
+            SALES,
+            "dc_id sale_date fill_rate_pct",
+            lambda number: [(str(number), day, 0.5) for day in DAYS],
+        ),
     ],
 )
 def test_a_small_batch_writes_few_rows_into_a_large_table(spark, empty_dir, tmp_path, job, source, columns, rows_of):
