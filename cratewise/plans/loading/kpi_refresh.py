@@ -13,7 +13,7 @@ from cratewise.plans import star
 from cratewise.plans.loading.sales_store import loaded_between
 from cratewise.sources.dataset import Dataset
 from cratewise.sources.folders import materialize, staged
-from cratewise.sources.incremental import MergeTable, by_year
+from cratewise.sources.incremental import MergeTable
 from cratewise.sources.schemas import DATE, DOUBLE, LONG, TEXT, struct_of
 from cratewise.sources.warehouse import DEFAULT_NAMESPACE, Warehouse
 
@@ -56,7 +56,7 @@ def kpi_incremental_refresh(
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, namespace)
     regions, arrivals = data.config.region_names, loaded_between(data.sales, loaded_since, None)
     state_dir = state_dir or f"{warehouse.location}/kpi_regional_totals_state/{uuid.uuid4().hex}"
-    table = MergeTable(warehouse, "kpi_regional_totals", state_dir, _TOTALS, by_year("kpi_date"))
+    table = MergeTable(warehouse, "kpi_regional_totals", state_dir, _TOTALS, "kpi_date")
     if table.is_new:
         earlier = loaded_between(data.sales, None, loaded_since)
         reports = star.regional_reports(earlier, data.centers, regions)

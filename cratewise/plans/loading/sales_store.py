@@ -7,59 +7,56 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cratewise.functions.dates import midnight
+from cratewise.operators.timeseries import on_days_of
 from cratewise.plans import star
 from cratewise.session import run_together
 from cratewise.sources.dataset import Dataset
-from cratewise.sources.folders import staged
-from cratewise.sources.incremental import AppendTable, MergeTable, by_day
+from cratewise.sources.incremental import AppendTable
 from cratewise.sources.schemas import LONG, SALES, SCHEMAS, struct_of
 from cratewise.sources.warehouse import DEFAULT_NAMESPACE, Warehouse
 
+_VERSIONS = StructType([*SCHEMAS[SALES], *struct_of(first_load=LONG, last_load=LONG, replaces=LONG)])
+_CURRENT = """
+    SELECT * EXCEPT (replaces) FROM {versions} AS report ANTI JOIN {versions} AS later
+    ON later.replaces = report.row_id AND later.dc_id = report.dc_id AND later.sale_date = report.sale_date
+"""
+
 
 class SalesStore:
     """The current report of each center and day, and a quarantine of the undated ones.
 
-    Both are tables of the namespace, and a store opens with what earlier loads left there. Only
-    the days on which something changes are rewritten. Merging is idempotent, so a load that was
-    stopped or already applied can simply be merged again.
+    A load appends just its winning reports, all at once, each with the ``row_id`` that it
+    ``replaces``. So a correction costs one row however old its day is, and the view
+    ``current_daily_sales`` leaves out the few replaced rows. A store opens with what earlier loads
+    left in the namespace, and a load that was stopped or already applied can be merged again.
     """
 
     def __init__(self, warehouse: Warehouse) -> None:
-        self._spark, folder = warehouse.spark, warehouse.location
-        schema = StructType([*SCHEMAS[SALES], *struct_of(first_load=LONG, last_load=LONG)])
-        self.reports = MergeTable(warehouse, "current_daily_sales", folder, schema, by_day("sale_date"))
-        self.quarantine = AppendTable(warehouse, "undated_daily_sales", folder, SCHEMAS[SALES])
+        self._spark = warehouse.spark
+        self.versions = AppendTable(warehouse, "daily_sales_versions", warehouse.location, _VERSIONS)
+        self.quarantine = AppendTable(warehouse, "undated_daily_sales", warehouse.location, SCHEMAS[SALES])
+        self._current = warehouse.view("current_daily_sales", _CURRENT.format(versions=self.versions.name))
+
+    def read(self) -> DataFrame:
+        """The current reports, with the ``first_load`` of their key and their own ``last_load``."""
+        return self._spark.table(self._current)
 
     def merge(self, load: DataFrame, load_no: int) -> None:
         """Insert new keys, and replace a stored report whole if the load has a higher ``row_id``."""
-        run_together(
-            self._spark, lambda: self._set_aside(load), lambda: self._merge_reports(load, load_no)
-        )
-
-    def _set_aside(self, load: DataFrame) -> None:
-        undated = load.where(F.col("sale_date").isNull())
-        unseen = undated.join(self.quarantine.read(), "row_id", "left_anti")
-        if not unseen.isEmpty():
-            self.quarantine.append(unseen)
-
-    def _merge_reports(self, load: DataFrame, load_no: int) -> None:
-        stored = self.reports.read_touched(star.dated_sales(load)).select(
-            *star.REPORT_KEY, F.col("row_id").alias("stored_row_id"), "first_load"
-        )
-        offered = star.latest_reports(load).join(stored, list(star.REPORT_KEY), "left")
-        wins = F.col("stored_row_id").isNull() | (F.col("row_id") > F.col("stored_row_id"))
+        stored = on_days_of(self.read(), load, "sale_date")
+        standing = stored.select(*star.REPORT_KEY, F.col("row_id").alias("replaces"), "first_load")
+        offered = star.latest_reports(load).join(standing, list(star.REPORT_KEY), "left")
         this_load = F.lit(load_no).cast("long")
-        winners = offered.where(wins).select(
-            *SCHEMAS[SALES].names,
-            F.coalesce("first_load", this_load).alias("first_load"),
-            this_load.alias("last_load"),
+        winners = offered.where(F.col("replaces").isNull() | (F.col("row_id") > F.col("replaces"))).withColumns(
+            {"first_load": F.coalesce("first_load", this_load), "last_load": this_load}
+        )
+        undated = load.where(F.col("sale_date").isNull()).join(self.quarantine.read(), "row_id", "left_anti")
+        run_together(
+            self._spark,
+            # In order of date, so that later loads and readers skip the days they do not need.
+            lambda: self.versions.append(winners.sortWithinPartitions("sale_date")),
+            lambda: self.quarantine.append(undated),
         )
-        if self.reports.is_new:
-            self.reports.upsert(winners, star.REPORT_KEY)
-            return
-        with staged(self._spark, winners) as changes:
-            if not changes.isEmpty():
-                self.reports.upsert(changes, star.REPORT_KEY)
 
 
 def loaded_between(rows: DataFrame, since: date | None, before: date | None) -> DataFrame:
@@ -83,4 +80,4 @@ def merge_sales_load(
     """Merge the sales that arrived between two dates into the store that the namespace holds."""
     store = SalesStore(Warehouse(spark, namespace))
     store.merge(loaded_between(Dataset(spark, data_dir).sales, loaded_since, loaded_before), load_no)
-    return store.reports.read()
+    return store.read()

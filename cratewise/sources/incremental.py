@@ -5,27 +5,18 @@ and, like Spark's own checkpoints, a file system that renames a folder in one st
 """
 
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cratewise.functions.columns import quoted
 from cratewise.operators.timeseries import on_days_of
 from cratewise.sources.folders import SharedPath
 from cratewise.sources.schemas import DATE, struct_of
 from cratewise.sources.warehouse import Warehouse, sql_text
 
-
-def by_day(day: str) -> Mapping[str, Column]:
-    """Partitions for a table with many rows per day."""
-    return {day: F.col(day)}
-
-
-def by_year(day: str) -> Mapping[str, Column]:
-    """Partitions for a table with a few rows per day."""
-    return {"year_start": F.trunc(day, "year")}
+_PARTITION = "year_start"
 
 
 class AppendTable:
@@ -56,24 +47,21 @@ class AppendTable:
 
 
 class MergeTable:
-    """A keyed table in ``parent``, partitioned by a date, whose rows are inserted and restated.
+    """A table of daily totals in ``parent``, partitioned by the year of ``day``, that gets restated.
 
     A change overwrites just the partitions it touches. Their new rows are staged first, and if a
     stop interrupts the overwrite, opening the table finishes it from there.
     """
 
-    def __init__(
-        self, warehouse: Warehouse, name: str, parent: str, schema: StructType, partitioning: Mapping[str, Column]
-    ) -> None:
+    def __init__(self, warehouse: Warehouse, name: str, parent: str, schema: StructType, day: str) -> None:
         self._spark, self._table = warehouse.spark, warehouse.qualified(name)
-        self._columns, self._partitioning, [self._partition] = schema.names, dict(partitioning), partitioning
-        others = [field for field in schema if field.name != self._partition]
-        self._stored = StructType([*others, *struct_of(**{self._partition: DATE})])
+        self._columns, self._year = schema.names, F.trunc(day, "year")
+        self._stored = StructType([*schema, *struct_of(**{_PARTITION: DATE})])
         folder = SharedPath(self._spark, f"{parent}/{name}").make_folder()
         warehouse.expose(
             name,
             f"({self._stored.toDDL()}) USING parquet OPTIONS (partitionOverwriteMode 'dynamic')"
-            f" PARTITIONED BY ({quoted(self._partition)}) LOCATION {sql_text(folder)}",
+            f" PARTITIONED BY ({_PARTITION}) LOCATION {sql_text(folder)}",
         )
         self._changes = f"{folder}/_changes"
         self._last = max(map(int, filter(str.isdigit, SharedPath(self._spark, self._changes).children())), default=-1)
@@ -92,13 +80,6 @@ class MergeTable:
         """The rows as they are now."""
         return self._spark.table(self._table).select(*self._columns)
 
-    def read_touched(self, changes: DataFrame) -> DataFrame:
-        """The stored rows of only those partitions that ``changes`` has rows for."""
-        if self.is_new:
-            return self.read().limit(0)
-        placed = changes.withColumns(self._partitioning)
-        return on_days_of(self._spark.table(self._table), placed, self._partition).select(*self._columns)
-
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], number: int | None = None
     ) -> None:
@@ -110,9 +91,8 @@ class MergeTable:
         if number <= self._last:
             return
         attempt = f"{self._changes}/attempt-{uuid.uuid4().hex}"
-        combine(self.read_touched(changes), changes).withColumns(self._partitioning).to(self._stored).write.parquet(
-            f"{attempt}/rows"
-        )
+        merged = combine(self._read_touched(changes), changes)
+        merged.withColumn(_PARTITION, self._year).to(self._stored).write.parquet(f"{attempt}/rows")
         SharedPath(self._spark, attempt).move_to(f"{self._changes}/{number}")
         self._last = number
         self._finish_last_change()
@@ -139,9 +119,15 @@ class MergeTable:
 
         self.merge(deltas, add_up, number)
 
+    def _read_touched(self, changes: DataFrame) -> DataFrame:
+        if self.is_new:
+            return self.read().limit(0)
+        placed = changes.withColumn(_PARTITION, self._year)
+        return on_days_of(self._spark.table(self._table), placed, _PARTITION).select(*self._columns)
+
     def _finish_last_change(self) -> None:
         applied = SharedPath(self._spark, f"{self._changes}/{self._last}/applied")
         if not applied.exists():
             rows = self._spark.read.schema(self._stored).parquet(f"{self._changes}/{self._last}/rows")
-            rows.hint("rebalance", self._partition).write.insertInto(self._table, overwrite=True)
+            rows.hint("rebalance", _PARTITION).write.insertInto(self._table, overwrite=True)
             applied.touch()

@@ -95,6 +95,11 @@ class Warehouse:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
         self.spark.sql(f"CREATE TABLE {self.qualified(name)} {definition}")
 
+    def view(self, name: str, query: str) -> str:
+        """Store a query as a view, and return its full name."""
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {query}")
+        return self.qualified(name)
+
     def _overwrite(self, name: str, rows: DataFrame) -> DataFrame:
         """Have Spark overwrite the table. Files that the catalog does not manage need their path."""
         folder, writer = self._own_folder(name), rows.write.format("parquet").mode("overwrite")

@@ -45,7 +45,7 @@ def stream_fill_rate_alerts(
     """
     job = StreamJob(Dataset(spark, data_dir), SALES, "stream_fill_rate_alerts", options)
     runs = job.append_table("live_low_fill_runs", _RUNS)
-    alerts = job.view("live_fill_rate_alerts", _SPELLS.format(runs=runs.name))
+    alerts = job.warehouse.view("live_fill_rate_alerts", _SPELLS.format(runs=runs.name))
 
     is_low = (F.col("fill_rate_pct") >= 0) & (F.col("fill_rate_pct") < low_below)
     low_reports = star.dated_sales(job.source(*star.REPORT_KEY, "fill_rate_pct")).where(is_low)

@@ -29,7 +29,7 @@ def stream_track_progress(
     """
     job = StreamJob(Dataset(spark, data_dir), TOGGLES, "stream_track_progress", options)
     flips = job.append_table("live_step_flips", _FLIPS)
-    progress = job.view("live_track_progress", _PROGRESS.format(flips=flips.name))
+    progress = job.warehouse.view("live_track_progress", _PROGRESS.format(flips=flips.name))
     toggles = attributable(job.source("toggle_id", *LEARNER_KEY, "step_id", "toggled_at"))
     job.run_into(toggles.dropDuplicates(["toggle_id"]), _flips_of, flips)
     return spark.table(progress)

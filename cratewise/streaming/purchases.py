@@ -12,7 +12,6 @@ from cratewise.plans.cleaning.repairs import OK, screen_purchases
 from cratewise.plans.promotions.matching import CELL, cell_totals, match_cells, purchase_cells
 from cratewise.sources.dataset import Dataset
 from cratewise.sources.folders import staged
-from cratewise.sources.incremental import by_year
 from cratewise.sources.schemas import DATE, DOUBLE, LONG, PURCHASES, TEXT, UNKNOWN, business_columns, struct_of
 from cratewise.streaming.runner import StreamJob, StreamOptions, cached
 
@@ -64,7 +63,7 @@ def stream_outlet_counts(
     them. From that alone, an outlet with a new day yields its changes to the counts.
     """
     job = StreamJob(Dataset(spark, data_dir), PURCHASES, "stream_outlet_counts", options)
-    counts = job.merge_table("live_outlet_counts", _OUTLET_COUNTS, by_year("kpi_date"))
+    counts = job.merge_table("live_outlet_counts", _OUTLET_COUNTS, "kpi_date")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         with staged(spark, _outlet_count_deltas(batch)) as deltas:
@@ -83,7 +82,7 @@ def stream_promo_attribution(
 ) -> DataFrame:
     """Keep each promotion's daily purchases, units and value current as purchases stream in."""
     job = StreamJob(Dataset(spark, data_dir), PURCHASES, "stream_promo_attribution", options)
-    totals = job.merge_table("live_promo_attribution", _PROMOTION_DAYS, by_year("activity_date"))
+    totals = job.merge_table("live_promo_attribution", _PROMOTION_DAYS, "activity_date")
     key = ("promo_id", "activity_date")
 
     def handle(batch: DataFrame, batch_id: int) -> None:

@@ -2,11 +2,11 @@
 
 import re
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cratewise.session import shuffle_partitions
@@ -54,8 +54,8 @@ class StreamJob:
         self._spark = data.spark
         self._table = table
         self._options = options
-        self._warehouse = Warehouse(data.spark, options.namespace)
-        self._state_dir = options.state_dir or f"{self._warehouse.location}/{name}_state/{uuid.uuid4().hex}"
+        self.warehouse = Warehouse(data.spark, options.namespace)
+        self._state_dir = options.state_dir or f"{self.warehouse.location}/{name}_state/{uuid.uuid4().hex}"
 
     def source(self, *columns: str) -> DataFrame:
         """Some or all of the input's declared columns, as a stream of its files."""
@@ -68,16 +68,11 @@ class StreamJob:
 
     def append_table(self, name: str, schema: StructType) -> AppendTable:
         """One of the job's tables that only gain rows."""
-        return AppendTable(self._warehouse, name, self._state_dir, schema)
+        return AppendTable(self.warehouse, name, self._state_dir, schema)
 
-    def merge_table(self, name: str, schema: StructType, partitioning: Mapping[str, Column]) -> MergeTable:
+    def merge_table(self, name: str, schema: StructType, day: str) -> MergeTable:
         """One of the job's tables whose rows are restated."""
-        return MergeTable(self._warehouse, name, self._state_dir, schema, partitioning)
-
-    def view(self, name: str, query: str) -> str:
-        """Store a query over the job's tables as a view, and return its full name."""
-        self._spark.sql(f"CREATE OR REPLACE VIEW {self._warehouse.qualified(name)} AS {query}")
-        return self._warehouse.qualified(name)
+        return MergeTable(self.warehouse, name, self._state_dir, schema, day)
 
     def run(self, stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> None:
         """Pass each batch's changed rows and its id to ``handle``, until the stream ends.

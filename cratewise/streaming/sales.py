@@ -16,7 +16,6 @@ from cratewise.functions.numbers import guarded_ratio
 from cratewise.plans import star
 from cratewise.sources.dataset import Dataset
 from cratewise.sources.folders import staged
-from cratewise.sources.incremental import by_year
 from cratewise.sources.schemas import DATE, DOUBLE, LONG, SALES, TEXT, struct_of
 from cratewise.streaming.runner import StreamJob, StreamOptions
 
@@ -42,7 +41,7 @@ def stream_kpi_rollup(
     The dimension must stay as it is for as long as the job keeps its state.
     """
     job = StreamJob(Dataset(spark, data_dir), SALES, "stream_kpi_rollup", options)
-    kpis = job.merge_table("live_kpi_rollup", _KPIS, by_year("kpi_date"))
+    kpis = job.merge_table("live_kpi_rollup", _KPIS, "kpi_date")
     listings = star.region_listings(job.data.centers, job.data.config.region_names)
 
     def handle(differences: DataFrame, batch_id: int) -> None:

@@ -18,14 +18,14 @@ from cratewise.plans.loading.sales_store import SalesStore, merge_sales_load
 from cratewise.sources import configuration
 from cratewise.sources.dataset import Dataset, SchemaMismatch
 from cratewise.sources.folders import materialize, shared_folder, staged
-from cratewise.sources.incremental import AppendTable, MergeTable, by_day
+from cratewise.sources.incremental import AppendTable, MergeTable
 from cratewise.sources.schemas import AS_OF, DATE, LONG, SALES, SCHEMAS, struct_of
 from cratewise.sources.warehouse import Warehouse
 from tests.awkward_tables import numbered, records
 from tests.support import assert_same_rows, data_files, rows_in, tuples
 
 COUNTS = struct_of(day=DATE, id=LONG, total=LONG)
-MAY, JUNE, JULY = (date(2025, month, 1) for month in (5, 6, 7))
+FIRST, SECOND, THIRD = (date(year, 1, 1) for year in (2024, 2025, 2026))
 
 
 @pytest.fixture
@@ -92,21 +92,33 @@ def test_clean_tables_are_found_again_by_a_new_session(spark, awkward_dir, wareh
 
 def test_merges_touch_only_their_partitions_and_count_once(spark, warehouse, tmp_path):
     def open_table():
-        return MergeTable(warehouse, "counts", str(tmp_path), COUNTS, by_day("day"))
+        return MergeTable(warehouse, "counts", str(tmp_path), COUNTS, "day")
 
     def deltas(*keys):
         return spark.createDataFrame([(*key, 1) for key in keys], COUNTS)
 
-    open_table().accumulate(deltas((MAY, 1), (MAY, 2), (JUNE, 1)), ["day", "id"], 0)
-    untouched = data_files(tmp_path / "counts" / f"day={JUNE}")
+    open_table().accumulate(deltas((FIRST, 1), (FIRST, 2), (SECOND, 1)), ["day", "id"], 0)
+    untouched = data_files(tmp_path / "counts" / f"year_start={SECOND}")
     with pytest.raises(PySparkException):
-        open_table().merge(deltas((MAY, 1)), lambda stored, new: failing(new), 1)
+        open_table().merge(deltas((FIRST, 1)), lambda stored, new: failing(new), 1)
     for _ in range(2):
-        open_table().accumulate(deltas((MAY, 1), (JULY, 1)), ["day", "id"], 1)
-    assert tuples(warehouse.read("counts")) == [(1, 1, JUNE), (1, 1, JULY), (1, 2, MAY), (2, 1, MAY)]
+        open_table().accumulate(deltas((FIRST, 1), (THIRD, 1)), ["day", "id"], 1)
+    stored = warehouse.read("counts").drop("year_start")
+    assert tuples(stored) == [(FIRST, 1, 2), (FIRST, 2, 1), (SECOND, 1, 1), (THIRD, 1, 1)]
     assert set(untouched) < set(data_files(tmp_path)) and rows_in(data_files(tmp_path)) == 4
 
 
+def test_an_interrupted_overwrite_is_finished_when_the_table_is_opened(spark, warehouse, tmp_path, monkeypatch):
+    def stop():
+        raise InterruptedError
+
+    table = MergeTable(warehouse, "counts", str(tmp_path), COUNTS, "day")
+    monkeypatch.setattr(table, "_finish_last_change", stop)
+    with pytest.raises(InterruptedError):
+        table.upsert(spark.createDataFrame([(FIRST, 1, 5)], COUNTS), ["day", "id"])
+    assert tuples(MergeTable(warehouse, "counts", str(tmp_path), COUNTS, "day").read()) == [(FIRST, 1, 5)]
+
+
 def test_a_replayed_append_adds_nothing(spark, warehouse, tmp_path):
     table = AppendTable(warehouse, "log", str(tmp_path), struct_of(id=LONG))
     with pytest.raises(PySparkException):
@@ -172,18 +184,17 @@ def test_loads_replace_whole_rows_by_row_id_and_survive_a_stop(spark, warehouse,
     second = load((7, "A", may, None), (2, "B", may, 20), (3, "C", june, 30), (4, "C", None, 40))
     SalesStore(warehouse).merge(first, 1)
     interrupted = SalesStore(warehouse)
-    monkeypatch.setattr(interrupted.reports, "_finish_last_change", stop)
+    monkeypatch.setattr(interrupted.versions, "append", stop)
     with pytest.raises(InterruptedError):
         interrupted.merge(second, 2)
     assert warehouse.read("current_daily_sales").count() == 2
 
     store = SalesStore(warehouse)
-    assert store.reports.read().count() == 3
     store.merge(second, 2)
-    files = data_files(tmp_path)
+    files = set(data_files(tmp_path))
     store.merge(first, 1)
-    assert data_files(tmp_path) == files
-    assert tuples(store.reports.read().select("dc_id", "units_sold", "first_load", "last_load")) == [
+    assert rows_in(set(data_files(tmp_path)) ^ files) == 0
+    assert tuples(store.read().select("dc_id", "units_sold", "first_load", "last_load")) == [
         ("A", None, 1, 2),
         ("B", 60, 1, 1),
         ("C", 30, 2, 2),
@@ -191,15 +202,15 @@ def test_loads_replace_whole_rows_by_row_id_and_survive_a_stop(spark, warehouse,
     assert tuples(store.quarantine.read().select("row_id")) == [(1,), (4,)]
 
 
-def test_a_second_load_keeps_the_first_and_rewrites_only_its_days(spark, data_folder, namespace, tmp_path):
+def test_a_second_load_keeps_the_first_and_writes_only_its_own_rows(spark, data_folder, namespace, tmp_path):
     def merge(load_no, *reports):
         sales = [{**row, "row_id": 1000 * load_no + row["row_id"]} for row in records("dc_id sale_date", *reports)]
         return merge_sales_load(spark, data_folder(fact_daily_sales=sales), load_no=load_no, namespace=namespace)
 
-    merge(1, *((center, MAY + timedelta(days=offset)) for center in "ABCDE" for offset in range(30)))
+    merge(1, *((center, FIRST + timedelta(days=offset)) for center in "ABCDE" for offset in range(30)))
     before = data_files(tmp_path)
-    assert tuples(merge(2, ("A", MAY)).groupBy("last_load").count()) == [(1, 149), (2, 1)]
-    assert rows_in(set(data_files(tmp_path)) - set(before)) == 5
+    assert tuples(merge(2, ("A", FIRST)).groupBy("last_load").count()) == [(1, 149), (2, 1)]
+    assert rows_in(set(data_files(tmp_path)) - set(before)) == 1
 
 
 def test_a_refresh_restates_only_the_days_of_later_rows(spark, data_folder, tmp_path):
