@@ -5,6 +5,7 @@ import pkgutil
 from collections.abc import Callable
 from importlib import import_module
 from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -18,13 +19,19 @@ def all_jobs() -> dict[str, Job]:
     jobs = {}
     for package in (plans, streaming):
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(import_module(found.name), inspect.isfunction):
-                leading = list(inspect.signature(function).parameters)[:2]
-                if leading == ["spark", "data_dir"] and not name.startswith("_"):
-                    jobs[name] = function
+            jobs |= jobs_in(import_module(found.name))
     return jobs
 
 
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """A module's public functions that need nothing but a session and a data folder."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if inspect.getfullargspec(function).args == ["spark", "data_dir"] and not name.startswith("_")
+    }
+
+
 def equivalent_sql(job: Job) -> str | None:
     """The DuckDB query stored beside a job, which gives the job's result at its default options."""
     path = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")

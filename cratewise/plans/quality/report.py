@@ -13,6 +13,7 @@ from cratewise.plans.star import scale_of
 from cratewise.plans.synthesis.star_schema import SYNTHETIC_NAMESPACE, StarSchema, build_star_schema
 from cratewise.sources.configuration import Configuration
 from cratewise.sources.dataset import Dataset
+from cratewise.sources.folders import materialize
 from cratewise.sources.schemas import AS_OF, CENTERS, DOCUMENTS, PURCHASES, RAW_STAR_TABLES, TOGGLES
 from cratewise.sources.warehouse import Warehouse
 
@@ -66,4 +67,4 @@ def dq_planted_recall(
     data = Dataset(spark, data_dir)
     scale = scale_of(data.purchases, PURCHASES) if scale is None else scale
     schema = build_star_schema(data.config, Warehouse(spark, namespace), scale, seed)
-    return measure_recall(schema, data.config)
+    return materialize(measure_recall(schema, data.config))

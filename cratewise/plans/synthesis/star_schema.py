@@ -107,4 +107,5 @@ def synth_star_schema(
     planted = schema.ledger.groupBy("table_name").agg(
         F.count_distinct("defect").alias("defect_classes"), F.count("*").alias("planted_edits")
     )
-    return count_tables(schema.tables).join(planted, "table_name", "left").fillna(0)
+    # Stored, so that the summary stays readable after a later run has replaced the tables.
+    return materialize(count_tables(schema.tables).join(planted, "table_name", "left").fillna(0))
