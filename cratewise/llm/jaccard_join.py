@@ -7,11 +7,12 @@
    the rest are verified. A large neighbourhood is cut into tiles of bounded size.
 4. The verified links are closed into components.
 
-No pair is ever written out unless it joins two classes, so a huge group of near copies costs work
-in proportion to its size. See ``parity_sketches`` for why no link is lost.
+For components no pair is verified unless it would join two classes, so a huge group of near copies
+costs work in proportion to its size. See ``parity_sketches`` for why no link is lost.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cratewise.llm.batches import MEGABYTE, annotate, slices, whole_text
-from cratewise.llm.parity_sketches import BAND_MASK, QUORUM_SHIFT, Similarity, fingerprints
+from cratewise.llm.parity_sketches import BAND_MASK, QUORUM_SHIFT, Link, Similarity, fingerprints
 from cratewise.llm.sieve import sift
 from cratewise.llm.workspace import Store, workspace
 from cratewise.operators.components import connected_components
@@ -31,6 +32,20 @@ _NEIGHBOURHOOD = ["band", "hub"]
 _SHINGLES_PER_BLOCK = 1 << 19
 
 
+class SimilarPairs(NamedTuple):
+    """``pairs`` of originals, ``one`` < ``other``, with their ``jaccard``; each ``doc_id``'s ``original``."""
+
+    pairs: DataFrame
+    membership: DataFrame
+
+
+class _Candidates(NamedTuple):
+    members: DataFrame
+    membership: DataFrame
+    seats: DataFrame
+    texts: DataFrame
+
+
 def near_duplicate_components(
     docs: DataFrame, similarity: Similarity = Similarity(), *, block_rows: int = 512
 ) -> DataFrame:
@@ -43,25 +58,28 @@ def near_duplicate_components(
     null id, whose component is null. Rows that share an id are one document with several texts,
     and each is returned. An empty table gives an empty result.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), whole_text())
     with workspace(docs.sparkSession) as store:
-        members = materialize(_identify_sets(texts, similarity))
-        linkable = members.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
-        originals = store(linkable.groupBy("tag", "tag_rest").agg(F.min("doc_id").alias("original")))
-        copies = lookup_join(linkable, originals, ["tag", "tag_rest"], spread_by=["doc_id"])
-
-        shared = store(_shared_keys(texts, similarity))
-        seats = _neighbourhoods(shared).join(originals, "tag")
-        seats = store(seats.select(*_NEIGHBOURHOOD, F.col("original").alias("doc_id")))
-        sifted, _ = sift(texts, seats, "doc_id")
-        candidates = store(sifted.join(seats, "doc_id", "left_semi").distinct())
-        links = _verified_links(seats, candidates, similarity, block_rows, store)
-        components = connected_components(links.union(copies.select("doc_id", "original")), "one", "other")
-
-    labelled = members.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        found = _find_candidates(docs, similarity, store)
+        links = _connecting_links(found.seats, found.texts, similarity, _block_capacity(block_rows), store)
+        components = connected_components(links.union(found.membership), "one", "other")
+    labelled = found.members.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     return labelled.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
 
+def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity(), *, block_rows: int = 512) -> SimilarPairs:
+    """Every link between different shingle sets, each set standing under the lowest id that has it.
+
+    Odd rows are treated as by ``near_duplicate_components``; those that link with nothing are in
+    neither table. A group of near copies has quadratically many links, so prefer the components
+    where groups are all that is needed.
+    """
+    with workspace(docs.sparkSession) as store:
+        found = _find_candidates(docs, similarity, store)
+        tiled = _tiles_across_classes(found.seats.withColumn("class", F.col("doc_id")), _block_capacity(block_rows))
+        pairs = _links_within_tiles(tiled, found.texts, similarity, similarity.links).distinct()
+        return SimilarPairs(materialize(pairs), materialize(found.membership))
+
+
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The documents with all their columns, but only one row for each component: its lowest id.
 
@@ -79,6 +97,21 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return single.unionByName(repeated.agg(F.min(F.struct("*")).alias("row")).select("row.*"))
 
 
+def _find_candidates(docs: DataFrame, similarity: Similarity, store: Store) -> _Candidates:
+    """All rows with their set sizes and originals; the originals' seats in neighbourhoods, and their texts."""
+    texts = docs.select(F.col("doc_id").cast("long"), whole_text())
+    members = materialize(_identify_sets(texts, similarity))
+    linkable = members.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
+    originals = store(linkable.groupBy("tag", "tag_rest").agg(F.min("doc_id").alias("original")))
+    membership = lookup_join(linkable, originals, ["tag", "tag_rest"], spread_by=["doc_id"])
+
+    seats = _neighbourhoods(store(_shared_keys(texts, similarity))).join(originals, "tag")
+    seats = store(seats.select(*_NEIGHBOURHOOD, F.col("original").alias("doc_id")))
+    sifted, _ = sift(texts, seats, "doc_id")
+    seated_texts = store(sifted.join(seats, "doc_id", "left_semi").distinct())
+    return _Candidates(members, membership.select("doc_id", "original"), seats, seated_texts)
+
+
 def _identify_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Each document's set size and fingerprint. The first half, ``tag``, names the set in joins."""
 
@@ -141,8 +174,8 @@ def _neighbourhoods(shared: DataFrame) -> DataFrame:
     return ranked.select("tag", "band", F.explode(F.array_distinct(rarest)).alias("hub"))
 
 
-def _verified_links(
-    seats: DataFrame, texts: DataFrame, similarity: Similarity, block_rows: int, store: Store
+def _connecting_links(
+    seats: DataFrame, texts: DataFrame, similarity: Similarity, capacity: Column, store: Store
 ) -> DataFrame:
     """Links ``one`` to ``other`` that connect all similar documents of every neighbourhood.
 
@@ -150,13 +183,13 @@ def _verified_links(
     of one tile, and ties the near copies in a larger one together. Only pairs that this leaves in
     different components are then compared across tiles.
     """
-    capacity = F.expr(f"greatest(1, least({block_rows}, shiftright({_SHINGLES_PER_BLOCK}L, band)))")
     sizes = seats.groupBy(*_NEIGHBOURHOOD).count().where("count > 1")
     sizes = sizes.select(*_NEIGHBOURHOOD, F.ceil(F.col("count") / capacity).alias("tiles"))
     seated = store(lookup_join(seats, sizes, _NEIGHBOURHOOD, spread_by=["doc_id"]))
     draws = [F.pmod(F.xxhash64("doc_id", "hub", F.lit(draw)), F.col("tiles")) for draw in range(2)]
     tiled = seated.withColumn("tile", F.explode(F.array_distinct(F.array(*draws))))
-    links = _links_within_tiles(tiled.withColumn("class", F.col("doc_id")), texts, similarity)
+    tiled = tiled.withColumn("class", F.col("doc_id"))
+    links = _links_within_tiles(tiled, texts, similarity, similarity.spanning_links).drop("jaccard")
 
     crowded = seated.where("tiles > 1")
     if crowded.isEmpty():
@@ -164,8 +197,8 @@ def _verified_links(
     known = store(connected_components(links, "one", "other").toDF("doc_id", "class"))
     classed = crowded.join(known, "doc_id", "left").withColumn("class", F.coalesce("class", "doc_id"))
     sifted, _ = sift(texts, crowded, "doc_id")
-    further = _links_within_tiles(_tiles_across_classes(store(classed), capacity), sifted, similarity)
-    return further.union(known)
+    tiled = _tiles_across_classes(store(classed), capacity)
+    return _links_within_tiles(tiled, sifted, similarity, similarity.spanning_links).drop("jaccard").union(known)
 
 
 def _tiles_across_classes(classed: DataFrame, capacity: Column) -> DataFrame:
@@ -192,16 +225,22 @@ def _tiles_across_classes(classed: DataFrame, capacity: Column) -> DataFrame:
     )
 
 
-def _links_within_tiles(tiled: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _links_within_tiles(
+    tiled: DataFrame, texts: DataFrame, similarity: Similarity, search: Callable[..., Iterator[Link]]
+) -> DataFrame:
     def link(tile: pa.Table) -> pa.Table:
         parts = slices(tile.select(["text"]).to_batches())
         sets = [shingles for part in parts for shingles in similarity.shingle_sets(part["text"])]
-        pairs = np.array(similarity.spanning_links(sets, tile["class"].to_numpy()), np.intp).reshape(-1, 2)
-        ids = tile["doc_id"].to_numpy()
-        return pa.table({"one": ids[pairs[:, 0]], "other": ids[pairs[:, 1]]})
+        links = np.array(list(search(sets, tile["class"].to_numpy()))).reshape(-1, 3)
+        ends = tile["doc_id"].to_numpy()[links[:, :2].astype(np.intp)]
+        return pa.table({"one": ends.min(axis=1), "other": ends.max(axis=1), "jaccard": links[:, 2]})
 
     filled = tiled.select(*_NEIGHBOURHOOD, "tile", "doc_id", "class").join(texts, "doc_id")
-    return filled.groupBy(*_NEIGHBOURHOOD, "tile").applyInArrow(link, "one long, other long")
+    return filled.groupBy(*_NEIGHBOURHOOD, "tile").applyInArrow(link, "one long, other long, jaccard double")
+
+
+def _block_capacity(block_rows: int) -> Column:
+    return F.expr(f"greatest(1, least({block_rows}, shiftright({_SHINGLES_PER_BLOCK}L, band)))")
 
 
 def _quorum() -> Column:

@@ -9,6 +9,7 @@ meets in the band of its larger set. Shingles are known by 64-bit hashes; two te
 words have a chance of about 1e-11 that this miscounts one shingle.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,6 +20,8 @@ import xxhash
 from cratewise.llm.ragged import offsets_of
 from cratewise.llm.words import Words, hashes_of
 
+Link = tuple[int, int, float]
+
 BAND_MASK = 63
 # In band b, similar sets are made to share 2^(b - QUORUM_SHIFT) join keys, and at least one.
 QUORUM_SHIFT = 4
@@ -80,24 +83,31 @@ class Similarity:
             keys.append(sketch[chosen].view(np.int64) & ~BAND_MASK | band)
         return np.concatenate(keys)
 
-    def spanning_links(self, sets: list[np.ndarray], classes: np.ndarray) -> list[tuple[int, int]]:
-        """Just enough similar pairs, by index, to connect all that similar pairs connect.
+    def links(self, sets: list[np.ndarray], classes: np.ndarray) -> Iterator[Link]:
+        """The similar pairs of sets in different classes, by index, with their Jaccard similarity.
 
-        Sets of one class count as connected already. Other pairs are ruled out by the Hamming
-        distance of one-bit-per-cell sketches where possible, and else intersected.
+        Pairs are ruled out by the Hamming distance of one-bit-per-cell sketches where possible,
+        and else intersected.
         """
-        sizes, classes, links = np.array([len(shingles) for shingles in sets]), classes.copy(), []
+        sizes = np.array([len(shingles) for shingles in sets])
         bits = (int(sizes.max()) * _BITS_PER_SHINGLE // 64 + 1) * 64
         sketches = np.stack([bit_sketch(shingles, bits) for shingles in sets])
         for one in range(1, len(sets)):
             others = np.flatnonzero(classes[:one] != classes[one])
-            allowed = self.max_difference(sizes[one], sizes[others])
-            close = np.bitwise_count(sketches[others] ^ sketches[one]).sum(axis=1) <= allowed
-            for other, limit in zip(others[close], allowed[close]):
-                if classes[other] != classes[one] and len(np.setxor1d(sets[one], sets[other], True)) <= limit:
-                    classes[classes == classes[one]] = classes[other]
-                    links.append((one, int(other)))
-        return links
+            distances = np.bitwise_count(sketches[others] ^ sketches[one]).sum(axis=1)
+            for other in others[distances <= self.max_difference(sizes[one], sizes[others])]:
+                if classes[other] != classes[one]:
+                    common = len(np.intersect1d(sets[one], sets[other], assume_unique=True))
+                    union = sizes[one] + sizes[other] - common
+                    if 100 * common >= self.percent * union:
+                        yield one, other, common / union
+
+    def spanning_links(self, sets: list[np.ndarray], classes: np.ndarray) -> Iterator[Link]:
+        """Just enough of the ``links`` to connect all that they connect; the others are not verified."""
+        merging = classes.copy()
+        for one, other, jaccard in self.links(sets, merging):
+            merging[merging == merging[one]] = merging[other]
+            yield one, other, jaccard
 
 
 def bit_sketch(shingles: np.ndarray, bits: int) -> np.ndarray:

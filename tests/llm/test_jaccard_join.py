@@ -6,24 +6,23 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from cratewise.llm.jaccard_join import drop_near_duplicates, near_duplicate_components
+from cratewise.llm.jaccard_join import drop_near_duplicates, near_duplicate_components, similar_pairs
 from cratewise.llm.parity_sketches import BAND_MASK, QUORUM_SHIFT, Similarity, bit_sketch
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, lowered_words, lowest_reachable, prose, with_clashes
 from tests.support import NO_BROADCASTS, settings, tuples
 
 
-def every_pair(texts, similarity):
+def sets_and_links(texts, similarity):
     width = similarity.words
     sets = [
         {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))}
         for words in map(lowered_words, texts)
     ]
-    links = [
-        (one, other)
+    return sets, {
+        (one, other): len(a & b) / len(a | b)
         for (one, a), (other, b) in combinations(enumerate(sets), 2)
         if a and 100 * len(a & b) >= similarity.percent * len(a | b)
-    ]
-    return list(zip(range(len(texts)), map(len, sets), lowest_reachable(len(texts), links)))
+    }
 
 
 def families(seed):
@@ -63,7 +62,17 @@ def test_components_equal_those_of_every_pair(spark, similarity, block_rows, ses
     texts = families(block_rows)
     with settings(spark, session):
         found = tuples(near_duplicate_components(documents(spark, texts), similarity, block_rows=block_rows))
-    assert found == every_pair(texts, similarity)
+    sets, links = sets_and_links(texts, similarity)
+    assert found == list(zip(range(len(texts)), map(len, sets), lowest_reachable(len(texts), links)))
+
+
+def test_pairs_and_membership_hold_every_link(spark):
+    texts = families(0)
+    sets, links = sets_and_links(texts, Similarity())
+    originals = {number: sets.index(own) for number, own in enumerate(sets) if own}
+    found = similar_pairs(documents(spark, texts), block_rows=8)
+    assert dict(found.membership.collect()) == originals
+    assert tuples(found.pairs) == [(*pair, j) for pair, j in links.items() if all(originals[n] == n for n in pair)]
 
 
 def test_the_threshold_itself_links_and_long_texts_count_whole(spark):
