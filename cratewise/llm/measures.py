@@ -31,6 +31,10 @@ class Measures:
             self._known[name] = MEASURES[name](self)
         return self._known[name]
 
+    def take(self, names: Iterable[str]) -> list[np.ndarray]:
+        """Several counts at once."""
+        return [self[name] for name in names]
+
     def share(self, part: str, whole: str) -> np.ndarray:
         """One count divided by another; 0 where there is nothing to divide."""
         return self[part] / np.maximum(self[whole], 1)
@@ -41,6 +45,12 @@ class Measures:
             return self
         return Measures(self.texts.filter(chosen), {name: v[chosen] for name, v in self._known.items()})
 
+    def copy(self) -> "Measures":
+        """Measures that start from what these know now, and leave them as they are."""
+        twin = Measures(self.texts, dict(self._known))
+        twin._words = self._words
+        return twin
+
     def words(self) -> Words:
         """The texts' words, compared with their case."""
         if self._words is None:

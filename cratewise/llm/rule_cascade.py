@@ -64,15 +64,21 @@ class RuleProfile(NamedTuple):
         return ordered
 
 
-def profile_rules(docs: DataFrame, rules: Sequence[Rule], sample_rows: int = 2000) -> RuleProfile:
-    """Time every rule on its own, on the executors, over about ``sample_rows`` random documents."""
+def profile_rules(
+    docs: DataFrame, rules: Sequence[Rule], sample_rows: int = 2000, given: Sequence[str] = ()
+) -> RuleProfile:
+    """Time every rule on its own, on the executors, over about ``sample_rows`` random documents.
+
+    The ``given`` measures will be computed in any case, so no rule is charged for them.
+    """
 
     def try_rules(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            columns = {}
+            columns, measures = {}, Measures(part["text"])
+            measures.take(given)
             for index, rule in enumerate(rules):
                 began = time.thread_time()
-                columns[f"fails_{index}"] = rule.rejects(Measures(part["text"]))
+                columns[f"fails_{index}"] = rule.rejects(measures.copy())
                 columns[f"cost_{index}"] = np.full(len(part), (time.thread_time() - began) / len(part))
             yield pa.record_batch(columns)
 
@@ -97,7 +103,7 @@ def run_cascade(
 
     def judge(texts: pa.Array) -> list:
         measures = Measures(texts)
-        reported = [measures[name] for name in report]
+        reported = measures.take(report)
         rejected_by = np.full(len(texts), None, object)
         alive = np.arange(len(texts))
         for rule in rules:
@@ -131,5 +137,5 @@ def apply_quality_rules(
     """
     if not rules or len({rule.name for rule in rules}) < len(rules):
         raise ValueError("give at least one rule, and each rule a name of its own")
-    ordered = profile_rules(docs, rules, sample_rows).order(rules)
+    ordered = profile_rules(docs, rules, sample_rows, report).order(rules)
     return run_cascade(docs, ordered, report=report, keep=keep)
