@@ -43,6 +43,16 @@ def connected_components(
         forest = _small_star(materialize(_large_star(forest)))
 
 
+def joined_roots(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Within one task: each node's lowest connected node, once the given pairs are connected too."""
+    while (roots[left] != roots[right]).any():
+        low, high = np.sort([roots[left], roots[right]], axis=0)
+        np.minimum.at(roots, high, low)
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+    return roots
+
+
 def _large_star(forest: DataFrame) -> DataFrame:
     """Move every link to the lowest node that its lower end is linked to."""
     lowest = forest.groupBy(F.col("node").alias("_lower_end")).agg(F.min("parent").alias("_lowest"))
@@ -60,21 +70,13 @@ def _small_star(forest: DataFrame) -> DataFrame:
 
 
 def _collapse_within_tasks(forest: DataFrame, at_once: int) -> DataFrame:
-    """Replace each bounded run of a task's links by stars that connect the same nodes.
-
-    The helpers are nested so that they are sent by value and executors need not have this package.
-    """
+    """Replace each bounded run of a task's links by stars that connect the same nodes."""
 
     def stars(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
         ends = pa.concat_arrays([batch[side] for side in (0, 1) for batch in batches])
         nodes = ends.unique().sort()
         left, right = pc.index_in(ends, nodes).to_numpy().reshape(2, -1)
-        root = np.arange(len(nodes))
-        while (root[left] != root[right]).any():
-            low, high = np.sort([root[left], root[right]], axis=0)
-            np.minimum.at(root, high, low)
-            while (root[root] != root).any():
-                root = root[root]
+        root = joined_roots(np.arange(len(nodes)), left, right)
         members = np.flatnonzero(root != np.arange(len(nodes)))
         return pa.record_batch([nodes.take(members), nodes.take(root[members])], ["node", "parent"])
 

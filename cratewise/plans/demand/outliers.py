@@ -1,11 +1,9 @@
 """Abnormal order days, found by clipping each center's series until it is stable."""
 
 import math
-from collections.abc import Callable
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cratewise.plans import star
@@ -19,10 +17,13 @@ def demand_outlier_clipping(spark: SparkSession, data_dir: str, *, deviations: i
     says which repetition removed a value, and ``side`` where it lay. A center has one value per
     day, so its whole series fits in one row, and any number of repetitions takes one Spark job.
     """
+    if deviations < 1:
+        raise ValueError("clipping at under one deviation would remove every value")
     orders = star.daily_orders(Dataset(spark, data_dir).sales)
     days = F.sort_array(F.collect_list(F.struct("orders_delivered", "sale_date")))
     series = orders.groupBy("dc_id").agg(days.alias("days"))
-    marks = _removal_marks(deviations)(F.col("days.orders_delivered"))
+    clip_each = F.pandas_udf(lambda series: series.map(lambda values: _clip(values, deviations)), "array<int>")
+    marks = clip_each(F.col("days.orders_delivered"))
     assessed = series.select("dc_id", F.inline(F.arrays_zip("days", marks.alias("mark"))))
     return assessed.where(F.col("mark") != 0).select(
         "dc_id",
@@ -33,34 +34,23 @@ def demand_outlier_clipping(spark: SparkSession, data_dir: str, *, deviations: i
     )
 
 
-def _removal_marks(deviations: int) -> Callable[[Column], Column]:
-    """For each of a sorted array's values: 0 if it stays, else the repetition that removes it.
+def _clip(values: np.ndarray, deviations: int) -> np.ndarray:
+    """For each of the sorted values: 0 if it stays, else the repetition that removes it.
 
     The number is negative for a value below the mean. With prefix sums a repetition takes two
-    binary searches, and whole numbers keep a value at exactly the limit. The helper is nested so
-    that it is sent by value.
+    binary searches, and whole numbers keep a value that is at exactly the limit.
     """
-
-    def clip(values: np.ndarray) -> np.ndarray:
-        may_overflow = max(-int(values[0]), int(values[-1])) ** 2 * len(values) >= 2**63
-        exact = np.append(0, values).astype(object if may_overflow else np.int64)
-        sums, squares = np.cumsum(exact), np.cumsum(exact * exact)
-        marks = np.zeros(len(values), np.int32)
-        low, high, repetition = 0, len(values), 1
-        while True:
-            count, total = high - low, int(sums[high] - sums[low])
-            reach = math.isqrt(deviations**2 * (count * int(squares[high] - squares[low]) - total**2))
-            start = max(low, int(values.searchsorted(-((reach - total) // count), "left")))
-            stop = min(high, int(values.searchsorted((total + reach) // count, "right")))
-            if stop - start == count:
-                return marks
-            marks[low:start], marks[stop:high] = -repetition, repetition
-            low, high, repetition = start, stop, repetition + 1
-
-    @F.pandas_udf("array<int>")
-    def clip_each(series: pd.Series) -> pd.Series:
-        return series.map(clip)
-
-    if deviations < 1:
-        raise ValueError("clipping at under one deviation would remove every value")
-    return clip_each
+    may_overflow = max(-int(values[0]), int(values[-1])) ** 2 * len(values) >= 2**63
+    exact = np.append(0, values).astype(object if may_overflow else np.int64)
+    sums, squares = np.cumsum(exact), np.cumsum(exact * exact)
+    marks = np.zeros(len(values), np.int32)
+    low, high, repetition = 0, len(values), 1
+    while True:
+        count, total = high - low, int(sums[high] - sums[low])
+        reach = math.isqrt(deviations**2 * (count * int(squares[high] - squares[low]) - total**2))
+        start = max(low, int(values.searchsorted(-((reach - total) // count), "left")))
+        stop = min(high, int(values.searchsorted((total + reach) // count, "right")))
+        if stop - start == count:
+            return marks
+        marks[low:start], marks[stop:high] = -repetition, repetition
+        low, high, repetition = start, stop, repetition + 1

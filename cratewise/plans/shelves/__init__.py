@@ -1,8 +1 @@
 """Reading the outlets' shelves from photos."""
-
-import sys
-
-from pyspark import cloudpickle
-
-# Task code travels with the task, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -57,7 +57,6 @@ def _report_differences(sales: DataFrame) -> DataFrame:
     """What each batch adds to a center and day: to its measures, and to its 0 or 1 ``reports``.
 
     One state entry, of fixed size, has a center's year: a line of whole numbers for each day.
-    The helper is nested so that it is sent by value.
     """
     figures = ["row_id", "reports", *_MEASURES]
 
