@@ -4,10 +4,3 @@ Text operators take a DataFrame with ``doc_id`` and ``text`` and ignore its othe
 those named in ``keep``, which they pass through. A result column replaces a kept one of its name.
 ``queries`` applies the operators to the tables of a data folder.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Task code travels with the task, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from cratewise.llm.batches import annotate
 from cratewise.llm.ragged import binaries_from, bytes_of, offsets_of, sums_of
 from cratewise.llm.workspace import workspace
-from cratewise.operators.components import connected_components
+from cratewise.operators.components import connected_components, joined_roots
 from cratewise.operators.joins import lookup_join
 from cratewise.sources.folders import materialize
 
@@ -155,17 +155,7 @@ def _settle(tile: pa.Table, threshold: float) -> pa.Table:
             one, other = one[linked], other[linked]
             np.add.at(links, one, copies[other])
             np.add.at(links, other, copies[one])
-            roots = _joined(roots, one, other)
+            roots = joined_roots(roots, one, other)
     originals = tile["original"].to_numpy()
     settled = pa.table({"key": tile["key"], "original": originals, "links": links, "root": originals[roots]})
     return settled.filter(links > 0)
-
-
-def _joined(roots: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """Each row's root once the given pairs are connected too."""
-    while (roots[one] != roots[other]).any():
-        low, high = np.sort([roots[one], roots[other]], axis=0)
-        np.minimum.at(roots, high, low)
-        while (roots[roots] != roots).any():
-            roots = roots[roots]
-    return roots
