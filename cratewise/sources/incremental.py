@@ -69,7 +69,6 @@ class MergeTable:
         if not self.is_new:
             self._spark.catalog.recoverPartitions(self._table)
             self._finish_last_change()
-        SharedPath(self._spark, f"{folder}/_SUCCESS").touch()
 
     @property
     def is_new(self) -> bool:
