@@ -2,6 +2,7 @@
 
 import math
 import os
+import shutil
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from cratewise.sources.schemas import KPIS, SCHEMAS
+from cratewise.sources.warehouse import Warehouse
 
 INPUT_TABLES = [name for name in SCHEMAS if name != KPIS]
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -76,6 +78,14 @@ def rows_in(files: Iterable[Path]) -> int:
     return sum(pq.read_metadata(file).num_rows for file in files)
 
 
+def forget(warehouse: Warehouse, name: str, scratch: Path) -> None:
+    """Leave a managed table as a new session without a metastore finds it: files, but no entry."""
+    folder = warehouse.folder_of(name).removeprefix("file:")
+    shutil.copytree(folder, scratch / f"saved {name}")
+    warehouse.spark.sql(f"DROP TABLE {warehouse.qualified(name)}")
+    (scratch / f"saved {name}").rename(folder)
+
+
 def executed_plan(result: DataFrame) -> str:
     """The text of the physical plan."""
     return result._jdf.queryExecution().executedPlan().toString()

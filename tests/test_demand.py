@@ -14,8 +14,9 @@ from cratewise.plans.demand.outliers import demand_outlier_clipping
 from cratewise.plans.demand.seasonal import fit_seasonal
 from cratewise.plans.synthesis import tables
 from cratewise.sources.schemas import SALES, SALES_PERIOD
+from cratewise.sources.warehouse import Warehouse
 from tests.awkward_tables import awkward_tables, numbered
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, forget, tuples
 
 CUTOFF = date(2026, 3, 16)
 
@@ -126,13 +127,13 @@ def test_the_learned_forecast_beats_the_recent_mean_and_covers_the_actuals(spark
 
 
 def test_the_saved_model_forecasts_without_any_sales_and_never_saw_later_ones(
-    spark, awkward_dir, empty_dir, data_folder
+    spark, awkward_dir, empty_dir, data_folder, tmp_path
 ):
     forecasts = demand_forecast_learned(spark, awkward_dir, namespace="models").drop("actual")
     bounds = forecasts.toPandas()[["forecast_low", "forecast", "forecast_high"]].to_numpy()
     assert len(bounds) and np.isfinite(bounds).all() and (np.diff(bounds, prepend=0) >= 0).all()
 
-    spark.sql(f"DROP TABLE models.{MODEL_TABLE}")
+    forget(Warehouse(spark, "models"), MODEL_TABLE, tmp_path)
     reloaded = demand_forecast_learned(spark, empty_dir, train=False, namespace="models")
     assert_same_rows(reloaded.drop("actual"), forecasts)
 

@@ -1,7 +1,6 @@
 """Named tables, incremental tables and the jobs that rely on them, through stops and reruns."""
 
 import os
-import shutil
 from datetime import date, datetime, timedelta
 from types import SimpleNamespace
 
@@ -22,7 +21,7 @@ from cratewise.sources.incremental import AppendTable, MergeTable
 from cratewise.sources.schemas import AS_OF, DATE, LONG, SALES, SCHEMAS, struct_of
 from cratewise.sources.warehouse import Warehouse
 from tests.awkward_tables import numbered, records
-from tests.support import assert_same_rows, data_files, rows_in, tuples
+from tests.support import assert_same_rows, data_files, forget, rows_in, tuples
 
 COUNTS = struct_of(day=DATE, id=LONG, total=LONG)
 FIRST, SECOND, THIRD = (date(year, 1, 1) for year in (2024, 2025, 2026))
@@ -37,14 +36,6 @@ def failing(rows):
     return rows.where(F.assert_true(F.col("id") < 0).isNull())
 
 
-def forget(warehouse, name, tmp_path):
-    """Leave a managed table as a new session without a metastore finds it: files, but no entry."""
-    folder = warehouse.folder_of(name).removeprefix("file:")
-    shutil.copytree(folder, tmp_path / f"saved {name}")
-    warehouse.spark.sql(f"DROP TABLE {warehouse.qualified(name)}")
-    (tmp_path / f"saved {name}").rename(folder)
-
-
 def test_replacing_leaves_one_copy_and_may_read_the_table_itself(spark, warehouse, namespace, tmp_path):
     warehouse.replace("numbers", spark.range(0, 3, 1, 1))
     warehouse.replace("numbers", warehouse.read("numbers").selectExpr("id * 2 AS `twice over`"))

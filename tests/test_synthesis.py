@@ -9,6 +9,7 @@ import pytest
 from cratewise.functions.dates import Period
 from cratewise.plans.kpis.regional import daily_rollup
 from cratewise.plans.synthesis import drawn_columns, single_tables
+from cratewise.sources.folders import materialize
 from cratewise.sources.schemas import SALES_PERIOD
 from tests.awkward_tables import awkward_tables, numbered
 from tests.distributions import (
@@ -212,7 +213,7 @@ def test_kpis(spark, sample_dir, sample):
 )
 def test_only_the_seed_changes_the_rows(spark, awkward_dir, data_folder, job):
     reversed_dir = data_folder(**{name: rows[::-1] for name, rows in awkward_tables().items()})
-    first = job(spark, awkward_dir)
+    first = materialize(job(spark, awkward_dir))
     with settings(spark, NO_BROADCASTS | MANY_PARTITIONS):
         assert_same_rows(job(spark, reversed_dir), first)
     assert job(spark, awkward_dir, seed=7).intersect(first).isEmpty()
