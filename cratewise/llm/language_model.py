@@ -87,7 +87,7 @@ class LanguageModel(NamedTuple):
 
         parts = "n_tokens long, symbol_score double, log_counts double, rare array<string>"
         rows = docs.select(F.struct(*kept_columns(keep, _RESULTS)).alias("row"), whole_text())
-        walked = annotate(rows, F.col("text"), walk, parts, ["row"], 3 * MEGABYTE)
+        walked = annotate(rows, F.col("text"), walk, parts, ["row"], 2 * MEGABYTE)
         walked = materialize(walked.withColumns({"key": F.monotonically_increasing_id(), "n_rare": F.size("rare")}))
         found = (
             walked.select("key", F.explode("rare").alias("token"))
@@ -128,7 +128,7 @@ def train_language_model(
             distinct, codes, lengths = _tokenise(values)
             return [binaries_from(lexicon.look_up(distinct)[0][codes], lengths)]
 
-        spelt = annotate(texts, F.col("text"), spell, "symbols binary", (), 3 * MEGABYTE)
+        spelt = annotate(texts, F.col("text"), spell, "symbols binary", (), 2 * MEGABYTE)
         # Sequences of like length advance together with the fewest steps.
         sequences = store(spelt.sortWithinPartitions(F.length("symbols")))
         prior = _PRIOR_TOKENS * masses / masses.sum()
@@ -154,6 +154,8 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         if tallies:
             merged = pa.concat_tables(tallies).group_by("token", use_threads=False).aggregate([("count", "sum")])
             yield from merged.rename_columns(["token", "count"]).to_batches()
+    # The worker lives on for the NumPy passes, which cannot use the memory that Arrow holds back.
+    pa.default_memory_pool().release_unused()
 
 
 def _commonest(vocabulary: DataFrame, size: int) -> pa.Table:
