@@ -21,6 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from cratewise.llm.batches import MEGABYTE, kept_columns, slices, whole_text
+from cratewise.llm.sieve import sift
 from cratewise.llm.workspace import workspace
 from cratewise.operators.joins import lookup_join
 from cratewise.sources.folders import SharedPath, materialize
@@ -97,8 +98,8 @@ def scan_secrets(
     blob = F.unhex(F.sha2(whole_text(), 256)).alias("blob")
     blobs = versions.select(blob, F.xxhash64(*kept_columns(path, ())).alias("place"), whole_text())
     with workspace(spark) as store:
-        unseen = store(_unseen_pairs(blobs, read_ledger(spark, ledger_dir), rules))
-        entries = _scan(blobs.join(unseen, ["blob", "place"]).dropDuplicates(["blob", "place"]), rules)
+        needs = store(_needs(blobs, read_ledger(spark, ledger_dir), rules))
+        entries = _scan(_pending_texts(blobs, needs), rules)
         if ledger_dir:
             entries.write.mode("append").parquet(ledger_dir)
         ledger = read_ledger(spark, ledger_dir) if ledger_dir else materialize(entries)
@@ -139,12 +140,28 @@ def _versions_of(rules: Sequence[SecretRule]) -> Column:
     return F.lit([rule.version for rule in rules])
 
 
-def _unseen_pairs(blobs: DataFrame, ledger: DataFrame, rules: Sequence[SecretRule]) -> DataFrame:
-    """Each blob with the ``rule_versions`` it still needs, and one ``place`` to read it from."""
+def _needs(blobs: DataFrame, ledger: DataFrame, rules: Sequence[SecretRule]) -> DataFrame:
+    """Each blob with the ``rule_versions`` it still needs, its ``copies``, and the ``place`` of one."""
     seen = ledger.groupBy("blob").agg(F.flatten(F.collect_set("rule_versions")).alias("seen"))
-    distinct = blobs.groupBy("blob").agg(F.min("place").alias("place")).join(seen, "blob", "left")
+    distinct = blobs.groupBy("blob").agg(F.min("place").alias("place"), F.count("*").alias("copies"))
     needed = F.array_except(_versions_of(rules), F.coalesce("seen", F.array()))
-    return distinct.select("blob", "place", needed.alias("rule_versions")).where(F.size("rule_versions") > 0)
+    return distinct.join(seen, "blob", "left").select("blob", "place", "copies", needed.alias("rule_versions"))
+
+
+def _pending_texts(blobs: DataFrame, needs: DataFrame) -> DataFrame:
+    """One ``text`` of each blob that needs a scan, with the ``rule_versions`` that it needs.
+
+    Most blobs occur once and need the same: every rule on a first run, one that was edited, or none.
+    These are scanned where they lie, so that only the texts of the exceptions are shuffled.
+    """
+    commonest = needs.groupBy("rule_versions").count().orderBy(F.desc("count")).first()
+    usual = F.lit(commonest.rule_versions if commonest else []).cast("array<string>")
+    is_unseen = F.size("rule_versions") > 0
+    doubtful, ordinary = sift(blobs, needs.where((F.col("rule_versions") != usual) | (F.col("copies") > 1)), "blob")
+    unseen = needs.where(is_unseen).drop("copies")
+    chosen, _ = sift(doubtful, unseen, "place")
+    fetched = chosen.join(unseen, ["blob", "place"]).dropDuplicates(["blob", "place"])
+    return fetched.unionByName(ordinary.withColumn("rule_versions", usual).where(is_unseen))
 
 
 def _scan(pending: DataFrame, rules: Sequence[SecretRule]) -> DataFrame:

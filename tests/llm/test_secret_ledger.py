@@ -56,6 +56,20 @@ def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, tmp_path)
     assert scan(history, [longer, capitals]) == ({("a", 3): [("code", 0, 3), ("pin", 4, 9)]}, 9)
 
 
+def test_each_pair_is_scanned_once_whatever_most_blobs_need(spark, tmp_path):
+    ledger, scanned = str(tmp_path), set()
+    sevens, nines = SecretRule("seven", "7+"), SecretRule("nine", "9+")
+    for distinct, rules in [(300, [sevens]), (340, [sevens]), (400, [sevens, nines]), (2000, [sevens, nines])]:
+        texts = [str(number) for number in [*range(distinct), *range(0, distinct, 3)]]
+        with settings(spark, NO_BROADCASTS):
+            found = by_id(scan_secrets(documents(spark, texts), rules, ledger_dir=ledger))
+        expected = [{(rule.kind, *span) for rule in rules for span in rule.spans_in(text)} for text in texts]
+        assert [set(map(tuple, row.secrets)) for row in found] == expected
+        scanned |= {(hashlib.sha256(text.encode()).digest(), rule.version) for text in texts for rule in rules}
+        entries = read_ledger(spark, ledger).select("blob", F.explode("rule_versions")).collect()
+        assert sorted(map(tuple, entries)) == sorted(scanned)
+
+
 def test_redaction_masks_overlaps_once_and_leaves_nothing_to_find(spark):
     texts = [f'😀 token = "{HEX}" and {ACCESS}', f"{HEX}{ACCESS} end", "clean", None]
     scanned = scan_secrets(documents(spark, texts), keep=["doc_id", "text"])
