@@ -93,5 +93,18 @@ def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
         SharedPath(spark, path).remove()
 
 
+@contextmanager
+def safeguarded(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+    """As ``staged``, for rows whose source the block may destroy: if it fails, they stay."""
+    path = _new_scratch_path(spark)
+    rows.write.parquet(path)
+    try:
+        yield spark.read.schema(rows.schema).parquet(path)
+    except BaseException as error:
+        error.add_note(f"The rows that were being stored are kept, complete, in {path}")
+        raise
+    SharedPath(spark, path).remove()
+
+
 def _new_scratch_path(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/scratch/{uuid.uuid4().hex}"

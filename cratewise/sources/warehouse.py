@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cratewise.functions.columns import quoted
 from cratewise.session import run_together
-from cratewise.sources.folders import SharedPath, shared_folder, staged
+from cratewise.sources.folders import SharedPath, safeguarded, shared_folder
 
 DEFAULT_NAMESPACE = "cratewise"
 
@@ -71,7 +71,8 @@ class Warehouse:
         """Make ``rows`` the whole content of a named table, whoever made it, and return the table.
 
         If there is earlier content, the rows are staged first. So they may read the table itself,
-        and a failure to compute them loses nothing. A stop during the final copy needs a rerun.
+        and a failure to compute them loses nothing. If the final copy fails, the table is incomplete
+        until a rerun; the staged rows then stay, and the error says where.
         """
         if not self.holds(name):
             return self._overwrite(name, rows)
@@ -81,7 +82,7 @@ class Warehouse:
         self, rows: DataFrame, parts: Mapping[str, Callable[[DataFrame], DataFrame]]
     ) -> dict[str, DataFrame]:
         """Compute ``rows`` once, and replace each named table with its part of them."""
-        with staged(self.spark, rows) as complete:
+        with safeguarded(self.spark, rows) as complete:
             writes = (partial(self._overwrite, name, part(complete)) for name, part in parts.items())
             return dict(zip(parts, run_together(self.spark, *writes)))
 

@@ -52,6 +52,14 @@ def test_a_failed_write_leaves_the_earlier_content(spark, warehouse, tmp_path):
     assert tuples(warehouse.read("numbers")) == [(0,)]
 
 
+def test_rows_made_from_the_table_itself_outlive_a_failed_final_copy(spark, warehouse):
+    doubled = warehouse.replace("numbers", spark.range(3)).selectExpr("id * 2 AS id")
+    with pytest.raises(PySparkException) as failure:
+        warehouse.replace_from(doubled, {"numbers": failing})
+    kept = spark.read.parquet(failure.value.__notes__[-1].partition(" in ")[2])
+    assert tuples(warehouse.replace("numbers", kept)) == [(0,), (2,), (4,)]
+
+
 @pytest.mark.parametrize("earlier", ["managed", "external", "forgotten"])
 def test_three_reruns_over_another_programs_table_leave_one_copy(spark, warehouse, namespace, tmp_path, earlier):
     elsewhere = {"path": str(tmp_path / "elsewhere")} if earlier == "external" else {}
