@@ -8,7 +8,7 @@ from cratewise.session import build_session
 from cratewise.sources.dataset import Dataset
 from cratewise.sources.warehouse import Warehouse
 from tests.awkward_tables import CONFIGURATION, awkward_tables
-from tests.support import sample_folder, write_tables
+from tests.support import sample_folder, tuples, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -61,3 +61,9 @@ def data_folder(tmp_path_factory):
         return write_tables(tmp_path_factory.mktemp("tables"), {**CONFIGURATION, **tables})
 
     return make
+
+
+@pytest.fixture
+def run(spark, data_folder):
+    """Gives a job's sorted rows over the given tables."""
+    return lambda job, tables: tuples(job(spark, data_folder(**tables)))

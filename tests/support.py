@@ -5,6 +5,7 @@ import os
 import shutil
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from datetime import date, timedelta
 from pathlib import Path
 
 import duckdb
@@ -26,6 +27,11 @@ def sample_folder(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], scale))
 
 
+def day(number: int) -> date:
+    """The days of 2026, from 1."""
+    return date(2025, 12, 31) + timedelta(days=number)
+
+
 def write_table(path: Path, table: str, records: Iterable[Mapping[str, object]]) -> None:
     """Write records as one Parquet file with a table's schema; absent columns are null."""
     path.parent.mkdir(parents=True, exist_ok=True)

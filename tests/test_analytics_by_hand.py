@@ -1,7 +1,7 @@
 """KPIs, promotions, forecasts and course reports on a few rows, worked out by hand."""
 
 import json
-from datetime import date, timedelta
+from datetime import date
 
 import pytest
 
@@ -14,13 +14,7 @@ from cratewise.plans.kpis.regional import kpi_active_outlets, margin_report
 from cratewise.plans.promotions import effects
 from cratewise.sources.schemas import CENTERS, DOCUMENTS, PROMOTIONS, PURCHASES, SALES, TOGGLES
 from tests.awkward_tables import NAN, records
-from tests.support import tuples
-
-
-def day(number):
-    """The days of 2026, from 1."""
-    return date(2025, 12, 31) + timedelta(days=number)
-
+from tests.support import day
 
 PROMOTED = {
     PROMOTIONS: records(
@@ -58,11 +52,6 @@ COURSES = {
 }
 
 
-@pytest.fixture
-def run(spark, data_folder):
-    return lambda job, tables: tuples(job(spark, data_folder(**tables)))
-
-
 def test_fill_rates_are_weighted_by_orders(run):
     sales = records(
         "dc_id sale_date orders_delivered fill_rate_pct",
