@@ -11,6 +11,13 @@ import numpy as np
 from cratewise.llm.ragged import offsets_of, spans, sums_of
 
 
+class Expectation(NamedTuple):
+    """The expected use of every parameter, flattened, and the log10 probability of all the sequences."""
+
+    counts: np.ndarray
+    log10_likelihood: float
+
+
 class HiddenMarkov(NamedTuple):
     """Probabilities, or expected counts: by state, by state and next state, by symbol and state."""
 
@@ -24,12 +31,13 @@ class HiddenMarkov(NamedTuple):
         scales = self._forward(self.emissions.take(stepwise, axis=0), bounds)
         return sums_of(np.log10(scales)[places], lengths)
 
-    def expected_counts(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """Baum-Welch's expected use of every parameter, flattened, over sequences that are not empty."""
+    def expectation(self, symbols: np.ndarray, lengths: np.ndarray) -> Expectation:
+        """Baum-Welch's expectation step, over sequences that are not empty."""
         stepwise, _, bounds = _by_step(symbols, lengths)
         emitted = self.emissions.take(stepwise, axis=0)
         posteriors = emitted.copy()
-        emitted /= self._forward(posteriors, bounds)[:, None]
+        scales = self._forward(posteriors, bounds)
+        emitted /= scales[:, None]
         moves, backwards = np.zeros(self.transitions.shape), np.ascontiguousarray(self.transitions.T)
         for step in range(len(bounds) - 2, 0, -1):
             ahead = emitted[bounds[step] : bounds[step + 1]]
@@ -39,10 +47,11 @@ class HiddenMarkov(NamedTuple):
             posteriors[before] *= future
             emitted[before] *= future
         uses = np.column_stack([np.bincount(stepwise, state, len(self.emissions)) for state in posteriors.T])
-        return np.concatenate([posteriors[: bounds[1]].sum(axis=0), (moves * self.transitions).ravel(), uses.ravel()])
+        counts = [posteriors[: bounds[1]].sum(axis=0), (moves * self.transitions).ravel(), uses.ravel()]
+        return Expectation(np.concatenate(counts), np.log10(scales).sum(dtype=float))
 
     def reestimated(self, counts: np.ndarray, prior: np.ndarray) -> "HiddenMarkov":
-        """The model that summed ``expected_counts`` give, with ``prior`` counts of each symbol added."""
+        """The model that summed expected ``counts`` give, with ``prior`` counts of each symbol added."""
         states = len(self.initial)
         initial, moves, uses = np.split(counts.reshape(-1, states), [1, 1 + states])
         initial, moves, uses = initial[0] + 1, moves + 1 / states, uses + prior[:, None]

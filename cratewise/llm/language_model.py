@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cratewise.llm.batches import MEGABYTE, annotate, kept_columns, slices, whole_text
-from cratewise.llm.hidden_markov import HiddenMarkov, random_model
+from cratewise.llm.hidden_markov import Expectation, HiddenMarkov, random_model
 from cratewise.llm.ragged import binaries_from, bytes_of, lists_from, offsets_of, sums_of
 from cratewise.llm.words import Words, hashes_of
 from cratewise.llm.workspace import workspace
@@ -53,7 +53,10 @@ class Lexicon(NamedTuple):
 
 
 class LanguageModel(NamedTuple):
-    """A trained model. ``vocabulary`` has every training ``token`` with its ``count``."""
+    """A trained model. ``vocabulary`` has every training ``token`` with its ``count``.
+
+    ``fits`` has the mean log10 probability of a training symbol, as each pass found it.
+    """
 
     vocabulary: DataFrame
     train_tokens: int
@@ -61,6 +64,7 @@ class LanguageModel(NamedTuple):
     lexicon: Lexicon
     masses: np.ndarray
     chain: HiddenMarkov
+    fits: Sequence[float]
 
     def score(self, docs: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
         """Give every row the log10 probability of its whole text, as ``score``.
@@ -107,15 +111,20 @@ class LanguageModel(NamedTuple):
 
 
 def train_language_model(
-    docs: DataFrame, *, states: int = 12, passes: int = 3, lexicon_size: int = 1 << 17, seed: int = 0
+    docs: DataFrame, *, states: int = 12, tolerance: float = 0.005, lexicon_size: int = 1 << 17, seed: int = 0
 ) -> LanguageModel:
-    """Count all tokens of all texts, and run ``passes`` of Baum-Welch over all of them.
+    """Count all tokens of all texts, and run Baum-Welch over all of them until it converges.
+
+    That is when a pass has raised the log10 probability per token by less than ``tolerance``; the
+    default is about 1% of perplexity. The states start from a fit to 1,000 short texts, which only
+    breaks their symmetry. ``lexicon_size`` bounds the tokens that are collected and sent to tasks;
+    it changes no score.
 
-    The states start from a fit to 1,000 short texts, which only breaks their symmetry.
-    ``lexicon_size`` bounds the tokens that are collected and sent to tasks; it changes no score.
     A null text is empty, and a repeated row counts again. An empty table gives a model that
     knows no token.
     """
+    if not tolerance > 0:
+        raise ValueError(f"the tolerance must be positive, not {tolerance}")
     texts = docs.select(whole_text())
     with workspace(docs.sparkSession) as store:
         counted = texts.mapInArrow(_count_tokens, "token string, count long")
@@ -132,10 +141,12 @@ def train_language_model(
         # Sequences of like length advance together with the fewest steps.
         sequences = store(spelt.sortWithinPartitions(F.length("symbols")))
         prior = _PRIOR_TOKENS * masses / masses.sum()
-        chain = _seeded(random_model(states, prior, seed), sequences, prior)
-        for _ in range(passes):
-            chain = chain.reestimated(_expected_counts(sequences, chain), prior)
-    return LanguageModel(vocabulary, train_tokens, distinct_tokens, lexicon, masses, chain)
+        chain, fits = _seeded(random_model(states, prior, seed), sequences, prior), []
+        while len(fits) < 2 or fits[-1] - fits[-2] >= tolerance:
+            counts, log10_likelihood = _expectation(sequences, chain)
+            chain = chain.reestimated(counts, prior)
+            fits.append(log10_likelihood / max(train_tokens, 1))
+    return LanguageModel(vocabulary, train_tokens, distinct_tokens, lexicon, masses, chain, fits)
 
 
 def _tokenise(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -184,23 +195,24 @@ def _seeded(chain: HiddenMarkov, sequences: DataFrame, prior: np.ndarray) -> Hid
     short = sequences.where(F.length("symbols") <= 2 * _SEED_TEXT_TOKENS)
     sample = short.orderBy(F.xxhash64("symbols")).limit(_SEED_TEXTS).toArrow()["symbols"].combine_chunks()
     for _ in range(_SEED_ITERATIONS if len(sample) else 0):
-        chain = chain.reestimated(chain.expected_counts(*_unpacked(sample.unique())), prior)
+        chain = chain.reestimated(chain.expectation(*_unpacked(sample.unique())).counts, prior)
     return chain
 
 
-def _expected_counts(sequences: DataFrame, chain: HiddenMarkov) -> np.ndarray:
-    """One expectation step: each partition adds up its own counts, and a shuffle adds those up."""
-    size, single = sum(table.size for table in chain), HiddenMarkov(*(table.astype("f4") for table in chain))
+def _expectation(sequences: DataFrame, chain: HiddenMarkov) -> Expectation:
+    """One expectation step: each partition adds up its own counts and likelihood, and a shuffle adds those up."""
+    size, single = sum(table.size for table in chain) + 1, HiddenMarkov(*(table.astype("f4") for table in chain))
 
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(size)
+        sums = np.zeros(size)
         for part in slices(batches, MEGABYTE // 2):
-            counts += single.expected_counts(*_unpacked(part["symbols"]))
-        used = np.flatnonzero(counts)
-        yield pa.record_batch({"parameter": used, "count": counts[used]})
+            sums += np.append(*single.expectation(*_unpacked(part["symbols"])))
+        used = np.flatnonzero(sums)
+        yield pa.record_batch({"cell": used, "value": sums[used]})
 
-    totals = sequences.mapInArrow(expect, "parameter long, count double").groupBy("parameter").sum("count").toArrow()
-    return np.bincount(totals[0].to_numpy(), totals[1].to_numpy(), size)
+    totals = sequences.mapInArrow(expect, "cell long, value double").groupBy("cell").sum("value").toArrow()
+    sums = np.bincount(totals[0].to_numpy(), totals[1].to_numpy(), size)
+    return Expectation(sums[:-1], float(sums[-1]))
 
 
 def _unpacked(sequences: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -50,7 +50,9 @@ def test_the_recursions_equal_sums_over_all_paths():
             np.add.at(moves, (list(path[:-1]), list(path[1:])), probability / totals[-1])
             np.add.at(uses, (sequence, path), probability / totals[-1])
     assert chain.log10_likelihoods(*FLAT) == pytest.approx(np.log10(totals))
-    assert chain.expected_counts(*FLAT) == pytest.approx(np.concatenate([initial, moves.ravel(), uses.ravel()]))
+    counts, log10_likelihood = chain.expectation(*FLAT)
+    assert counts == pytest.approx(np.concatenate([initial, moves.ravel(), uses.ravel()]))
+    assert log10_likelihood == pytest.approx(np.log10(totals).sum())
 
 
 def test_the_states_beat_unigram_counts_on_held_out_documents(spark, sample_dir):
@@ -70,7 +72,7 @@ def test_scores_are_exact_and_see_word_order(spark):
     texts += [*ODD_TEXTS, *training[:5]]
     docs = with_clashes(documents(spark, texts), "score", "key", "token")
     with settings(spark, NO_BROADCASTS):
-        model = train_language_model(documents(spark, training), states=4, passes=2, lexicon_size=0)
+        model = train_language_model(documents(spark, training), states=4, lexicon_size=0)
         rows = by_id(model.score(docs.union(docs), keep=["doc_id", "score", "key"]))
     counts, chain = Counter(token for text in training for token in tokens_of(text)), model.chain
     for text, row, twin in zip(texts, rows[::2], rows[1::2], strict=True):
@@ -87,8 +89,19 @@ def test_scores_are_exact_and_see_word_order(spark):
     assert set(unseen) == {0, 1}
 
 
+def test_training_goes_on_until_a_pass_gains_too_little(spark):
+    # These texts are too long for the starting fit, so the passes have everything to learn.
+    docs = documents(spark, ["one two three " * (300 + number) for number in range(60)]).coalesce(1)
+    fits = train_language_model(docs, states=3, tolerance=0.001).fits
+    *early, last = np.diff(fits)
+    assert len(early) > 2 and min(early) >= 0.001 > last
+    assert fits[0] < -0.3 and fits[-1] > -0.05
+    with pytest.raises(ValueError, match="tolerance"):
+        train_language_model(docs, tolerance=0)
+
+
 def test_empty_tables(spark):
-    model = train_language_model(documents(spark, []), passes=1)
+    model = train_language_model(documents(spark, []))
     assert model.score(documents(spark, [])).isEmpty()
     [row] = model.score(documents(spark, ["two words"])).collect()
     assert (row.n_tokens, row.n_known, row.base_score) == (3, 0, 0) and -math.inf < row.score < 0
