@@ -156,9 +156,10 @@ def _pending_texts(blobs: DataFrame, needs: DataFrame) -> DataFrame:
     """
     commonest = needs.groupBy("rule_versions").count().orderBy(F.desc("count")).first()
     usual = F.lit(commonest.rule_versions if commonest else []).cast("array<string>")
+    exceptions = needs.where((F.col("rule_versions") != usual) | (F.col("copies") > 1))
     is_unseen = F.size("rule_versions") > 0
-    doubtful, ordinary = sift(blobs, needs.where((F.col("rule_versions") != usual) | (F.col("copies") > 1)), "blob")
-    unseen = needs.where(is_unseen).drop("copies")
+    doubtful, ordinary = sift(blobs, exceptions, "blob")
+    unseen, _ = sift(needs.where(is_unseen).drop("copies"), exceptions, "blob")
     chosen, _ = sift(doubtful, unseen, "place")
     fetched = chosen.join(unseen, ["blob", "place"]).dropDuplicates(["blob", "place"])
     return fetched.unionByName(ordinary.withColumn("rule_versions", usual).where(is_unseen))

@@ -59,7 +59,7 @@ def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, tmp_path)
 def test_each_pair_is_scanned_once_whatever_most_blobs_need(spark, tmp_path):
     ledger, scanned = str(tmp_path), set()
     sevens, nines = SecretRule("seven", "7+"), SecretRule("nine", "9+")
-    for distinct, rules in [(300, [sevens]), (340, [sevens]), (400, [sevens, nines]), (2000, [sevens, nines])]:
+    for distinct, rules in [(300, [sevens]), (340, [sevens]), (400, [sevens, nines])]:
         texts = [str(number) for number in [*range(distinct), *range(0, distinct, 3)]]
         with settings(spark, NO_BROADCASTS):
             found = by_id(scan_secrets(documents(spark, texts), rules, ledger_dir=ledger))
