@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from cratewise.llm.ragged import offsets_of, spans, sums_of
+from cratewise.llm.ragged import offsets_of, owners_of, spans
 
 
 class Expectation(NamedTuple):
@@ -26,14 +26,26 @@ class HiddenMarkov(NamedTuple):
     emissions: np.ndarray
 
     def log10_likelihoods(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """Each sequence's probability, summed over all state paths, at any length."""
-        stepwise, places, bounds = _by_step(symbols, lengths)
-        scales = self._forward(self.emissions.take(stepwise, axis=0), bounds)
-        return sums_of(np.log10(scales)[places], lengths)
+        """Each sequence's probability, summed over all state paths, at any length.
+
+        Only the latest beliefs are held, so many sequences can share the steps of the longest.
+        """
+        longest_first = np.argsort(-lengths, kind="stable")
+        starts, running = offsets_of(lengths)[longest_first], _running(lengths)
+        totals, ones = np.zeros(len(lengths)), np.ones_like(self.initial)
+        predicted = self.initial[None]
+        for step, width in enumerate(running.tolist()):
+            current = self.emissions.take(symbols[step:].take(starts[:width]), axis=0)
+            current *= predicted[:width]
+            scales = current.dot(ones)
+            totals[:width] += np.log10(scales)
+            current /= scales[:, None]
+            predicted = current.dot(self.transitions)
+        return totals[np.argsort(longest_first)]
 
     def expectation(self, symbols: np.ndarray, lengths: np.ndarray) -> Expectation:
         """Baum-Welch's expectation step, over sequences that are not empty."""
-        stepwise, _, bounds = _by_step(symbols, lengths)
+        stepwise, bounds = _by_step(symbols, lengths)
         emitted = self.emissions.take(stepwise, axis=0)
         posteriors = emitted.copy()
         scales = self._forward(posteriors, bounds)
@@ -84,11 +96,13 @@ def random_model(states: int, frequencies: np.ndarray, seed: int) -> HiddenMarko
     return HiddenMarkov(np.full(states, 1 / states), transitions, emissions / emissions.sum(axis=0))
 
 
-def _by_step(symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[int]]:
-    """The symbols by step and then by falling length, where each one went, and the steps' bounds."""
-    steps = spans(np.zeros_like(lengths), lengths)
-    bounds = offsets_of(np.bincount(steps))
-    places = bounds[steps] + np.repeat(np.argsort(np.argsort(-lengths, kind="stable")), lengths)
-    stepwise = np.empty(len(symbols), np.intp)
-    stepwise[places] = symbols
-    return stepwise, places, bounds.tolist()
+def _running(lengths: np.ndarray) -> np.ndarray:
+    """How many of the sequences have a symbol at each step."""
+    return len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
+
+
+def _by_step(symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, list[int]]:
+    """The symbols by step and then by falling length, and the steps' bounds."""
+    starts, running = offsets_of(lengths)[np.argsort(-lengths, kind="stable")], _running(lengths)
+    places = starts[spans(np.zeros_like(running), running)] + owners_of(running)
+    return symbols[places].astype(np.intp), offsets_of(running).tolist()

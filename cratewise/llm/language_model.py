@@ -79,19 +79,20 @@ class LanguageModel(NamedTuple):
         lexicon, chain, log_masses = self.lexicon, self.chain, np.log10(self.masses)
 
         def walk(texts: pa.Array) -> list:
-            distinct, codes, lengths = _tokenise(texts)
-            symbols, counts = lexicon.look_up(distinct)
+            listed, codes, lengths = _tokenise_in_parts(texts)
+            symbols, counts = lexicon.look_up(listed)
             rare = (counts == 0)[codes]
             return [
                 lengths,
                 chain.log10_likelihoods(symbols[codes], lengths) - sums_of(log_masses[symbols][codes], lengths),
                 sums_of(np.log10(counts + 1.0)[codes], lengths),
-                lists_from(distinct.take(codes[rare]), sums_of(rare, lengths)),
+                lists_from(listed.take(codes[rare]), sums_of(rare, lengths)),
             ]
 
         parts = "n_tokens long, symbol_score double, log_counts double, rare array<string>"
         rows = docs.select(F.struct(*kept_columns(keep, _RESULTS)).alias("row"), whole_text())
-        walked = annotate(rows, F.col("text"), walk, parts, ["row"], 2 * MEGABYTE)
+        # Each slice hashes the whole lexicon and takes the steps of its longest text, so slices are large.
+        walked = annotate(rows, F.col("text"), walk, parts, ["row"], 8 * MEGABYTE)
         walked = materialize(walked.withColumns({"key": F.monotonically_increasing_id(), "n_rare": F.size("rare")}))
         found = (
             walked.select("key", F.explode("rare").alias("token"))
@@ -132,10 +133,12 @@ def train_language_model(
         commonest = _commonest(vocabulary, max(lexicon_size, _OWN_SYMBOLS))
         lexicon = Lexicon(commonest["token"].combine_chunks(), commonest["count"].to_numpy())
         train_tokens, distinct_tokens, masses = _symbol_masses(vocabulary, lexicon)
+        # Only these tokens decide a symbol, and a short lexicon is much quicker to hash.
+        alphabet = Lexicon(lexicon.tokens[:_OWN_SYMBOLS], lexicon.counts[:_OWN_SYMBOLS])
 
         def spell(values: pa.Array) -> list:
             distinct, codes, lengths = _tokenise(values)
-            return [binaries_from(lexicon.look_up(distinct)[0][codes], lengths)]
+            return [binaries_from(alphabet.look_up(distinct)[0][codes], lengths)]
 
         spelt = annotate(texts, F.col("text"), spell, "symbols binary", (), 2 * MEGABYTE)
         # Sequences of like length advance together with the fewest steps.
@@ -156,6 +159,15 @@ def _tokenise(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return distinct, np.insert(words.codes, offsets_of(words.counts)[1:], len(distinct) - 1), words.counts + 1
 
 
+def _tokenise_in_parts(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """As ``_tokenise`` in less memory, but a token is listed once for each part that has it."""
+    parts = slices([pa.record_batch({"text": texts})])
+    listed, codes, lengths = zip(*(_tokenise(part["text"]) for part in parts))
+    for own_codes, first in zip(codes, offsets_of(list(map(len, listed)))):
+        own_codes += first
+    return pa.concat_arrays(listed), np.concatenate(codes), np.concatenate(lengths)
+
+
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         tallies = []

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 
 from cratewise.llm.hidden_markov import random_model
-from cratewise.llm.language_model import END, train_language_model
+from cratewise.llm.language_model import END, _tokenise_in_parts, train_language_model
 from cratewise.llm.queries import corpus_table, document_likelihoods
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, lowered_words, prose, with_clashes
 from tests.support import NO_BROADCASTS, settings
@@ -55,6 +55,23 @@ def test_the_recursions_equal_sums_over_all_paths():
     assert log10_likelihood == pytest.approx(np.log10(totals).sum())
 
 
+def test_a_likelihood_does_not_depend_on_the_sequences_beside_it():
+    chain, draws = random_model(6, np.ones(50), seed=1), np.random.default_rng(1)
+    lengths = np.array([3, 0, 4000, 1, 3, 700, 0])
+    sequences = [draws.integers(50, size=length) for length in lengths]
+    alone = [chain.log10_likelihoods(sequence, np.array([len(sequence)]))[0] for sequence in sequences]
+    assert chain.log10_likelihoods(np.concatenate(sequences), lengths) == pytest.approx(alone, rel=1e-12)
+    assert alone[1] == 0 and -math.inf < alone[2] < -4000
+
+
+def test_texts_tokenised_in_parts_keep_every_token():
+    texts = ["", *(f"Word{number} shared {'x' * 9000}{number} " * 10 for number in range(40)), ""]
+    listed, codes, lengths = _tokenise_in_parts(pa.array(texts))
+    assert listed.to_pylist().count("shared") > 2
+    assert listed.take(codes).to_pylist() == [token for text in texts for token in tokens_of(text)]
+    assert lengths.tolist() == [len(tokens_of(text)) for text in texts]
+
+
 def test_the_states_beat_unigram_counts_on_held_out_documents(spark, sample_dir):
     docs = corpus_table(spark, sample_dir, "documents")
     rows = document_likelihoods(spark, sample_dir).join(docs, "doc_id").collect()
