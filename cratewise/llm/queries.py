@@ -19,7 +19,7 @@ from cratewise.llm.piece_coding import encode_documents
 from cratewise.llm.piece_model import PieceModel, read_piece_model
 from cratewise.llm.quality_ranker import QualityModel, text_features, train_quality_model
 from cratewise.llm.rule_cascade import apply_quality_rules
-from cratewise.llm.secret_ledger import GENERIC_RULES, scan_secrets
+from cratewise.llm.secret_ledger import FORMAT_RULES, GENERIC_RULES, scan_secrets
 from cratewise.sources.folders import materialize
 
 # Mean weights of 5, 2 and 1: the heavy sources fade as training goes on, and the light ones grow.
@@ -107,8 +107,12 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str, *, ledger_dir: str | None = None) -> DataFrame:
-    """List each document's secrets as ``kind:start:end``, with counts and a digest of the generic kinds."""
-    scanned = scan_secrets(corpus_table(spark, data_dir, "documents"), ledger_dir=ledger_dir)
+    """List each document's secrets as ``kind:start:end``, with counts and a digest of the generic kinds.
+
+    A generic finding spans its whole match, so that of an assignment starts at the keyword.
+    """
+    rules = [*(rule._replace(whole_match=True) for rule in GENERIC_RULES), *FORMAT_RULES]
+    scanned = scan_secrets(corpus_table(spark, data_dir, "documents"), rules, ledger_dir=ledger_dir)
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))

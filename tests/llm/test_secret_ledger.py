@@ -12,8 +12,8 @@ from tests.support import NO_BROADCASTS, settings
 HEX, ACCESS = "0123456789abcdef" * 2, "AKIA" + "X" * 16
 LONG = prose(0, 300_000)
 EXPECTED = {
-    f'😀é token = "{HEX}"': "assign:12:44,hex:12:44",
-    "PassWd:abc.de apikey='abcde' API_KEY\" = 'a+b/c=d'": "assign:7:13,assign:41:48",
+    f'😀é token = "{HEX}"': "assign:3:44,hex:12:44",
+    "PassWd:abc.de apikey='abcde' API_KEY\" = 'a+b/c=d'": "assign:0:13,assign:29:48",
     "token=token: abcdefg": "",
     "ſecret=abcdefg": "",
     f"{ACCESS} {ACCESS[:-1]} {HEX[:24]} {HEX[:23]}": "access:0:20,hex:41:65",
@@ -36,6 +36,16 @@ def test_spans_counts_and_digest(spark, tmp_path):
         assert [row.n_assign, row.n_access, row.n_hex] == [generic.count(kind) for kind in ("assign", "access", "hex")]
 
 
+def test_an_assignment_is_reported_from_its_keyword_and_masked_from_its_value(spark, tmp_path):
+    docs, ledger = documents(spark, ["my password = abcdef, password = abcde"]), str(tmp_path / "ledger")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    [row] = secret_findings(spark, str(tmp_path), ledger_dir=ledger).collect()
+    assert (row.n_assign, row.spans, row.base_sha256) == (1, "assign:3:20", hashlib.sha256(b"assign:3:20").hexdigest())
+    scanned = scan_secrets(docs, ledger_dir=ledger, keep=["text"])
+    [[masked]] = scanned.select(redacted(F.col("text"), F.col("secrets"))).collect()
+    assert masked == "my password = [REDACTED], password = abcde"
+
+
 def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, tmp_path):
     ledger = str(tmp_path / "ledger")
     digits, longer = SecretRule("pin", "[0-9]{4}"), SecretRule("pin", "[0-9]{5}")
