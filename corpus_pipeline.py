@@ -11,7 +11,7 @@ from contextlib import ExitStack
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cratewise.llm.curriculum import plan_curriculum, training_order, with_training_step
+from cratewise.llm.curriculum import position_documents, training_order, with_training_step
 from cratewise.llm.jaccard_join import drop_near_duplicates
 from cratewise.llm.piece_coding import encode_documents
 from cratewise.llm.quality_ranker import text_features
@@ -54,7 +54,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Null is a source of its own, and a document without words is not taken.
     """
-    return training_order(plan_curriculum(docs, **PRODUCTION_MIX, keep=DOCUMENT_COLUMNS)).select(DOCUMENT_COLUMNS)
+    return training_order(position_documents(docs, **PRODUCTION_MIX, keep=DOCUMENT_COLUMNS)).select(DOCUMENT_COLUMNS)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -5,6 +5,9 @@ the end, and is linear in between. The schedule's integral decides the source's
 budget, and its running integral how many of these words are due by each time. A source offers its
 documents in a seeded order, epoch after epoch. Inverting the demand at a document's middle word
 gives its position in training, and one range sort on that interleaves all sources.
+
+``plan_curriculum`` does all of this, and tells each document its steps in the interleaved order.
+To put the documents themselves in that order, give ``position_documents`` to ``training_order``.
 """
 
 import math
@@ -50,6 +53,38 @@ def plan_curriculum(
     max_epochs: float = 2.0,
     seed: int = 0,
     keep: Sequence[str] = ("doc_id",),
+) -> DataFrame:
+    """Interleave the uses of all documents, and give each document its ``steps`` in that order.
+
+    Steps count from 0 without gaps, as in ``training_order``; a document that is not taken has
+    none. The arguments, the rows and the other columns are those of ``position_documents``.
+    """
+    positioned = position_documents(
+        docs.select("doc_id", "source", "text", F.struct(*kept_columns(keep, [*_RESULTS, "steps"])).alias("row")),
+        schedules,
+        budget_share=budget_share,
+        max_epochs=max_epochs,
+        seed=seed,
+        keep=["doc_id", "source", "row"],
+    )
+    # Ids may repeat or be null, so a stored number is what leads from a use back to its row.
+    plan = materialize(positioned.withColumn("number", F.monotonically_increasing_id()))
+    order = training_order(plan.select("number", "doc_id", "source", "size", "positions"))
+    uses = with_training_step(materialize(order))
+    served = uses.groupBy("number").agg(F.sum("size").alias("taken"), F.collect_list("step").alias("steps"))
+    planned = plan.drop("taken").join(served, "number", "left")
+    totals = {"taken": F.zeroifnull("taken"), "steps": F.sort_array(F.coalesce("steps", F.array()))}
+    return planned.withColumns(totals).select("row.*", *_RESULTS, "steps")
+
+
+def position_documents(
+    docs: DataFrame,
+    schedules: Schedules,
+    *,
+    budget_share: float = 1.0,
+    max_epochs: float = 2.0,
+    seed: int = 0,
+    keep: Sequence[str] = ("doc_id",),
 ) -> DataFrame:
     """Decide how often and when to train on each document, which also needs a ``source``.
 
@@ -89,10 +124,14 @@ def plan_curriculum(
 def training_order(plan: DataFrame) -> DataFrame:
     """One row for each use of a document, with its ``epoch`` from 0, range-sorted by ``position``.
 
-    Equal positions go by ``doc_id``. Written out, the files follow each other in training order.
+    Equal positions go by ``doc_id``, and then by ``source`` if the plan has it. Written out, the
+    files follow each other in training order.
     """
     columns = kept_columns(plan.columns, ["positions", "epoch", "position"])
-    return plan.select(*columns, F.posexplode("positions").alias("epoch", "position")).orderBy("position", "doc_id")
+    ties = ["doc_id", "source"] if "source" in plan.columns else ["doc_id"]
+    uses = plan.select(*columns, F.posexplode("positions").alias("epoch", "position"))
+    # The alias hides the files of a stored plan, whose order ``with_training_step`` would take for this one.
+    return uses.alias("uses").orderBy("position", *ties)
 
 
 def with_training_step(stored: DataFrame) -> DataFrame:

@@ -89,10 +89,18 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say how many words of each document the production mix takes, and when first and last."""
+    """Say how many words of each document the production mix takes, and when first and last.
+
+    A position is a time on the schedules, and a step a place in the order that interleaves all sources.
+    """
     plan = plan_curriculum(corpus_table(spark, data_dir, "documents"), **PRODUCTION_MIX)
-    ends = {"first_position": F.array_min("positions"), "last_position": F.array_max("positions")}
-    return plan.withColumns(ends).drop("positions")
+    ends = {
+        "first_position": F.array_min("positions"),
+        "last_position": F.array_max("positions"),
+        "first_step": F.array_min("steps"),
+        "last_step": F.array_max("steps"),
+    }
+    return plan.withColumns(ends).drop("positions", "steps")
 
 
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

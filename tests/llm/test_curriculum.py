@@ -11,9 +11,9 @@ from cratewise.llm.curriculum import (
     training_order,
     with_training_step,
 )
-from cratewise.llm.queries import PRODUCTION_MIX
+from cratewise.llm.queries import PRODUCTION_MIX, source_mix
 from tests.llm.corpora import ODD_TEXTS, by_id, with_clashes, words_of
-from tests.support import NO_BROADCASTS, executed_plan, settings
+from tests.support import MANY_PARTITIONS, NO_BROADCASTS, executed_plan, settings
 
 
 def corpus(spark, sizes):
@@ -48,6 +48,28 @@ def test_every_prefix_of_the_order_meets_the_integral_of_each_schedule(spark):
         served[use.source] += use.size
 
 
+def test_the_mix_interleaves_the_uses_of_all_sources_in_one_order(spark, tmp_path):
+    docs = corpus(spark, {"a": [3, 4] * 10, "b": [0, 5] * 10, None: [2] * 90})
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    with settings(spark, MANY_PARTITIONS):
+        rows = source_mix(spark, str(tmp_path)).collect()
+    taken = [row for row in rows if row.taken]
+    uses = {(row[f"{end}_position"], row.doc_id, row[f"{end}_step"]) for row in taken for end in ("first", "last")}
+    assert [step for *_, step in sorted(uses)] == list(range(len(uses)))
+    assert len(rows) == 130 > len(taken) and len(uses) > len(taken)
+    assert all(row.taken == row.size * len({row.first_step, row.last_step} - {None}) for row in rows)
+
+
+def test_rows_that_share_an_id_get_their_own_steps_of_the_training_order(spark):
+    docs = spark.createDataFrame([(None, source, "w") for source in "bbaa"], "doc_id long, source string, text string")
+    mix = {"schedules": schedules_in_turn([(1,)]), "budget_share": 1.5, "keep": ["doc_id", "source", "number", "steps"]}
+    docs = with_clashes(docs, "number", "steps")
+    plan = plan_curriculum(docs, **mix)
+    planned = sorted((row.source, row.steps) for row in plan.collect())
+    assert planned == [("a", [0, 4]), ("a", [2]), ("b", [1, 5]), ("b", [3])]
+    assert [use.source for use in by_id(with_training_step(training_order(plan)))] == list("ababab")
+
+
 def test_the_order_survives_files_that_are_read_largest_first(spark, tmp_path):
     uneven = spark.range(0, 400, 1, 4).where("id % 100 < id DIV 5 + 3")
     uneven.write.parquet(str(tmp_path / "ordered"))
