@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cratewise.functions.dates import Period
 from cratewise.functions.numbers import nan_to_null, sum_money
+from cratewise.operators.aggregates import count_tables
 from cratewise.operators.rows import stack_tables
 from cratewise.plans.cleaning import repairs
 from cratewise.plans.cleaning.tables import store_split
@@ -79,14 +80,21 @@ def trusted_star_rebuild(
         PURCHASES: (repairs.assess_purchases(data.purchases, centers, config), repairs.purchase_repairs(config)),
         PROMOTIONS: (repairs.assess_promotions(data.promotions), {}),
     }
-    splits = (partial(store_split, warehouse, n, _QUARANTINES[n], data.table(n), *own) for n, own in assessed.items())
-    quarantined = {name: rejected.count() for name, (_, rejected) in zip(assessed, run_together(spark, *splits))}
+    run_together(spark, *(partial(store_split, warehouse, n, _QUARANTINES[n], *own) for n, own in assessed.items()))
+
+    # One read of each stored table serves both the check and the report.
+    after = _measure({name: warehouse.read(name) for name in RAW_STAR_TABLES})
+    received = {CENTERS: data.centers, **{name: data.table(name) for name in assessed}}
+    rejected = {name: warehouse.read(name) for name in _QUARANTINES.values()}
+    counts = dict(count_tables(received | rejected).collect())
+    quarantined = {name: counts[quarantine] for name, quarantine in _QUARANTINES.items()}
+    for name in received:
+        _check_rows(name, after[name][0], counts[name] - quarantined.get(name, 0))
+
     warehouse.replace(KPIS, daily_rollup(warehouse.read(SALES), centers, config.region_names, period))
+    after |= _measure({KPIS: warehouse.read(KPIS)})
+    _check_rows(KPIS, after[KPIS][0], len(config.region_names) * period.days)
 
-    after = _measure({name: warehouse.read(name) for name in _CONTROL_COLUMNS})
-    for name, rows in {CENTERS: data.centers.count(), KPIS: len(config.region_names) * period.days}.items():
-        if after[name][0] != rows:
-            raise RowCountMismatch(f"{name} has {after[name][0]} rows, but should have {rows}")
     records = []
     for name, (rows_after, total_after) in after.items():
         rows_before, total_before = before.get(name, (0, 0.0))
@@ -95,6 +103,11 @@ def trusted_star_rebuild(
     return local_table(spark, records, _REPORT)
 
 
+def _check_rows(name: str, stored: int, expected: int) -> None:
+    if stored != expected:
+        raise RowCountMismatch(f"{name} has {stored} rows, but should have {expected}")
+
+
 def _measure(tables: Mapping[str, DataFrame]) -> dict[str, tuple[int, float]]:
     """Each table's number of rows and the sum of its control column."""
     totals = {

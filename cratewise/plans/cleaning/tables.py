@@ -39,7 +39,8 @@ def clean_daily_sales(
     data = Dataset(spark, data_dir)
     assessed = assess_sales(data.sales, data.centers)
     names = ("clean_daily_sales", "quarantine_daily_sales")
-    parts = store_split(Warehouse(spark, namespace), *names, data.sales, assessed, sales_repairs())
+    parts = store_split(Warehouse(spark, namespace), *names, assessed, sales_repairs())
+    _check_split(data.sales, dict(zip(names, parts)))
     return union_all(parts).select("row_id", "dc_id", "sale_date", "status")
 
 
@@ -51,7 +52,8 @@ def clean_pos_activity(
     assessed = assess_purchases(data.purchases, data.centers, data.config)
     repairs, warehouse = purchase_repairs(data.config), Warehouse(spark, namespace)
     names = ("clean_pos_activity", "quarantine_pos_activity")
-    clean, quarantine = store_split(warehouse, *names, data.purchases, assessed, repairs)
+    clean, quarantine = store_split(warehouse, *names, assessed, repairs)
+    _check_split(data.purchases, dict(zip(names, (clean, quarantine))))
     return clean.unionByName(quarantine.withColumns(repairs)).select("row_id", *repairs, "status")
 
 
@@ -59,20 +61,20 @@ def store_split(
     warehouse: Warehouse,
     clean_name: str,
     quarantine_name: str,
-    received: DataFrame,
     assessed: DataFrame,
     repairs: Mapping[str, Column],
 ) -> tuple[DataFrame, DataFrame]:
-    """Store the ``ok`` rows repaired and all others as received, and read both back with a status.
-
-    It is an error if the two stored tables together do not have as many rows as were received.
-    """
+    """Store the ``ok`` rows repaired and all others as received, and read both back with a status."""
     is_ok = F.col("status") == OK
     stored = warehouse.replace_from(
         update_where(assessed, is_ok, repairs),
         {clean_name: lambda rows: rows.where(is_ok).drop("status"), quarantine_name: lambda rows: rows.where(~is_ok)},
     )
+    return stored[clean_name].withColumn("status", F.lit(OK)), stored[quarantine_name]
+
+
+def _check_split(received: DataFrame, stored: Mapping[str, DataFrame]) -> None:
+    """Fail unless the stored tables together have as many rows as were received."""
     counts = dict(count_tables({"received": received, **stored}).collect())
-    if counts[clean_name] + counts[quarantine_name] != counts["received"]:
+    if sum(counts[name] for name in stored) != counts["received"]:
         raise RowCountMismatch(f"the rows do not add up: {counts}")
-    return stored[clean_name].withColumn("status", F.lit(OK)), stored[quarantine_name]

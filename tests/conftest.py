@@ -3,12 +3,13 @@
 import uuid
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from cratewise.session import build_session
 from cratewise.sources.dataset import Dataset
 from cratewise.sources.warehouse import Warehouse
 from tests.awkward_tables import CONFIGURATION, awkward_tables
-from tests.support import sample_folder, tuples, write_tables
+from tests.support import sample_folder, scanned_tables, tuples, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -67,3 +68,24 @@ def data_folder(tmp_path_factory):
 def run(spark, data_folder):
     """Gives a job's sorted rows over the given tables."""
     return lambda job, tables: tuples(job(spark, data_folder(**tables)))
+
+
+@pytest.fixture
+def scans(spark, monkeypatch):
+    """Gains the ``scanned_tables`` of all rows that are collected, counted or written."""
+    names = []
+
+    def record(owner, action, rows_of):
+        run_action = getattr(owner, action)
+
+        def recording(self, *arguments, **options):
+            names.extend(scanned_tables(rows_of(self)))
+            return run_action(self, *arguments, **options)
+
+        monkeypatch.setattr(owner, action, recording)
+
+    for action in ("collect", "count"):
+        record(type(spark.range(0)), action, lambda rows: rows)
+    for action in ("parquet", "saveAsTable"):
+        record(DataFrameWriter, action, lambda writer: writer._df)
+    return names

@@ -97,6 +97,14 @@ def executed_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def scanned_tables(result: DataFrame) -> list[str]:
+    """The name of the file or folder behind each of the plan's scans, other than those of cached rows."""
+    plan = result.select("*")._jdf.queryExecution().optimizedPlan().collectLeaves()
+    leaves = (plan.apply(number) for number in range(plan.size()))
+    files = (leaf.relation().location() for leaf in leaves if leaf.nodeName() == "LogicalRelation")
+    return [index.rootPaths().head().getName() for index in files]
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

@@ -8,9 +8,11 @@ from pyspark.errors import PySparkException
 from cratewise.functions.dates import Period
 from cratewise.operators.parity import compare_tables
 from cratewise.plans.cleaning.rebuild import trusted_star_rebuild
+from cratewise.plans.cleaning.tables import clean_daily_sales, clean_pos_activity
 from cratewise.plans.quality.audits import dq_stored_kpis, migration_parity
 from cratewise.sources.dataset import Dataset
 from cratewise.sources.schemas import CENTERS, KPIS, PROMOTIONS, PURCHASES, RAW_STAR_TABLES, SALES
+from cratewise.sources.warehouse import RowCountMismatch, Warehouse
 from tests.awkward_tables import NAN, records
 from tests.support import data_files, rows_in, tuples
 
@@ -106,3 +108,35 @@ def test_a_namespace_of_managed_tables_is_rebuilt_in_place(spark, data_folder, n
     assert tuples(reasons) == [(1, "inverted_period"), (2, "impossible_discount")]
     with pytest.raises(ValueError, match="from itself"):
         rebuild(f"namespace:{namespace}")
+
+
+def test_a_rebuild_reads_each_stored_table_back_once(spark, awkward_dir, namespace, scans):
+    trusted_star_rebuild(spark, awkward_dir, namespace=namespace)
+    quarantines = ("quarantine_daily_sales", "quarantine_pos_activity", "quarantine_trade_promos")
+    assert {scans.count(name) for name in (PURCHASES, PROMOTIONS, KPIS, *quarantines)} == {1}
+    # The sales are also what the KPIs are computed from.
+    assert scans.count(SALES) == 2
+
+
+def test_empty_tables_are_rebuilt_as_empty_tables(spark, empty_dir, namespace):
+    report = trusted_star_rebuild(spark, empty_dir, namespace=namespace, period=Period(DAYS[0], DAYS[1]))
+    assert tuples(report) == sorted([(KPIS, 0, 6, 0, 0, 0), *((name, 0, 0, 0, 0, 0) for name in RAW_STAR_TABLES)])
+
+
+@pytest.mark.parametrize(
+    "job, emptied",
+    [
+        *((trusted_star_rebuild, name) for name in (CENTERS, SALES, "quarantine_pos_activity", KPIS)),
+        (clean_daily_sales, "quarantine_daily_sales"),
+        (clean_pos_activity, "clean_pos_activity"),
+    ],
+)
+def test_rows_that_are_lost_in_storing_fail_the_job(spark, awkward_dir, namespace, monkeypatch, job, emptied):
+    def losing_rows(warehouse, name, rows):
+        return overwrite(warehouse, name, rows.limit(0) if name == emptied else rows)
+
+    overwrite = Warehouse._overwrite
+    monkeypatch.setattr(Warehouse, "_overwrite", losing_rows)
+    with pytest.raises(RowCountMismatch):
+        job(spark, awkward_dir, namespace=namespace)
+    assert Warehouse(spark, namespace).holds(KPIS) == (emptied == KPIS)
