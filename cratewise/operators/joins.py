@@ -39,7 +39,8 @@ def lookup_join(
         lookup = materialize(lookup)
     if is_small(lookup):
         return _join_on(facts, F.broadcast(lookup), keys, how, nulls_match)
-    hot = hot_keys(facts, keys)
+    # A hash of the key itself cannot split a key's rows, so then hot keys are not worth a scan.
+    hot = {} if set(spread_by) <= set(keys) else hot_keys(facts, keys)
     if not hot:
         return _join_on(facts, lookup, keys, how, nulls_match)
 

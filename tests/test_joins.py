@@ -53,6 +53,15 @@ def test_a_salted_join_spreads_hot_keys_and_can_match_nulls(skewed, lookup):
     assert joined.where("key IS NULL AND label = -2").count() == ROWS / 6
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_join_on_the_spreading_column_scans_the_facts_once(spark, skewed, lookup, tmp_path, scans, how):
+    skewed.write.parquet(str(tmp_path / "facts"))
+    facts = spark.read.parquet(str(tmp_path / "facts"))
+    joined = lookup_join(facts, lookup, ["key"], how, spread_by=["key"])
+    assert tuples(joined) == tuples(skewed.join(lookup, "key", how).select(joined.columns))
+    assert scans == ["facts"]
+
+
 def test_a_lookup_is_broadcast_only_within_the_limit(spark, lookup):
     facts = spark.range(10**6).selectExpr("id AS row_id", "id AS key")
     assert "BroadcastHashJoin" in executed_plan(lookup_join(facts, lookup, ["key"]))
