@@ -65,11 +65,12 @@ def store_split(
     repairs: Mapping[str, Column],
 ) -> tuple[DataFrame, DataFrame]:
     """Store the ``ok`` rows repaired and all others as received, and read both back with a status."""
-    is_ok = F.col("status") == OK
-    stored = warehouse.replace_from(
-        update_where(assessed, is_ok, repairs),
-        {clean_name: lambda rows: rows.where(is_ok).drop("status"), quarantine_name: lambda rows: rows.where(~is_ok)},
-    )
+    flagged, is_ok = assessed.withColumn("is_ok", F.col("status") == OK), F.col("is_ok")
+    parts = {
+        clean_name: lambda rows: rows.where(is_ok).drop("is_ok", "status"),
+        quarantine_name: lambda rows: rows.where(~is_ok).drop("is_ok"),
+    }
+    stored = warehouse.replace_from(update_where(flagged, is_ok, repairs), parts, split_by="is_ok")
     return stored[clean_name].withColumn("status", F.lit(OK)), stored[quarantine_name]
 
 

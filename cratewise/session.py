@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
@@ -35,6 +35,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def with_setting(rows: DataFrame, key: str, value: str) -> DataFrame:
+    """The same rows in a copy of their session, with a setting that other threads' queries do not see."""
+    spark = rows.sparkSession
+    session = spark._jsparkSession.cloneSession()
+    session.conf().set(key, value)
+    datasets = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
+    return DataFrame(datasets.ofRows(session, rows._jdf.logicalPlan()), spark)
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
     """Run independent steps at once, so that one's small stages do not leave the cluster idle.
 

@@ -7,6 +7,11 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cratewise.session import with_setting
+
+# A task sorts the rows that it writes by partition, unless it may keep a file open for each.
+_OPEN_FILES_PER_TASK = ("spark.sql.maxConcurrentOutputFileWriters", "4")
+
 
 class SharedPath:
     """A path on any file system that the session's Hadoop configuration can reach."""
@@ -94,10 +99,14 @@ def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def safeguarded(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
-    """As ``staged``, for rows whose source the block may destroy: if it fails, they stay."""
+def safeguarded(spark: SparkSession, rows: DataFrame, split_by: str | None = None) -> Iterator[DataFrame]:
+    """As ``staged``, for rows whose source the block may destroy: if it fails, they stay.
+
+    Each value of the flag column ``split_by`` gets its own files, so a filter on it reads no others.
+    """
     path = _new_scratch_path(spark)
-    rows.write.parquet(path)
+    writer = with_setting(rows, *_OPEN_FILES_PER_TASK).write.partitionBy(split_by) if split_by else rows.write
+    writer.parquet(path)
     try:
         yield spark.read.schema(rows.schema).parquet(path)
     except BaseException as error:

@@ -79,10 +79,13 @@ class Warehouse:
         return self.replace_from(rows, {name: lambda complete: complete})[name]
 
     def replace_from(
-        self, rows: DataFrame, parts: Mapping[str, Callable[[DataFrame], DataFrame]]
+        self, rows: DataFrame, parts: Mapping[str, Callable[[DataFrame], DataFrame]], split_by: str | None = None
     ) -> dict[str, DataFrame]:
-        """Compute ``rows`` once, and replace each named table with its part of them."""
-        with safeguarded(self.spark, rows) as complete:
+        """Compute ``rows`` once, and replace each named table with its part of them.
+
+        Parts that filter on the flag column ``split_by`` read only their own rows.
+        """
+        with safeguarded(self.spark, rows, split_by) as complete:
             writes = (partial(self._overwrite, name, part(complete)) for name, part in parts.items())
             return dict(zip(parts, run_together(self.spark, *writes)))
 

@@ -7,6 +7,7 @@ from types import SimpleNamespace
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from cratewise.plans.cleaning.repairs import repair_centers
@@ -16,7 +17,7 @@ from cratewise.plans.loading.publish import publish_star_tables
 from cratewise.plans.loading.sales_store import SalesStore, merge_sales_load
 from cratewise.sources import configuration
 from cratewise.sources.dataset import Dataset, SchemaMismatch
-from cratewise.sources.folders import materialize, shared_folder, staged
+from cratewise.sources.folders import materialize, safeguarded, shared_folder, staged
 from cratewise.sources.incremental import AppendTable, MergeTable
 from cratewise.sources.schemas import AS_OF, DATE, LONG, SALES, SCHEMAS, struct_of
 from cratewise.sources.warehouse import Warehouse
@@ -89,6 +90,34 @@ def test_clean_tables_are_found_again_by_a_new_session(spark, awkward_dir, wareh
     assert sum(warehouse.read(name).count() for name in names) == received
 
 
+@pytest.mark.parametrize("job", [clean_daily_sales, clean_pos_activity])
+def test_a_clean_table_and_its_quarantine_read_only_their_own_rows(spark, awkward_dir, namespace, monkeypatch, job):
+    def measuring(warehouse, name, rows):
+        scanned = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+        kept = len(rows.collect())
+        sizes.append((scanned.metrics().apply("numOutputRows").value(), kept))
+        return overwrite(warehouse, name, rows)
+
+    overwrite, sizes = Warehouse._overwrite, []
+    monkeypatch.setattr(Warehouse, "_overwrite", measuring)
+    job(spark, awkward_dir, namespace=namespace)
+    assert len(sizes) == 2 and all(scanned == kept > 0 for scanned, kept in sizes)
+
+
+def test_staged_rows_are_split_without_a_sort_or_a_change_to_the_session(spark, monkeypatch):
+    def recording(writer, path):
+        open_files.append(int(writer._df._jdf.sparkSession().conf().get(setting)))
+        write(writer, path)
+
+    setting, write, open_files = "spark.sql.maxConcurrentOutputFileWriters", DataFrameWriter.parquet, []
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    rows = spark.range(0, 9, 1, 1).selectExpr("id DIV 2 AS id", "nullif(id % 3, 2) = 0 AS flag")
+    for some in (rows, rows.where("flag"), rows.limit(0)):
+        with safeguarded(spark, some, "flag") as complete:
+            assert_same_rows(complete, some)
+    assert min(open_files) > 3 and spark.conf.get(setting, None) is None
+
+
 def test_merges_touch_only_their_partitions_and_count_once(spark, warehouse, tmp_path):
     def open_table():
         return MergeTable(warehouse, "counts", str(tmp_path), COUNTS, "day")
