stream_activity_gate: screen each batch once

Symptom: Every batch was counted to fill its cache and then screened twice, once for each table, with a new scan and broadcast of the centers each time.
Evidence: On 0.08 GB in three batches the query ran 38 stages with 13 exchanges and 9 cache scans, scanned the centers 6 times and read 552 MB of cached batches.
Fix: The cache holds the screened batch and the first write fills it. Centers too many to broadcast are still checked after the cache, and a repeated batch is still evaluated so that its state is committed.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2097 -> 2107 s, shuffle 4.51 -> 4.51 GB, spill 0.00 -> 0.00 GB, read 9.52 -> 6.68 GB, longest task 36 -> 41 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 12252 -> 10909 s, shuffle 27.40 -> 27.37 GB, spill 0.00 -> 0.00 GB, read 58.49 -> 40.82 GB, longest task 104 -> 116 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 1 GB of input CPU 2149 -> 2315 s, shuffle 4.51 -> 4.50 GB, spill 0.00 -> 0.00 GB, read 9.23 -> 6.53 GB, longest task 37 -> 46 s, peak JVM execution memory of a task 42 -> 42 MB.

@@ -66,7 +66,7 @@ def mark_matches(facts: DataFrame, parents: DataFrame, key: str, flag: str) -> D
     parent instead. Those are normally few, so that the facts still need no shuffle.
     """
     known = parents.select(key).distinct()
-    if is_small(known):
+    if marks_in_one_pass(parents, key):
         listed, matched = known, F.col(flag).isNotNull()
     else:
         listed = facts.select(key).distinct().join(known, key, "left_anti")
@@ -75,6 +75,11 @@ def mark_matches(facts: DataFrame, parents: DataFrame, key: str, flag: str) -> D
     return marked.withColumn(flag, matched)
 
 
+def marks_in_one_pass(parents: DataFrame, key: str) -> bool:
+    """Whether ``mark_matches`` broadcasts these parents' keys, and so reads the facts only once."""
+    return is_small(parents.select(key).distinct())
+
+
 def lookup_with_default(
     facts: DataFrame, lookup: DataFrame, key: str, defaults: Mapping[str, object]
 ) -> DataFrame:

@@ -1,5 +1,7 @@
 """Streaming jobs over the outlets' purchases."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -7,6 +9,7 @@ from pyspark.sql.types import StructType
 from cratewise.functions.dates import month_label, month_start
 from cratewise.functions.numbers import sum_money
 from cratewise.operators.dedup import DIGEST, row_digest
+from cratewise.operators.joins import marks_in_one_pass
 from cratewise.plans import star
 from cratewise.plans.cleaning.repairs import OK, screen_purchases
 from cratewise.plans.promotions.matching import CELL, cell_totals, match_cells, purchase_cells
@@ -34,13 +37,18 @@ def stream_activity_gate(
     accepted = job.append_table("live_accepted_purchases", purchases.schema)
     with_status = StructType([*purchases.schema, *struct_of(status=TEXT)])
     quarantine = job.append_table("live_quarantined_purchases", with_status)
-    regions = job.data.config.region_names
+    screen = partial(screen_purchases, centers=job.data.centers, regions=job.data.config.region_names)
+    # Screening that takes several passes must follow the cache, or each pass would drop the resends anew.
+    screen_first = marks_in_one_pass(job.data.centers, "dc_id")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as arrived:
-            screened = screen_purchases(arrived, job.data.centers, regions)
-            accepted.append(screened.where(F.col("status") == OK), batch_id)
+        with cached(screen(batch) if screen_first else batch) as arrived:
+            screened = arrived if screen_first else screen(arrived)
+            is_new = accepted.append(screened.where(F.col("status") == OK), batch_id)
             quarantine.append(screened.where(F.col("status") != OK), batch_id)
+            if not is_new:
+                # A repeated batch may have nothing left to write, but only evaluating it commits the state.
+                arrived.count()
 
     digested = purchases.withColumns(row_digest(business_columns(PURCHASES)))
     job.run(digested.dropDuplicates(list(DIGEST)).drop(*DIGEST), handle)

@@ -110,10 +110,9 @@ class StreamJob:
 
 @contextmanager
 def cached(batch: DataFrame) -> Iterator[DataFrame]:
-    """Evaluate a batch once, for any number of writes."""
+    """Keep a batch for any number of writes, of which only the first evaluates it."""
     try:
-        batch.persist().count()
-        yield batch
+        yield batch.persist()
     finally:
         batch.unpersist()
 

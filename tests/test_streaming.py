@@ -6,6 +6,7 @@ from datetime import date, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import DataStreamWriter
 
 from cratewise.jobs import equivalent_sql
 from cratewise.session import run_together
@@ -14,7 +15,16 @@ from cratewise.sources.schemas import CENTERS, PROMOTIONS, PURCHASES, SALES, TOG
 from cratewise.streaming import alerts, courses, purchases, sales
 from cratewise.streaming.runner import StreamOptions
 from tests.awkward_tables import CONFIGURATION, awkward_tables, numbered, records
-from tests.support import assert_matches_sql, assert_same_rows, data_files, rows_in, tuples, write_table
+from tests.support import (
+    NO_BROADCASTS,
+    assert_matches_sql,
+    assert_same_rows,
+    data_files,
+    rows_in,
+    settings,
+    tuples,
+    write_table,
+)
 
 DAYS = [date(2026, 1, number) for number in range(1, 5)]
 STATIC = {
@@ -134,6 +144,42 @@ def test_resuming_neither_loses_nor_repeats_rows(
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+@pytest.mark.parametrize("limits", [{}, NO_BROADCASTS])
+def test_the_gate_reads_each_batch_and_its_centers_once(spark, awkward_dir, tmp_path, monkeypatch, scans, limits):
+    def recording(writer):
+        queries.append(start(writer))
+        return queries[-1]
+
+    job, rows, start, queries = purchases.stream_activity_gate, awkward_tables()[PURCHASES], DataStreamWriter.start, []
+    monkeypatch.setattr(DataStreamWriter, "start", recording)
+    for number, delivery in enumerate((rows[::2], [], rows)):
+        write_table(tmp_path / "inbox" / f"{number}.parquet", PURCHASES, delivery)
+    with settings(spark, limits):
+        result = job(spark, awkward_dir, options=options_in(tmp_path, batch_bytes=1))
+    assert_matches_sql(result, equivalent_sql(job), awkward_dir)
+    assert sum(progress.numInputRows for progress in queries[0].recentProgress) == len(rows[::2] + rows)
+    if not limits:
+        # Both writes find the status in the cached batch.
+        assert f"{CENTERS}.parquet" not in scans
+
+
+def test_the_gate_remembers_a_batch_that_both_tables_had_before_a_stop(spark, data_folder, tmp_path, monkeypatch):
+    def append_and_stop(table, rows, batch_id):
+        added = append(table, rows, batch_id)
+        if "quarantined" in table.name:
+            raise InterruptedError("stopped by the test")
+        return added
+
+    job, folder, append = purchases.stream_activity_gate, data_folder(**STATIC), AppendTable.append
+    write_table(tmp_path / "inbox" / "first.parquet", PURCHASES, ARRIVALS[PURCHASES][:2])
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="stopped by the test"):
+        patched.setattr(AppendTable, "append", append_and_stop)
+        job(spark, folder, options=options_in(tmp_path))
+    write_table(tmp_path / "inbox" / "resent.parquet", PURCHASES, ARRIVALS[PURCHASES])
+    result = job(spark, folder, options=options_in(tmp_path))
+    assert tuples(result) == [("2026-01", "ok", 2, 50), ("2026-01", "unknown_center", 1, 20)]
+
+
 def test_a_continuous_job_picks_up_files_until_it_is_stopped(spark, awkward_dir, tmp_path):
     job, inbox = purchases.stream_promo_attribution, tmp_path / "inbox"
     inbox.mkdir()
