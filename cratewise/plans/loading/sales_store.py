@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -43,7 +43,7 @@ class SalesStore:
 
     def merge(self, load: DataFrame, load_no: int) -> None:
         """Insert new keys, and replace a stored report whole if the load has a higher ``row_id``."""
-        stored = on_days_of(self.read(), load, "sale_date")
+        stored = self._current_on_days_of(load)
         standing = stored.select(*star.REPORT_KEY, F.col("row_id").alias("replaces"), "first_load")
         offered = star.latest_reports(load).join(standing, list(star.REPORT_KEY), "left")
         this_load = F.lit(load_no).cast("long")
@@ -58,6 +58,14 @@ class SalesStore:
             lambda: self.quarantine.append(undated),
         )
 
+    def _current_on_days_of(self, load: DataFrame) -> DataFrame:
+        """The current reports of a load's days. Unlike the view, this shares its shuffle with a join by key."""
+        # A key has at most one version for each load, which bounds the window.
+        replaced = F.collect_list("replaces").over(Window.partitionBy(*star.REPORT_KEY))
+        versions = on_days_of(self.versions.read(), load, "sale_date")
+        marked = versions.withColumn("is_replaced", F.array_contains(replaced, F.col("row_id")))
+        return marked.where("is_replaced IS NOT TRUE").drop("is_replaced", "replaces")
+
 
 def loaded_between(rows: DataFrame, since: date | None, before: date | None) -> DataFrame:
     """The rows that arrived from the start of one day until the start of another; None is open."""

@@ -22,7 +22,7 @@ from cratewise.sources.incremental import AppendTable, MergeTable
 from cratewise.sources.schemas import AS_OF, DATE, LONG, SALES, SCHEMAS, struct_of
 from cratewise.sources.warehouse import Warehouse
 from tests.awkward_tables import numbered, records
-from tests.support import assert_same_rows, data_files, forget, rows_in, tuples
+from tests.support import NO_BROADCASTS, assert_same_rows, data_files, forget, rows_in, settings, tuples
 
 COUNTS = struct_of(day=DATE, id=LONG, total=LONG)
 FIRST, SECOND, THIRD = (date(year, 1, 1) for year in (2024, 2025, 2026))
@@ -230,6 +230,39 @@ def test_loads_replace_whole_rows_by_row_id_and_survive_a_stop(spark, warehouse,
     assert tuples(store.quarantine.read().select("row_id")) == [(1,), (4,)]
 
 
+def test_a_merge_scans_the_stored_reports_once(spark, awkward_dir, warehouse, scans):
+    store, sales = SalesStore(warehouse), Dataset(spark, awkward_dir).sales
+    store.merge(sales, 1)
+    scans.clear()
+    store.merge(sales, 2)
+    assert scans.count("daily_sales_versions") == 1
+
+
+@pytest.mark.parametrize("limits", [{}, NO_BROADCASTS])
+def test_loads_with_null_keys_repeated_ids_or_no_rows(spark, warehouse, limits):
+    twice = [(1, "A", FIRST), (1, "B", FIRST), (2, None, FIRST), (3, "A", None)] * 2
+    loads = (
+        [*twice, (None, "C", FIRST)],
+        [(5, "A", FIRST), (4, "C", FIRST)],
+        [],
+        [(7, "A", FIRST), (2, "B", FIRST)],
+        [*twice, (6, "A", FIRST)],
+    )
+    store, fields = SalesStore(warehouse), ("row_id", "dc_id", "sale_date")
+    with settings(spark, limits):
+        for load_no, rows in enumerate(loads, 1):
+            store.merge(spark.createDataFrame([dict(zip(fields, row)) for row in rows], SCHEMAS[SALES]), load_no)
+    assert tuples(store.read().select("dc_id", "row_id", "first_load", "last_load")) == [
+        (None, 2, 1, 1),
+        (None, 2, 5, 5),
+        ("A", 7, 1, 4),
+        ("B", 2, 1, 4),
+        ("C", None, 1, 1),
+        ("C", 4, 1, 2),
+    ]
+    assert tuples(store.quarantine.read().select("row_id")) == [(3,), (3,)]
+
+
 def test_a_second_load_keeps_the_first_and_writes_only_its_own_rows(spark, data_folder, namespace, tmp_path):
     def merge(load_no, *reports):
         sales = [{**row, "row_id": 1000 * load_no + row["row_id"]} for row in records("dc_id sale_date", *reports)]
