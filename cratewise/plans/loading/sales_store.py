@@ -2,6 +2,7 @@
 
 from datetime import date
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -43,7 +44,19 @@ class SalesStore:
 
     def merge(self, load: DataFrame, load_no: int) -> None:
         """Insert new keys, and replace a stored report whole if the load has a higher ``row_id``."""
-        stored = self._current_on_days_of(load)
+        if self.versions.is_new:
+            # There are no days to look up, and a load of the whole history costs more to keep than to rescan.
+            self._apply(load, load_no, self.read().limit(0))
+            return
+        # The load's days, reports and undated rows all come from one scan of its source.
+        received = load.select(*SCHEMAS[SALES].names).persist(StorageLevel.DISK_ONLY)
+        try:
+            self._apply(received, load_no, self._current_on_days_of(received))
+        finally:
+            received.unpersist()
+
+    def _apply(self, load: DataFrame, load_no: int, stored: DataFrame) -> None:
+        """Append the load's reports that win against the ``stored`` ones, and its new undated rows."""
         standing = stored.select(*star.REPORT_KEY, F.col("row_id").alias("replaces"), "first_load")
         offered = star.latest_reports(load).join(standing, list(star.REPORT_KEY), "left")
         this_load = F.lit(load_no).cast("long")

@@ -29,6 +29,11 @@ class AppendTable:
         files = f"USING parquet OPTIONS (recursiveFileLookup true) LOCATION {sql_text(self._folder)}"
         warehouse.expose(name, f"({schema.toDDL()}) {files}")
 
+    @property
+    def is_new(self) -> bool:
+        """Whether no batch has been stored yet; unfinished attempts do not count."""
+        return all(name.startswith("_") for name in SharedPath(self._spark, self._folder).children())
+
     def read(self) -> DataFrame:
         """The rows as they are now."""
         return self._spark.table(self.name)

@@ -238,6 +238,19 @@ def test_a_merge_scans_the_stored_reports_once(spark, awkward_dir, warehouse, sc
     assert scans.count("daily_sales_versions") == 1
 
 
+def test_a_later_load_is_kept_for_its_merge_only(spark, awkward_dir, warehouse, scans):
+    def persisted():
+        return set(spark.sparkContext._jsc.getPersistentRDDs())
+
+    store, sales, before = SalesStore(warehouse), Dataset(spark, awkward_dir).sales, persisted()
+    store.merge(sales, 1)
+    assert scans.count(f"{SALES}.parquet") == 2
+    scans.clear()
+    store.merge(sales, 2)
+    # Every step takes the load from its kept copy.
+    assert f"{SALES}.parquet" not in scans and persisted() <= before
+
+
 @pytest.mark.parametrize("limits", [{}, NO_BROADCASTS])
 def test_loads_with_null_keys_repeated_ids_or_no_rows(spark, warehouse, limits):
     twice = [(1, "A", FIRST), (1, "B", FIRST), (2, None, FIRST), (3, "A", None)] * 2
